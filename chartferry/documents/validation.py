@@ -1,13 +1,17 @@
 """Checking a manifest that people have edited, before it is loaded or copied."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chartferry.documents.kinds import DocumentKind
+from chartferry.documents.manifests import manifest_store
 from chartferry.functions.dates import real_date
 from chartferry.functions.files import target_filename
 from chartferry.operators.skew import spread_join
+from chartferry.run import Run
 from chartferry.scratch import stage
 from chartferry.sources.manifest import MANIFEST, csv_writer, read_manifest_text
+from chartferry.sources.versions import write_version
 
 OK = "ok"
 
@@ -34,15 +38,16 @@ def judge_records(records: DataFrame) -> DataFrame:
     return counted.select(*records.columns, verdict.alias("verdict"))
 
 
-def screen_manifest(spark: SparkSession, path: str, output: str) -> DataFrame:
-    """Split the manifest at ``path`` in two, and return all its records with their verdicts.
+def adopt_manifest(run: Run, kind: DocumentKind, path: str) -> DataFrame:
+    """Judge the edited CSV at ``path``, and return all its records with their verdicts.
 
-    ``<output>/accepted`` is Parquet with the manifest's declared types, ready to load and copy.
-    ``<output>/quarantine`` is CSV with the other records as they were typed, ready to correct.
+    The sound records, in their declared types, become the run's current manifest. The others go
+    to a CSV in the run's ``quarantine`` reports just as they were typed, ready to be corrected.
     """
-    judged = stage(judge_records(read_manifest_text(spark, path)))
+    judged = stage(judge_records(read_manifest_text(run.spark, path)))
     is_ok = F.col("verdict") == OK
-    typed = [F.col(name).try_cast(kind).alias(name) for name, kind in MANIFEST.columns.items()]
-    csv_writer(judged.where(~is_ok)).save(f"{output}/quarantine")
-    judged.where(is_ok).select(*typed).write.parquet(f"{output}/accepted")
+    quarantine = run.target.report(f"quarantine/{kind.name}_manifest")
+    write_version(run.spark, csv_writer(judged.where(~is_ok)), quarantine.folder)
+    typed = (f"try_cast({name} AS {ddl}) AS {name}" for name, ddl in MANIFEST.columns.items())
+    manifest_store(run).write(kind.name, judged.where(is_ok).selectExpr(*typed))
     return judged

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from chartferry.functions.dates import timestamp_literal
 
 
-def column(name: str) -> Column:
-    """The column of exactly this name, even if the name holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+def quoted(name: str) -> str:
+    """A column name in the form in which dots, spaces and backticks are part of it."""
+    return "`" + name.replace("`", "``") + "`"
 
 
 def as_list(names: str | Sequence[str]) -> list[str]:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartferry.operators.columns import as_list
-from chartferry.session import fits_broadcast, input_bytes
+from chartferry.session import fits_broadcast, input_bytes, reads_little
 
 MAX_HOT_KEYS = 1_000
 SAMPLE_BYTES = 16 << 20
@@ -48,7 +48,7 @@ def spread_join(
     """
     keys = as_list(on)
     sampled = (facts if keys_like is None else keys_like).select(*keys)
-    if fits_broadcast(sampled) or fits_broadcast(other):
+    if _is_small(sampled) or fits_broadcast(other):
         return facts.join(other, keys, how)
     fingerprint = F.xxhash64(*(F.col(key).try_cast(facts.schema[key].dataType) for key in keys))
     hot = hot_values(sampled, fingerprint)
@@ -60,7 +60,7 @@ def spread_join(
 
 def expand_children(parents: DataFrame, children: DataFrame, on: str) -> DataFrame:
     """One-to-many left join that spreads the children of a crowded parent over all tasks."""
-    hot = [] if fits_broadcast(children) else hot_values(children, F.col(on))
+    hot = [] if _is_small(children) else hot_values(children, F.col(on))
     if not hot:
         return parents.join(children, on, "left")
     is_hot = F.coalesce(F.col(on).isin(hot), F.lit(False))
@@ -70,6 +70,11 @@ def expand_children(parents: DataFrame, children: DataFrame, on: str) -> DataFra
     return joined.where(F.col(_MATCHED) | ~is_hot).drop(_SALT, _MATCHED)
 
 
+def _is_small(df: DataFrame) -> bool:
+    # Spark's estimate for a join is the product of its sides, so the files are asked first.
+    return reads_little(df) or fits_broadcast(df)
+
+
 def _salts(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 

@@ -12,8 +12,8 @@ from chartferry.functions.dates import (
 )
 from chartferry.functions.lineage import source_key
 from chartferry.operators.columns import map_columns, stamp
-from chartferry.operators.joins import crosswalk, remap_unique
-from chartferry.operators.merges import number_then_skip
+from chartferry.operators.joins import crosswalk, only_new, remap_unique
+from chartferry.operators.merges import number_after, number_then_skip
 from chartferry.run import Run, rehearsal
 from chartferry.schema.target import TARGET_TABLES
 from chartferry.settings import Settings
@@ -78,6 +78,14 @@ def as_appointments(run: Run, visits: DataFrame, keys_like: DataFrame) -> DataFr
     )
 
 
+def pending_appointments(run: Run, visits: DataFrame, keys_like: DataFrame) -> DataFrame:
+    """Those of ``visits`` that the target lacks, as target rows with consecutive new ids."""
+    keyed, existing = with_lineage(visits), run.target["appointments"]
+    pending = only_new(keyed, existing, "src_appointment_id").select("appointment_id")
+    ids = number_after(pending, existing, ["appointment_id"])
+    return as_appointments(run, with_lineage(ids).join(visits, "appointment_id"), keys_like)
+
+
 def restate_appointments(appointments: DataFrame, settings: Settings) -> DataFrame:
     """Mark past appointments as done and coming ones as booked."""
     status = status_by_date(

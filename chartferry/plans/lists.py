@@ -11,6 +11,7 @@ from chartferry.operators.merges import (
     keep_lowest_id,
     number_after,
     number_then_skip,
+    replace_migrated,
     skip_then_number,
 )
 from chartferry.plans.addresses import ADDRESS_COLUMNS, require_address, with_address
@@ -63,13 +64,12 @@ def load_insurers(run: Run) -> DataFrame:
 
 def load_plans(run: Run) -> DataFrame:
     """Replace all migrated insurance plans by the source's, and return the whole table."""
-    native = run.target["insurance_plans"].where(F.col("src_plan_id").isNull())
     plans = map_columns(
         run.source["ins_plan_type"],
         name=join_label(F.col("plan_type"), F.col("description")),
         src_plan_id="id",
     )
-    numbered = number_after(plans, native, ["src_plan_id"])
+    native, numbered = replace_migrated(plans, run.target["insurance_plans"], "src_plan_id")
     new = stamp(numbered, run.settings.run_time, **run.settings.users)
     reloaded = native.unionByName(run.target.checked("insurance_plans", new))
     return run.target.replace("insurance_plans", reloaded)

@@ -3,13 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartferry.functions.lineage import is_unedited
 from chartferry.operators.columns import map_columns, stamp
 from chartferry.operators.joins import crosswalk, only_new, remap_required
 from chartferry.operators.merges import number_after, update_unedited
 from chartferry.operators.numbering import flag_first, number_in_group
 from chartferry.run import Run, rehearsal
 from chartferry.settings import REHEARSAL, Settings
+from chartferry.sources.database import Database
 from chartferry.sources.export import Export, Tables
+from chartferry.sources.transfer import insert_rows, snapshot
 
 LINKS = "patient_contact_details"
 LINK_COLUMNS = (
@@ -57,6 +60,18 @@ def load_patient_contacts(run: Run) -> DataFrame:
     return run.target.append(LINKS, new_links(run.source, run.target, run.settings))
 
 
+def load_links_into_database(run: Run, database: Database) -> None:
+    """Add the pending links straight to the live table, continuing its ids and lineage.
+
+    All rows of a tie are inserted in one transaction, so after a partial insert a tie is either
+    whole or still pending.
+    """
+    live = snapshot(database, LINKS)
+    target = {"contacts": run.target["contacts"], "patients": run.target["patients"], LINKS: live}
+    rows = run.target.checked(LINKS, new_links(run.source, target, run.settings))
+    insert_rows(database, LINKS, rows, live, keep_together="src_patient_contact_id")
+
+
 def election_candidates(links: DataFrame, settings: Settings) -> DataFrame:
     """The links with both ends whose type has a primary contact."""
     complete = links.dropna(subset=["patient_id", "contact_id"])
@@ -78,6 +93,25 @@ def elect_primaries(run: Run) -> DataFrame:
     return run.target.replace(LINKS, elected(run.target[LINKS], run.settings))
 
 
+def unsettled_primaries(links: DataFrame, settings: Settings) -> DataFrame:
+    """Patients and types that the election leaves with no primary link, or with several."""
+    edited, primary = ~is_unedited(), F.col("is_primary") == 1
+    # Edited links keep their flag. Of the others, only a link that comes first ends as primary.
+    after = F.count_if(edited & primary) + F.min_by(~edited, "id").cast("int")
+    groups = (
+        election_candidates(links, settings)
+        .groupBy(*ELECTION_KEYS)
+        .agg(
+            F.count("*").alias("links"),
+            F.count_if(edited).alias("edited_links"),
+            F.count_if(primary).alias("primaries_before"),
+            after.alias("primaries_after"),
+            F.min("id").alias("first_link_id"),
+        )
+    )
+    return groups.where("primaries_after != 1")
+
+
 def migrate_patient_contacts(spark: SparkSession, export_dir: str) -> DataFrame:
     """Rehearse the link load and return the added links."""
     return load_patient_contacts(rehearsal(spark, export_dir)).select(*LINK_COLUMNS)
@@ -89,6 +123,11 @@ def elect_primary_contacts(spark: SparkSession, export_dir: str) -> DataFrame:
     return links.select("id", "patient_id", "contact_id", "contact_type_id", "is_primary")
 
 
+def primary_contact_audit(spark: SparkSession, export_dir: str) -> DataFrame:
+    """List where an export's edited links would keep the election from settling on one."""
+    return unsettled_primaries(Export(spark, export_dir)[LINKS], REHEARSAL)
+
+
 def rank_patient_contacts(spark: SparkSession, export_dir: str) -> DataFrame:
     """List the election's candidates in order, with each one's rank for its patient and type."""
     candidates = election_candidates(Export(spark, export_dir)[LINKS], REHEARSAL)

@@ -72,5 +72,17 @@ _TABLES = (
 SOURCE_TABLES = {table.name: table for table in _TABLES}
 MAIN_TABLES = tuple(table.name for table in _TABLES if table.stack is None)
 
+# Columns that the live database calls differently, by table and declared name.
+DATABASE_NAMES = {
+    "person": {"first_name": "first", "middle_name": "middle", "last_name": "last"},
+    "referrals": {"first_name": "first", "middle_name": "middle", "last_name": "last"},
+    "appointment": {"start_at": "start", "end_at": "end"},
+    "image_attachments": {"dated_at": "date"},
+    "patient_photo": {"dated_at": "date"},
+    "notes": {"note_name": "name", "dated_at": "created"},
+    "digirad": {"dated_at": "date"},
+    **{table.name: {"id": f"{table.name}_id"} for table in _TABLES if table.stack == LISTS},
+}
+
 # The attachment folder, when an export carries it as a table with one row per file.
 FILE_STORE = Table("file_store", "file_path string, file_bytes binary, modified_at timestamp_ntz")

@@ -12,8 +12,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from chartferry.sources import storage
 
@@ -43,18 +42,15 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return path
 
 
-def stage(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once, store it and return the stored copy, which has no lineage."""
-    path = new_folder(df.sparkSession, "stage")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
+def stage(df: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Compute ``df`` once, store it and return the stored copy, which has no lineage.
 
-def stage_and_count(df: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
-    """Like :func:`stage`, also counting the rows that meet ``condition`` as they are written."""
-    seen = Observation()
-    staged = stage(df.observe(seen, F.count_if(F.expr(condition)).alias("rows")))
-    return staged, seen.get["rows"]
+    The copy belongs to the session ``reader``, if one is given.
+    """
+    spark = reader or df.sparkSession
+    path = new_folder(spark, "stage")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 @contextmanager

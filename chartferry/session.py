@@ -17,6 +17,8 @@ DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Recording the Python line behind every expression takes longer than building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 MAX_CONCURRENT_JOBS = 8
 MAX_TASKS = 200_000
@@ -38,8 +40,18 @@ def input_bytes(df: DataFrame) -> int | None:
 
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether Spark's estimate for ``df`` is within the session's broadcast threshold."""
-    threshold = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
+    estimate = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(estimate) <= _broadcast_threshold(df.sparkSession)
+
+
+def reads_little(df: DataFrame) -> bool:
+    """Whether all that ``df`` reads is within the session's broadcast threshold."""
+    size = input_bytes(df)
+    return size is not None and size <= _broadcast_threshold(df.sparkSession)
+
+
+def _broadcast_threshold(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def task_count(df: DataFrame, bytes_per_task: int) -> int:

@@ -1,14 +1,17 @@
 """Reading a folder of exported tables."""
 
+from collections.abc import Iterable, Mapping
 from functools import cached_property
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartferry.operators.columns import union_all, union_tagged
 from chartferry.schema.source import FILE_STORE, SOURCE_TABLES
 from chartferry.schema.table import Table, TargetTable
 from chartferry.schema.target import TARGET_TABLES
+from chartferry.session import concurrently
 from chartferry.sources import storage
 
 DECLARED: dict[str, Table] = SOURCE_TABLES | TARGET_TABLES | {FILE_STORE.name: FILE_STORE}
@@ -39,7 +42,7 @@ class Export:
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._tables:
-            self._tables[name] = self._read(DECLARED[name])
+            self._tables[name] = self._stack(name) if name in STACKS else self._read(DECLARED[name])
         return self._tables[name]
 
     def stored(self, file: str) -> DataFrame:
@@ -82,10 +85,40 @@ class Export:
     def _read(self, table: Table) -> DataFrame:
         file = self.file_of(table.name)
         if file == table.stack:
-            stack = self.spark.read.schema(f"table_name string, {table.ddl}")
-            members = stack.parquet(self._path(file))
-            return members.where(F.col("table_name") == table.name).drop("table_name")
+            return self[file].where(f"table_name = '{table.name}'").selectExpr(*table.columns)
         if isinstance(table, TargetTable):
             # Columns that no job knows of must survive when the table is rewritten.
             return self.stored(file)
         return self.spark.read.schema(table.ddl).parquet(self._path(file))
+
+    def _stack(self, name: str) -> DataFrame:
+        members = [table for table in DECLARED.values() if table.stack == name]
+        if name not in self._files and all(table.name in self._files for table in members):
+            return union_tagged({table.name: self[table.name] for table in members}, "table_name")
+        columns = {column: kind for table in members for column, kind in table.columns.items()}
+        ddl = ", ".join(f"{column} {kind}" for column, kind in columns.items())
+        return self.spark.read.schema(f"table_name string, {ddl}").parquet(self._path(name))
+
+
+def stack_of(tables: Tables, names: Iterable[str], *columns: str) -> DataFrame:
+    """Common ``columns`` of several tables, with ``target_table``. A shared file is read once."""
+    by_file: dict[str, list[str]] = {}
+    for name in names:
+        file = tables.file_of(name) if isinstance(tables, Export) else name
+        by_file.setdefault(file, []).append(name)
+    parts = []
+    for file, members in by_file.items():
+        owner = F.col("table_name") if file in STACKS else F.lit(file)
+        rows = tables[file].where(owner.isin(members))
+        parts.append(rows.select(owner.alias("target_table"), *columns))
+    return union_all(parts)
+
+
+def write_export(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> Export:
+    """Store ``tables`` in a new export, stacking those that have a stack."""
+    files = {name: df for name, df in tables.items() if DECLARED[name].stack is None}
+    for stack in STACKS:
+        if members := {name: df for name, df in tables.items() if DECLARED[name].stack == stack}:
+            files[stack] = union_tagged(members, "table_name")
+    concurrently(spark, lambda file: files[file].write.parquet(f"{folder}/{file}.parquet"), files)
+    return Export(spark, folder)

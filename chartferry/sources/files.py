@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from chartferry.functions.files import base_name, is_in_place
 from chartferry.operators.columns import map_columns, union_all
-from chartferry.scratch import new_folder, stage, stage_and_count
+from chartferry.scratch import new_folder, stage
 from chartferry.session import input_bytes, task_count
 from chartferry.sources import file_tasks, storage
 from chartferry.sources.export import Export
@@ -44,10 +44,10 @@ def list_folder(spark: SparkSession, root: str, budget: int = ENTRIES_PER_DESCEN
         return _for_each_row(entries, action, [root], StructType.fromDDL(_LISTING))
 
     top = spark.range(1, numPartitions=1).selectExpr("'' file_path", "bigint(NULL) size_bytes")
-    entries, passes, unopened = walk(top, 0), [], True
-    while unopened:
+    entries, passes = walk(top, 0), []
+    while not passes or not entries.isEmpty():
         shared_out = entries.repartition(task_count(entries, PLAN_BYTES_PER_TASK), "file_path")
-        listed, unopened = stage_and_count(walk(shared_out, budget), "size_bytes IS NULL")
+        listed = stage(walk(shared_out, budget))
         passes.append(listed.where("size_bytes IS NOT NULL"))
         entries = listed.where("size_bytes IS NULL")
     return union_all(passes)

@@ -38,6 +38,10 @@ class Target:
             self._originals[name] = ensure_columns(self._exported[name], declared)
         return self._originals[name]
 
+    def added(self, name: str) -> DataFrame:
+        """The table's rows whose ids were not in the export."""
+        return self[name].join(self.original(name), "id", "left_anti")
+
     def stored(self, name: str) -> StoredTable:
         return StoredTable(self.spark, f"{self.root}/tables/{name}")
 
@@ -67,12 +71,16 @@ class Target:
 
     def remove(self, name: str, ids: DataFrame) -> None:
         """Move the rows whose ``id`` is in ``ids`` from the table to its archive."""
-        table, archive = self[name], self.archive(name)
-        label = f"after-{len(self.stored(name).versions())}-writes"
-        if not archive.has(label):
-            archive.append(table.join(ids, "id", "left_semi"), label)
+        table = self[name]
+        self.archive_rows(name, table.join(ids, "id", "left_semi"))
         self.replace(name, table.join(ids, "id", "left_anti"))
 
+    def archive_rows(self, name: str, rows: DataFrame) -> None:
+        """Keep the rows that the table's next write will drop. A retry keeps them only once."""
+        archive, label = self.archive(name), f"after-{len(self.stored(name).versions())}-writes"
+        if not archive.has(label):
+            archive.append(rows, label)
+
     def _conformed(self, name: str, rows: DataFrame) -> DataFrame:
         types = {column.lower(): (column, kind) for column, kind in self.original(name).dtypes}
         given = {column.lower() for column in rows.columns}

@@ -1,0 +1,58 @@
+"""A stored table that a stream keeps merging rows into."""
+
+from collections.abc import Callable, Collection
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from chartferry.schema.table import column_types
+from chartferry.sources import storage
+from chartferry.sources.versions import finished_versions, write_version
+
+KEYS_PER_RANGE = 1 << 20
+BUCKETS = 1024
+
+
+class MergedTable:
+    """Rows in buckets by ranges of their first column, an integer key.
+
+    A batch rewrites only the buckets that it touches, into a new folder, and a bucket is read
+    from the last finished folder that has it. Changes mostly concern recent keys, so a merge
+    costs what those buckets hold, not what the table does.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        ddl: str,
+        combine: Callable[[DataFrame], DataFrame],
+    ):
+        """``combine`` reduces stored and new rows together to one row per key."""
+        self.spark = spark
+        self.folder = folder
+        self.progress = f"{folder}/progress"
+        self._ddl = ddl
+        self._combine = combine
+        self._columns = list(column_types(ddl))
+
+    def read(self, buckets: Collection[int] | None = None) -> DataFrame:
+        finished = {version.path for version in finished_versions(self.spark, self.folder)}
+        latest = {}
+        for path in storage.glob(self.spark, f"{self.folder}/[0-9]*/bucket=*"):
+            version, _, bucket = path.rpartition("/bucket=")
+            if version in finished and (buckets is None or int(bucket) in buckets):
+                latest[bucket] = path
+        return self.spark.read.schema(self._ddl).parquet(*latest.values())
+
+    def merge(self, rows: DataFrame, batch: int) -> None:
+        """Merge the rows of a batch, unless that batch has been merged before."""
+        label = f"batch-{batch}"
+        if any(version.label == label for version in finished_versions(self.spark, self.folder)):
+            return
+        bucket = F.expr(f"pmod({self._columns[0]} div {KEYS_PER_RANGE}, {BUCKETS})")
+        touched = {row[0] for row in rows.select(bucket).distinct().collect()}
+        merged = self._combine(self.read(touched).unionByName(rows)).select(*self._columns)
+        bucketed = merged.withColumn("bucket", bucket).hint("rebalance", "bucket")
+        writer = bucketed.write.format("parquet").partitionBy("bucket")
+        write_version(self.spark, writer, self.folder, "buckets", label)
