@@ -80,8 +80,9 @@ def frequent_values(df: DataFrame, columns: Sequence[str], share: float = 0.01)
     counts just those candidates, so the other values are never shuffled.
     """
     texts = df.selectExpr(*(f"string({quoted(name)}) AS {quoted(name)}" for name in columns))
-    tracked = texts.stat.freqItems(list(columns), share / 2).toDF(*columns)
-    candidates = tracked.unpivot([], None, "column_name", "values").selectExpr(
+    filled = {name: texts.select(quoted(name)).toDF("value").dropna() for name in columns}
+    tracked = {name: filled[name].freqItems(["value"], share / 2).toDF("values") for name in columns}
+    candidates = union_tagged(tracked, "column_name").selectExpr(
         "column_name", "explode(values) AS value", "true AS tracked"
     )
     cells = texts.unpivot([], None, "column_name", "value").dropna()

@@ -23,6 +23,11 @@ def date_of(moment: Column) -> Column:
     return moment.cast("date")
 
 
+def seconds_between(start: Column, end: Column) -> Column:
+    """The exact difference of two wall-clock times. ``timestampdiff`` would apply a time zone."""
+    return (end - start).cast("decimal(19,6)")
+
+
 def anchor_time(moment: Column, anchor: date = TIME_ANCHOR) -> Column:
     """The time of day in whole seconds, placed on the fixed day on which the target keeps times."""
     day = (F.lit(anchor.year), F.lit(anchor.month), F.lit(anchor.day))

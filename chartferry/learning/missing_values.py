@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from chartferry.documents.kinds import LETTER, SCAN, SCAN_EXTENSIONS
 from chartferry.functions.codes import FEMALE, MALE
+from chartferry.functions.dates import seconds_between
 from chartferry.functions.files import content_format, sharded_path
 from chartferry.functions.text import match_key, or_empty
 from chartferry.learning.classifier import learn_and_suggest, load_model, predict, split_of, tagged
@@ -29,7 +30,7 @@ def visit_tokens() -> Column:
     words = F.regexp_extract_all(F.lower(or_empty(F.col("notes"))), F.lit(r"\p{L}+"), 0)
     booking = {
         "resource": F.col("resource_id"),
-        "minutes": F.expr("timestampdiff(SECOND, start_at, end_at + INTERVAL 30 SECONDS) div 60"),
+        "minutes": F.floor((seconds_between(F.col("start_at"), F.col("end_at")) + 30) / 60),
         "hour": F.hour("start_at"),
     }
     return F.array_union(tagged(booking), words)

@@ -7,6 +7,7 @@ import hashlib
 import os
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import suppress
+from decimal import Decimal
 from itertools import islice
 
 import pyarrow as pa
@@ -148,9 +149,9 @@ def _copy(
     return status, size, stored, None
 
 
-def unpack(root: Folder, path: str, content: bytes, modified_micros: int) -> Iterator[tuple]:
-    """Write one exported file."""
-    root.write(root.path(path), [content], modified_micros * 1000)
+def unpack(root: Folder, path: str, content: bytes, modified: Decimal) -> Iterator[tuple]:
+    """Write one exported file. ``modified`` is in seconds since 1970."""
+    root.write(root.path(path), [content], int(modified * 10**9))
     yield (path,)
 
 

@@ -4,6 +4,7 @@ A root is a folder mounted on every executor, or an ``hdfs://``, ``s3://`` or ``
 """
 
 from collections.abc import Callable
+from datetime import datetime
 from functools import partial
 
 from pyspark import cloudpickle
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from chartferry.functions.dates import seconds_between, timestamp_literal
 from chartferry.functions.files import base_name, is_in_place
 from chartferry.operators.columns import map_columns, union_all
 from chartferry.scratch import new_folder, stage
@@ -83,8 +85,8 @@ def copy_files(
 def unpack_files(file_store: DataFrame, root: str) -> None:
     """Restore a folder that was exported as a table to real files below ``root``."""
     storage.make_folder(file_store.sparkSession, root)
-    since_epoch = "timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', modified_at)"
-    files = file_store.selectExpr("file_path", "file_bytes", f"{since_epoch} modified_micros")
+    since_epoch = seconds_between(timestamp_literal(datetime(1970, 1, 1)), F.col("modified_at"))
+    files = map_columns(file_store, "file_path", "file_bytes", modified=since_epoch)
     size = input_bytes(files)
     if size is not None and size <= SMALL_EXPORT_BYTES:
         # A small export is read by too few tasks for the many files that it may hold.
