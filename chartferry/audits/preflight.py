@@ -13,7 +13,7 @@ from chartferry.plans.contacts import migrated_contact_types
 from chartferry.plans.lists import load_contact_types, load_titles
 from chartferry.plans.patients import with_person
 from chartferry.run import Run, rehearsal
-from chartferry.session import concurrently
+from chartferry.session import together
 from chartferry.sources.export import Export, Tables
 
 
@@ -93,7 +93,7 @@ def double_bookings(diary: DataFrame) -> DataFrame:
 def lookup_miss_report(spark: SparkSession, export_dir: str) -> DataFrame:
     """Rehearse loading titles and contact types, and show what would still get a default."""
     run = rehearsal(spark, export_dir)
-    concurrently(spark, lambda load: load(run), [load_titles, load_contact_types])
+    together(spark, lambda: load_titles(run), lambda: load_contact_types(run))
     return lookup_misses(run)
 
 

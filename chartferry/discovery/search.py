@@ -10,7 +10,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartferry.operators.columns import quoted, union_all
+from chartferry.operators.columns import literal, quoted, union_all
 from chartferry.operators.grouping import one_row_each
 from chartferry.scratch import stage
 from chartferry.session import concurrently
@@ -49,12 +49,12 @@ class Search:
     def hits(self, df: DataFrame, columns: Sequence[str], table_name: str) -> DataFrame:
         """One row per matching cell and term. ``table_name`` is a SQL expression."""
         tests = {
-            (name, term): self.condition.format(cell=quoted(name), term=_literal(term))
+            (name, term): self.condition.format(cell=quoted(name), term=literal(term))
             for name in columns
             for term in self.terms
         }
         found = ", ".join(
-            f"if({test}, ({_literal(str(term))} AS term, {_literal(name)} AS column_name), NULL)"
+            f"if({test}, ({literal(str(term))} AS term, {literal(name)} AS column_name), NULL)"
             for (name, term), test in tests.items()
         )
         # The row filter reaches the scan, which can then skip whole row groups or use an index.
@@ -82,8 +82,8 @@ def search_tables(
 ) -> Findings:
     """Search every column of a fitting type, in one scan per table however many there are.
 
-    Whatever cannot be read is logged, listed in ``skipped`` and passed over. It is found by
-    halving: when a scan fails, each half of its columns is tried alone.
+    Whatever cannot be read is logged, listed in ``skipped`` and passed over, unless that is
+    everything. It is found by halving: when a scan fails, each half of its columns is tried alone.
     """
     tables: dict[str, DataFrame] = {}
     skipped: list[Skipped] = []
@@ -112,6 +112,8 @@ def search_tables(
         if kind in search.types and not (table in STACKS and name == "table_name")
     ]
     found = scan(searchable) if searchable else []
+    if skipped and not found:
+        raise OSError(f"Nothing could be searched: {skipped[0].error}")
     return Findings(union_all(found) if found else spark.createDataFrame([], _MATCHES), skipped)
 
 
@@ -132,17 +134,12 @@ def _count_matches(
     parts = []
     for table in dict(places):
         # Rows of a stack are credited to their own table.
-        owner = "table_name" if table in STACKS else _literal(table)
+        owner = "table_name" if table in STACKS else literal(table)
         parts.append(search.hits(tables[table], [c for t, c in places if t == table], owner))
     hits = union_all(parts).groupBy("term", "table_name", "column_name")
     return hits.agg(F.count("*").alias("matching_rows"))
 
 
-def _literal(value: int | str) -> str:
-    """A SQL literal. Text is given as bytes, so that nothing in it needs escaping."""
-    return str(value) if isinstance(value, int) else f"string(X'{value.encode().hex()}')"
-
-
 def _skip(table: str, name: str | None, error: Exception) -> Skipped:
     text = error.java_exception.toString() if isinstance(error, Py4JJavaError) else str(error)
     skipped = Skipped(table, name, text.strip().splitlines()[0])

@@ -12,7 +12,7 @@ from chartferry.functions.files import owner_path, sharded_path
 from chartferry.operators.columns import map_columns, union_tagged
 from chartferry.run import Run, rehearsal
 from chartferry.scratch import new_folder
-from chartferry.session import concurrently
+from chartferry.session import concurrently, together
 from chartferry.sources import storage
 from chartferry.sources.files import copy_files, list_folder, unpack_files
 
@@ -94,7 +94,7 @@ def rehearsal_roots(run: Run) -> FileRoots:
 
 def _rehearse(spark: SparkSession, export_dir: str, kind: DocumentKind) -> DataFrame:
     run = rehearsal(spark, export_dir)
-    roots, _ = concurrently(spark, lambda step: step(run), [rehearsal_roots, rehearse_manifests])
+    roots, _ = together(spark, lambda: rehearsal_roots(run), lambda: rehearse_manifests(run))
     report = copy_documents(run, kind, roots)
     return report.select("id", "source_path", "target_path", "status", "size_bytes", "sha1")
 

@@ -15,6 +15,13 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def literal(value: int | str) -> str:
+    """A value as a SQL literal. Unusual text is given as bytes, so nothing needs escaping."""
+    if isinstance(value, int):
+        return str(value)
+    return f"'{value}'" if value.isidentifier() else f"string(X'{value.encode().hex()}')"
+
+
 def as_list(names: str | Sequence[str]) -> list[str]:
     """One column name or several, as a list."""
     return [names] if isinstance(names, str) else list(names)
@@ -22,8 +29,7 @@ def as_list(names: str | Sequence[str]) -> list[str]:
 
 def map_columns(df: DataFrame, *kept: str, **mapped: str | Column) -> DataFrame:
     """Select ``kept`` as they are, and each of ``mapped`` from a column name or expression."""
-    values = {name: F.col(x) if isinstance(x, str) else x for name, x in mapped.items()}
-    return df.select(*kept, *(value.alias(name) for name, value in values.items()))
+    return df.select(*kept, *mapped.values()).toDF(*kept, *mapped)
 
 
 def missing_columns(present: Iterable[str], wanted: Mapping[str, str]) -> dict[str, str]:
@@ -58,7 +64,7 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 def union_tagged(frames: Mapping[str, DataFrame], tag: str) -> DataFrame:
     """Stack named frames, with each row's frame name in a first column ``tag``."""
-    return union_all(df.select(F.lit(name).alias(tag), "*") for name, df in frames.items())
+    return union_all(df.selectExpr(f"{literal(name)} AS {tag}", "*") for name, df in frames.items())
 
 
 def union_values(columns: Iterable[DataFrame], name: str) -> DataFrame:

@@ -10,11 +10,15 @@ from chartferry.operators.columns import as_list
 from chartferry.operators.joins import only_new
 from chartferry.operators.numbering import Order, assign_ids, flag_first, max_id
 from chartferry.operators.skew import spread_join
+from chartferry.session import together
 
 
 def number_after(rows: DataFrame, table: DataFrame, order_by: Order) -> DataFrame:
     """Give ``rows`` consecutive ids that continue those of ``table``."""
-    return assign_ids(rows, order_by, {"id": max_id(table)})
+    last_id, numbered = together(
+        rows.sparkSession, lambda: max_id(table), lambda: assign_ids(rows, order_by, {"id": 0})
+    )
+    return numbered.withColumn("id", F.col("id") + last_id)
 
 
 def skip_then_number(

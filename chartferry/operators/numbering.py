@@ -38,7 +38,9 @@ def assign_ids(df: DataFrame, order_by: Order, after: Mapping[str, int]) -> Data
     be equal in every column, or which of them gets which number is left open.
     """
     ranges = stage(_sorted_ranges(df, order_by))
-    position, _ = _positions(ranges, series=F.lit(""))
+    # The first range always leaves a file, and its serial numbers start at 0.
+    is_one_range = len(ranges.inputFiles()) == 1
+    position = F.col(_SERIAL) + 1 if is_one_range else _positions(ranges, F.lit(""))[0]
     ids = {name: position + last for name, last in after.items()}
     return ranges.withColumns(ids).drop(_RANGE, _SERIAL)
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartferry.functions.dates import real_date
-from chartferry.operators.columns import map_columns, union_all
+from chartferry.operators.columns import map_columns, quoted, union_all
 from chartferry.operators.skew import spread_join
 from chartferry.schema.rules import Rules
 
@@ -19,16 +19,13 @@ class RejectedRow(ValueError):
 
 def broken_rules(df: DataFrame, key: str, rules: Rules) -> DataFrame:
     """One row (``row_id``, ``column_name``, ``reason``) per row of ``df`` and rule it breaks."""
-    tests = _row_tests(rules)
-    findings = [
-        F.when(broken, F.struct(F.lit(name).alias("column_name"), F.lit(reason).alias("reason")))
-        for name, reason, broken in tests
-    ]
     reports = [_repeated_values(df, key, name) for name in rules.unique]
-    if findings:
-        faulty = df.where(F.coalesce(*findings).isNotNull())
-        listed = F.inline(F.array_compact(F.array(*findings)))
-        reports.append(faulty.select(F.col(key).alias("row_id"), listed))
+    if tests := _row_tests(rules):
+        flags = df.select(key, *tests.values()).toDF("row_id", *tests)
+        faulty = flags.where(" OR ".join(map(quoted, tests)))
+        broken = faulty.unpivot("row_id", None, "rule", "broken").where("broken")
+        parts = "split_part(rule, ':', 1) AS column_name", "split_part(rule, ':', 2) AS reason"
+        reports.append(broken.selectExpr("row_id", *parts))
     return union_all(reports)
 
 
@@ -50,16 +47,14 @@ def raise_first(table: str, rejects: DataFrame) -> None:
         raise RejectedRow(table, first.row_id, first.column_name, first.reason)
 
 
-def _row_tests(rules: Rules) -> list[tuple[str, str, Column]]:
-    def is_no_date(name: str) -> Column:
-        return F.col(name).isNotNull() & real_date(F.col(name)).isNull()
-
-    return [
-        *((name, "missing", F.col(name).isNull()) for name in rules.required),
-        *((name, "too_long", F.length(name) > n) for name, n in rules.max_chars.items()),
-        *((name, "too_long", F.octet_length(name) > n) for name, n in rules.max_bytes.items()),
-        *((name, "bad_date", is_no_date(name)) for name in rules.date_text),
-    ]
+def _row_tests(rules: Rules) -> dict[str, Column]:
+    """A test for each rule that a row can break by itself, under the name ``column:reason``."""
+    return {
+        **{f"{c}:missing": F.isnull(c) for c in rules.required},
+        **{f"{c}:too_long": F.length(c) > limit for c, limit in rules.max_chars.items()},
+        **{f"{c}:too_long": F.octet_length(c) > limit for c, limit in rules.max_bytes.items()},
+        **{f"{c}:bad_date": F.isnotnull(c) & real_date(F.col(c)).isNull() for c in rules.date_text},
+    }
 
 
 def _repeated_values(df: DataFrame, key: str, name: str) -> DataFrame:

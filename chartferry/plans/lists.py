@@ -16,6 +16,7 @@ from chartferry.operators.merges import (
 )
 from chartferry.plans.addresses import ADDRESS_COLUMNS, require_address, with_address
 from chartferry.run import Run, rehearsal
+from chartferry.scratch import stage
 
 # Migrated titles sort after those that the target ships with.
 TITLE_SORT_ORDER = 100
@@ -57,7 +58,7 @@ def load_insurers(run: Run) -> DataFrame:
         deleted_user_id=0,
         **run.settings.users,
     )
-    loaded = insurers.unionByName(run.target.checked("insurance_companies", new))
+    loaded = insurers.unionByName(run.target.checked("insurance_companies", stage(new)))
     merged = keep_lowest_id(adopt_lineage(loaded, "src_insurer_id"), "src_insurer_id")
     return run.target.replace("insurance_companies", merged)
 

@@ -11,7 +11,10 @@ LONG_TEXT_BYTES = 65_535
 
 @dataclass(frozen=True)
 class Rules:
-    """Constraints on a table's columns. Nulls break only ``required``."""
+    """Constraints on a table's columns. Nulls break only ``required``.
+
+    A column's length is limited either in characters or in bytes.
+    """
 
     required: tuple[str, ...] = ()
     unique: tuple[str, ...] = ()

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -71,3 +71,8 @@ def concurrently(spark: SparkSession, action: Callable[[T], R], items: Iterable[
             for item in items
         ]
         return [future.result() for future in futures]
+
+
+def together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
+    """Like :func:`concurrently`, for different actions that take no argument."""
+    return concurrently(spark, lambda action: action(), actions)

@@ -6,6 +6,7 @@ from chartferry.operators.columns import ensure_columns
 from chartferry.operators.validation import broken_rules, raise_first
 from chartferry.schema.rules import new_row_rules
 from chartferry.schema.target import TARGET_TABLES
+from chartferry.session import together
 from chartferry.sources.export import Tables
 from chartferry.sources.versions import StoredTable
 
@@ -60,10 +61,8 @@ class Target:
 
     def append(self, name: str, rows: DataFrame, label: str = "") -> DataFrame:
         """Check ``rows``, add them to the table and return them as stored."""
-        accepted, stored = self.checked(name, rows), self.stored(name)
-        if not stored.versions():
-            stored.replace(self.original(name))
-        return stored.append(accepted, label)
+        accepted, _ = together(self.spark, lambda: self.checked(name, rows), lambda: self._take(name))
+        return self.stored(name).append(accepted, label)
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's next state and return it as stored."""
@@ -81,6 +80,11 @@ class Target:
         if not archive.has(label):
             archive.append(rows, label)
 
+    def _take(self, name: str) -> None:
+        """Copy a table from the export as it is, unless it has been written before."""
+        if not self.stored(name).versions():
+            self.stored(name).replace(self.original(name))
+
     def _conformed(self, name: str, rows: DataFrame) -> DataFrame:
         types = {column.lower(): (column, kind) for column, kind in self.original(name).dtypes}
         given = {column.lower() for column in rows.columns}

@@ -14,7 +14,7 @@ from chartferry.plans.appointments import pending_appointments
 from chartferry.plans.patients import load_patients
 from chartferry.run import Run, rehearsal
 from chartferry.schema.target import PATIENT_CHILDREN
-from chartferry.session import concurrently
+from chartferry.session import together
 from chartferry.sources.export import stack_of
 from chartferry.streaming.feeds import for_each_batch, replay
 
@@ -34,7 +34,7 @@ def load_appointment_batch(run: Run, batch: DataFrame) -> None:
             undated = only_new(undated, quarantine.read(batch.schema), "appointment_id")
         quarantine.append(undated)
 
-    concurrently(run.spark, lambda part: part(), [load, set_aside])
+    together(run.spark, load, set_aside)
 
 
 def follow_appointments(run: Run, feed: DataFrame, every: str | None = None) -> StreamingQuery:

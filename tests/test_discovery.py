@@ -47,6 +47,8 @@ def test_unreadable_tables_and_columns_are_reported_and_passed_over(spark, tmp_p
     assert found.matches.collect() == [("7", "patient", "patient_id", 1)]
     skipped = {(entry.table, entry.column) for entry in found.skipped}
     assert skipped == {("patient", "person_id"), ("address", None), ("absent", None)}
+    with pytest.raises(OSError, match="Nothing could be searched"):
+        search_tables(spark, ["absent"], export.stored, Search.values(7))
 
 
 def test_foreign_keys_are_found_among_more_columns_than_a_word_has_bits(spark):
