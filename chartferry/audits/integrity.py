@@ -35,7 +35,8 @@ def source_integrity_report(spark: SparkSession, export_dir: str) -> DataFrame:
         for table, names in SOURCE_FOREIGN_KEYS.items()
     }
     # Counting first leaves one row per value, so a hot key is no larger than any other.
-    counted = union_tagged(values, "table_name").groupBy("table_name", "column_name", "value").count()
+    cells = union_tagged(values, "table_name")
+    counted = cells.groupBy("table_name", "column_name", "value").count()
     keys = {
         name: _keys(export, name.removesuffix("_id")).select(F.col(name).alias("value"))
         for _, name in checked

@@ -29,11 +29,15 @@ def key_accounts(run: Run) -> DataFrame:
     origins = {
         "patients": source["patient"].select("patient_id"),
         "contacts": source["referrals"].select("referrals_id"),
-        "patient_contact_details": source["patient_referrals_tie"].select("patient_referrals_tie_id"),
+        "patient_contact_details": source["patient_referrals_tie"].select(
+            "patient_referrals_tie_id"
+        ),
         "appointments": source["appointment"].select("appointment_id"),
         "surgeries": surgical(source["appointment"], run.settings).select("appointment_id"),
     }
-    keys = {name: df.toDF("key").withColumn("side", F.lit("source")) for name, df in origins.items()}
+    keys = {
+        name: df.toDF("key").withColumn("side", F.lit("source")) for name, df in origins.items()
+    }
     lineage = {name: F.col(TARGET_TABLES[name].lineage) for name in origins}
     rows = {
         name: map_columns(
@@ -50,8 +54,9 @@ def key_accounts(run: Run) -> DataFrame:
             one_row_each(run.spark, target_table=origins),
         ]
     )
+    sides = ("source", "native", "migrated")
     per_key = both.groupBy("target_table", "key").agg(
-        *(F.count_if(F.col("side") == side).alias(side) for side in ("source", "native", "migrated"))
+        *(F.count_if(F.col("side") == side).alias(side) for side in sides)
     )
     in_source, loads = F.col("source") > 0, F.col("migrated")
     return per_key.groupBy("target_table").agg(
@@ -109,7 +114,9 @@ def chart_arrivals(run: Run) -> DataFrame:
         "links": map_columns(
             source["patient_referrals_tie"], "patient_id", key="patient_referrals_tie_id"
         ),
-        "documents": map_columns(file_ties(source), "patient_id", key="attached_file_id").distinct(),
+        "documents": map_columns(
+            file_ties(source), "patient_id", key="attached_file_id"
+        ).distinct(),
     }
     loaded = union_all(
         map_columns(

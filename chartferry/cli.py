@@ -108,7 +108,8 @@ def files(spark: SparkSession, args: Namespace) -> DataFrame:
         return report_attachments(run, stored_files(run, roots.source))
     if not all(roots):
         raise SystemExit(f"{args.action} needs --attachments and --patient-files")
-    return finish_copy(run, roots) if args.action == "finish" else compare_rows_and_files(run, roots)
+    job = finish_copy if args.action == "finish" else compare_rows_and_files
+    return job(run, roots)
 
 
 def manifest(spark: SparkSession, args: Namespace) -> DataFrame:

@@ -81,7 +81,9 @@ def frequent_values(df: DataFrame, columns: Sequence[str], share: float = 0.01)
     """
     texts = df.selectExpr(*(f"string({quoted(name)}) AS {quoted(name)}" for name in columns))
     filled = {name: texts.select(quoted(name)).toDF("value").dropna() for name in columns}
-    tracked = {name: filled[name].freqItems(["value"], share / 2).toDF("values") for name in columns}
+    tracked = {
+        name: filled[name].freqItems(["value"], share / 2).toDF("values") for name in columns
+    }
     candidates = union_tagged(tracked, "column_name").selectExpr(
         "column_name", "explode(values) AS value", "true AS tracked"
     )
@@ -92,7 +94,8 @@ def frequent_values(df: DataFrame, columns: Sequence[str], share: float = 0.01)
         .agg(F.count("*").alias("approx_rows"))
         .withColumn("all_rows", F.sum("approx_rows").over(Window.partitionBy("column_name")))
     )
-    return counted.dropna().where(F.col("approx_rows") / F.col("all_rows") >= share).drop("all_rows")
+    is_frequent = F.col("approx_rows") / F.col("all_rows") >= share
+    return counted.dropna().where(is_frequent).drop("all_rows")
 
 
 def activity_since(diary: DataFrame, patients: DataFrame) -> DataFrame:
@@ -125,7 +128,9 @@ def activity_since(diary: DataFrame, patients: DataFrame) -> DataFrame:
 def approx_column_cardinality(spark: SparkSession, export_dir: str) -> DataFrame:
     """Estimate the distinct values of every column of the exported source's main tables."""
     export = Export(spark, export_dir)
-    return union_tagged({name: distinct_estimates(export[name]) for name in MAIN_TABLES}, "table_name")
+    return union_tagged(
+        {name: distinct_estimates(export[name]) for name in MAIN_TABLES}, "table_name"
+    )
 
 
 def approx_length_quantiles(spark: SparkSession, export_dir: str) -> DataFrame:

@@ -115,7 +115,9 @@ def suggest_mapping(
         .where("result IS NOT NULL OR (name IS NULL AND way = 0)")
         .withColumn("cell", F.explode("stored"))
         .where("cell.text = coalesce(result, cell.text)")
-        .groupBy("target_table", F.col("cell.name").alias("target_column"), "source_table", "name", "way")
+        .groupBy(
+            "target_table", F.col("cell.name").alias("target_column"), "source_table", "name", "way"
+        )
         .agg(F.count("*").alias("matching_rows"))
     )
     return _best(counted, list(ways), suggestions)

@@ -77,7 +77,9 @@ def likely_foreign_keys(
 
     def holders(among: range) -> Column:
         """Each of these places that a pattern includes, and -1 for "any"."""
-        held = (f"if(bit_get(word{i // _WORD_BITS}, {i % _WORD_BITS}) = 1, {i}, NULL)" for i in among)
+        held = (
+            f"if(bit_get(word{i // _WORD_BITS}, {i % _WORD_BITS}) = 1, {i}, NULL)" for i in among
+        )
         return F.expr(f"explode(array_compact(array(-1, {', '.join(held)})))")
 
     # One row per candidate and key. The largest count of either is its pairing with "any".
@@ -89,7 +91,9 @@ def likely_foreign_keys(
         .agg(F.sum("count").alias("shared_values"))
         .withColumn("distinct_values", F.max(shared).over(Window.partitionBy("candidate")))
         .withColumn("key_rows", F.max(shared).over(Window.partitionBy("key")))
-        .where(f"least(candidate, key) >= 0 AND 100 * shared_values >= {min_percent} * distinct_values")
+        .where(
+            f"least(candidate, key) >= 0 AND 100 * shared_values >= {min_percent} * distinct_values"
+        )
     )
     table_names, column_names = (F.lit(list(names)) for names in zip(*places))
     return map_columns(
@@ -104,7 +108,9 @@ def likely_foreign_keys(
     )
 
 
-def _occurrence_patterns(tables: Mapping[str, DataFrame], places: list[tuple[str, str]]) -> DataFrame:
+def _occurrence_patterns(
+    tables: Mapping[str, DataFrame], places: list[tuple[str, str]]
+) -> DataFrame:
     """How many values occur in each combination of ``places``, given as bits of ``word<n>``."""
     cells = []
     for table in dict(places):

@@ -59,7 +59,9 @@ class Search:
         )
         # The row filter reaches the scan, which can then skip whole row groups or use an index.
         matching = df.where(" OR ".join(tests.values()))
-        return matching.selectExpr(f"{table_name} AS table_name", f"inline(array_compact(array({found})))")
+        return matching.selectExpr(
+            f"{table_name} AS table_name", f"inline(array_compact(array({found})))"
+        )
 
 
 class Skipped(NamedTuple):

@@ -40,7 +40,9 @@ def update_manifests(
     them. Only files that it lacks are added, above every id in use, and marked ``is_new``.
     """
     entries = manifest_entries(files, run.source, run.target)
-    used = union_tagged({kind.name: run.target[kind.table].select("id") for kind in KINDS}, "manifest")
+    used = union_tagged(
+        {kind.name: run.target[kind.table].select("id") for kind in KINDS}, "manifest"
+    )
     earlier = {k.name: previous.read(k.name) for k in KINDS if previous and previous.path(k.name)}
     parts = []
     if earlier:

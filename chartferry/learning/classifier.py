@@ -93,6 +93,8 @@ def learn_and_suggest(run: Run, name: str, rows: DataFrame, vocabulary: int) ->
     predictions = predict(model, rows.where(F.col("split") != TRAIN)).drop("tokens")
     suggestions = run.target.report(name).replace(predictions)
     held_out = suggestions.where(F.col("split") == TEST)
-    figures = held_out.selectExpr("count(*) AS test_rows", "avg(int(predicted <=> label)) AS accuracy")
+    figures = held_out.selectExpr(
+        "count(*) AS test_rows", "avg(int(predicted <=> label)) AS accuracy"
+    )
     report_quality(run, name, figures)
     return suggestions

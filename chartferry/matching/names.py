@@ -39,7 +39,9 @@ def native_matches(source: Tables, target: Tables) -> DataFrame:
         .agg(F.min("key").alias("src_patient_id"), F.count("*").alias("patients"))
     ).withColumn("text", F.concat("first", "last"))
     probes = distinct.where("side = 'native'").select(*identity, "text")
-    entries = distinct.where("side = 'source'").withColumnsRenamed({"first": "given", "last": "family"})
+    entries = distinct.where("side = 'source'").withColumnsRenamed(
+        {"first": "given", "last": "family"}
+    )
 
     edits = [F.levenshtein("first", "given", MAX_EDITS), F.levenshtein("last", "family", MAX_EDITS)]
     close = (

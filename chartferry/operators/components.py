@@ -67,5 +67,5 @@ def _contract(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
     parents = stage(stars.groupBy("node").agg(F.min_by("root", "rank").alias("parent")))
     bridges = stars.join(parents, "node").select("root", "parent").distinct()
     ends = spread_join(bridges, parents.toDF("root", "other"), "root", keys_like=stars)
-    between = ends.where("parent != other")
-    return parents, between.selectExpr("least(parent, other) a", "greatest(parent, other) b").distinct()
+    ordered = ends.selectExpr("least(parent, other) AS low", "greatest(parent, other) AS high")
+    return parents, ordered.where("low != high").distinct()

@@ -38,7 +38,9 @@ def number_then_skip(rows: DataFrame, table: DataFrame, lineage: str) -> DataFra
     return only_new(ids, table, lineage).join(rows, lineage)
 
 
-def replace_migrated(rows: DataFrame, table: DataFrame, lineage: str) -> tuple[DataFrame, DataFrame]:
+def replace_migrated(
+    rows: DataFrame, table: DataFrame, lineage: str
+) -> tuple[DataFrame, DataFrame]:
     """A reload: the native rows of ``table``, and all of ``rows`` numbered after those alone."""
     native = table.where(F.col(lineage).isNull())
     return native, number_after(rows, native, [lineage])

@@ -60,7 +60,8 @@ def _signed(df: DataFrame, layouts: list[tuple[int, int, int, int]]) -> DataFram
         return f"int({length} * ({piece}) div {PIECES})"
 
     head = f"left(text, {cut('_first')})"
-    middle = f"substr(text, {cut('_first + 1')} + _shift + 1, {cut('_second')} - {cut('_first + 1')})"
+    after_gap = cut("_first + 1")
+    middle = f"substr(text, {after_gap} + _shift + 1, {cut('_second')} - {after_gap})"
     tail = f"right(text, {length} - {cut('_second + 1')})"
     signature = f"if(_crowded, xxhash64({length}, _first, _second, {head}, {middle}, {tail}), 0)"
     kept = (name for name in df.columns if name not in ("text", "_crowded"))
@@ -99,7 +100,9 @@ def similar_texts(texts: DataFrame, threshold: Fraction) -> DataFrame:
     )
     sizes_fit = f"{bottom} * least(size, other_size) >= {top} * greatest(size, other_size)"
     candidates = (
-        signed.join(signed.toDF("block", "signature", "other_id", "other_size"), ["block", "signature"])
+        signed.join(
+            signed.toDF("block", "signature", "other_id", "other_size"), ["block", "signature"]
+        )
         .where(f"id < other_id AND {sizes_fit}")
         .select("id", "other_id")
         .distinct()

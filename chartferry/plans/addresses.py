@@ -1,4 +1,4 @@
-"""The source keeps addresses and localities in tables of their own; the target wants them inline."""
+"""The source keeps addresses and localities in separate tables; the target wants them inline."""
 
 from pyspark.sql import DataFrame
 

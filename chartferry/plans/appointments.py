@@ -17,7 +17,6 @@ from chartferry.operators.merges import number_after, number_then_skip
 from chartferry.run import Run, rehearsal
 from chartferry.schema.target import TARGET_TABLES
 from chartferry.settings import Settings
-from chartferry.sources.export import Tables
 
 
 def diary_values() -> dict[str, Column]:

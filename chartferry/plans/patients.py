@@ -65,8 +65,9 @@ def load_patients(run: Run, charts: DataFrame | None = None) -> DataFrame:
     settings = run.settings
     pending = pending_patients(run, run.source["patient"] if charts is None else charts)
     housed = with_address(pending, run.source, keys_like=run.source["person"])
+    rows = _as_target_rows(patient_copies(run, housed))
     new = stamp(
-        number_after(_as_target_rows(patient_copies(run, housed)), run.target["patients"], _ID_ORDER),
+        number_after(rows, run.target["patients"], _ID_ORDER),
         settings.run_time,
         doctor_id=settings.doctor_id,
         shared_doctor=1,

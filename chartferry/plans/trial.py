@@ -45,6 +45,8 @@ def sample_source(source: Tables, digest_prefix: str = "0") -> dict[str, DataFra
 
 def trial_subset(spark: SparkSession, export_dir: str) -> DataFrame:
     """Write a sample of an export as an export of its own, and list its main tables' rows."""
-    trial = write_export(spark, sample_source(Export(spark, export_dir)), new_folder(spark, "trial"))
+    trial = write_export(
+        spark, sample_source(Export(spark, export_dir)), new_folder(spark, "trial")
+    )
     rows = {name: map_columns(trial[name], row_id=SOURCE_TABLES[name].key) for name in MAIN_TABLES}
     return union_tagged(rows, "table_name")

@@ -24,7 +24,7 @@ def document_categories(spark: SparkSession, export_dir: str) -> DataFrame:
 
 
 def adopted_patients(spark: SparkSession, export_dir: str) -> DataFrame:
-    """Patients' lineage, if native ones took that of a migrated one with their name and birthday."""
+    """Patients' lineage, if native ones took that of a migrated namesake born the same day."""
     name = F.concat("first_name", F.lit("|"), F.col("dob").cast("string"), F.lit("|"), "surname")
     patients = map_columns(Export(spark, export_dir)["patients"], "id", "src_patient_id", name=name)
     return adopt_lineage(patients, "src_patient_id").drop("name")
@@ -40,7 +40,9 @@ def retyped_links(spark: SparkSession, export_dir: str) -> DataFrame:
     """Every contact link with the type that its contact has now, where the contact exists."""
     export = Export(spark, export_dir)
     types = map_columns(export["contacts"], "contact_type_id", contact_id="id")
-    return update_from(export[LINKS].select("id", "contact_id", "contact_type_id"), types, "contact_id")
+    return update_from(
+        export[LINKS].select("id", "contact_id", "contact_type_id"), types, "contact_id"
+    )
 
 
 def restated_unless_edited(spark: SparkSession, export_dir: str) -> DataFrame:

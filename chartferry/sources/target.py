@@ -61,7 +61,9 @@ class Target:
 
     def append(self, name: str, rows: DataFrame, label: str = "") -> DataFrame:
         """Check ``rows``, add them to the table and return them as stored."""
-        accepted, _ = together(self.spark, lambda: self.checked(name, rows), lambda: self._take(name))
+        accepted, _ = together(
+            self.spark, lambda: self.checked(name, rows), lambda: self._take(name)
+        )
         return self.stored(name).append(accepted, label)
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:

@@ -66,7 +66,9 @@ def stream_patient_load(spark: SparkSession, export_dir: str) -> DataFrame:
     run = rehearsal(spark, export_dir)
     follow_patients(run, replay(run.source["patient"], "patient_id")).awaitTermination()
     added = {name: run.target.added(name) for name in PATIENT_CHILDREN}
-    children = stack_of(added, PATIENT_CHILDREN, "patient_id").groupBy(F.col("patient_id").alias("id"))
+    children = stack_of(
+        added, PATIENT_CHILDREN, "patient_id"
+    ).groupBy(F.col("patient_id").alias("id"))
     counted = children.agg(
         *(F.count_if(F.col("target_table") == name).alias(name) for name in PATIENT_CHILDREN)
     )

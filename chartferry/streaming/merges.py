@@ -57,7 +57,9 @@ def primary_contacts(run: Run) -> MergedTable:
         merged = links.groupBy(*ELECTION_KEYS).agg(first, F.sum("links").alias("links"))
         return merged.select(*ELECTION_KEYS, "first.*", "links")
 
-    return MergedTable(run.spark, f"{run.target.root}/streams/primary_contacts", _PRIMARY, keep_first)
+    return MergedTable(
+        run.spark, f"{run.target.root}/streams/primary_contacts", _PRIMARY, keep_first
+    )
 
 
 def follow_referral_ties(run: Run, feed: DataFrame, every: str | None = None) -> StreamingQuery:

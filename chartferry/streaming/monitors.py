@@ -50,7 +50,10 @@ def follow_files(
 
 def copy_queue(run: Run) -> DataFrame:
     """The pairs that have been queued for copying so far."""
-    ddl = "attached_file_id bigint, file_path string, file_name string, size_bytes bigint, in_place boolean"
+    ddl = (
+        "attached_file_id bigint, file_path string, file_name string, size_bytes bigint, "
+        "in_place boolean"
+    )
     return run.spark.read.schema(ddl).parquet(f"{run.target.root}/copy_queue")
 
 
@@ -90,5 +93,6 @@ def stream_file_matches(spark: SparkSession, export_dir: str) -> DataFrame:
 def stream_change_volume(spark: SparkSession, export_dir: str) -> DataFrame:
     """Replay an export's diary as a stream and return the daily totals at its end."""
     run = rehearsal(spark, export_dir)
-    follow_change_volume(run, replay(run.source["appointment"], "appointment_id")).awaitTermination()
+    diary = replay(run.source["appointment"], "appointment_id")
+    follow_change_volume(run, diary).awaitTermination()
     return run.target.report(CHANGE_VOLUME).read()

@@ -55,7 +55,9 @@ def awkward_export(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture
 def make_run(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Callable[..., Run]:
     """Builds a run from rows given per table. Tables that are not named are empty."""
-    return lambda **tables: rehearsal(spark, write_tables(tmp_path_factory.mktemp("export"), tables))
+    return lambda **tables: rehearsal(
+        spark, write_tables(tmp_path_factory.mktemp("export"), tables)
+    )
 
 
 @pytest.fixture

@@ -58,7 +58,9 @@ def stored_file(content: bytes, path: str | None = None) -> dict:
     """A ``file_store`` row, in its proper place unless a ``path`` is given."""
     name = hashlib.sha1(content).hexdigest()
     modified = datetime(2021, 3, 14, 2, 30, 0, 250_000)
-    return {"file_path": path or f"{name[:3]}/{name}", "file_bytes": content, "modified_at": modified}
+    return {
+        "file_path": path or f"{name[:3]}/{name}", "file_bytes": content, "modified_at": modified
+    }
 
 
 _KEYS = [-5, 0, *range(1, 24), 27, 193, 67017, 1907, 2**40 + 3]
@@ -69,7 +71,8 @@ _TEXTS = [
     *("Acme", "ACME  ", " acme", "acme\t", "Penicillin", "é" * 256, "\uffee", "😀"),
 ]
 _FILE_NAMES = [
-    *("", "NA", "a.PDF", "a.jpg", "b.docx", "c.dcm", ".hidden", "a.", "x 1.2.2019", "d.rtf", "e.txt"),
+    *("", "NA", "a.PDF", "a.jpg", "b.docx", "c.dcm"),
+    *(".hidden", "a.", "x 1.2.2019", "d.rtf", "e.txt"),
     *('q "1", 2.doc', "in\\tray.x\\f", "dir.d/g", " lead.tiff", "h.pdf ", "i\nj.htm", "k.do\nc"),
     *("l\r\nm.png", "n." + "x" * 300, "..o.jpeg", "#p.doc", "back\\"),
 ]

@@ -81,7 +81,9 @@ def test_a_value_just_at_the_threshold_is_found_however_thinly_it_is_spread(spar
 
 def test_the_known_mapping_is_recovered_from_migrated_rows(spark, sample_export):
     best = suggest_column_mapping(spark, sample_export).where("rank = 1").collect()
-    found = {f"{r.target_table}.{r.target_column}": (r.source_column, r.transformation) for r in best}
+    found = {
+        f"{r.target_table}.{r.target_column}": (r.source_column, r.transformation) for r in best
+    }
     expected = {
         "patients.surname": ("last_name", "copy"),
         "patients.mobile": ("phone3", "copy"),

@@ -64,7 +64,9 @@ def test_a_real_folder_is_audited_like_the_exported_one(run, tmp_path):
 
 def test_extending_keeps_ids_even_after_the_documents_were_loaded(run):
     store, files = manifest_store(run), stored_files(run, None)
-    update_manifests(run, files.where(f"file_path != '{stored_file(bytes([1]))['file_path']}'"), store)
+    update_manifests(
+        run, files.where(f"file_path != '{stored_file(bytes([1]))['file_path']}'"), store
+    )
     earlier = store.path(SCAN.name)
     load_documents(run, SCAN)
 

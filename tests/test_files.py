@@ -42,7 +42,9 @@ def test_listing_finds_hidden_empty_and_deep_files(spark, tmp_path, budget):
 
 
 def test_unpacked_files_have_their_exported_time_as_utc(make_run, tmp_path):
-    unpack_files(make_run(file_store=[stored_file(b"x", "a/b.gz")]).source["file_store"], str(tmp_path))
+    unpack_files(
+        make_run(file_store=[stored_file(b"x", "a/b.gz")]).source["file_store"], str(tmp_path)
+    )
     assert read_tree(str(tmp_path)) == {"a/b.gz": b"x"}
     assert (tmp_path / "a/b.gz").stat().st_mtime == 1615689000.25
 
@@ -71,7 +73,9 @@ def test_paths_that_leave_their_root_are_refused(spark, tmp_path):
     outside = make_tree(tmp_path / "outside", {"other": b"not ours"})
     source, target = make_tree(tmp_path / "source", {"f": b"x"}), make_tree(tmp_path / "target", {})
     os.symlink(outside, f"{target}/link")
-    pairs = [("f", "../outside/a"), ("f", f"{outside}/b"), ("f", "link/c"), ("../outside/other", "d")]
+    pairs = [
+        ("f", "../outside/a"), ("f", f"{outside}/b"), ("f", "link/c"), ("../outside/other", "d")
+    ]
     report = copy(spark, [*pairs, ("f", None)], source, target)
     assert all("leaves its root" in row.detail for row in report.values())
     assert read_tree(outside) == {"other": b"not ours"}
@@ -84,7 +88,9 @@ def test_finishing_a_copy_touches_only_what_is_wrong(spark, tmp_path):
     expected = {"good": "kept", "flipped": "replaced", "short": "replaced", "absent": "copied"}
 
     def finish():
-        report = copy(spark, [("f", name) for name in expected], source, target, keep_identical=True)
+        report = copy(
+            spark, [("f", name) for name in expected], source, target, keep_identical=True
+        )
         return {name: row.status for name, row in report.items()}
 
     def change_times():

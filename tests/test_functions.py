@@ -98,7 +98,9 @@ def test_a_path_with_a_missing_part_is_null(spark):
     def path(patient, name):
         return files.owner_path(patient, "letters", name)
 
-    evaluate(spark, path, ["bigint", "string"], [(7, "9.doc", "7/letters/9.doc"), (None, "9", None)])
+    evaluate(
+        spark, path, ["bigint", "string"], [(7, "9.doc", "7/letters/9.doc"), (None, "9", None)]
+    )
 
 
 def test_formats_are_read_from_signatures(spark):

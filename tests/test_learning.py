@@ -27,7 +27,9 @@ def test_sexes_of_held_out_persons(run):
     accuracy = share_right(found, "predicted_sex = pop_sex")
     assert accuracy >= 0.85
     assert reported(run, "person_sexes").accuracy == pytest.approx(accuracy)
-    wanted = run.source["person"].where("person_id % 5 = 0 OR NOT coalesce(pop_sex IN (1, 2), false)")
+    wanted = run.source["person"].where(
+        "person_id % 5 = 0 OR NOT coalesce(pop_sex IN (1, 2), false)"
+    )
     consistent = "probability_1 BETWEEN 0 AND 1 AND (predicted_sex = 1) = (probability_1 >= 0.5)"
     assert found.where(consistent).count() == found.count() == wanted.count()
 
@@ -35,15 +37,21 @@ def test_sexes_of_held_out_persons(run):
 def test_types_of_held_out_appointments_and_scoring_with_the_saved_model(run):
     diary = run.source["appointment"]
     suggested = missing_values.suggest_appointment_types(run)
-    found, is_right = suggested.join(diary, "appointment_id"), "predicted_type_id = appointment_type_id"
+    found, is_right = suggested.join(
+        diary, "appointment_id"
+    ), "predicted_type_id = appointment_type_id"
     assert share_right(found, is_right) >= 0.35
     assert share_right(found.where("appointment_type_id = 193"), is_right) >= 0.6
-    later = missing_values.score_appointment_types(run, diary.join(suggested, "appointment_id", "semi"))
+    later = missing_values.score_appointment_types(
+        run, diary.join(suggested, "appointment_id", "semi")
+    )
     assert bag(later) == bag(suggested.drop("split"))
 
 
 def test_routes_of_held_out_files(run):
-    found = missing_values.suggest_file_routes(run).join(run.source["attached_file"], "attached_file_id")
+    found = missing_values.suggest_file_routes(run).join(
+        run.source["attached_file"], "attached_file_id"
+    )
     is_letter = "lower(file_name) RLIKE '[.](doc|docx|rtf|txt)$'"
     assert share_right(found, f"predicted_route = if({is_letter}, 'letter', 'scan')") >= 0.92
     assert reported(run, "file_routes").test_rows >= 150

@@ -51,7 +51,9 @@ def test_a_long_chain_and_a_large_star_are_each_one_component(spark):
     nodes = sorted({9999, *(node for edge in chain + star for node in edge)})
     edges = spark.createDataFrame(chain + star, "a bigint, b bigint").repartition(4, "a", "b")
     found = connected_components(spark.createDataFrame([(n,) for n in nodes], "node bigint"), edges)
-    assert bag(found.select("component", "size")) == {(-500, 3001): 3001, (5000, 1501): 1501, (9999, 1): 1}
+    assert bag(found.select("component", "size")) == {
+        (-500, 3001): 3001, (5000, 1501): 1501, (9999, 1): 1
+    }
 
 
 def test_a_shared_detail_gives_one_edge_per_member_not_per_pair(spark):
@@ -90,12 +92,16 @@ def test_migration_units_equal_brute_force(spark, request, export):
         *((patient, ("home", homes.get(person))) for patient, person in charts.items()),
         *((row.patient_id, ("file", row.hash or None)) for row in document_links(source).collect()),
     ]
-    assert bag(group_migration_units(spark, source.folder)) == brute_force_groups(charts, memberships)
+    assert bag(
+        group_migration_units(spark, source.folder)
+    ) == brute_force_groups(charts, memberships)
 
 
 def test_signatures_find_every_pair_within_two_edits_among_few_candidates(spark):
     texts = misspellings(random.Random(1), 500)
-    df = spark.createDataFrame([(1, text, text) for text in texts], "block int, text string, a string")
+    df = spark.createDataFrame(
+        [(1, text, text) for text in texts], "block int, text string, a string"
+    )
     others = df.withColumnRenamed("a", "b")
     candidates = set(edit_candidates(df, others, "block").select("a", "b").collect())
     all_pairs = df.join(others, "block").select("a", "b")
@@ -107,7 +113,9 @@ def test_signatures_find_every_pair_within_two_edits_among_few_candidates(spark)
 
 @pytest.mark.parametrize("threshold", [Fraction(3, 5), Fraction(1)])
 def test_trigram_join_equals_brute_force(spark, threshold):
-    texts = [t for t in misspellings(random.Random(2), 400) if len(t) >= 3] + ["zzz", "zzzz", "a\n😀b"]
+    texts = [
+        t for t in misspellings(random.Random(2), 400) if len(t) >= 3
+    ] + ["zzz", "zzzz", "a\n😀b"]
     rows = list(enumerate((block, text) for text in texts for block in (1, 2)[: 1 + len(text) % 2]))
     grams = {text: {text[i : i + 3] for i in range(len(text) - 2)} for text in texts}
     expected = []

@@ -45,10 +45,14 @@ def test_keys_migrated_twice_multiply_or_take_the_highest_id(spark):
 
 
 def test_a_native_row_absorbs_its_migrated_twin(spark):
-    rows = [(1, "Acme ", None), (2, " acme", None), (3, None, None), (4, "ACME", "7"), (5, None, "8")]
+    rows = [
+        (1, "Acme ", None), (2, " acme", None), (3, None, None), (4, "ACME", "7"), (5, None, "8")
+    ]
     table = spark.createDataFrame(rows, "id bigint, name string, src string")
     merged = keep_lowest_id(adopt_lineage(table, "src"), "src")
-    assert bag(merged) == bag([(1, "Acme ", "7"), (2, " acme", None), (3, None, None), (5, None, "8")])
+    assert bag(merged) == bag(
+        [(1, "Acme ", "7"), (2, " acme", None), (3, None, None), (5, None, "8")]
+    )
 
 
 def test_an_update_can_set_null_and_leaves_other_rows(spark):

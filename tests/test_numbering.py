@@ -76,7 +76,9 @@ def test_running_total_carries_over_between_ranges(spark):
 def test_overlaps_equal_a_comparison_of_all_pairs(spark):
     rng = random.Random(3)
     starts = [rng.randrange(60) for _ in range(300)]
-    rows = [(n, rng.choice([1, 1, 1, 2]), s, s + rng.choice([1, 2, 40])) for n, s in enumerate(starts)]
+    rows = [
+        (n, rng.choice([1, 1, 1, 2]), s, s + rng.choice([1, 2, 40])) for n, s in enumerate(starts)
+    ]
     df = spark.createDataFrame(rows, "key int, room int, start int, end int")
     expected = [
         (key, room, sum(r == room and s < end and start < e for _, r, s, e in rows) - 1)

@@ -63,7 +63,9 @@ def test_merging_copies_moves_every_record_even_across_a_stop(run):
 
 def test_backfilled_children_are_stamped_and_added_once(run):
     added = patients.backfill_children(run)
-    assert set(added.select("created_user_id", "created_at").collect()) == {(1, run.settings.run_time)}
+    assert set(
+        added.select("created_user_id", "created_at").collect()
+    ) == {(1, run.settings.run_time)}
     assert patients.backfill_children(run).count() == 0
 
 

@@ -131,7 +131,9 @@ def test_files_and_register_rows_wait_for_each_other_across_a_restart(make_run,
     run = make_run()
     register = Feed(run, tmp_path / "register", SOURCE_TABLES["attached_file"].ddl)
     files = Feed(run, tmp_path / "files", "file_path string, size_bytes bigint")
-    register.deliver({"attached_file_id": 1, "hash": "aaaa"}, {"attached_file_id": 2, "hash": "cccc"})
+    register.deliver(
+        {"attached_file_id": 1, "hash": "aaaa"}, {"attached_file_id": 2, "hash": "cccc"}
+    )
     files.deliver({"file_path": "x/bbbb"}, {"file_path": "ccc/cccc"})
     monitors.follow_files(run, register.stream, files.stream).awaitTermination()
     forget_last_commit(run)
