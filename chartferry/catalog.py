@@ -7,17 +7,20 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
-import chartferry
-
 Rehearsal = Callable[[SparkSession, str], DataFrame]
 
+_PACKAGES = (
+    "audits discovery documents learning matching plans previews repairs sources streaming".split()
+)
+
 
 def rehearsals() -> dict[str, Rehearsal]:
-    """The package's functions that take ``(spark, export_dir)`` and return a DataFrame."""
+    """The migration's functions that take ``(spark, export_dir)`` and return a DataFrame."""
+    packages = [import_module(f"chartferry.{name}") for name in _PACKAGES]
     modules = [
         import_module(module.name)
-        for module in pkgutil.walk_packages(chartferry.__path__, "chartferry.")
-        if not module.name.endswith("__main__")
+        for package in packages
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
     ]
     return {
         name: function

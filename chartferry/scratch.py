@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chartferry.sources import storage
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
 
 
@@ -53,6 +54,20 @@ def stage(df: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop the shuffle files of each action in the block as soon as it has ended.
+
+    They would otherwise stay until a garbage collection, although a staged result needs none.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 @contextmanager
 def released_afterwards(spark: SparkSession) -> Iterator[None]:
     """Remove the scratch folders made inside the block when it ends.
