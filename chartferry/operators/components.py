@@ -36,7 +36,7 @@ def linking_edges(details: DataFrame) -> DataFrame:
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """For each ``node``: the lowest node of its ``component``, and the component's ``size``.
+    """Add to each ``node`` the lowest node of its ``component``, and the component's ``size``.
 
     ``edges`` has two bigint columns without nulls, and both ends of an edge are among ``nodes``.
     """
@@ -54,7 +54,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     sizes = merged.groupBy("parent").agg(F.min("node").alias("lowest"), F.count("*").alias("size"))
     return map_columns(
         nodes.join(spread_join(merged, sizes, "parent"), "node", "left"),
-        "node",
+        *nodes.columns,
         component=F.coalesce("lowest", "node"),
         size=F.coalesce("size", F.lit(1)),
     )

@@ -17,7 +17,7 @@ from chartferry.scratch import stage
 
 Order = Sequence[str | Column]
 
-_RANGE, _SERIAL, _FIRST = "_range", "_serial", "_first"
+_RANGE, _SERIAL, _FIRST, _GROUP = "_range", "_serial", "_first", "_group"
 
 
 def max_id(df: DataFrame, key: str = "id") -> int:
@@ -38,9 +38,7 @@ def assign_ids(df: DataFrame, order_by: Order, after: Mapping[str, int]) -> Data
     be equal in every column, or which of them gets which number is left open.
     """
     ranges = stage(_sorted_ranges(df, order_by))
-    # The first range always leaves a file, and its serial numbers start at 0.
-    is_one_range = len(ranges.inputFiles()) == 1
-    position = F.col(_SERIAL) + 1 if is_one_range else _positions(ranges, F.lit(""))[0]
+    position, _ = _positions(ranges, F.lit(""))
     ids = {name: position + last for name, last in after.items()}
     return ranges.withColumns(ids).drop(_RANGE, _SERIAL)
 
@@ -65,12 +63,14 @@ def number_in_group(df: DataFrame, keys: Sequence[str], order_by: Order, name: s
     """Add each row's ``position`` in the whole order, and its place in its group as ``name``.
 
     The place is the distance from the group's first position, so no group has to fit in a task.
-    ``keys`` must not be null.
+    Rows whose keys are null form a group like any other.
     """
     numbered = assign_ids(df, [*keys, *order_by], {"position": 0})
-    firsts = numbered.groupBy(*keys).agg(F.min("position").alias(_FIRST))
+    # Structs are equal even if they hold nulls.
+    grouped = numbered.withColumn(_GROUP, F.struct(*keys))
+    firsts = grouped.groupBy(_GROUP).agg(F.min("position").alias(_FIRST))
     place = F.col("position") - F.col(_FIRST) + 1
-    return spread_join(numbered, firsts, keys).withColumn(name, place).drop(_FIRST)
+    return spread_join(grouped, firsts, _GROUP).withColumn(name, place).drop(_GROUP, _FIRST)
 
 
 def flag_first(df: DataFrame, keys: Sequence[str], order_by: str, name: str) -> DataFrame:
@@ -101,7 +101,9 @@ def running_total(df: DataFrame, order_by: Order, amount: Column, name: str) ->
 
 
 def _sorted_ranges(df: DataFrame, order_by: Order) -> DataFrame:
-    in_order = df.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
+    # The task that a row comes from breaks ties, so that many identical rows fill several ranges.
+    tagged = df.withColumn(_RANGE, F.spark_partition_id())
+    in_order = tagged.repartitionByRange(*order_by, _RANGE).sortWithinPartitions(*order_by)
     return in_order.withColumns(
         {_RANGE: F.spark_partition_id(), _SERIAL: F.monotonically_increasing_id()}
     )

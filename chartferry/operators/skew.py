@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from chartferry.operators.columns import as_list
 from chartferry.session import fits_broadcast, input_bytes, reads_little
@@ -19,7 +20,7 @@ MAX_HOT_KEYS = 1_000
 SAMPLE_BYTES = 16 << 20
 MIN_SAMPLE_FRACTION = 1e-4
 MIN_SAMPLED_ROWS = 20
-_SALT, _MATCHED = "_salt", "_matched"
+_SALT, _COPIES = "_salt", "_copies"
 
 
 def hot_values(df: DataFrame, value: Column) -> list:
@@ -30,7 +31,7 @@ def hot_values(df: DataFrame, value: Column) -> list:
     counts = sample.rollup("value").agg(F.count("*").alias("rows"))
     largest = counts.orderBy(F.desc("rows"), "value").limit(MAX_HOT_KEYS + 1).collect()
     total = largest[0].rows if largest else 0
-    threshold = max(MIN_SAMPLED_ROWS, total / (2 * _salts(df)))
+    threshold = max(MIN_SAMPLED_ROWS, total / (2 * _partitions(df)))
     return [row.value for row in largest[1:] if row.rows >= threshold]
 
 
@@ -55,19 +56,33 @@ def spread_join(
     if not hot:
         return facts.join(other, keys, how)
     is_hot = fingerprint.isin(hot)
-    return _scatter(facts, is_hot).join(_replicate(other, is_hot), [*keys, _SALT], how).drop(_SALT)
+    scattered = facts.withColumn(_SALT, F.when(is_hot, _salt(facts, keys)).otherwise(0))
+    return scattered.join(_replicate(other, is_hot), [*keys, _SALT], how).drop(_SALT)
 
 
 def expand_children(parents: DataFrame, children: DataFrame, on: str) -> DataFrame:
-    """One-to-many left join that spreads the children of a crowded parent over all tasks."""
+    """One-to-many left join that spreads the children of a crowded parent over all tasks.
+
+    Identical children of such a parent travel as counts, divided evenly among the salts.
+    """
     hot = [] if _is_small(children) else hot_values(children, F.col(on))
     if not hot:
         return parents.join(children, on, "left")
-    is_hot = F.coalesce(F.col(on).isin(hot), F.lit(False))
-    scattered = _scatter(children, is_hot).withColumn(_MATCHED, F.lit(True))
-    joined = _replicate(parents, is_hot).join(scattered, [on, _SALT], "left")
+    is_hot, salts = F.coalesce(F.col(on).isin(hot), F.lit(False)), _salts(children)
+    counted = children.where(is_hot).groupBy(children.columns).agg(F.count("*").alias(_COPIES))
+    shares = counted.withColumn(_SALT, F.expr(f"explode(sequence(0, least({_COPIES}, {salts}) - 1))"))
+    first_salt = F.pmod(F.xxhash64(*children.columns), F.lit(salts))
+    crowded = shares.withColumns(
+        {
+            _COPIES: F.expr(f"({_COPIES} - {_SALT} - 1) div {salts} + 1"),
+            _SALT: ((first_salt + F.col(_SALT)) % salts).cast("int"),
+        }
+    )
+    others = children.where(~is_hot).withColumns({_COPIES: F.lit(1), _SALT: F.lit(0)})
+    joined = _replicate(parents, is_hot).join(crowded.unionByName(others), [on, _SALT], "left")
     # A hot parent is known to have children, so its unmatched replicas stand for nothing.
-    return joined.where(F.col(_MATCHED) | ~is_hot).drop(_SALT, _MATCHED)
+    copies = F.coalesce(_COPIES, (~is_hot).cast("long")).cast("int")
+    return joined.withColumn(_COPIES, F.explode(F.array_repeat(F.lit(0), copies))).drop(_SALT, _COPIES)
 
 
 def _is_small(df: DataFrame) -> bool:
@@ -75,16 +90,25 @@ def _is_small(df: DataFrame) -> bool:
     return reads_little(df) or fits_broadcast(df)
 
 
-def _salts(df: DataFrame) -> int:
+def _partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _scatter(df: DataFrame, is_hot: Column) -> DataFrame:
-    # The salt follows from the row's content, so a retried task sends every row the same way.
-    salt = F.pmod(F.xxhash64("*"), F.lit(4 * _salts(df))).cast("int")
-    return df.withColumn(_SALT, F.when(is_hot, salt).otherwise(0))
+def _salts(df: DataFrame) -> int:
+    return 8 * _partitions(df)
+
+
+def _salt(df: DataFrame, keys: Sequence[str]) -> Column:
+    """A salt from the row's input partition and its first other integer, normally its own key.
+
+    One narrow column keeps the scan pruned, and the partition tells identical rows apart. Neither
+    depends on the order of rows, so a retried task sends every row the same way.
+    """
+    integers = [f.name for f in df.schema if isinstance(f.dataType, IntegralType)]
+    narrow = [name for name in integers if name not in keys][:1]
+    return F.pmod(F.xxhash64(F.spark_partition_id(), *narrow), F.lit(_salts(df))).cast("int")
 
 
 def _replicate(df: DataFrame, is_hot: Column) -> DataFrame:
-    last = F.when(is_hot, 4 * _salts(df) - 1).otherwise(0)
+    last = F.when(is_hot, _salts(df) - 1).otherwise(0)
     return df.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last)))
