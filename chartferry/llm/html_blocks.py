@@ -21,8 +21,12 @@ _FURNITURE = set("aside dialog footer form header menu nav search".split())
 _CLOSED_BY_NEXT = set("a dd dt li option p td th tr".split())
 _LAYOUT = set("article aside body div footer form header main nav section td".split())
 
-# Words in a class, id or role that mark the article, and that mark what surrounds it.
-_ARTICLE_HINTS = set("article articlebody content entry main post story".split())
+PLAIN, MAIN, ARTICLE = range(3)
+
+# Words in a class, id or role that mark the page's main part, its article, and what surrounds it.
+_ZONE_HINTS = dict.fromkeys(("content", "main"), MAIN) | dict.fromkeys(
+    ("article", "entry", "post", "story"), ARTICLE
+)
 _FURNITURE_HINTS = set(
     "ad ads adsbygoogle advert advertisement advertising adverts alert aside banner breadcrumb "
     "breadcrumbs comment commentlist comments complementary consent contentinfo cookie cookies "
@@ -62,9 +66,11 @@ class Place:
 
     name: str = ""
     block_name: str = ""
+    # The innermost layout element, and the innermost one around the element of ``block_name``.
+    layout: int = 0
     container: int = 0
     in_link: bool = False
-    in_article: bool = False
+    zone: int = PLAIN
     unseen: bool = False
     region: Region | None = None
 
@@ -166,7 +172,10 @@ class _Flattener:
         if name in ("html", "body") or outer.block_name == "pre":
             hints = set()
         marks = hints & _FURNITURE_HINTS | {name} & _FURNITURE
-        if outer.in_article:
+        inline = name in _INLINE
+        zones = (PLAIN if inline else _ZONE_HINTS.get(word, PLAIN) for word in {name} | hints)
+        zone = max(outer.zone, *zones)
+        if zone == ARTICLE or self._depths["main"]:
             marks.discard("header")
         region = outer.region
         if marks:
@@ -175,13 +184,13 @@ class _Flattener:
         if region and name in ("h1", "main"):
             region.holds_article = True
         self._elements += 1
-        is_article = name in ("article", "main") or bool(hints & _ARTICLE_HINTS)
         return Place(
             name,
-            block_name=outer.block_name if name in _INLINE else name,
-            container=self._elements if name in _LAYOUT else outer.container,
+            block_name=outer.block_name if inline else name,
+            layout=self._elements if name in _LAYOUT else outer.layout,
+            container=outer.container if inline else outer.layout,
             in_link=outer.in_link or (name == "a" and is_link),
-            in_article=outer.in_article or (is_article and name not in _INLINE),
+            zone=zone,
             unseen=outer.unseen or hidden or name in _UNSEEN,
             region=region,
         )

@@ -13,13 +13,19 @@ from chartferry.llm.arrays import bounds_of
 from chartferry.llm.batches import with_fields
 from chartferry.llm.corpus import utf8
 from chartferry.llm.decision_tree import Tree, classify, grow_tree
-from chartferry.llm.html_blocks import Block, text_blocks
+from chartferry.llm.html_blocks import ARTICLE, MAIN, PLAIN, Block, text_blocks
 
 LABELLED_BLOCKS = Path(__file__).with_name("data") / "labelled_blocks.csv"
 _COLUMNS = ["page", "zone", "kind", "container", "words", "link_density"]
-_KINDS = dict.fromkeys("h1 h2 h3 h4 h5 h6".split(), "heading") | dict.fromkeys(
-    "blockquote caption dd dt figcaption li p pre td th".split(), "prose"
-)
+_ZONES = {"furniture": -1, "plain": PLAIN, "main": MAIN, "article": ARTICLE}
+_ZONE_NAMES = {level: name for name, level in _ZONES.items()}
+_KINDS = {
+    "h1": "title",
+    **dict.fromkeys("h2 h3 h4 h5 h6".split(), "heading"),
+    **dict.fromkeys("blockquote caption dd dt figcaption li p pre".split(), "prose"),
+}
+# A marked zone with less of a page's text, and without its title, is taken for a teaser.
+_CREDIBLE_SHARE = 0.2
 
 
 def train_block_tree(
@@ -28,8 +34,8 @@ def train_block_tree(
     """Fit the tree to a small CSV table of blocks, in page order, whose ``content`` is 0 or 1.
 
     A block has its ``page``, ``words`` and ``link_density``; the ``zone`` that the markup puts it
-    in (article, furniture or plain); its ``kind`` of element (heading, prose or other); and a
-    number for the layout element that is its ``container``.
+    in (article, main, plain or furniture); its ``kind`` of element (title, heading, prose or
+    other); and a number for the layout element that is the ``container`` of that element.
     """
     blocks = pd.read_csv(table, comment="#")
     return grow_tree(block_features(blocks), blocks["content"].to_numpy(bool), max_depth, min_leaf)
@@ -49,19 +55,23 @@ def extract_main_text(pages: DataFrame, tree: Tree) -> DataFrame:
 
 def block_features(blocks: pd.DataFrame) -> np.ndarray:
     """Where the markup puts each block, and its own and its neighbours' words and link density."""
-    is_furniture = blocks["zone"] == "furniture"
-    prose_words = blocks["words"] * (1 - blocks["link_density"]) * ~is_furniture
-    on_page = prose_words.groupby(blocks["page"]).transform("sum").clip(lower=1)
-    in_container = prose_words.groupby([blocks["page"], blocks["container"]]).transform("sum")
-    is_article = blocks["zone"] == "article"
-    in_article = (prose_words * is_article).groupby(blocks["page"]).transform("sum")
-    # Furniture, outside a marked article that has most of the text, unmarked, or in the article.
-    standing = np.select([is_furniture, is_article, 2 * in_article > on_page], [0, 3, 1], 2)
+    page, zone = blocks["page"], blocks["zone"].map(_ZONES).astype(int)
+    prose = blocks["words"] * (1 - blocks["link_density"]) * (zone >= PLAIN)
+
+    def total(values: pd.Series, *within: pd.Series) -> pd.Series:
+        return values.groupby([page, *within]).transform("sum")
+
+    has_title = (total(blocks["kind"] == "title", zone) > 0) & (total(prose > 0, zone) > 1)
+    credible = has_title | (total(prose, zone) > _CREDIBLE_SHARE * total(prose))
+    best = zone.where(credible, PLAIN).groupby(page).transform("max")
+    # 0 is furniture and 1 lies outside the page's best zone. The rest rise with that zone.
+    standing = np.select([zone < PLAIN, zone < best], [0, 1], 2 + best)
+    in_container = total(prose * (standing > 1), blocks["container"])
+    weight = in_container / in_container.groupby(page).transform("max").clip(lower=1)
     shallow = blocks[["words", "link_density"]]
-    by_page = shallow.groupby(blocks["page"])
-    neighbours = [by_page.shift(step, fill_value=0) for step in (1, -1)]
-    kinds = [blocks["kind"] == kind for kind in ("heading", "prose")]
-    return np.column_stack([standing, shallow, in_container / on_page, *neighbours, *kinds])
+    neighbours = [shallow.groupby(page).shift(step, fill_value=0) for step in (1, -1)]
+    kinds = [blocks["kind"] == kind for kind in ("title", "heading", "other")]
+    return np.column_stack([standing, shallow, *neighbours, weight, *kinds])
 
 
 def _main_texts(tree: Tree, pages: pa.Array) -> list[list[str]]:
@@ -76,8 +86,6 @@ def _main_texts(tree: Tree, pages: pa.Array) -> list[list[str]]:
 
 def _describe(page: int, block: Block) -> tuple:
     place = block.place
-    zone = "article" if place.in_article else "plain"
-    if place.region and place.region.is_furniture:
-        zone = "furniture"
+    zone = "furniture" if place.region and place.region.is_furniture else _ZONE_NAMES[place.zone]
     kind = _KINDS.get(place.block_name, "other")
     return page, zone, kind, place.container, block.words, block.link_density

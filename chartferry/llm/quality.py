@@ -15,7 +15,7 @@ from chartferry.llm.corpus import utf8
 from chartferry.llm.crf import ChainModel, fit_chains
 from chartferry.llm.line_features import FEATURES, describe_lines, with_neighbours
 
-DOCUMENTS_PER_CHAIN = 3
+DOCUMENTS_PER_CHAIN = 5
 
 
 def train_quality_model(
@@ -29,8 +29,8 @@ def train_quality_model(
 
     The fit uses a bounded sample: a run of at most ``lines_per_document`` lines from each of at
     most ``max_documents`` labelled documents, all chosen by hash. Lines take their document's
-    label. Runs from several documents are spliced into one chain, so that the model also sees
-    quality change from one line to the next.
+    label. Runs of varying length from several documents are spliced into one chain, so that the
+    model also sees quality change, and single bad lines among good ones.
 
     Null labels and ids are ignored, and a document with conflicting labels counts as bad.
     Without any labelled line, the model gives every line a probability of one half.
@@ -66,8 +66,9 @@ def score_quality(docs: DataFrame, model: ChainModel, threshold: float = 0.5) ->
 def _runs(most: int, texts: pa.Array) -> list[pa.Array]:
     lines = describe_lines(texts)
     available = np.diff(lines.bounds)
-    sizes = np.minimum(available, most)
-    skipped = np.array([zlib.crc32(text) for text in texts.to_pylist()]) % (available - sizes + 1)
+    luck = np.array([zlib.crc32(text) for text in texts.to_pylist()])
+    sizes = np.minimum(available, luck % most + 1)
+    skipped = luck // most % (available - sizes + 1)
     picked = lines.features[ranges(lines.bounds[:-1] + skipped, sizes)]
     return [list_array(picked.ravel(), bounds_of(sizes) * FEATURES)]
 
