@@ -5,7 +5,7 @@ from collections.abc import Mapping
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, StringIndexer
+from pyspark.ml.feature import HashingTF, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +18,9 @@ log = logging.getLogger(__name__)
 
 TRAIN, TEST, UNKNOWN = "train", "test", "unknown"
 HELD_OUT_EVERY = 5
+SLOTS_PER_TOKEN = 64
+MAX_WEIGHTS = 1 << 22
+SMOOTHING = 0.1
 
 
 def split_of(key: Column, labelled: Column, unlabelled: str = UNKNOWN) -> Column:
@@ -30,18 +33,22 @@ def tagged(values: Mapping[str, Column]) -> Column:
     return F.array(*(F.concat_ws("=", F.lit(name), value) for name, value in values.items()))
 
 
-def train(examples: DataFrame, vocabulary: int) -> PipelineModel | None:
+def train(examples: DataFrame) -> PipelineModel | None:
     """Fit naive Bayes to ``tokens`` and a text ``label``; None if there are no examples.
 
-    Training is three counting passes. The model holds one weight per label and token, for the
-    ``vocabulary`` most frequent tokens, so its size does not depend on the number of rows.
+    Every token counts, however rare: tokens are hashed to slots, and the model holds one weight
+    per label and slot. There are many slots per token, up to ``MAX_WEIGHTS`` weights in all.
     """
-    if examples.isEmpty():
+    tokens = examples.select("label", F.explode_outer("tokens").alias("token"))
+    labels, distinct = tokens.agg(*map(F.approx_count_distinct, tokens.columns)).first()
+    if not labels:
         return None
+    slots = 1 << max(min(SLOTS_PER_TOKEN * distinct, MAX_WEIGHTS // labels).bit_length() - 1, 1)
     stages = [
         StringIndexer(inputCol="label", outputCol="class", stringOrderType="alphabetAsc"),
-        CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=vocabulary, binary=True),
-        NaiveBayes(labelCol="class", smoothing=0.1),
+        HashingTF(inputCol="tokens", outputCol="features", numFeatures=slots, binary=True),
+        # Empty slots are smoothed too, so each gets its share of what the tokens would.
+        NaiveBayes(labelCol="class", smoothing=SMOOTHING * min(1, (distinct + 1) / slots)),
     ]
     return Pipeline(stages=stages).fit(examples)
 
@@ -81,13 +88,13 @@ def report_quality(run: Run, name: str, figures: DataFrame) -> None:
     log.info("Held-out results of %s: %s", name, stored.first().asDict())
 
 
-def learn_and_suggest(run: Run, name: str, rows: DataFrame, vocabulary: int) -> DataFrame:
+def learn_and_suggest(run: Run, name: str, rows: DataFrame) -> DataFrame:
     """Learn from the ``train`` split of ``rows`` and return predictions for the other splits.
 
     The model, the predictions and the held-out accuracy are all stored under ``name``.
     """
     rows = stage(rows)
-    model = train(rows.where(F.col("split") == TRAIN), vocabulary)
+    model = train(rows.where(F.col("split") == TRAIN))
     if model is not None:
         save_model(run, name, model)
     predictions = predict(model, rows.where(F.col("split") != TRAIN)).drop("tokens")

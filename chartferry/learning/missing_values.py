@@ -54,7 +54,7 @@ def suggest_sexes(run: Run) -> DataFrame:
     """Suggest a code from title and given names, where the load would otherwise record 2."""
     known = F.when(F.col("pop_sex").isin(MALE, FEMALE), F.col("pop_sex"))
     rows = _examples(run.source["person"], "person_id", known, name_tokens())
-    suggestions = learn_and_suggest(run, "person_sexes", rows, vocabulary=1 << 18)
+    suggestions = learn_and_suggest(run, "person_sexes", rows)
     predicted, confidence = F.col("predicted"), F.col("confidence")
     male = (
         F.when(predicted == str(MALE), confidence)
@@ -75,7 +75,7 @@ def suggest_appointment_types(run: Run) -> DataFrame:
     types = map_columns(run.source["appointment_type"], appointment_type_id="id", known="id")
     diary = spread_join(run.source["appointment"], types, "appointment_type_id", "left")
     rows = _examples(diary, "appointment_id", F.col("known"), visit_tokens())
-    return _as_types(learn_and_suggest(run, APPOINTMENT_TYPES, rows, vocabulary=1 << 13), "split")
+    return _as_types(learn_and_suggest(run, APPOINTMENT_TYPES, rows), "split")
 
 
 def score_appointment_types(run: Run, visits: DataFrame) -> DataFrame:
@@ -96,7 +96,7 @@ def suggest_file_routes(run: Run) -> DataFrame:
     stored = spread_join(register, contents, "file_path")
     rows = _examples(stored, "attached_file_id", known, F.col("tokens"))
     return map_columns(
-        learn_and_suggest(run, "file_routes", rows, vocabulary=1 << 16),
+        learn_and_suggest(run, "file_routes", rows),
         "attached_file_id",
         "split",
         predicted_route=F.coalesce("predicted", F.lit(SCAN.name)),

@@ -19,6 +19,7 @@ from chartferry.learning.classifier import (
     split_of,
 )
 from chartferry.operators.columns import map_columns
+from chartferry.operators.similarity import MAX_EDITS, edit_candidates
 from chartferry.operators.skew import spread_join
 from chartferry.plans.patients import with_person
 from chartferry.run import Run, rehearsal
@@ -30,12 +31,17 @@ NATIVE = "native"
 MIN_SCORE = 0.5
 
 FIELDS = ("first_name", "surname", "dob", "mobile", "emails")
-# Any two fields make a candidate, and so does a mobile number or an email alone.
-AGREEMENTS = (
-    ("mobile",),
-    ("emails",),
-    *(fields for n in range(2, len(FIELDS) + 1) for fields in combinations(FIELDS, n)),
+# The given names are compared whole, and also by the first of them.
+COMPARED = ("forename", *FIELDS)
+# Any two details make a candidate, and so does a mobile number or an email alone.
+AGREEMENTS = tuple(
+    fields
+    for size in range(1, len(COMPARED) + 1)
+    for fields in combinations(COMPARED, size)
+    if ("first_name" not in fields or "forename" in fields)
+    and (len(set(fields) - {"first_name"}) > 1 or fields in (("mobile",), ("emails",)))
 )
+SMALL_BLOCK = 16
 
 
 def target_details() -> Column:
@@ -50,31 +56,37 @@ def source_details(source: Tables) -> DataFrame:
     return map_columns(with_person(source), "patient_id", theirs=details)
 
 
-def candidate_pairs(rows: DataFrame, patients: DataFrame) -> DataFrame:
+def candidate_pairs(
+    rows: DataFrame, patients: DataFrame, small_block: int = SMALL_BLOCK
+) -> DataFrame:
     """For ``rows`` with ``id`` and details ``ours``: likely source patients, with ``evidence``.
 
-    Source patients who agree with a row on some set of fields cannot be told apart by those
-    fields, so the lowest key stands for all of them and their number becomes evidence. One who
-    agrees on more is found through the larger set. A row thus meets a best-agreeing patient for
-    every set, and a placeholder shared by millions adds just one pair per row.
+    A block is the source patients who agree with a row on some set of details. In a block of up to
+    ``small_block`` distinct people, every one is a candidate. A more crowded one is split: whoever
+    comes within two edits of the row in any further detail is looked up in the narrower block of
+    that spelling. The others have nothing more in their favour, so the first stands for them all
+    and their number becomes evidence. A placeholder shared by millions thus adds few pairs.
     """
-    index = (
-        patients.select("patient_id", _agreement_keys("theirs"))
-        .groupBy("key")
-        .agg(F.min("patient_id").alias("patient_id"), F.count("*").alias("crowd"))
+    people = patients.groupBy("theirs").agg(F.min("patient_id").alias("patient_id"), F.count("*"))
+    members = stage(people.toDF("theirs", "patient_id", "charts")).select("*", _blocks("theirs"))
+    blocks = stage(
+        members.groupBy("key").agg(
+            F.min("patient_id").alias("first"),
+            F.sum("charts").alias("crowd"),
+            (F.count("*") > small_block).alias("crowded"),
+        )
     )
-    found = spread_join(rows.select("id", _agreement_keys("ours")), index, "key")
+    index = spread_join(members.select("patient_id", "key"), blocks, "key")
+    own = rows.select("id", "ours", _blocks("ours"))
+    narrower = _respelt_blocks(own, members, blocks.where("crowded").select("key"))
+    asked = stage(own.select("id", "key").union(narrower))
+    found = spread_join(asked, index.where("NOT crowded OR patient_id = first"), "key")
     pairs = found.groupBy("id", "patient_id").agg(F.min("crowd").alias("crowd"))
-    evidence = ["ln(greatest(crowd, 2))"]
-    for field in FIELDS:
-        ours, theirs = f"ours.plain.{field}", f"theirs.plain.{field}"
-        signs = (
-            f"ours.typed.{field} <=> theirs.typed.{field}",
-            f"{ours} = {theirs}",
-            f"levenshtein({ours}, {theirs}, 2) > 0",
-            f"levenshtein({ours}, {theirs}, 2) < 0",
-        )
-        evidence += [f"if({sign}, 1D, 0D)" for sign in signs]
+    signs = [f"ours.typed.{field} <=> theirs.typed.{field}" for field in FIELDS]
+    for field in COMPARED:
+        edits = f"levenshtein(ours.plain.{field}, theirs.plain.{field}, {MAX_EDITS})"
+        signs += [f"{edits} = 0", f"{edits} > 0", f"{edits} < 0"]
+    evidence = ["ln(greatest(crowd, 2))", *(f"if({sign}, 1D, 0D)" for sign in signs)]
     described = pairs.join(rows, "id").join(patients, "patient_id")
     return described.selectExpr(
         "* EXCEPT (ours, theirs, crowd)", f"array({', '.join(evidence)}) AS evidence"
@@ -155,26 +167,56 @@ def _details(given: Column, surname: Column, born: Column, mobile: Column, email
     typed = (given, surname, born, mobile, email)
     plain = (
         F.substring_index(match_key(given), " ", 1),
+        match_key(given),
         match_key(surname),
         known_birthday(born).cast("string"),
         phone_key(mobile),
         email_key(email),
     )
 
-    def named(values: tuple[Column, ...]) -> Column:
-        return F.struct(*(value.alias(field) for field, value in zip(FIELDS, values)))
+    def named(fields: tuple[str, ...], values: tuple[Column, ...]) -> Column:
+        return F.struct(*(value.alias(field) for field, value in zip(fields, values)))
 
-    return F.struct(named(typed).alias("typed"), named(plain).alias("plain"))
+    return F.struct(named(FIELDS, typed).alias("typed"), named(COMPARED, plain).alias("plain"))
 
 
-def _agreement_keys(details: str) -> Column:
-    """One hash per set of fields that are all filled, and one of the details exactly as typed."""
-    keys = [f"xxhash64(to_json({details}.typed))"]
+def _blocks(details: str) -> Column:
+    """A ``key`` per ``agreement`` whose fields are all filled, and one for the details as typed.
+
+    A key is the exclusive or of its fields' hashes, so a further field can be added to it.
+    """
+    keys = [f"(-1 AS agreement, xxhash64(to_json({details}.typed)) AS key)"]
     for number, fields in enumerate(AGREEMENTS):
-        values = [f"{details}.plain.{field}" for field in fields]
-        filled = " AND ".join(f"{value} IS NOT NULL" for value in values)
-        keys.append(f"if({filled}, xxhash64({number}, {', '.join(values)}), NULL)")
-    return F.expr(f"explode(array_compact(array({', '.join(keys)}))) AS key")
+        filled = " AND ".join(f"{details}.plain.{field} IS NOT NULL" for field in fields)
+        key = " ^ ".join(f"xxhash64('{field}', {details}.plain.{field})" for field in fields)
+        keys.append(f"if({filled}, ({number} AS agreement, {key} AS key), NULL)")
+    return F.expr(f"inline(array_compact(array({', '.join(keys)})))")
+
+
+def _respelt_blocks(own: DataFrame, members: DataFrame, crowded: DataFrame) -> DataFrame:
+    """The keys that rows would have if a typo outside a crowded block's fields were corrected."""
+    ours = stage(_further_details(own, crowded, "ours").select("id", "block", "text"))
+    spellings = _further_details(members, crowded, "theirs").selectExpr(
+        "block", "text", "text AS spelling", "key ^ xxhash64(field, text) AS key"
+    )
+    probes = ours.selectExpr("block", "text", "text AS typo").distinct()
+    near = edit_candidates(probes, stage(spellings.distinct()), "block")
+    corrections = near.where(F.levenshtein("typo", "spelling", MAX_EDITS) > 0)
+    keys = corrections.selectExpr("block", "typo AS text", "key").distinct()
+    return spread_join(ours, keys, ["block", "text"]).select("id", "key")
+
+
+def _further_details(keyed: DataFrame, crowded: DataFrame, details: str) -> DataFrame:
+    """For rows in crowded blocks, the ``text`` of each ``field`` that could narrow the block."""
+    sets = [set(fields) for fields in AGREEMENTS]
+    further = []
+    for field in COMPARED:
+        narrowed = [str(n) for n, own in enumerate(sets) if field not in own and own | {field} in sets]
+        text = f"if(agreement IN ({', '.join(narrowed)}), {details}.plain.{field}, NULL)"
+        further.append(f"('{field}' AS field, {text} AS text)")
+    in_crowds = spread_join(keyed, crowded, "key", "left_semi")
+    texts = in_crowds.selectExpr("*", f"inline(array({', '.join(further)}))").dropna(subset="text")
+    return texts.withColumn("block", F.xxhash64("key", "field"))
 
 
 def learn_patient_matching(spark: SparkSession, export_dir: str) -> DataFrame:

@@ -12,9 +12,12 @@ from chartferry.operators.similarity import MAX_EDITS, edit_candidates, similar_
 from chartferry.operators.skew import spread_join
 from chartferry.plans.patients import with_person
 from chartferry.scratch import stage
+from chartferry.session import task_count
 from chartferry.sources.export import Export, Tables
 
 SIMILAR_ENOUGH = Fraction(3, 5)
+TILE = 256
+TILE_BYTES_PER_TASK = 1 << 20
 
 
 def native_matches(source: Tables, target: Tables) -> DataFrame:
@@ -76,9 +79,17 @@ def referrer_twins(source: Tables, threshold: Fraction = SIMILAR_ENOUGH) -> Data
     )
     reused = spellings.where("uses > 1").selectExpr("id", "id AS other_id", "1D AS similarity")
     pairs = similar_texts(spellings, threshold).unionByName(reused)
-    bearers = stage(spread_join(named, spellings, ["block", "text"]).select("id", "referrals_id"))
-    others = bearers.toDF("other_id", "other")
-    both = spread_join(spread_join(bearers, pairs, "id"), others, "other_id", keys_like=others)
+    # The referrers of a spelling are gathered in tiles, and pairs of tiles are dealt to all tasks.
+    tile = F.expr(f"pmod(xxhash64(referrals_id), uses div {TILE} + 1)").alias("tile")
+    bearers = spread_join(named, spellings, ["block", "text"]).groupBy("id", tile)
+    tiles = stage(bearers.agg(F.collect_list("referrals_id").alias("bearers")))
+    others = tiles.toDF("other_id", "other_tile", "others")
+    tiled = spread_join(spread_join(tiles, pairs, "id"), others, "other_id", keys_like=others)
+    both = (
+        tiled.repartition(task_count(tiles, TILE_BYTES_PER_TASK), "id", "tile", "other_tile")
+        .withColumn("referrals_id", F.explode("bearers"))
+        .withColumn("other", F.explode("others"))
+    )
     return both.where("id != other_id OR referrals_id < other").selectExpr(
         "least(referrals_id, other) AS referrals_id",
         "greatest(referrals_id, other) AS other_referrals_id",

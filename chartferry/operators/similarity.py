@@ -31,7 +31,8 @@ def edit_candidates(
     A pair may be returned several times. Both frames keep their other columns.
     """
     sizes = probes.select(block).union(entries.select(block)).groupBy(block).count()
-    crowded = map_columns(sizes.where(f"count > {small_block_rows}"), block, _crowded=F.lit(True))
+    large = stage(sizes.where(f"count > {small_block_rows}"))
+    crowded = map_columns(large, block, _crowded=F.lit(True))
     gaps = list(combinations(range(PIECES), 2))
     of_entry = [(first, second, 0, 0) for first, second in gaps]
     of_probe = {
@@ -43,7 +44,7 @@ def edit_candidates(
     }
     signed_probes = _signed(spread_join(probes, crowded, block, "left"), sorted(of_probe))
     signed_entries = _signed(spread_join(entries, crowded, block, "left"), of_entry)
-    return signed_probes.join(signed_entries, [block, "_signature"]).drop("_signature")
+    return spread_join(signed_probes, signed_entries, [block, "_signature"]).drop("_signature")
 
 
 def _signed(df: DataFrame, layouts: list[tuple[int, int, int, int]]) -> DataFrame:
@@ -99,10 +100,9 @@ def similar_texts(texts: DataFrame, threshold: Fraction) -> DataFrame:
         .selectExpr("block", "xxhash64(first, second) AS signature", "id", "size")
     )
     sizes_fit = f"{bottom} * least(size, other_size) >= {top} * greatest(size, other_size)"
+    others = signed.toDF("block", "signature", "other_id", "other_size")
     candidates = (
-        signed.join(
-            signed.toDF("block", "signature", "other_id", "other_size"), ["block", "signature"]
-        )
+        spread_join(signed, others, ["block", "signature"])
         .where(f"id < other_id AND {sizes_fit}")
         .select("id", "other_id")
         .distinct()

@@ -1,9 +1,12 @@
 """Held-out accuracy of the models, and using them again once they are saved."""
 
+from dataclasses import replace
+from datetime import date
+
 import pytest
 from pyspark.sql import functions as F
 
-from chartferry.learning import missing_values, patient_matching
+from chartferry.learning import classifier, missing_values, patient_matching
 from chartferry.run import rehearsal
 from tests.comparison import bag
 
@@ -18,6 +21,18 @@ def share_right(df, condition):
     return df.where("split = 'test'").selectExpr(f"count_if({condition}) / count(*)").first()[0]
 
 
+def twins_among(make_run, namesakes):
+    """Made-up twins, first and last in the source. The second was typed in again, misspelt."""
+    names = ["Robert", *(f"Other{n * 7919}" for n in range(namesakes)), "Susanna"]
+    born, mobile = date(1990, 5, 6), "555-0100-22"
+    family = {"last_name": "Lee", "birthday": born, "phone3": mobile}
+    return make_run(
+        person=[{"person_id": n, "first_name": name} | family for n, name in enumerate(names)],
+        patient=[{"patient_id": n, "person_id": n} for n in range(len(names))],
+        patients=[{"id": 1, "first_name": "Susana", "surname": "Lee", "dob": born, "mobile": mobile}],
+    )
+
+
 def reported(run, name):
     return run.target.report(f"{name}_quality").read().first()
 
@@ -57,7 +72,7 @@ def test_routes_of_held_out_files(run):
     assert reported(run, "file_routes").test_rows >= 150
 
 
-def test_matches_of_held_out_patients_and_matching_with_the_saved_model(run):
+def test_matches_of_held_out_patients_and_matching_with_the_saved_model(run, make_run):
     patients = run.target["patients"]
     matches = patient_matching.learn_matching(run)
     recall = share_right(matches.join(patients, "id"), "predicted_patient_id = src_patient_id")
@@ -71,6 +86,11 @@ def test_matches_of_held_out_patients_and_matching_with_the_saved_model(run):
     later = patient_matching.match_patients(run, patients.where("src_patient_id IS NULL"))
     assert bag(later) == bag(natives)
 
+    twins = twins_among(make_run, namesakes=0)
+    with_twins = replace(run, source=twins.source)
+    (susana,) = patient_matching.match_patients(with_twins, twins.target["patients"]).collect()
+    assert susana.predicted_patient_id == 1
+
 
 def test_every_row_gets_an_answer_when_there_is_little_or_nothing_to_learn_from(make_run):
     run = make_run(
@@ -81,3 +101,18 @@ def test_every_row_gets_an_answer_when_there_is_little_or_nothing_to_learn_from(
     assert missing_values.suggest_sexes(run).collect() == [(2, "unknown", 2, 0.0)]
     assert missing_values.suggest_appointment_types(run).collect() == [(1, "unknown", None, 0.0)]
     assert patient_matching.learn_matching(run).collect() == [(1, "native", None, None)]
+
+
+def test_a_token_seen_once_counts_among_many_thousands(spark):
+    common = spark.range(40_000).selectExpr("string(id % 2) AS label", "array(string(id div 4)) tokens")
+    rare = spark.sql("VALUES ('0', array('zero')), ('1', array('one')) AS t(label, tokens)")
+    predictions = classifier.predict(classifier.train(common.union(rare)), rare).collect()
+    assert [(row.predicted, row.confidence > 0.9) for row in predictions] == [("0", True), ("1", True)]
+
+
+@pytest.mark.parametrize("namesakes", [0, 300])
+def test_a_misspelt_twin_meets_both_twins_however_crowded_their_block(make_run, namesakes):
+    run = twins_among(make_run, namesakes)
+    rows = run.target["patients"].select("id", patient_matching.target_details().alias("ours"))
+    pairs = patient_matching.candidate_pairs(rows, patient_matching.source_details(run.source))
+    assert {row.patient_id for row in pairs.collect()} == {0, namesakes + 1}

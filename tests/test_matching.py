@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from chartferry.documents.links import document_links
 from chartferry.matching.clusters import cluster_duplicate_persons, group_migration_units
+from chartferry.matching.names import referrer_twins
 from chartferry.operators.components import connected_components, linking_edges
 from chartferry.operators.similarity import edit_candidates, similar_texts
 from chartferry.sources.export import Export
@@ -126,3 +127,16 @@ def test_trigram_join_equals_brute_force(spark, threshold):
     df = spark.createDataFrame([(key, *row) for key, row in rows], "id int, block int, text string")
     assert expected
     assert bag(similar_texts(df, threshold)) == bag(expected)
+
+
+def test_all_pairs_of_many_equal_names_are_made_by_many_tasks(make_run):
+    same = {"first_name": "Ann", "last_name": "Lee", "address_id": 1}
+    run = make_run(
+        referrals=[{"referrals_id": n} | same for n in range(3_000)],
+        address=[{"address_id": 1, "citystatezip_id": 1}],
+    )
+    pairs = referrer_twins(run.source)
+    sizes = [row["count"] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == pairs.distinct().count() == 4_498_500
+    assert len(sizes) >= min(run.spark.sparkContext.defaultParallelism, 8)
+    assert max(sizes) < 2 * sum(sizes) / min(len(sizes), 8)
