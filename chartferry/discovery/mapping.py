@@ -5,16 +5,17 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chartferry.documents.links import file_ties
+from chartferry.documents.links import document_links
 from chartferry.functions.dates import anchor_time, date_of
 from chartferry.functions.lineage import source_key
 from chartferry.functions.text import clean_title, join_label, name_key, strict_names
 from chartferry.operators.columns import map_columns, union_tagged
 from chartferry.operators.joins import crosswalk, remap_unique
-from chartferry.operators.skew import spread_join
+from chartferry.operators.skew import expand_children, spread_join
 from chartferry.plans.addresses import with_address
 from chartferry.plans.patients import with_person
 from chartferry.schema.target import TARGET_TABLES
+from chartferry.scratch import stage
 from chartferry.sources.export import Export, Tables
 
 # Small codes and ids agree by chance more often than one might think.
@@ -30,20 +31,17 @@ TRANSLATIONS = {
 
 
 def origins(source: Tables) -> dict[str, tuple[str, DataFrame]]:
-    """For each target table, its source table's name and rows: one per key, the key first.
+    """For each target table, its source table's name and rows, with the key first.
 
-    The rows carry along what their keys lead to, such as a person and an address.
+    The rows carry along what their keys lead to, such as a person and an address. A patient has
+    a row per insurance, and a file one per link.
     """
 
     def housed(name: str) -> tuple[str, DataFrame]:
         return name, with_address(source[name], source)
 
-    cover = source["person_ins_tie"].groupBy("person_id")
-    first_cover = cover.agg(*(F.min(name).alias(name) for name in ("insurance_id", "plan_id")))
-    people = spread_join(with_person(source), first_cover, "person_id", "left", source["patient"])
-    links = file_ties(source)
-    first_link = F.min(F.struct(*links.columns[1:])).alias("link")
-    files = links.groupBy("attached_file_id").agg(first_link).select("attached_file_id", "link.*")
+    people = expand_children(with_person(source), source["person_ins_tie"].distinct(), "person_id")
+    files = stage(document_links(source))
     plain = {
         "insurance_plans": "ins_plan_type",
         "contact_types": "referral_type",
@@ -83,13 +81,16 @@ def transformations(text: Column, following: Column, moment: Column) -> dict[str
 
 
 def suggest_mapping(
-    target: Tables, rows: Mapping[str, tuple[str, DataFrame]], suggestions: int = 3
+    target: Tables,
+    rows: Mapping[str, tuple[str, DataFrame]],
+    suggestions: int = 3,
+    min_agreement: float = MIN_AGREEMENT,
 ) -> DataFrame:
     """For each filled target column, the source columns that best reproduce its values.
 
-    Each migrated row is joined once to its source row; every transformation of every source cell
-    is then tried against its cells, and only the counts are shuffled. ``agreement`` is the share
-    of the column's values that a suggestion gives. A column that nothing explains has one row
+    Each migrated row is joined to its source rows, and every transformation of every source cell
+    is tried against its cells. ``agreement`` is the share of the column's values that a suggestion
+    gives from any of those rows. A column that nothing explains to ``min_agreement`` has one row
     without a source column.
     """
     stored, offered = {}, {}
@@ -98,7 +99,8 @@ def suggest_mapping(
         columns = [c for c in table.data_columns if c not in ("id", table.lineage)]
         if columns:
             key = source_key(F.col(table.lineage))
-            stored[name] = map_columns(target[name], key=key, stored=_cells(target[name], columns))
+            cells = _cells(target[name], columns)
+            stored[name] = map_columns(target[name], "id", key=key, stored=cells)
             offered[name] = _offered_cells(target, origin, df)
     paired = spread_join(
         union_tagged(stored, "target_table").dropna(subset="key"),
@@ -108,16 +110,18 @@ def suggest_mapping(
 
     moment = F.when(F.col("kind") == "timestamp_ntz", F.col("text").try_cast("timestamp_ntz"))
     ways = transformations(F.col("text"), F.col("following"), moment)
+    tried = ["target_table", "target_column", "source_table", "name", "way"]
     # The appended null cell matches every filled target cell, and so counts the compared rows.
     counted = (
-        paired.selectExpr("* EXCEPT (key, offered)", "inline(array_append(offered, NULL))")
+        paired.selectExpr("* EXCEPT (offered)", "inline(array_append(offered, NULL))")
         .select("*", F.posexplode(F.array(*ways.values())).alias("way", "result"))
         .where("result IS NOT NULL OR (name IS NULL AND way = 0)")
         .withColumn("cell", F.explode("stored"))
         .where("cell.text = coalesce(result, cell.text)")
-        .groupBy(
-            "target_table", F.col("cell.name").alias("target_column"), "source_table", "name", "way"
-        )
+        .withColumn("target_column", F.col("cell.name"))
+        .select("key", "id", *tried)
+        .distinct()
+        .groupBy(*tried)
         .agg(F.count("*").alias("matching_rows"))
     )
     return _best(counted, list(ways), suggestions)

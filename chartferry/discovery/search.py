@@ -1,6 +1,7 @@
 """Finding out in which tables and columns a value is recorded."""
 
 import logging
+import re
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from chartferry.operators.columns import literal, quoted, union_all
 from chartferry.operators.grouping import one_row_each
+from chartferry.run import rehearsal
 from chartferry.scratch import stage
 from chartferry.session import concurrently
 from chartferry.sources.export import STACKS, Export
@@ -19,7 +21,14 @@ from chartferry.sources.export import STACKS, Export
 log = logging.getLogger(__name__)
 
 INTEGER_TYPES = ("int", "bigint")
-_UNREADABLE = (PySparkException, Py4JJavaError)
+_FAILURES = (PySparkException, Py4JJavaError)
+# How Spark and JDBC report input that is absent, damaged, of an unknown type or closed to the user.
+_UNREADABLE = re.compile(
+    r"\[(FAILED_READ_FILE|CANNOT_READ_FILE|PATH_NOT_FOUND|UNABLE_TO_INFER_SCHEMA|PARQUET_"
+    r"|UNRECOGNIZED_SQL_TYPE|JDBC_EXTERNAL_ENGINE_SYNTAX_ERROR)|SQL(SyntaxError|Data)Exception"
+)
+_FORBIDDEN = re.compile("AccessControlException|AccessDeniedException|Permission denied")
+_EXHAUSTED = re.compile("OutOfMemoryError|Timeout|ExecutorLostFailure")
 _MATCHES = "term string, table_name string, column_name string, matching_rows bigint"
 
 
@@ -78,6 +87,14 @@ class Findings(NamedTuple):
     matches: DataFrame
     skipped: list[Skipped]
 
+    def report(self) -> DataFrame:
+        """The matches, and a row with its ``error`` for everything that could not be searched."""
+        found = self.matches.withColumn("error", F.lit(None).cast("string"))
+        if not self.skipped:
+            return found
+        ddl = "table_name string, column_name string, error string"
+        return union_all([found, found.sparkSession.createDataFrame(self.skipped, ddl)])
+
 
 def search_tables(
     spark: SparkSession, names: Iterable[str], read: Callable[[str], DataFrame], search: Search
@@ -86,6 +103,7 @@ def search_tables(
 
     Whatever cannot be read is logged, listed in ``skipped`` and passed over, unless that is
     everything. It is found by halving: when a scan fails, each half of its columns is tried alone.
+    Any other failure, such as a lost executor or a full disk, fails the search.
     """
     tables: dict[str, DataFrame] = {}
     skipped: list[Skipped] = []
@@ -93,13 +111,17 @@ def search_tables(
     def open_table(name: str) -> None:
         try:
             tables[name] = read(name)
-        except _UNREADABLE as error:
+        except _FAILURES as error:
+            if not (_is_unreadable(error) or _FORBIDDEN.search(str(error))):
+                raise
             skipped.append(_skip(name, None, error))
 
     def scan(places: list[tuple[str, str]]) -> list[DataFrame]:
         try:
             return [stage(_count_matches(tables, places, search))]
-        except _UNREADABLE as error:
+        except _FAILURES as error:
+            if not _is_unreadable(error):
+                raise
             if len(places) == 1:
                 skipped.append(_skip(*places[0], error))
                 return []
@@ -142,6 +164,10 @@ def _count_matches(
     return hits.agg(F.count("*").alias("matching_rows"))
 
 
+def _is_unreadable(error: Exception) -> bool:
+    return bool(_UNREADABLE.search(text := str(error))) and not _EXHAUSTED.search(text)
+
+
 def _skip(table: str, name: str | None, error: Exception) -> Skipped:
     text = error.java_exception.toString() if isinstance(error, Py4JJavaError) else str(error)
     skipped = Skipped(table, name, text.strip().splitlines()[0])
@@ -150,8 +176,13 @@ def _skip(table: str, name: str | None, error: Exception) -> Skipped:
 
 
 def _search_export(spark: SparkSession, folder: str, search: Search) -> DataFrame:
-    export = Export(spark, folder)
-    return search_tables(spark, export.source_files(), export.stored, search).matches
+    run = rehearsal(spark, folder)
+    findings = search_tables(spark, run.source.source_files(), run.source.stored, search)
+    if findings.skipped:
+        report = run.target.report("search")
+        report.replace(findings.report())
+        log.warning("The search is incomplete. What it skipped is listed in %s", report.folder)
+    return findings.matches
 
 
 def find_value(spark: SparkSession, export_dir: str, value: int = 67017) -> DataFrame:

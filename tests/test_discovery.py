@@ -2,6 +2,7 @@
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 
 from chartferry.discovery.estimates import approx_column_cardinality, frequent_values
 from chartferry.discovery.mapping import suggest_column_mapping
@@ -47,10 +48,19 @@ def test_unreadable_tables_and_columns_are_reported_and_passed_over(spark, tmp_p
     assert found.matches.collect() == [("7", "patient", "patient_id", 1)]
     skipped = {(entry.table, entry.column) for entry in found.skipped}
     assert skipped == {("patient", "person_id"), ("address", None), ("absent", None)}
+    reported = found.report().where("error IS NOT NULL").select("table_name", "column_name")
+    assert set(map(tuple, reported.collect())) == skipped
     with pytest.raises(OSError, match="Nothing could be searched"):
         search_tables(spark, ["absent"], export.stored, Search.values(7))
 
 
+def test_a_failure_that_is_no_fault_of_the_input_fails_the_search(spark):
+    # A made-up executor failure, met while one of two columns is scanned.
+    failing = spark.range(3).selectExpr("id", "if(id < 0, id, raise_error('task lost')) AS other")
+    with pytest.raises(PySparkException, match="task lost"):
+        search(spark, {"t": failing}, Search.values(1))
+
+
 def test_foreign_keys_are_found_among_more_columns_than_a_word_has_bits(spark):
     noise = [f"id + {1000 * n} AS c{n}" for n in range(1, 70)]
     facts = spark.range(10).selectExpr("id", *noise, "id + 11 AS nearly", "id + 12 AS hardly")
@@ -96,3 +106,17 @@ def test_the_known_mapping_is_recovered_from_migrated_rows(spark, sample_export)
         "procedures.appointment_description_id": (None, None),
     }
     assert {column: found[column] for column in expected} == expected
+
+
+def test_a_copy_made_from_a_second_insurance_counts_as_agreement(spark, tmp_path):
+    tables = {
+        "person": [{"person_id": 1}],
+        "patient": [{"patient_id": 70, "person_id": 1}],
+        "person_ins_tie": [{"person_id": 1, "insurance_id": n} for n in (500, 600, 600)],
+        "patients": [
+            {"id": n, "src_patient_id": 70, "primary_insurance_company_id": n} for n in (500, 600)
+        ],
+    }
+    suggested = suggest_column_mapping(spark, write_tables(tmp_path, tables))
+    found = suggested.select("target_column", "source_column", "compared_rows", "agreement")
+    assert found.collect() == [("primary_insurance_company_id", "insurance_id", 2, 1.0)]
