@@ -11,6 +11,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,17 +22,19 @@ _made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", defau
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a single-machine session may go without one."""
+    """The session's checkpoint folder. Only a session without separate executors may lack one."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return storage.qualified(spark, folder)
-    if not context.master.startswith("local"):
+    if not folder and context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
+    return storage.qualified(spark, folder or _single_process_folder())
+
+
+@cache
+def _single_process_folder() -> str:
     own = tempfile.mkdtemp(prefix="chartferry-")
     atexit.register(shutil.rmtree, own, ignore_errors=True)
-    context.setCheckpointDir(own)
-    return context.getCheckpointDir()
+    return f"file:{own}"
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
