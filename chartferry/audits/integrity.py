@@ -12,6 +12,8 @@ from chartferry.plans.patients import with_person
 from chartferry.run import Run, rehearsal
 from chartferry.schema.source import SOURCE_TABLES, TIES
 from chartferry.schema.target import FOREIGN_KEYS, RECORD_TABLES, TARGET_TABLES
+from chartferry.scratch import stage
+from chartferry.session import together
 from chartferry.sources.export import Export, Tables
 
 # Each column points at the source table that is named like it, without the "_id".
@@ -74,9 +76,12 @@ def dangling_target_rows(target: Tables) -> DataFrame:
 
 def dropped_rows(source: Tables, files: DataFrame) -> DataFrame:
     """The source rows that the loads' joins would leave behind, each with its first reason."""
-    loadable = with_person(source).select("patient_id")
+    loadable, owned = together(
+        files.sparkSession,
+        lambda: stage(with_person(source).select("patient_id")),
+        lambda: stage(file_ties(source).select("attached_file_id", "patient_id")),
+    )
     located = spread_join(source["address"], _keys(source, "citystatezip"), "citystatezip_id")
-    owned = file_ties(source).select("attached_file_id", "patient_id")
     owned_by_loadable = spread_join(owned, loadable, "patient_id", "left_semi")
     needs = {
         "office": {

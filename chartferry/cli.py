@@ -1,37 +1,40 @@
 """The command line. Run ``python -m chartferry --help``."""
 
 import inspect
+import json
 import logging
-from argparse import ArgumentParser, ArgumentTypeError, Namespace
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from dataclasses import fields
 from datetime import datetime
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chartferry.audits import identifiers, integrity, preflight, reconciliation, rejects
+from chartferry.audits import changes, identifiers, integrity, preflight, reconciliation, rejects
 from chartferry.catalog import rehearsals
 from chartferry.discovery.search import Search, search_tables
 from chartferry.documents.copying import FileRoots, compare_rows_and_files, finish_copy
 from chartferry.documents.kinds import KINDS
 from chartferry.documents.links import report_attachments, stored_files
+from chartferry.documents.refiling import refile, written_kinds
+from chartferry.documents.store_repair import rebuild_store
 from chartferry.documents.validation import adopt_manifest
 from chartferry.learning import missing_values, patient_matching
 from chartferry.matching.names import native_matches
 from chartferry.plans.dry_run import forecast_loads
 from chartferry.plans.practice import STEPS, run_migration, summarise_target
+from chartferry.plans.sound_records import load_sound_records
 from chartferry.plans.trial import sample_source
 from chartferry.repairs import appointments, patients, removal
-from chartferry.run import Run
+from chartferry.run import Run, open_run
 from chartferry.schema.source import SOURCE_TABLES
 from chartferry.schema.target import TARGET_TABLES
 from chartferry.scratch import released_afterwards
 from chartferry.session import build_session
 from chartferry.settings import Settings
-from chartferry.sources import transfer
+from chartferry.sources import publishing, transfer
 from chartferry.sources.database import Database
 from chartferry.sources.export import Export, write_export
-from chartferry.sources.target import Target
 from chartferry.streaming import loads, merges, monitors
 from chartferry.streaming.feeds import drop_folder
 
@@ -42,6 +45,7 @@ REPORTS: dict[str, Callable[[Run], DataFrame]] = {
     "rejects": rejects.screen_tables,
     "lookup-misses": preflight.lookup_misses,
     "totals": lambda run: summarise_target(run.target),
+    "changes": changes.record_changes,
     "keys": reconciliation.key_accounts,
     "months": reconciliation.monthly_totals,
     "charts": reconciliation.chart_arrivals,
@@ -63,6 +67,9 @@ REPAIRS: dict[str, Callable[[Run], DataFrame]] = {
     "purge": removal.purge,
     "roll-back": removal.roll_back,
 }
+# After these, documents may be filed under a patient id that is gone.
+REMOVING_PATIENTS = ("merge-copies", "roll-back")
+FILE_JOBS = {"finish": finish_copy, "compare": compare_rows_and_files, "refile": refile}
 # Each stream's job, and the schema of the files that feed it.
 STREAMS = {
     "appointments": (loads.follow_appointments, SOURCE_TABLES["appointment"].ddl),
@@ -75,20 +82,25 @@ STREAMS = {
 
 def extract(spark: SparkSession, args: Namespace) -> None:
     """Copy the source's or the target's database to an export folder."""
-    transfer.extract_tables(_database(spark, args.side), SIDES[args.side].values(), args.folder)
+    tables, names = SIDES[args.side].values(), args.settings.target_names
+    transfer.extract_tables(_database(spark, args.side), tables, args.folder, names)
 
 
 def migrate(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run the migration, or go on with one that stopped."""
-    run = _run(spark, args)
-    roots = FileRoots(args.attachments, args.patient_files)
-    run_migration(run, roots if all(roots) else None, args.steps)
+    run, roots = _run(spark, args), _roots(args)
+    run_migration(run, roots if roots.source and roots.target else None, args.steps)
     return summarise_target(run.target)
 
 
-def publish(spark: SparkSession, args: Namespace) -> None:
+def admit(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Load the sound records, and hold back rejected ones and those that depend on them."""
+    return load_sound_records(_run(spark, args)).groupBy("table_name", "outcome").count()
+
+
+def publish(spark: SparkSession, args: Namespace) -> DataFrame:
     """Apply the migrated tables to the live target database."""
-    transfer.publish(_database(spark, "target"), _run(spark, args).target)
+    return publishing.publish(_database(spark, "target"), _run(spark, args).target, args.waive)
 
 
 def report(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -98,24 +110,33 @@ def report(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def repair(spark: SparkSession, args: Namespace) -> DataFrame:
     """Correct rows that have been migrated."""
-    return REPAIRS[args.name](_run(spark, args))
+    run = _run(spark, args)
+    if args.name not in REMOVING_PATIENTS or not written_kinds(run):
+        return REPAIRS[args.name](run)
+    if not args.patient_files:
+        raise SystemExit(f"{args.name} needs --patient-files, so that documents can be refiled")
+    return REPAIRS[args.name](run, _roots(args))
 
 
 def files(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Preview the attachments, finish a stopped copy, or compare copied files with their rows."""
-    run, roots = _run(spark, args), FileRoots(args.attachments, args.patient_files)
+    """Preview the attachments, finish a stopped copy, compare files with rows, or refile them."""
+    run, roots = _run(spark, args), _roots(args)
     if args.action == "preview":
         return report_attachments(run, stored_files(run, roots.source))
-    if not all(roots):
+    if not (roots.source and roots.target):
         raise SystemExit(f"{args.action} needs --attachments and --patient-files")
-    job = finish_copy if args.action == "finish" else compare_rows_and_files
-    return job(run, roots)
+    return FILE_JOBS[args.action](run, roots)
+
+
+def rebuild(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Write a repaired copy of the attachment folder, and show the files that needed it."""
+    return rebuild_store(_run(spark, args), args.folder, args.new_folder).where("action != 'kept'")
 
 
 def manifest(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Make the sound records of an edited CSV the current manifest, and show the others."""
+    """Take the sound records of an edited CSV into the manifest, and show the others."""
     kind = next(kind for kind in KINDS if kind.name == args.kind)
-    return adopt_manifest(_run(spark, args), kind, args.csv).where("verdict != 'ok'")
+    return adopt_manifest(_run(spark, args), kind, args.csv, args.complete).where("verdict != 'ok'")
 
 
 def follow(spark: SparkSession, args: Namespace) -> None:
@@ -133,9 +154,9 @@ def search(spark: SparkSession, args: Namespace) -> DataFrame:
         wanted = Search.patterns(*args.pattern) if args.pattern else Search.texts(*args.text)
     if args.export:
         export = Export(spark, args.export)
-        return search_tables(spark, export.source_files(), export.stored, wanted).matches
+        return search_tables(spark, export.source_files(), export.stored, wanted).report()
     live = _database(spark, "source")
-    return search_tables(spark, live.tables(), lambda t: live.read(live.quote(t)), wanted).matches
+    return search_tables(spark, live.tables(), live.read_table, wanted).report()
 
 
 def sample(spark: SparkSession, args: Namespace) -> None:
@@ -160,23 +181,31 @@ def parser() -> ArgumentParser:
             add_arguments(own)
         return own
 
-    own = command(extract)
+    own = command(extract, _setting_arguments)
     own.add_argument("side", choices=SIDES)
     own.add_argument("folder")
 
     own = command(migrate, _run_arguments, _root_arguments, _result_arguments)
     own.add_argument("--steps", nargs="+", choices=STEPS, default=list(STEPS))
 
-    command(publish, _run_arguments)
+    own = command(publish, _run_arguments, _result_arguments)
+    own.add_argument("--waive", nargs="+", default=[], metavar="COLUMN", help="values to leave out")
+
+    command(admit, _run_arguments, _result_arguments)
     command(report, _run_arguments, _result_arguments).add_argument("name", choices=REPORTS)
     command(repair, _run_arguments, _result_arguments).add_argument("name", choices=REPAIRS)
 
     own = command(files, _run_arguments, _root_arguments, _result_arguments)
-    own.add_argument("action", choices=("preview", "finish", "compare"))
+    own.add_argument("action", choices=("preview", *FILE_JOBS))
+
+    own = command(rebuild, _run_arguments, _result_arguments)
+    own.add_argument("folder")
+    own.add_argument("new_folder")
 
     own = command(manifest, _run_arguments, _result_arguments)
     own.add_argument("kind", choices=[kind.name for kind in KINDS])
     own.add_argument("csv")
+    own.add_argument("--complete", action="store_true", help="drop the records that it lacks")
 
     own = command(follow, _run_arguments)
     own.add_argument("name", choices=STREAMS)
@@ -206,7 +235,7 @@ def parser() -> ArgumentParser:
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command, in ``spark`` or in a session of its own."""
-    args = parser().parse_args(argv)
+    args = _arguments(argv)
     if args.command is None:
         for name, job in rehearsals().items():
             print(f"{name:30}{inspect.getdoc(job).splitlines()[0]}")
@@ -226,14 +255,20 @@ def _run_arguments(command: ArgumentParser) -> None:
     command.add_argument("--source", required=True, help="export of the source database")
     command.add_argument("--target", required=True, help="export of the target database")
     command.add_argument("--output", required=True, help="where the migration keeps its results")
-    command.add_argument("--run-time", type=datetime.fromisoformat, help="default: now")
-    command.add_argument("--set", type=_setting, action="append", default=[], metavar="NAME=ID")
     command.add_argument("--enforce-widths", action="store_true", help="refuse overlong text")
+    _setting_arguments(command)
+
+
+def _setting_arguments(command: ArgumentParser) -> None:
+    command.add_argument("--run-time", type=datetime.fromisoformat, help="default: now")
+    command.add_argument("--site", type=Path, metavar="FILE", help="settings as a JSON object")
+    command.add_argument("--set", type=_setting, action="append", default=[], metavar="NAME=JSON")
 
 
 def _root_arguments(command: ArgumentParser) -> None:
     command.add_argument("--attachments", help="the source's attachment folder")
     command.add_argument("--patient-files", help="the folder that holds the patient folders")
+    command.add_argument("--quarantine", help="for files without a chart; default: beside those")
 
 
 def _result_arguments(command: ArgumentParser) -> None:
@@ -241,21 +276,32 @@ def _result_arguments(command: ArgumentParser) -> None:
     command.add_argument("--show", type=int, default=40, metavar="ROWS", help="or print some rows")
 
 
-def _setting(text: str) -> tuple[str, int | tuple[int, ...]]:
+def _setting(text: str) -> tuple[str, object]:
     name, _, value = text.partition("=")
-    defaults = {field.name: field.default for field in fields(Settings) if field.name != "run_time"}
-    if name not in defaults:
-        raise ArgumentTypeError(f"choose from {', '.join(defaults)}")
-    is_list = isinstance(defaults[name], tuple)
-    return name, tuple(map(int, value.split(","))) if is_list else int(value)
+    return name, value if value.isidentifier() else json.loads(value)
+
+
+def _arguments(argv: Sequence[str] | None) -> Namespace:
+    """The parsed command line, with its ``settings`` checked before Spark is started."""
+    top = parser()
+    args = top.parse_args(argv)
+    if "site" in args:
+        run_time = args.run_time or datetime.now().replace(microsecond=0)
+        try:
+            site = json.loads(args.site.read_text(encoding="utf-8")) if args.site else {}
+            args.settings = Settings.from_values(run_time, site | dict(args.set))
+        except ValueError as fault:
+            top.error(str(fault))
+    return args
 
 
 def _run(spark: SparkSession, args: Namespace) -> Run:
-    source, exported = Export(spark, args.source), Export(spark, args.target)
-    source.verify(SOURCE_TABLES)
-    exported.verify(TARGET_TABLES)
-    settings = Settings(args.run_time or datetime.now().replace(microsecond=0), **dict(args.set))
-    return Run(source, Target(spark, exported, args.output, args.enforce_widths), settings)
+    folders = args.source, args.target, args.output
+    return open_run(spark, *folders, args.settings, args.enforce_widths)
+
+
+def _roots(args: Namespace) -> FileRoots:
+    return FileRoots(args.attachments, args.patient_files, args.quarantine)
 
 
 def _database(spark: SparkSession, side: str) -> Database:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartferry.documents.kinds import KINDS, LETTER, SCAN, DocumentKind
-from chartferry.documents.manifests import manifest_store, rehearse_manifests
+from chartferry.documents.manifests import rehearse_manifests, verified_manifest
 from chartferry.documents.rows import load_documents
 from chartferry.functions.files import owner_path, sharded_path
 from chartferry.operators.columns import map_columns, union_tagged
@@ -22,6 +22,12 @@ class FileRoots(NamedTuple):
 
     source: str
     target: str
+    quarantine: str | None = None
+
+    @property
+    def aside(self) -> str:
+        """Where files without a chart go: ``quarantine``, or a folder beside ``target``."""
+        return self.quarantine or f"{self.target.rstrip('/')}-quarantine"
 
 
 def copy_plan(manifest: DataFrame, kind: DocumentKind) -> DataFrame:
@@ -37,18 +43,28 @@ def copy_plan(manifest: DataFrame, kind: DocumentKind) -> DataFrame:
 
 def full_copy_plan(run: Run) -> DataFrame:
     """The copy plans of both of a run's manifests."""
-    store = manifest_store(run)
-    plans = {kind.name: copy_plan(store.read(kind.name), kind) for kind in KINDS}
-    return union_tagged(plans, "manifest")
+    plans = concurrently(run.spark, lambda k: copy_plan(verified_manifest(run, k), k), KINDS)
+    return union_tagged({kind.name: plan for kind, plan in zip(KINDS, plans)}, "manifest")
 
 
 def copy_documents(
     run: Run, kind: DocumentKind, roots: FileRoots, manifest: DataFrame | None = None
 ) -> DataFrame:
     """Copy every file of a manifest, overwriting what is there, and return the stored report."""
-    manifest = manifest_store(run).read(kind.name) if manifest is None else manifest
+    plan = copy_plan(verified_manifest(run, kind, manifest), kind)
     report = run.target.report(f"copied_{kind.name}_files")
-    return copy_files(copy_plan(manifest, kind), *roots, store=report.replace)
+    return copy_files(plan, roots.source, roots.target, store=report.replace)
+
+
+def deliver_documents(run: Run, roots: FileRoots) -> None:
+    """Write a run's first manifests, load their rows and copy their files."""
+    rehearse_manifests(run, roots.source)
+
+    def deliver(kind: DocumentKind) -> None:
+        load_documents(run, kind)
+        copy_documents(run, kind, roots)
+
+    concurrently(run.spark, deliver, KINDS)
 
 
 def finish_copy(run: Run, roots: FileRoots) -> DataFrame:
@@ -56,8 +72,8 @@ def finish_copy(run: Run, roots: FileRoots) -> DataFrame:
 
     Intact files are left untouched, damaged ones are replaced and absent ones copied.
     """
-    report = run.target.report("finished_copy")
-    return copy_files(full_copy_plan(run), *roots, keep_identical=True, store=report.replace)
+    plan, report = full_copy_plan(run), run.target.report("finished_copy")
+    return copy_files(plan, roots.source, roots.target, keep_identical=True, store=report.replace)
 
 
 def compare_rows_and_files(run: Run, roots: FileRoots) -> DataFrame:
@@ -86,7 +102,8 @@ def compare_rows_and_files(run: Run, roots: FileRoots) -> DataFrame:
 
 def rehearsal_roots(run: Run) -> FileRoots:
     """The export's attachment folder restored as real files, and an empty folder to copy to."""
-    roots = FileRoots(new_folder(run.spark, "attachments"), new_folder(run.spark, "patient-files"))
+    purposes = ("attachments", "patient-files", "quarantine")
+    roots = FileRoots(*(new_folder(run.spark, purpose) for purpose in purposes))
     unpack_files(run.source["file_store"], roots.source)
     storage.make_folder(run.spark, roots.target)
     return roots
@@ -113,11 +130,5 @@ def migrate_documents(spark: SparkSession, export_dir: str) -> DataFrame:
     """Rehearse all document steps on real files, then tell whether rows and files agree."""
     run = rehearsal(spark, export_dir)
     roots = rehearsal_roots(run)
-    rehearse_manifests(run, roots.source)
-
-    def deliver(kind: DocumentKind) -> None:
-        load_documents(run, kind)
-        copy_documents(run, kind, roots)
-
-    concurrently(spark, deliver, KINDS)
+    deliver_documents(run, roots)
     return compare_rows_and_files(run, roots)

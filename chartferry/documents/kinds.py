@@ -6,7 +6,8 @@ from dataclasses import dataclass
 # Formats that the target shows as they are. Anything else is filed as an editable letter.
 VIEWABLE_EXTENSIONS = (".pdf", ".jpg", ".jp2", ".jpeg", ".png", ".tif", ".tiff", ".html", ".htm")
 # The manifests file X-ray images with those; the audit keeps them apart, among the letters.
-SCAN_EXTENSIONS = (*VIEWABLE_EXTENSIONS, ".dcm")
+XRAY_EXTENSION = ".dcm"
+SCAN_EXTENSIONS = (*VIEWABLE_EXTENSIONS, XRAY_EXTENSION)
 
 
 @dataclass(frozen=True)

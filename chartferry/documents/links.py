@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartferry.documents.kinds import LETTER, SCAN, VIEWABLE_EXTENSIONS
+from chartferry.documents.kinds import LETTER, SCAN, XRAY_EXTENSION
 from chartferry.functions.dates import date_of
 from chartferry.functions.files import (
     IMAGE_ATTACHMENT,
@@ -16,7 +16,9 @@ from chartferry.operators.columns import map_columns, split_by_values, union_all
 from chartferry.operators.joins import join_through, unpivot_roles
 from chartferry.operators.skew import expand_children, spread_join
 from chartferry.run import Run, rehearsal
+from chartferry.scratch import stage
 from chartferry.session import concurrently
+from chartferry.settings import Settings
 from chartferry.sources.export import Export, Tables
 from chartferry.sources.files import list_exported, list_folder
 
@@ -65,22 +67,24 @@ def match_files(files: DataFrame, links: DataFrame) -> DataFrame:
     return expand_children(files.withColumn("hash", base_name(F.col("file_path"))), links, "hash")
 
 
-def with_extensions(links: DataFrame) -> DataFrame:
+def with_extensions(links: DataFrame, settings: Settings) -> DataFrame:
     """Add the extension that a file's name has, and the one it will have in the target."""
     raw = links.withColumn("raw_extension", file_extension(F.col("filename")))
-    repaired = repair_extension(F.col("raw_extension"), F.col("source_table"))
+    repaired = repair_extension(raw.raw_extension, raw.source_table, settings.trusted_extensions)
     return raw.withColumn("file_extension", repaired)
 
 
 def route(scan_extensions: tuple[str, ...]) -> Column:
     """The kind of document that a row's ``file_extension`` makes it."""
-    return F.when(F.col("file_extension").isin(*scan_extensions), SCAN.name).otherwise(LETTER.name)
+    is_scan = F.col("file_extension").isin(list(scan_extensions))
+    return F.when(is_scan, SCAN.name).otherwise(LETTER.name)
 
 
-def classify_files(files: DataFrame, source: Tables) -> DataFrame:
+def classify_files(files: DataFrame, source: Tables, settings: Settings) -> DataFrame:
     """Every stored file with each of its links, its extensions and its ``route``."""
-    matched = with_extensions(match_files(files, document_links(source)))
-    return matched.withColumn("route", route(VIEWABLE_EXTENSIONS))
+    matched = with_extensions(match_files(files, stage(document_links(source))), settings)
+    viewable = tuple(ending for ending in settings.scan_extensions if ending != XRAY_EXTENSION)
+    return matched.withColumn("route", route(viewable))
 
 
 def stored_files(run: Run, folder: str | None) -> DataFrame:
@@ -93,7 +97,7 @@ def report_attachments(run: Run, files: DataFrame) -> DataFrame:
 
     Also leaves three reports: the scans, the letters and the distinct extensions found.
     """
-    classified = classify_files(files, run.source).select(
+    classified = classify_files(files, run.source, run.settings).select(
         "file_path",
         F.col("hash").alias("file_hash"),
         "attached_file_id",

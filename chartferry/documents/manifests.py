@@ -3,17 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartferry.documents.kinds import KINDS, SCAN_EXTENSIONS, DocumentKind
+from chartferry.documents.kinds import KINDS, DocumentKind
 from chartferry.documents.links import document_links, route, stored_files, with_extensions
 from chartferry.functions.files import base_name, target_filename
-from chartferry.operators.columns import map_columns, union_all, union_tagged
+from chartferry.operators.columns import ensure_columns, map_columns, union_all, union_tagged
 from chartferry.operators.joins import crosswalk, remap_required
 from chartferry.operators.numbering import assign_series_ids, max_ids
 from chartferry.operators.skew import spread_join
 from chartferry.run import Run, rehearsal
+from chartferry.scratch import stage
 from chartferry.session import concurrently
-from chartferry.sources.export import Tables
-from chartferry.sources.manifest import MANIFEST, ManifestStore
+from chartferry.sources.manifest import MANIFEST, OWNER, ManifestStore
+
+
+class StaleManifest(ValueError):
+    """A manifest names a patient id that no longer means the document's owner."""
 
 
 def manifest_store(run: Run) -> ManifestStore:
@@ -21,14 +25,41 @@ def manifest_store(run: Run) -> ManifestStore:
     return ManifestStore(run.spark, f"{run.target.root}/manifests")
 
 
-def manifest_entries(files: DataFrame, source: Tables, target: Tables) -> DataFrame:
+def with_current_owners(run: Run, manifest: DataFrame) -> DataFrame:
+    """Add whether a row ``is_stale``: its patient is gone, or is no longer its recorded owner.
+
+    A row without a recorded owner takes its patient's word for it.
+    """
+    owned = ensure_columns(manifest, {OWNER: "bigint"})
+    charts = map_columns(run.target["patients"], tgt_patient_id="id", chart=F.struct(OWNER))
+    owner = F.coalesce(OWNER, f"chart.{OWNER}")
+    is_stale = F.isnull("chart") | ~owner.eqNullSafe(F.col(f"chart.{OWNER}"))
+    joined = spread_join(owned, charts, "tgt_patient_id", "left")
+    return joined.withColumns({OWNER: owner, "is_stale": is_stale}).drop("chart")
+
+
+def verified_manifest(run: Run, kind: DocumentKind, manifest: DataFrame | None = None) -> DataFrame:
+    """A stored copy of the current or a given manifest, unless it would misfile a document."""
+    rows = stage(manifest_store(run).read_with_owners(kind.name) if manifest is None else manifest)
+    patients = ensure_columns(rows, {OWNER: "bigint"}).groupBy("tgt_patient_id", OWNER)
+    firsts = patients.agg(F.min("id").alias("id"))
+    if stale := with_current_owners(run, firsts).where("is_stale").orderBy("id").first():
+        raise StaleManifest(
+            f"{kind.name} manifest row {stale.id}: patient {stale.tgt_patient_id} is gone or has "
+            "become someone else. Refile the documents first."
+        )
+    return rows
+
+
+def manifest_entries(run: Run, files: DataFrame) -> DataFrame:
     """One row per stored file, link and target patient, with the ``manifest`` it belongs in."""
     hashes = map_columns(files, hash=base_name(F.col("file_path")))
-    links = with_extensions(document_links(source))
+    named = with_extensions(document_links(run.source), run.settings).drop("raw_extension")
+    links = stage(named).withColumn(OWNER, F.col("patient_id"))
     stored = spread_join(links, hashes, "hash")
-    patients = crosswalk(target["patients"], "src_patient_id")
+    patients = crosswalk(run.target["patients"], OWNER)
     entries = remap_required(stored, "patient_id", patients, "tgt_patient_id", keys_like=links)
-    return entries.drop("raw_extension").withColumn("manifest", route(SCAN_EXTENSIONS))
+    return entries.withColumn("manifest", route(run.settings.scan_extensions))
 
 
 def update_manifests(
@@ -38,32 +69,37 @@ def update_manifests(
 
     Rows in ``previous`` keep their ids, since documents may have been loaded and copied under
     them. Only files that it lacks are added, above every id in use, and marked ``is_new``.
+    Raises :class:`StaleManifest` if patients have changed under ``previous``.
     """
-    entries = manifest_entries(files, run.source, run.target)
+    entries = manifest_entries(run, files)
     used = union_tagged(
         {kind.name: run.target[kind.table].select("id") for kind in KINDS}, "manifest"
     )
-    earlier = {k.name: previous.read(k.name) for k in KINDS if previous and previous.path(k.name)}
+    earlier = {
+        kind.name: verified_manifest(run, kind, previous.read_with_owners(kind.name))
+        for kind in KINDS
+        if previous and previous.path(kind.name)
+    }
     parts = []
     if earlier:
         kept = union_tagged(earlier, "manifest")
         listed = ["manifest", "attached_file_id", "hash"]
         entries = spread_join(entries, kept.select(*listed).distinct(), listed, "left_anti")
         used = used.unionByName(kept.select("manifest", "id"))
-        parts.append(kept.withColumn("is_new", F.lit(False)))
+        parts.append(stage(with_current_owners(run, kept)).withColumn("is_new", F.lit(False)))
 
     order = ["attached_file_id", "filename", "tgt_patient_id", "document_date", "source_table"]
     last_ids = max_ids(used, "manifest", [kind.name for kind in KINDS])
     numbered = assign_series_ids(entries, "manifest", order, last_ids)
     name = target_filename(F.col("id"), F.col("file_extension"))
     parts.append(numbered.withColumns({"target_file": name, "is_new": F.lit(True)}))
-    manifests = union_all(parts).select("manifest", *MANIFEST.columns, "is_new")
+    manifests = union_all(parts)
 
     def write(kind: DocumentKind) -> None:
         store.write(kind.name, manifests.where(F.col("manifest") == kind.name))
 
     concurrently(run.spark, write, KINDS)
-    return manifests
+    return manifests.select("manifest", *MANIFEST.columns, "is_new")
 
 
 def rehearse_manifests(run: Run, folder: str | None = None) -> DataFrame:

@@ -9,7 +9,9 @@ from chartferry.functions.files import base_name, content_format, is_in_place
 from chartferry.operators.columns import map_columns, union_all
 from chartferry.operators.grouping import one_row_each, total
 from chartferry.operators.skew import spread_join
+from chartferry.run import rehearsal
 from chartferry.scratch import stage
+from chartferry.settings import REHEARSAL
 from chartferry.sources.export import Export
 from chartferry.sources.files import list_exported
 
@@ -20,7 +22,7 @@ EXTENSION_ALIASES = {".jpeg": ".jpg", ".tiff": ".tif", ".htm": ".html"}
 def extension_inventory(spark: SparkSession, export_dir: str) -> DataFrame:
     """Which extensions occur under each way of attaching, what they become and their volume."""
     export = Export(spark, export_dir)
-    classified = classify_files(list_exported(export["file_store"]), export)
+    classified = classify_files(list_exported(export["file_store"]), export, REHEARSAL)
     group = ["source_table", "raw_extension", "file_extension", "route"]
     per_file = (
         classified.fillna({"source_table": "unlinked"})
@@ -92,7 +94,8 @@ def detect_mislabelled_files(spark: SparkSession, export_dir: str) -> DataFrame:
         hash=base_name(F.col("file_path")),
         content_format=content_format(F.col("file_bytes")),
     )
-    labels = with_extensions(file_ties(export)).select("hash", "attached_file_id", "file_extension")
+    ties = with_extensions(file_ties(export), REHEARSAL)
+    labels = ties.select("hash", "attached_file_id", "file_extension")
     claims = labels.distinct().withColumn("claimed", F.col("file_extension"))
     paired = spread_join(
         claims.replace(EXTENSION_ALIASES, subset=["claimed"]),
@@ -125,7 +128,8 @@ def patient_folder_sizes(spark: SparkSession, export_dir: str) -> DataFrame:
     files = list_exported(export["file_store"])
     path = F.col("file_path")
     copyable = map_columns(files.where(is_in_place(path)), "size_bytes", hash=base_name(path))
-    entries = manifest_entries(files, export, export).select("tgt_patient_id", "manifest", "hash")
+    listed = manifest_entries(rehearsal(spark, export_dir), files)
+    entries = listed.select("tgt_patient_id", "manifest", "hash")
     sized = spread_join(entries, copyable, "hash", "left", keys_like=export["attached_file"])
 
     # Collapsing to one row per content and level first makes distinct bytes a plain sum.

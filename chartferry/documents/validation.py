@@ -4,13 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartferry.documents.kinds import DocumentKind
-from chartferry.documents.manifests import manifest_store
+from chartferry.documents.manifests import manifest_store, with_current_owners
 from chartferry.functions.dates import real_date
 from chartferry.functions.files import target_filename
 from chartferry.operators.skew import spread_join
 from chartferry.run import Run
 from chartferry.scratch import stage
-from chartferry.sources.manifest import MANIFEST, csv_writer, read_manifest_text
+from chartferry.sources.manifest import MANIFEST, OWNER, csv_writer, header_of, read_manifest_text
 from chartferry.sources.versions import write_version
 
 OK = "ok"
@@ -32,22 +32,45 @@ def judge_records(records: DataFrame) -> DataFrame:
         .when(day.isNotNull() & real_date(day).isNull(), "bad_date")
         .when(~F.coalesce(is_named_right, F.lit(False)), "bad_target")
         .when(F.col("count").isNotNull(), "duplicate_id")
+        .when(F.isnotnull("attached_file_id") & F.isnull(as_integer("attached_file_id")), "bad_file")
         .otherwise(OK)
     )
     counted = spread_join(keyed, repeated, "_id", "left")
     return counted.select(*records.columns, verdict.alias("verdict"))
 
 
-def adopt_manifest(run: Run, kind: DocumentKind, path: str) -> DataFrame:
+def adopt_manifest(run: Run, kind: DocumentKind, path: str, complete: bool = False) -> DataFrame:
     """Judge the edited CSV at ``path``, and return all its records with their verdicts.
 
-    The sound records, in their declared types, become the run's current manifest. The others go
-    to a CSV in the run's ``quarantine`` reports just as they were typed, ready to be corrected.
+    The sound records, in their declared types, take the place of those with the same id in the
+    run's manifest. The others leave it for a CSV in the run's ``quarantine`` reports, just as they
+    were typed; that file can be corrected and adopted in turn. Records that ``path`` does not
+    mention stay where they are, unless it is said to be ``complete``.
     """
-    judged = stage(judge_records(read_manifest_text(run.spark, path)))
-    is_ok = F.col("verdict") == OK
-    quarantine = run.target.report(f"quarantine/{kind.name}_manifest")
-    write_version(run.spark, csv_writer(judged.where(~is_ok)), quarantine.folder)
+    judged = stage(judge_records(_records(run, path).drop("verdict")))
+    is_ok, mentioned = F.col("verdict") == OK, judged.select(as_integer("id").alias("id"))
+    store, quarantine = manifest_store(run), run.target.report(f"quarantine/{kind.name}_manifest")
+
+    faulty = judged.where(~is_ok)
+    if quarantine.versions() and not complete:
+        waiting = _records(run, quarantine.versions()[-1].path).withColumn("_id", as_integer("id"))
+        unmentioned = waiting.join(mentioned.toDF("_id"), "_id", "left_anti").drop("_id")
+        faulty = faulty.unionByName(unmentioned.exceptAll(faulty))
     typed = (f"try_cast({name} AS {ddl}) AS {name}" for name, ddl in MANIFEST.columns.items())
-    manifest_store(run).write(kind.name, judged.where(is_ok).selectExpr(*typed))
+    accepted = judged.where(is_ok).selectExpr(*typed)
+    if store.path(kind.name):
+        current = store.read_with_owners(kind.name)
+        # A record keeps its owner unless staff have given it another patient.
+        same = current.selectExpr("id", "tgt_patient_id", OWNER, "by_hand IS TRUE AS by_hand")
+        accepted = accepted.join(same, ["id", "tgt_patient_id"], "left").fillna({"by_hand": True})
+        if not complete:
+            accepted = accepted.unionByName(current.join(mentioned, "id", "left_anti"))
+    store.write(kind.name, stage(with_current_owners(run, accepted)))
+    write_version(run.spark, csv_writer(faulty), quarantine.folder)
     return judged
+
+
+def _records(run: Run, path: str) -> DataFrame:
+    """The records of a manifest or of a quarantine file, which also has their verdicts."""
+    further = [name for name in header_of(run.spark, path) if name == "verdict"]
+    return read_manifest_text(run.spark, path, *further)

@@ -5,7 +5,7 @@ from datetime import date, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Status codes of appointments and surgeries, the same in both systems.
+# Status codes of appointments and surgeries in the source, and in most targets.
 BOOKED, CANCELLED, DONE = 1, 3, 4
 
 TIME_ANCHOR = date(1970, 2, 1)
@@ -49,7 +49,14 @@ def known_birthday(birthday: Column) -> Column:
     return F.nullif(birthday, F.lit(UNKNOWN_BIRTHDAY).cast("date"))
 
 
-def status_by_date(status: Column, day: Column, today: date) -> Column:
+def status_by_date(
+    status: Column,
+    day: Column,
+    today: date,
+    booked: int = BOOKED,
+    done: int = DONE,
+    cancelled: int = CANCELLED,
+) -> Column:
     """Booked from ``today`` on and done before it. Cancelled, null and undated rows stay."""
-    restated = F.when(day >= F.lit(today.isoformat()).cast("date"), BOOKED).otherwise(DONE)
-    return F.when((status != CANCELLED) & day.isNotNull(), restated).otherwise(status)
+    restated = F.when(day >= F.lit(today.isoformat()).cast("date"), booked).otherwise(done)
+    return F.when((status != cancelled) & day.isNotNull(), restated).otherwise(status)

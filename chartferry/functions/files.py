@@ -44,9 +44,11 @@ def file_extension(name: Column) -> Column:
     return F.when(own_name.contains("."), suffix).otherwise("")
 
 
-def repair_extension(extension: Column, source_table: Column) -> Column:
+def repair_extension(
+    extension: Column, source_table: Column, trusted: tuple[str, ...] = DOCUMENT_EXTENSIONS
+) -> Column:
     """Replace a missing extension, or an image attachment's doubtful one, by the default."""
-    doubtful = (source_table == IMAGE_ATTACHMENT) & ~extension.isin(*DOCUMENT_EXTENSIONS)
+    doubtful = (source_table == IMAGE_ATTACHMENT) & ~extension.isin(list(trusted))
     return F.when((extension == "") | doubtful, DEFAULT_EXTENSION).otherwise(extension)
 
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartferry.functions.lineage import is_unedited
+from chartferry.functions.lineage import is_unedited, source_key
 from chartferry.operators.columns import as_list
 from chartferry.operators.joins import only_new
 from chartferry.operators.numbering import Order, assign_ids, flag_first, max_id
@@ -34,8 +34,10 @@ def number_then_skip(rows: DataFrame, table: DataFrame, lineage: str) -> DataFra
     ``lineage`` must hold a unique integer key, possibly as text. Only the keys are sorted and
     compared with the table, so the full rows move once.
     """
-    ids = number_after(rows.select(lineage), table, [F.col(lineage).cast("bigint")])
-    return only_new(ids, table, lineage).join(rows, lineage)
+    keyed = rows.withColumn("_key", F.col(lineage).cast("bigint"))
+    ids = number_after(keyed.select("_key"), table, ["_key"])
+    loaded = table.select(source_key(F.col(lineage)).alias("_key"))
+    return keyed.join(only_new(ids, loaded, "_key"), "_key").drop("_key")
 
 
 def replace_migrated(

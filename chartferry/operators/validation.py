@@ -7,14 +7,25 @@ from chartferry.functions.dates import real_date
 from chartferry.operators.columns import map_columns, quoted, union_all
 from chartferry.operators.skew import spread_join
 from chartferry.schema.rules import Rules
+from chartferry.schema.table import TargetTable
 
 
 class RejectedRow(ValueError):
-    """A row that the target would refuse. Nothing of its batch has been written."""
+    """A row that the target refuses. ``source_key`` says which source row to correct."""
 
-    def __init__(self, table: str, row_id: int | None, column: str, reason: str):
-        super().__init__(f"{table} row {row_id} rejected: {reason} in column {column}")
+    def __init__(
+        self,
+        table: str,
+        row_id: int | None,
+        column: str | None,
+        reason: str,
+        source_key: int | str | None = None,
+    ):
+        origin = "" if source_key is None else f" (source key {source_key})"
+        place = f" in column {column}" if column else ""
+        super().__init__(f"{table} row {row_id}{origin} rejected: {reason}{place}")
         self.table, self.row_id, self.column, self.reason = table, row_id, column, reason
+        self.source_key = source_key
 
 
 def broken_rules(df: DataFrame, key: str, rules: Rules) -> DataFrame:
@@ -26,7 +37,8 @@ def broken_rules(df: DataFrame, key: str, rules: Rules) -> DataFrame:
         broken = faulty.unpivot("row_id", None, "rule", "broken").where("broken")
         parts = "split_part(rule, ':', 1) AS column_name", "split_part(rule, ':', 2) AS reason"
         reports.append(broken.selectExpr("row_id", *parts))
-    return union_all(reports)
+    nothing = map_columns(df.limit(0), row_id=key, column_name=F.lit(""), reason=F.lit(""))
+    return union_all(reports) if reports else nothing
 
 
 def taken_ids(rows: DataFrame, table: DataFrame) -> DataFrame:
@@ -40,11 +52,13 @@ def taken_ids(rows: DataFrame, table: DataFrame) -> DataFrame:
     )
 
 
-def raise_first(table: str, rejects: DataFrame) -> None:
-    """Raise :class:`RejectedRow` for the lowest key among ``rejects``, if there is any."""
+def raise_first(table: TargetTable, rows: DataFrame, rejects: DataFrame) -> None:
+    """Raise :class:`RejectedRow` for the lowest id among the ``rejects`` of ``rows``, if any."""
     first = rejects.orderBy("row_id", "column_name", "reason").first()
     if first is not None:
-        raise RejectedRow(table, first.row_id, first.column_name, first.reason)
+        own = rows.where(F.col("id").eqNullSafe(first.row_id))
+        source_key = own.agg(F.min(table.lineage)).first()[0] if table.lineage else None
+        raise RejectedRow(table.name, first.row_id, first.column_name, first.reason, source_key)
 
 
 def _row_tests(rules: Rules) -> dict[str, Column]:

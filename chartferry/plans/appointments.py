@@ -13,9 +13,11 @@ from chartferry.functions.dates import (
 from chartferry.functions.lineage import source_key
 from chartferry.operators.columns import map_columns, stamp
 from chartferry.operators.joins import crosswalk, only_new, remap_unique
-from chartferry.operators.merges import number_after, number_then_skip
+from chartferry.operators.merges import number_then_skip
+from chartferry.operators.numbering import assign_ids
 from chartferry.run import Run, rehearsal
 from chartferry.schema.target import TARGET_TABLES
+from chartferry.scratch import stage
 from chartferry.settings import Settings
 
 
@@ -81,30 +83,33 @@ def pending_appointments(run: Run, visits: DataFrame, keys_like: DataFrame) -> D
     """Those of ``visits`` that the target lacks, as target rows with consecutive new ids."""
     keyed, existing = with_lineage(visits), run.target["appointments"]
     pending = only_new(keyed, existing, "src_appointment_id").select("appointment_id")
-    ids = number_after(pending, existing, ["appointment_id"])
+    ids = assign_ids(pending, ["appointment_id"], {"id": run.target.highest_id("appointments")})
     return as_appointments(run, with_lineage(ids).join(visits, "appointment_id"), keys_like)
 
 
 def restate_appointments(appointments: DataFrame, settings: Settings) -> DataFrame:
     """Mark past appointments as done and coming ones as booked."""
-    status = status_by_date(
-        F.col("appointment_status_id"), F.col("appointment_date"), settings.today
-    )
+    status = _restated("appointment_status_id", "appointment_date", settings)
     return appointments.withColumn("appointment_status_id", status)
 
 
 def restate_surgeries(surgeries: DataFrame, settings: Settings) -> DataFrame:
     """Repair impossible surgery dates, then restate each status by the repaired date."""
     day = repair_zero_date(F.col("surgery_date").cast("string"), F.col("admission_date"))
-    status = status_by_date(F.col("surgery_status_id"), F.col("surgery_date"), settings.today)
+    status = _restated("surgery_status_id", "surgery_date", settings)
     return surgeries.withColumn("surgery_date", day).withColumn("surgery_status_id", status)
 
 
+def _restated(status: str, day: str, settings: Settings) -> Column:
+    codes = settings.booked_status, settings.done_status, settings.cancelled_status
+    return status_by_date(F.col(status), F.col(day), settings.today, *codes)
+
+
 def load_appointments(run: Run) -> DataFrame:
     """Add the new appointments, restate all statuses and return the whole table."""
     diary, existing = run.source["appointment"], run.target["appointments"]
     visits = number_then_skip(with_lineage(diary), existing, "src_appointment_id")
-    new = run.target.checked("appointments", as_appointments(run, visits, keys_like=diary))
+    new = run.target.checked("appointments", stage(as_appointments(run, visits, keys_like=diary)))
     restated = restate_appointments(existing, run.settings)
     return run.target.replace("appointments", restated.unionByName(new))
 
@@ -132,7 +137,7 @@ def load_surgeries(run: Run) -> DataFrame:
         service_hospital_id=settings.service_hospital_id,
         **settings.users,
     )
-    loaded = existing.unionByName(run.target.checked("surgeries", new))
+    loaded = existing.unionByName(run.target.checked("surgeries", stage(new)))
     return run.target.replace("surgeries", restate_surgeries(loaded, settings))
 
 

@@ -1,15 +1,16 @@
 """What the large loads would do, worked out by counting: nothing is numbered or written."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartferry.functions.lineage import source_key
 from chartferry.operators.columns import map_columns, union_all, union_tagged
+from chartferry.operators.grouping import total
 from chartferry.operators.joins import only_new
 from chartferry.plans.appointments import surgical
 from chartferry.plans.contacts import pending_contacts
 from chartferry.plans.patient_contacts import LINKS, pending_links
-from chartferry.plans.patients import patient_copies, pending_patients
+from chartferry.plans.patients import copy_counts, pending_patients
 from chartferry.run import Run, rehearsal
 
 
@@ -17,10 +18,11 @@ def forecast_loads(run: Run) -> DataFrame:
     """For each large load, taken alone: how many rows it would add and their range of ids."""
     source, target = run.source, run.target
     diary = source["appointment"]
+    copies = copy_counts(run, pending_patients(run, source["patient"]))
     additions = {
-        "contacts": _consecutive(pending_contacts(run)),
-        "patients": _consecutive(patient_copies(run, pending_patients(run, source["patient"]))),
-        LINKS: _consecutive(pending_links(source, target)),
+        "contacts": _consecutive(pending_contacts(run), rows=F.count("*")),
+        "patients": _consecutive(copies, rows=total("copies")),
+        LINKS: _consecutive(pending_links(source, target), rows=F.count("*")),
         "appointments": _with_gaps(diary, target["appointments"], "src_appointment_id"),
         "surgeries": _with_gaps(
             surgical(diary, run.settings), target["surgeries"], "src_surgery_id"
@@ -47,8 +49,7 @@ def forecast_loads(run: Run) -> DataFrame:
     )
 
 
-def _consecutive(pending: DataFrame) -> DataFrame:
-    rows = F.count("*")
+def _consecutive(pending: DataFrame, rows: Column) -> DataFrame:
     return map_columns(pending, rows_to_add=rows, first_place=F.lit(1), last_place=rows)
 
 

@@ -1,18 +1,21 @@
 """Links between patients and their contacts, and which link of each type is the primary one."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartferry.functions.lineage import is_unedited
-from chartferry.operators.columns import map_columns, stamp
+from chartferry.operators.columns import ensure_columns, map_columns, stamp
 from chartferry.operators.joins import crosswalk, only_new, remap_required
 from chartferry.operators.merges import number_after, update_unedited
 from chartferry.operators.numbering import flag_first, number_in_group
 from chartferry.run import Run, rehearsal
+from chartferry.scratch import stage
 from chartferry.settings import REHEARSAL, Settings
 from chartferry.sources.database import Database
 from chartferry.sources.export import Export, Tables
-from chartferry.sources.transfer import insert_rows, snapshot
+from chartferry.sources.live_table import LiveTable
 
 LINKS = "patient_contact_details"
 LINK_COLUMNS = (
@@ -60,16 +63,21 @@ def load_patient_contacts(run: Run) -> DataFrame:
     return run.target.append(LINKS, new_links(run.source, run.target, run.settings))
 
 
-def load_links_into_database(run: Run, database: Database) -> None:
+def load_links_into_database(run: Run, database: Database, waived: Collection[str] = ()) -> None:
     """Add the pending links straight to the live table, continuing its ids and lineage.
 
-    All rows of a tie are inserted in one transaction, so after a partial insert a tie is either
-    whole or still pending.
+    It fails before writing if the table lacks a column that has values and is not ``waived``. All
+    rows of a tie are inserted in one transaction, so after a partial insert a tie is either whole
+    or still pending.
     """
-    live = snapshot(database, LINKS)
+    table = LiveTable(database, LINKS, run.target.names)
+    lineage = table.declared.lineage_columns
+    live = stage(ensure_columns(table.read(), lineage).select("id", *lineage))
     target = {"contacts": run.target["contacts"], "patients": run.target["patients"], LINKS: live}
     rows = run.target.checked(LINKS, new_links(run.source, target, run.settings))
-    insert_rows(database, LINKS, rows, live, keep_together="src_patient_contact_id")
+    table.check_places(rows, waived)
+    table.add_lineage_columns()
+    table.insert(rows, keep_together="src_patient_contact_id")
 
 
 def election_candidates(links: DataFrame, settings: Settings) -> DataFrame:

@@ -7,22 +7,20 @@ from chartferry.functions.codes import deceased_flag, gender_code
 from chartferry.functions.text import clean_title, strict_names
 from chartferry.operators.columns import map_columns, stamp
 from chartferry.operators.joins import lookup, only_new
-from chartferry.operators.merges import number_after
+from chartferry.operators.numbering import assign_ids
 from chartferry.operators.skew import expand_children, spread_join
 from chartferry.plans.addresses import with_address
 from chartferry.plans.families import Family, append_family
 from chartferry.run import Run, rehearsal
 from chartferry.schema.target import PATIENT_CHILDREN
+from chartferry.scratch import stage
+from chartferry.session import together
 from chartferry.settings import Settings
 from chartferry.sources.export import Tables
 
-_ID_ORDER = (
-    "src_patient_id",
-    "primary_insurance_company_id",
-    "primary_insurance_plan_id",
-    "allergies",
-    "title_id",
-)
+_ID_ORDER = ("patient_id", "insurance_id", "plan_id", "allergy_description", "title_id")
+# The tables of which a patient gets a copy per row, and the key that they hang on.
+_MULTIPLIERS = {"person_ins_tie": "person_id", "patient_allergy_tie": "patient_id"}
 
 
 def with_person(source: Tables, charts: DataFrame | None = None) -> DataFrame:
@@ -38,17 +36,30 @@ def pending_patients(run: Run, charts: DataFrame) -> DataFrame:
 
 
 def patient_copies(run: Run, patients: DataFrame) -> DataFrame:
-    """One row per patient, insurance, allergy and matching title.
+    """The keys of one row per patient, insurance, allergy and matching title.
 
     A target patient holds a single insurance and allergy, so each combination is a row of its
     own. :mod:`chartferry.repairs.patients` can merge the copies afterwards.
     """
-    title = clean_title(F.col("salute"))
-    titled = lookup(
-        patients, title, run.target["titles"], into="title_id", keys_like=run.source["person"]
-    )
-    insured = expand_children(titled, run.source["person_ins_tie"], "person_id")
-    return expand_children(insured, run.source["patient_allergy_tie"], "patient_id")
+    copies = _titled(run, patients).select("patient_id", "person_id", "title_id")
+    for table, key in _MULTIPLIERS.items():
+        copies = expand_children(copies, run.source[table], key)
+    return copies.select(*_ID_ORDER)
+
+
+def copy_counts(run: Run, patients: DataFrame) -> DataFrame:
+    """Numbers of ``copies`` that add up to the rows of :func:`patient_copies`, without making any."""
+    counted = _titled(run, patients).selectExpr("patient_id", "person_id", "1L AS copies")
+    for table, key in _MULTIPLIERS.items():
+        ties = run.source[table].groupBy(key).count()
+        joined = spread_join(counted, ties, key, "left", keys_like=run.source["patient"])
+        counted = joined.withColumn("copies", F.expr("copies * coalesce(count, 1)")).drop("count")
+    return counted.select("copies")
+
+
+def _titled(run: Run, patients: DataFrame) -> DataFrame:
+    title, titles = clean_title(F.col("salute")), run.target["titles"]
+    return lookup(patients, title, titles, into="title_id", keys_like=run.source["person"])
 
 
 def child_constants(settings: Settings) -> dict[str, int]:
@@ -56,18 +67,23 @@ def child_constants(settings: Settings) -> dict[str, int]:
     return {"src_id": 1} | settings.users
 
 
-def load_patients(run: Run, charts: DataFrame | None = None) -> DataFrame:
+def load_patients(run: Run) -> DataFrame:
     """Add the pending patients and their child rows, and return the added patients.
 
-    ``charts`` limits the load to some of the source's ``patient`` rows, as a stream delivers them.
     A load that stopped between its four tables is finished by the next one.
     """
     settings = run.settings
-    pending = pending_patients(run, run.source["patient"] if charts is None else charts)
-    housed = with_address(pending, run.source, keys_like=run.source["person"])
-    rows = _as_target_rows(patient_copies(run, housed))
+    pending = stage(pending_patients(run, run.source["patient"]))
+    # Only the narrow keys are multiplied and sorted. Names, addresses and notes join them once.
+    last_id, numbered = together(
+        run.spark,
+        lambda: run.target.highest_id("patients"),
+        lambda: assign_ids(patient_copies(run, pending), _ID_ORDER, {"id": 0}),
+    )
+    housed = with_address(pending, run.source, keys_like=pending)
+    copies = spread_join(numbered.withColumn("id", F.col("id") + last_id), housed, "patient_id")
     new = stamp(
-        number_after(rows, run.target["patients"], _ID_ORDER),
+        stage(_as_target_rows(copies)),
         settings.run_time,
         doctor_id=settings.doctor_id,
         shared_doctor=1,
@@ -83,6 +99,7 @@ def _as_target_rows(patients: DataFrame) -> DataFrame:
     names = strict_names(F.col("first_name"), F.col("middle_name"), F.col("last_name"))
     return map_columns(
         patients,
+        "id",
         "title_id",
         "address1",
         "address2",

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartferry.operators.columns import map_columns, union_all
+from chartferry.operators.grouping import one_row_each
 from chartferry.operators.merges import replace_migrated, skip_then_number, spawn_children
 from chartferry.operators.numbering import assign_ids, flag_first, max_ids, number_in_group
 from chartferry.plans.patient_contacts import ELECTION_KEYS, LINKS, election_candidates
@@ -13,9 +14,10 @@ from chartferry.sources.export import Export, stack_of
 
 
 def highest_ids(spark: SparkSession, export_dir: str) -> DataFrame:
-    """The id from which numbering goes on, in each target table that has rows."""
+    """The id from which numbering goes on in each target table: 0 in an empty one."""
     ids = stack_of(Export(spark, export_dir), TARGET_TABLES, "id")
-    return ids.groupBy("target_table").agg(F.max("id").alias("max_id"))
+    tables = union_all([ids, one_row_each(spark, target_table=TARGET_TABLES)])
+    return tables.groupBy("target_table").agg(F.coalesce(F.max("id"), F.lit(0)).alias("max_id"))
 
 
 def chart_ordered_ids(spark: SparkSession, export_dir: str) -> DataFrame:
@@ -56,8 +58,11 @@ def reloaded_contacts(spark: SparkSession, export_dir: str) -> DataFrame:
 
 
 def visit_numbers(spark: SparkSession, export_dir: str) -> DataFrame:
-    """Which of its patient's visits each source appointment is, in the order of their starts."""
-    diary = Export(spark, export_dir)["appointment"].dropna(subset="patient_id")
+    """Which of its patient's visits each source appointment is, in the order of their starts.
+
+    Appointments without a patient are numbered among themselves.
+    """
+    diary = Export(spark, export_dir)["appointment"]
     visits = diary.select("appointment_id", "patient_id", "start_at")
     numbered = number_in_group(visits, ["patient_id"], ["start_at", "appointment_id"], "visit")
     return numbered.select("appointment_id", "patient_id", "visit")

@@ -3,8 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartferry.documents.kinds import KINDS, LETTER, SCAN, SCAN_EXTENSIONS
-from chartferry.documents.links import document_links, match_files, xray_files
+from chartferry.documents.kinds import KINDS, LETTER, SCAN
+from chartferry.documents.links import (
+    document_links,
+    file_ties,
+    match_files,
+    with_extensions,
+    xray_files,
+)
 from chartferry.documents.rows import DOCUMENT_KEY, only_new_documents
 from chartferry.functions.dates import CANCELLED, date_of, timestamp_literal
 from chartferry.functions.files import file_extension
@@ -23,6 +29,7 @@ from chartferry.plans.appointments import surgical, translate_patient, with_line
 from chartferry.plans.patient_contacts import LINKS, translate_ties
 from chartferry.plans.patients import with_person
 from chartferry.run import rehearsal
+from chartferry.scratch import stage
 from chartferry.settings import REHEARSAL
 from chartferry.sources.export import Export, stack_of
 
@@ -48,10 +55,17 @@ def undated_visits_exist(spark: SparkSession, export_dir: str) -> DataFrame:
 
 
 def routed_files(spark: SparkSession, export_dir: str) -> DataFrame:
-    """Whether each registered file's own extension makes it a scan or a letter."""
-    files = Export(spark, export_dir)["attached_file"]
-    named = map_columns(files, "attached_file_id", extension=file_extension(F.col("file_name")))
-    scans, letters = split_by_values(named, "extension", SCAN_EXTENSIONS)
+    """Whether its repaired extension makes each registered file a scan or a letter.
+
+    The repair depends on how a file is tied to a chart, so it has a row per such way, or else one.
+    """
+    export = Export(spark, export_dir)
+    named = ["attached_file_id", "source_table", "filename"]
+    ties = stage(file_ties(export).select(named))
+    register = export["attached_file"].withColumnRenamed("file_name", "filename")
+    files = union_all([ties, only_new(register, ties, "attached_file_id").drop("hash")])
+    repaired = map_columns(with_extensions(files, REHEARSAL), *named[:2], extension="file_extension")
+    scans, letters = split_by_values(repaired.distinct(), "extension", REHEARSAL.scan_extensions)
     return union_tagged({SCAN.name: scans, LETTER.name: letters}, "route")
 
 

@@ -1,10 +1,16 @@
-WITH links AS {{collect_document_links}}, existing AS (
-    SELECT name, id FROM target_lookup WHERE table_name = 'scan_categories'
+WITH links AS (
+    SELECT attached_file_id, source_table,
+           if(file_extension IN {{scan_extensions}}, 'scan', 'letter') AS route
+    FROM {{repaired_extensions}}
+), needed AS (
+    SELECT DISTINCT route || '_categories' AS table_name, source_table AS name FROM links
 ), categories AS (
-    SELECT name, min(id) AS id FROM existing GROUP BY name
+    SELECT table_name, name, min(id) AS id FROM target_lookup GROUP BY ALL
     UNION ALL
-    SELECT name, (SELECT coalesce(max(id), 0) FROM existing) + row_number() OVER (ORDER BY name)
-    FROM (SELECT source_table AS name FROM links EXCEPT SELECT name FROM existing)
+    SELECT table_name, name,
+           (SELECT coalesce(max(id), 0) FROM target_lookup c WHERE c.table_name = needed.table_name)
+           + row_number() OVER (PARTITION BY table_name ORDER BY name)
+    FROM needed ANTI JOIN target_lookup USING (table_name, name)
 )
-SELECT attached_file_id, source_table, id AS scan_category_id
-FROM links JOIN categories ON name = source_table
+SELECT links.*, id AS category_id
+FROM links JOIN categories ON table_name = route || '_categories' AND name = source_table

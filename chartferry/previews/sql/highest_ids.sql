@@ -1 +1 @@
-SELECT target_table, max_id FROM {{next_free_ids}} WHERE row_count > 0
+SELECT target_table, max_id FROM {{next_free_ids}}

@@ -1,3 +1,8 @@
-SELECT if(extension IN ('.pdf', '.jpg', '.jp2', '.jpeg', '.png', '.tif', '.tiff', '.html', '.htm',
-                        '.dcm'), 'scan', 'letter') AS route, attached_file_id, extension
-FROM {{file_extensions}}
+WITH files AS (
+    SELECT DISTINCT attached_file_id, source_table, file_extension AS extension
+    FROM {{repaired_extensions}}
+    UNION ALL
+    SELECT attached_file_id, NULL, if(extension = '', '.png', extension)
+    FROM {{file_extensions}} ANTI JOIN {{collect_document_links}} USING (attached_file_id)
+)
+SELECT if(extension IN {{scan_extensions}}, 'scan', 'letter') AS route, * FROM files

@@ -53,9 +53,10 @@ def copied_register(spark: SparkSession, export_dir: str) -> DataFrame:
     """Try copying every registered file, owned or not, to learn which of them can be read."""
     run = rehearsal(spark, export_dir)
     plan = map_columns(
-        run.source["attached_file"].where(F.col("hash") != ""),
+        run.source["attached_file"],
         "attached_file_id",
-        source_path=sharded_path(F.col("hash")),
+        source_path=sharded_path(F.nullif(F.col("hash"), F.lit(""))),
         target_path=F.expr("concat(attached_file_id div 1000, '/', attached_file_id)"),
     )
-    return copy_files(plan, *rehearsal_roots(run)).drop("detail")
+    roots = rehearsal_roots(run)
+    return copy_files(plan, roots.source, roots.target).drop("detail")

@@ -3,24 +3,32 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartferry.documents.kinds import SCAN
-from chartferry.documents.links import document_links
+from chartferry.documents.kinds import KINDS, DocumentKind
+from chartferry.documents.links import document_links, route, with_extensions
 from chartferry.documents.rows import with_categories
-from chartferry.operators.columns import map_columns
+from chartferry.operators.columns import map_columns, union_all
 from chartferry.operators.merges import adopt_lineage, keep_lowest_id, update_from, update_unedited
 from chartferry.plans.appointments import restate_appointments
 from chartferry.plans.patient_contacts import LINKS
 from chartferry.run import rehearsal
 from chartferry.scratch import stage
+from chartferry.session import concurrently
 from chartferry.settings import REHEARSAL
 from chartferry.sources.export import Export
 
 
 def document_categories(spark: SparkSession, export_dir: str) -> DataFrame:
-    """The scan category, existing or new, under which each linked file would be filed."""
+    """The letter or scan category, existing or new, under which each linked file would be filed."""
     run = rehearsal(spark, export_dir)
-    links = stage(document_links(run.source).select("attached_file_id", "source_table"))
-    return with_categories(run, SCAN, links)
+    named = with_extensions(document_links(run.source), run.settings)
+    kind_of = route(run.settings.scan_extensions)
+    links = stage(map_columns(named, "attached_file_id", "source_table", route=kind_of))
+
+    def filed(kind: DocumentKind) -> DataFrame:
+        own = with_categories(run, kind, links.where(F.col("route") == kind.name))
+        return map_columns(own, *links.columns, category_id=kind.category_column)
+
+    return union_all(concurrently(spark, filed, KINDS))
 
 
 def adopted_patients(spark: SparkSession, export_dir: str) -> DataFrame:

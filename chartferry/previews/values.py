@@ -3,17 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartferry.documents.kinds import KINDS
 from chartferry.documents.links import document_links, with_extensions
+from chartferry.documents.naming import document_files
 from chartferry.functions.codes import deceased_flag, gender_code
 from chartferry.functions.dates import anchor_time, date_of, repair_zero_date
-from chartferry.functions.files import (
-    fallback_filename,
-    file_extension,
-    owner_path,
-    sharded_path,
-    target_filename,
-)
+from chartferry.functions.files import fallback_filename, file_extension, sharded_path
 from chartferry.functions.lineage import source_key
 from chartferry.functions.text import (
     clean_title,
@@ -23,12 +17,14 @@ from chartferry.functions.text import (
     strict_names,
     strip_text,
 )
-from chartferry.operators.columns import map_columns, stamp, union_tagged
+from chartferry.operators.columns import map_columns, stamp
 from chartferry.operators.joins import join_through
 from chartferry.operators.skew import spread_join
 from chartferry.plans.appointments import restate_appointments
+from chartferry.plans.contacts import migrated_contact_types
+from chartferry.run import rehearsal
 from chartferry.settings import REHEARSAL
-from chartferry.sources.export import Export, stack_of
+from chartferry.sources.export import Export
 
 _NAME_PARTS = ("first_name", "middle_name", "last_name")
 
@@ -84,10 +80,13 @@ def contact_numbers(spark: SparkSession, export_dir: str) -> DataFrame:
 
 
 def referrer_defaults(spark: SparkSession, export_dir: str) -> DataFrame:
-    """Each referrer's type and names, with the values that stand in for missing ones."""
-    defaults = {"referral_type_id": REHEARSAL.default_contact_type_id}
+    """Each referrer's contact type and names, with the values that stand in for missing ones."""
+    run = rehearsal(spark, export_dir)
+    defaults = {"contact_type_id": run.settings.default_contact_type_id}
     defaults |= dict.fromkeys(_NAME_PARTS, "")
-    return Export(spark, export_dir)["referrals"].select("referrals_id", *defaults).fillna(defaults)
+    types = migrated_contact_types(run)
+    typed = spread_join(run.source["referrals"], types, "referral_type_id", "left")
+    return typed.select("referrals_id", *defaults).fillna(defaults)
 
 
 def stamped_patients(spark: SparkSession, export_dir: str) -> DataFrame:
@@ -152,7 +151,7 @@ def file_extensions(spark: SparkSession, export_dir: str) -> DataFrame:
 
 def repaired_extensions(spark: SparkSession, export_dir: str) -> DataFrame:
     """Each document's own extension, and the one that it gets in the target."""
-    links = with_extensions(document_links(Export(spark, export_dir)))
+    links = with_extensions(document_links(Export(spark, export_dir)), REHEARSAL)
     return links.select("attached_file_id", "source_table", "raw_extension", "file_extension")
 
 
@@ -164,20 +163,9 @@ def source_paths(spark: SparkSession, export_dir: str) -> DataFrame:
 
 def document_filenames(spark: SparkSession, export_dir: str) -> DataFrame:
     """The file name that goes with each document which the target already has."""
-    tables = [kind.table for kind in KINDS]
-    documents = stack_of(Export(spark, export_dir), tables, "id", "description")
-    name = target_filename(F.col("id"), file_extension(F.col("description")))
-    return map_columns(documents, "target_table", "id", target_file=name)
+    return document_files(rehearsal(spark, export_dir)).drop("target_path")
 
 
 def document_paths(spark: SparkSession, export_dir: str) -> DataFrame:
     """Where that file belongs among the patient folders; null if the row has no patient."""
-    export = Export(spark, export_dir)
-    name = target_filename(F.col("id"), file_extension(F.col("description")))
-    paths = {
-        kind.table: map_columns(
-            export[kind.table], "id", target_path=owner_path(F.col("patient_id"), kind.folder, name)
-        )
-        for kind in KINDS
-    }
-    return union_tagged(paths, "target_table")
+    return document_files(rehearsal(spark, export_dir)).drop("target_file")

@@ -4,6 +4,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+from chartferry.schema.source import SOURCE_TABLES
+from chartferry.schema.target import TARGET_TABLES
 from chartferry.scratch import new_folder
 from chartferry.settings import REHEARSAL, Settings
 from chartferry.sources.export import Export, Tables
@@ -18,11 +20,31 @@ class Run:
     target: Target
     settings: Settings
 
+    def __post_init__(self):
+        if self.target.names != self.settings.target_names:
+            raise ValueError("The target must be opened with the column names of the settings.")
+
     @property
     def spark(self) -> SparkSession:
         return self.target.spark
 
 
+def open_run(
+    spark: SparkSession,
+    source_dir: str,
+    target_dir: str,
+    output_dir: str,
+    settings: Settings,
+    enforce_widths: bool = False,
+) -> Run:
+    """A run on the exports of the two databases, whose schemas are checked first."""
+    source, exported = Export(spark, source_dir), Export(spark, target_dir)
+    source.verify(SOURCE_TABLES)
+    exported.verify(TARGET_TABLES, settings.target_names)
+    target = Target(spark, exported, output_dir, enforce_widths, settings.target_names)
+    return Run(source, target, settings)
+
+
 def rehearsal(spark: SparkSession, export_dir: str) -> Run:
     """A run on an export of both databases that writes to a fresh scratch folder."""
     export = Export(spark, export_dir)

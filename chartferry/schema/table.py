@@ -2,6 +2,8 @@
 
 from dataclasses import dataclass
 
+LINEAGE_PREFIX = "src_"
+
 
 def column_types(ddl: str) -> dict[str, str]:
     """``"id bigint, name string"`` as ``{"id": "bigint", "name": "string"}``."""
@@ -46,7 +48,7 @@ class TargetTable(Table):
     @property
     def lineage_columns(self) -> dict[str, str]:
         """The columns that record which source row a target row came from."""
-        return {name: kind for name, kind in self.columns.items() if name.startswith("src_")}
+        return {c: kind for c, kind in self.columns.items() if c.startswith(LINEAGE_PREFIX)}
 
     @property
     def lineage(self) -> str | None:

@@ -1,12 +1,19 @@
 """What differs from one practice, or one run, to the next."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field, fields
 from datetime import date, datetime
 
+from chartferry.documents.kinds import KINDS, LETTER, SCAN_EXTENSIONS, DocumentKind
+from chartferry.functions.dates import BOOKED, CANCELLED, DONE
+from chartferry.functions.files import DOCUMENT_EXTENSIONS
+from chartferry.schema.names import TargetNames
+from chartferry.schema.table import LINEAGE_PREFIX
+
 
 @dataclass(frozen=True)
 class Settings:
-    """The run's clock and the ids that the target system expects on migrated rows.
+    """The run's clock, the site's rules, and the ids and names that its target system expects.
 
     The clock is read once and passed in, so that all rows of a run carry the same audit time
     and a restart ends with the same rows.
@@ -26,6 +33,44 @@ class Settings:
     # Family doctor, referrer and solicitor: the contact types that have one primary each.
     primary_contact_types: tuple[int, ...] = (3, 11, 4)
 
+    # Restating makes coming visits booked and past ones done, and spares cancelled ones.
+    booked_status: int = BOOKED
+    done_status: int = DONE
+    cancelled_status: int = CANCELLED
+
+    # The extensions that an image attachment keeps, and those that make a file a scan.
+    trusted_extensions: tuple[str, ...] = DOCUMENT_EXTENSIONS
+    scan_extensions: tuple[str, ...] = SCAN_EXTENSIONS
+    # Values that added documents get instead of those in ``documents/kinds.py``.
+    letter_values: Mapping[str, int | str] = field(default_factory=dict)
+    scan_values: Mapping[str, int | str] = field(default_factory=dict)
+
+    # See :class:`TargetNames`.
+    column_names: Mapping[str, str] = field(default_factory=dict)
+    lineage_prefix: str = LINEAGE_PREFIX
+    untouched_tables: tuple[str, ...] = ()
+    target_names: TargetNames = field(init=False, repr=False, compare=False)
+
+    def __post_init__(self):
+        names = TargetNames(self.column_names, self.lineage_prefix, self.untouched_tables)
+        object.__setattr__(self, "target_names", names)
+        for kind in KINDS:
+            if unknown := sorted(self.document_values(kind).keys() - kind.constants.keys()):
+                raise ValueError(f"A {kind.name} has no fixed value for: {', '.join(unknown)}")
+
+    @classmethod
+    def from_values(cls, run_time: datetime, values: Mapping[str, object]) -> "Settings":
+        """Settings from plain values, as JSON has them. An unknown name or a wrong type fails."""
+        usual = cls(run_time)
+        defaults = {one.name: getattr(usual, one.name) for one in fields(cls)[1:] if one.init}
+        given = {name: tuple(v) if isinstance(v, list) else v for name, v in values.items()}
+        for name, value in given.items():
+            if name not in defaults:
+                raise ValueError(f"Unknown setting {name}: choose from {', '.join(defaults)}")
+            if type(value) is not type(defaults[name]):
+                raise ValueError(f"The setting {name} needs a value like {defaults[name]!r}")
+        return cls(run_time, **given)
+
     @property
     def today(self) -> date:
         return self.run_time.date()
@@ -35,6 +80,10 @@ class Settings:
         """The audit columns that say who wrote a row."""
         return {"created_user_id": self.user_id, "updated_user_id": self.user_id}
 
+    def document_values(self, kind: DocumentKind) -> dict[str, int | str]:
+        """The fixed values of an added letter or scan."""
+        return {**kind.constants, **(self.letter_values if kind is LETTER else self.scan_values)}
+
 
 # Rehearsals run on a fixed clock, so that two of them can be compared row by row.
 REHEARSAL = Settings(run_time=datetime(2024, 1, 15, 12))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartferry.operators.columns import union_all, union_tagged
+from chartferry.schema.names import DECLARED_NAMES, TargetNames
 from chartferry.schema.source import FILE_STORE, SOURCE_TABLES
 from chartferry.schema.table import Table, TargetTable
 from chartferry.schema.target import TARGET_TABLES
@@ -58,20 +59,25 @@ class Export:
         """The files that together hold the source database."""
         return list(dict.fromkeys(map(self.file_of, SOURCE_TABLES)))
 
-    def verify(self, tables: dict[str, Table]) -> None:
+    def verify(self, tables: dict[str, Table], names: TargetNames = DECLARED_NAMES) -> None:
         """Fail if a declared column is absent or mistyped, rather than read it as nulls.
 
-        Lineage columns may be absent, since a target has none before its first migration.
+        Lineage columns may be absent, since a target has none before its first migration, unless
+        ``names`` says that another tool has made them.
         """
         files = {self.file_of(name) for name in tables}
         stored = {file: {c.lower(): t for c, t in self.stored(file).dtypes} for file in files}
         for name, table in tables.items():
-            optional = table.lineage_columns if isinstance(table, TargetTable) else {}
-            found = optional | stored[self.file_of(name)]
+            is_target = isinstance(table, TargetTable)
+            own, optional = (names.own(name), names.may_lack(name)) if is_target else ({}, {})
+            if own and self.file_of(name) != name:
+                raise SchemaMismatch(f"{name} has no column {', '.join(own.values())} in a stack")
             for column, kind in table.columns.items():
-                if found.get(column) != kind:
+                spelling = own.get(column, column)
+                found = stored[self.file_of(name)].get(spelling.lower(), optional.get(column))
+                if found != kind:
                     raise SchemaMismatch(
-                        f"{name}.{column} should be {kind} but is {found.get(column, 'absent')}"
+                        f"{name}.{spelling} should be {kind} but is {found or 'absent'}"
                     )
 
     @cached_property

@@ -16,6 +16,7 @@ from pyspark import TaskContext
 
 CHUNK_BYTES = 1 << 20
 ROWS_PER_BATCH = 10_000
+LONGEST_NAME_BYTES = 255
 
 
 class Folder:
@@ -52,6 +53,12 @@ class Folder:
                 elif entry.is_file():
                     yield entry.name, entry.stat().st_size
 
+    def holds(self, path: str) -> bool:
+        """Whether a file lies at ``path``. None does under a name that is too long to create."""
+        if self.is_mounted and len(os.fsencode(os.path.basename(path))) > LONGEST_NAME_BYTES:
+            return False
+        return self.store.get_file_info(path).is_file
+
     def chunks(self, path: str) -> Iterator[bytes]:
         with self.store.open_input_stream(path, compression=None) as stream:
             while chunk := stream.read(CHUNK_BYTES):
@@ -130,10 +137,10 @@ def copy(source: Folder, target: Folder, *row: object, keep_identical: bool) ->
 
 
 def _copy(
-    source: Folder, target: Folder, source_path: str, target_path: str, keep_identical: bool
+    source: Folder, target: Folder, source_path: str | None, target_path: str, keep_identical: bool
 ) -> tuple:
-    origin = source.store.get_file_info(source.path(source_path))
-    if not origin.is_file:
+    origin = None if source_path is None else source.store.get_file_info(source.path(source_path))
+    if origin is None or not origin.is_file:
         return "missing", None, None, None
     destination, status = target.path(target_path), "copied"
     if keep_identical and (found := target.store.get_file_info(destination)).is_file:
@@ -149,6 +156,24 @@ def _copy(
     return status, size, stored, None
 
 
+def move(root: Folder, aside: Folder, old: str, new: str | None) -> Iterator[tuple]:
+    """Rename a file that is still at ``old``. Without a free ``new`` place, it goes ``aside``."""
+    if root.holds(root.path(old)):
+        is_free = new is not None and not root.holds(root.path(new))
+        folder, path = (root, root.path(new)) if is_free else (aside, aside.path(old))
+        while folder.holds(path):
+            path += "~"
+        folder.store.create_dir(path.rpartition("/")[0])
+        root.store.move(root.path(old), path)
+        yield (old,)
+
+
+def hash_file(root: Folder, *row: object) -> Iterator[tuple]:
+    """Add the SHA-1 of the file that the last value of ``row`` names, or null if there is none."""
+    found = row[-1] is not None and root.holds(root.path(row[-1]))
+    yield *row, root.fingerprint(root.path(row[-1]))[1] if found else None
+
+
 def unpack(root: Folder, path: str, content: bytes, modified: Decimal) -> Iterator[tuple]:
     """Write one exported file. ``modified`` is in seconds since 1970."""
     root.write(root.path(path), [content], int(modified * 10**9))

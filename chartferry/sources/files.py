@@ -17,7 +17,7 @@ from chartferry.functions.dates import seconds_between, timestamp_literal
 from chartferry.functions.files import base_name, is_in_place
 from chartferry.operators.columns import map_columns, union_all
 from chartferry.scratch import new_folder, stage
-from chartferry.session import input_bytes, task_count
+from chartferry.session import task_count
 from chartferry.sources import file_tasks, storage
 from chartferry.sources.export import Export
 
@@ -27,8 +27,8 @@ cloudpickle.register_pickle_by_value(file_tasks)
 ENTRIES_PER_DESCENT = 20_000
 # A row of a copy plan is tiny next to the work it causes, so tasks get few of them.
 PLAN_BYTES_PER_TASK = 2 << 20
-SMALL_EXPORT_BYTES = 1 << 30
 
+_PATH = "path string"
 _LISTING = "file_path string, size_bytes bigint"
 _OUTCOME = "status string, size_bytes bigint, sha1 string, detail string"
 
@@ -82,16 +82,31 @@ def copy_files(
     return store(_for_each_row(shared_out, action, [source_root, target_root], schema))
 
 
+def move_files(moves: DataFrame, root: str, aside_root: str) -> None:
+    """Rename files below ``root``. ``moves`` has two columns: the old path and the new one.
+
+    A file whose new path is null or taken goes to its old path below ``aside_root``, which lies on
+    the same file system. One that is gone already is passed over, so a rerun finishes the rest.
+    """
+    shared_out = moves.repartition(task_count(moves, PLAN_BYTES_PER_TASK), moves.columns[0])
+    moved = _for_each_row(shared_out, file_tasks.move, [root, aside_root], StructType.fromDDL(_PATH))
+    moved.write.format("noop").mode("append").save()
+
+
+def hash_files(files: DataFrame, root: str, path: str = "file_path") -> DataFrame:
+    """``files`` with the ``sha1`` of all bytes at each ``path``, or null where no file lies."""
+    ordered = files.select(*(name for name in files.columns if name != path), path)
+    schema = StructType(ordered.schema.fields + StructType.fromDDL("sha1 string").fields)
+    shared_out = ordered.repartition(task_count(files, PLAN_BYTES_PER_TASK))
+    return stage(_for_each_row(shared_out, file_tasks.hash_file, [root], schema))
+
+
 def unpack_files(file_store: DataFrame, root: str) -> None:
     """Restore a folder that was exported as a table to real files below ``root``."""
     storage.make_folder(file_store.sparkSession, root)
     since_epoch = seconds_between(timestamp_literal(datetime(1970, 1, 1)), F.col("modified_at"))
     files = map_columns(file_store, "file_path", "file_bytes", modified=since_epoch)
-    size = input_bytes(files)
-    if size is not None and size <= SMALL_EXPORT_BYTES:
-        # A small export is read by too few tasks for the many files that it may hold.
-        files = files.repartition(files.sparkSession.sparkContext.defaultParallelism, "file_path")
-    written = _for_each_row(files, file_tasks.unpack, [root], StructType.fromDDL("path string"))
+    written = _for_each_row(files, file_tasks.unpack, [root], StructType.fromDDL(_PATH))
     written.write.format("noop").mode("append").save()
 
 

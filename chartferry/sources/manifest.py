@@ -3,16 +3,21 @@
 They are CSV so that staff can read and correct them before anything is loaded or copied.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from chartferry.operators.columns import ensure_columns
 from chartferry.schema.table import Table
-from chartferry.sources.versions import finished_versions, write_version
+from chartferry.sources.versions import Version, finished_versions, write_version
 
 MANIFEST = Table(
     "manifest",
     "id bigint, attached_file_id bigint, filename string, hash string, tgt_patient_id bigint, "
     "document_date date, source_table string, file_extension string, target_file string",
 )
+OWNER = "src_patient_id"
+_OWNERS = Table("owners", f"id bigint, {OWNER} bigint, by_hand boolean")
 
 # Standard CSV quoting, which keeps commas, quotes, backslashes, line breaks and outer spaces.
 _DIALECT = {
@@ -36,19 +41,28 @@ def read_manifest(spark: SparkSession, path: str) -> DataFrame:
     return _read(spark, path, MANIFEST.ddl, "FAILFAST")
 
 
-def read_manifest_text(spark: SparkSession, path: str) -> DataFrame:
-    """Read every field of a manifest as the text that stands there."""
-    as_text = ", ".join(f"{name} string" for name in MANIFEST.columns)
+def read_manifest_text(spark: SparkSession, path: str, *further: str) -> DataFrame:
+    """Read every field of a manifest, and any ``further`` columns, as the text that stands there."""
+    as_text = ", ".join(f"{name} string" for name in (*MANIFEST.columns, *further))
     return _read(spark, path, as_text, "PERMISSIVE")
 
 
+def header_of(spark: SparkSession, path: str) -> list[str]:
+    """The column names of a CSV file or folder."""
+    return spark.read.options(multiLine=True, **_DIALECT).csv(path).columns
+
+
 def _read(spark: SparkSession, path: str, ddl: str, mode: str) -> DataFrame:
     reader = spark.read.schema(ddl).options(multiLine=True, enforceSchema=False, **_DIALECT)
     return reader.csv(path, mode=mode)
 
 
 class ManifestStore:
-    """A folder of named manifests. A write supersedes the one before, which stays intact."""
+    """A folder of named manifests. A write supersedes the one before, which stays intact.
+
+    Patient ids can pass to other people, so a manifest comes with a Parquet list of each row's
+    owner: the source patient whom its ``tgt_patient_id`` meant when it was written.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -59,13 +73,29 @@ class ManifestStore:
         versions = finished_versions(self.spark, f"{self.folder}/{name}")
         return versions[-1].path if versions else None
 
-    def read(self, name: str) -> DataFrame:
-        path = self.path(name)
-        if path is None:
+    def current(self, name: str) -> Version:
+        """The write that holds the current manifest."""
+        versions = finished_versions(self.spark, f"{self.folder}/{name}")
+        if not versions:
             raise FileNotFoundError(f"No {name} manifest has been written to {self.folder}")
-        return read_manifest(self.spark, path)
+        return versions[-1]
+
+    def read(self, name: str) -> DataFrame:
+        return read_manifest(self.spark, self.current(name).path)
+
+    def read_with_owners(self, name: str) -> DataFrame:
+        """The manifest with each row's owner if known, and whether staff chose it ``by_hand``."""
+        label = self.current(name).label
+        if not label:
+            return ensure_columns(self.read(name), _OWNERS.columns)
+        owners = self.spark.read.schema(_OWNERS.ddl).parquet(f"{self.folder}/owners/{label}")
+        return self.read(name).join(owners, "id", "left")
 
     def write(self, name: str, rows: DataFrame) -> str:
-        """Make ``rows`` the current manifest and return its path."""
+        """Make ``rows`` the current manifest, with their owners if given, and return its path."""
+        label = uuid.uuid4().hex[:12] if OWNER in rows.columns else ""
+        if label:
+            owners = ensure_columns(rows, _OWNERS.columns).select(*_OWNERS.columns)
+            owners.write.parquet(f"{self.folder}/owners/{label}")
         writer = csv_writer(rows.select(*MANIFEST.columns))
-        return write_version(self.spark, writer, f"{self.folder}/{name}").path
+        return write_version(self.spark, writer, f"{self.folder}/{name}", label=label).path

@@ -1,13 +1,17 @@
 """The target's tables while a migration changes them."""
 
+import copy
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from chartferry.operators.columns import ensure_columns
+from chartferry.operators.columns import ensure_columns, missing_columns
 from chartferry.operators.validation import broken_rules, raise_first
+from chartferry.schema.names import DECLARED_NAMES, TargetNames
 from chartferry.schema.rules import new_row_rules
 from chartferry.schema.target import TARGET_TABLES
-from chartferry.sources.export import Tables
-from chartferry.sources.versions import StoredTable
+from chartferry.sources.export import SchemaMismatch, Tables
+from chartferry.sources.versions import FULL, StoredTable
 
 
 class Target:
@@ -15,29 +19,71 @@ class Target:
 
     The export is never changed, and a written table does not depend on it. Under ``root``,
     ``tables`` holds the tables, ``archive`` the rows that repairs removed and ``reports`` what
-    jobs set aside for people to look at.
+    jobs set aside for people to look at. Exported and written tables have the target's own column
+    ``names``; jobs see the declared ones.
     """
 
     def __init__(
-        self, spark: SparkSession, exported: Tables, root: str, enforce_widths: bool = False
+        self,
+        spark: SparkSession,
+        exported: Tables,
+        root: str,
+        enforce_widths: bool = False,
+        names: TargetNames = DECLARED_NAMES,
     ):
         self.spark = spark
         self.root = root
+        self.names = names
         self._exported = exported
         self._enforce_widths = enforce_widths
         self._originals: dict[str, DataFrame] = {}
+        self._highest_ids: dict[str, int | None] = {}
+        self._shown: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
+        if name in self._shown:
+            return self._shown[name]
         original, stored = self.original(name), self.stored(name)
-        return stored.read(original.schema) if stored.versions() else original
+        if not stored.versions():
+            return original
+        return self._as_declared(name, stored.read(self._as_own(name, original).schema))
+
+    def showing(self, **parts: DataFrame) -> "Target":
+        """The same target for a job that needs only these rows of some tables, and only appends."""
+        narrowed = copy.copy(self)
+        narrowed._shown = parts
+        return narrowed
 
     def original(self, name: str) -> DataFrame:
         """The table as exported, with any lineage or other declared column that it lacks."""
         if name not in self._originals:
             declared = TARGET_TABLES[name].all_columns
-            self._originals[name] = ensure_columns(self._exported[name], declared)
+            self._originals[name] = ensure_columns(self._as_exported(name), declared)
         return self._originals[name]
 
+    def gained_columns(self, name: str) -> list[str]:
+        """The declared columns that the export lacks."""
+        exported = self._as_exported(name).columns
+        return list(missing_columns(exported, TARGET_TABLES[name].all_columns))
+
+    def highest_id(self, name: str, before: int | None = None) -> int:
+        """The highest id or 0, now or ``before`` a write. No folder is scanned for it twice."""
+        versions = [v for v in self.stored(name).versions() if before is None or v.number < before]
+        state = versions[-1].path if versions else name
+        if state not in self._highest_ids:
+            unseen, known = [], None
+            for version in reversed(versions):
+                if version.path in self._highest_ids:
+                    known = self._highest_ids[version.path]
+                    break
+                unseen.append(version.path)
+                if version.kind == FULL:
+                    break
+            reader = self.spark.read.schema("id bigint")
+            rows = reader.parquet(*unseen) if versions else self.original(name)
+            self._highest_ids[state] = rows.agg(F.greatest(F.max("id"), F.lit(known))).first()[0]
+        return self._highest_ids[state] or 0
+
     def added(self, name: str) -> DataFrame:
         """The table's rows whose ids were not in the export."""
         return self[name].join(self.original(name), "id", "left_anti")
@@ -55,19 +101,22 @@ class Target:
         """New ``rows`` in the table's columns and types. Raises on a row that breaks a rule."""
         conformed = self._conformed(name, rows)
         rules = new_row_rules(TARGET_TABLES[name], self._enforce_widths)
-        raise_first(name, broken_rules(conformed, "id", rules))
+        raise_first(TARGET_TABLES[name], conformed, broken_rules(conformed, "id", rules))
         return conformed
 
     def append(self, name: str, rows: DataFrame, label: str = "") -> DataFrame:
         """Check ``rows``, add them to the table and return them as stored."""
         accepted, stored = self.checked(name, rows), self.stored(name)
         if not stored.versions():
-            stored.replace(self.original(name))
-        return stored.append(accepted, label)
+            stored.replace(self._as_own(name, self.original(name)))
+        return self._as_declared(name, stored.append(self._as_own(name, accepted), label))
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's next state and return it as stored."""
-        return self.stored(name).replace(self._conformed(name, rows))
+        if name in self._shown:
+            raise ValueError(f"Only a part of {name} is shown, so it cannot be replaced.")
+        own = self._as_own(name, self._conformed(name, rows))
+        return self._as_declared(name, self.stored(name).replace(own))
 
     def remove(self, name: str, ids: DataFrame) -> None:
         """Move the rows whose ``id`` is in ``ids`` from the table to its archive."""
@@ -81,6 +130,24 @@ class Target:
         if not archive.has(label):
             archive.append(rows, label)
 
+    def _as_exported(self, name: str) -> DataFrame:
+        rows = self._exported[name]
+        if renamed := self.names.own(name):
+            present = {column.lower() for column in rows.columns}
+            promised = TARGET_TABLES[name].columns.keys() - self.names.may_lack(name).keys()
+            for column, own in renamed.items():
+                if column in present or (column in promised and own.lower() not in present):
+                    raise SchemaMismatch(f"{name} should have a column {own} instead of {column}")
+        return self._as_declared(name, rows)
+
+    def _as_declared(self, name: str, rows: DataFrame) -> DataFrame:
+        renamed = self.names.declared(name)
+        return rows.withColumnsRenamed(renamed) if renamed else rows
+
+    def _as_own(self, name: str, rows: DataFrame) -> DataFrame:
+        renamed = self.names.own(name)
+        return rows.withColumnsRenamed(renamed) if renamed else rows
+
     def _conformed(self, name: str, rows: DataFrame) -> DataFrame:
         types = {column.lower(): (column, kind) for column, kind in self.original(name).dtypes}
         given = {column.lower() for column in rows.columns}

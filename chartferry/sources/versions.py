@@ -62,6 +62,10 @@ class StoredTable:
         """Whether a write with this label has finished, so that a retry can skip it."""
         return any(version.label == label for version in self.versions())
 
+    def labelled(self, label: str) -> DataFrame:
+        """The rows of the finished write with this label."""
+        return self.spark.read.parquet(*(v.path for v in self.versions() if v.label == label))
+
     def read(self, schema: StructType | str | None = None, before: int | None = None) -> DataFrame:
         """The table as it stands, or as it stood ``before`` the version of that number."""
         versions = [v for v in self.versions() if before is None or v.number < before]

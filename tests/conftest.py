@@ -1,6 +1,7 @@
 """Fixtures shared by all tests."""
 
 import os
+import uuid
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
@@ -9,8 +10,15 @@ from pyspark.sql import SparkSession
 
 from chartferry.run import Run, rehearsal
 from chartferry.session import build_session
+from chartferry.sources.database import Database
 from tests.exports import awkward_tables, write_tables
 
+# Plans small tables as if they were large: nothing is broadcast and no partitions are merged.
+LIKE_A_CLUSTER = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
@@ -60,15 +68,17 @@ def make_run(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> C
     )
 
 
+@pytest.fixture
+def database(spark: SparkSession) -> Database:
+    """An empty Derby database inside Spark's own process."""
+    return Database(spark, f"jdbc:derby:memory:test{uuid.uuid4().hex};create=true", connections=4)
+
+
 @pytest.fixture
 def like_a_cluster(spark: SparkSession) -> Iterator[None]:
-    """Plans small tables as if they were large: nothing is broadcast, no partitions are merged."""
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    for name, value in settings.items():
+    """Applies ``LIKE_A_CLUSTER`` for one test."""
+    for name, value in LIKE_A_CLUSTER.items():
         spark.conf.set(name, value)
     yield
-    for name in settings:
+    for name in LIKE_A_CLUSTER:
         spark.conf.unset(name)

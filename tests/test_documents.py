@@ -3,6 +3,7 @@
 import csv
 import random
 from datetime import date, datetime
+from functools import reduce
 from pathlib import Path
 
 import pytest
@@ -90,7 +91,8 @@ def test_letters_arrive_finished_and_under_a_system_category(run):
 def test_a_manifest_id_that_the_target_has_used_since_is_refused(run):
     rehearse_manifests(run)
     run.target.replace(SCAN.table, run.spark.range(102, 103))
-    with pytest.raises(RejectedRow, match="scan_documents row 102 rejected: duplicate_key"):
+    message = r"scan_documents row 102 \(source key 2\) rejected: duplicate_key"
+    with pytest.raises(RejectedRow, match=message):
         load_documents(run, SCAN)
     assert run.target[SCAN.table].count() == 1
 
@@ -141,3 +143,28 @@ def test_an_edited_manifest_is_split_into_sound_and_quarantined_records(run, tmp
     quarantined = list(csv.DictReader(part.read_text().splitlines(keepends=True)))
     assert len(quarantined) == 6
     assert {"n/a", "0000-00-00", "bad_patient"} <= {v for row in quarantined for v in row.values()}
+
+
+def test_a_quarantined_record_can_be_corrected_without_losing_the_others(run, tmp_path):
+    def edited(version, name, *changes):
+        parts = sorted(Path(version.path.removeprefix("file:")).glob("*.csv"))
+        (tmp_path / name).mkdir()
+        for part in parts:
+            text = reduce(lambda text, change: text.replace(*change), changes, part.read_text())
+            (tmp_path / name / part.name).write_text(text)
+        return str(tmp_path / name)
+
+    rehearse_manifests(run)
+    store, quarantine = manifest_store(run), run.target.report("quarantine/scan_manifest")
+    whole = bag(store.read_with_owners(SCAN.name).drop("by_hand"))
+    # Two deliberate typos.
+    typos = ('"101","1"', '"101","x1"'), ("103.pdf", "130.pdf")
+    judged = adopt_manifest(run, SCAN, edited(store.current(SCAN.name), "damaged", *typos))
+    assert dict(judged.select("id", "verdict").collect()) == {
+        "101": "bad_file", "102": "ok", "103": "bad_target"
+    }
+    for number, (right, wrong) in enumerate(typos, start=1):
+        assert store.read(SCAN.name).count() == number
+        adopt_manifest(run, SCAN, edited(quarantine.versions()[-1], str(number), (wrong, right)))
+    assert bag(store.read_with_owners(SCAN.name).drop("by_hand")) == whole
+    assert run.spark.read.csv(quarantine.versions()[-1].path, header=True).count() == 0

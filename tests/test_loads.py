@@ -82,9 +82,10 @@ def test_a_stopped_procedure_load_still_gets_its_bridge_rows(make_run):
 
 
 def test_a_bad_row_fails_the_load_with_its_key_and_reason(make_run):
-    run = make_run(referrals=[{"referrals_id": 1}, {"referrals_id": 2, "email": "x" * 256}])
+    run = make_run(referrals=[{"referrals_id": 7001}, {"referrals_id": 7002, "email": "x" * 256}])
     strict = Target(run.spark, run.source, run.target.root, enforce_widths=True)
-    with pytest.raises(RejectedRow, match="contacts row 2 rejected: too_long in column email"):
+    message = r"contacts row 2 \(source key 7002\) rejected: too_long in column email"
+    with pytest.raises(RejectedRow, match=message):
         load_contacts(replace(run, target=strict))
     assert strict.stored("contacts").versions() == []
 

@@ -1,9 +1,14 @@
 """Screening tables before a migration."""
 
+from dataclasses import replace
+from datetime import datetime
+
 import pytest
 
 from chartferry.audits.rejects import screen_tables, split_rejected
 from chartferry.operators.validation import RejectedRow
+from chartferry.plans.sound_records import TIES, load_sound_records
+from chartferry.schema.rules import ACCEPTANCE_RULES
 from chartferry.schema.rules import Rules
 from tests.comparison import bag
 
@@ -29,3 +34,43 @@ def test_strict_screening_fails_on_the_first_reject(make_run):
     screen_tables(run, {"person": Rules(unique=("first_name",))}, strict=True)
     with pytest.raises(RejectedRow, match="person row 2 rejected: missing in column last_name"):
         screen_tables(run, {"person": Rules(required=("last_name",))}, strict=True)
+
+
+def test_held_rows_are_loaded_once_their_patient_is_corrected(make_run):
+    def tables(surname):
+        visit = {"start_at": datetime(2020, 1, 1)}
+        return {
+            "person": [
+                {"person_id": n, "first_name": "A", "last_name": name}
+                for n, name in ((1, "B"), (2, surname))
+            ],
+            "patient": [{"patient_id": 70 + n, "person_id": n} for n in (1, 2)],
+            "referrals": [{"referrals_id": 3}],
+            TIES: [{f"{TIES}_id": n, "patient_id": 70 + n, "referrals_id": 3} for n in (2, 9)],
+            "appointment": [
+                {"appointment_id": 1, "patient_id": 72} | visit,
+                {"appointment_id": 2, "patient_id": 71},
+                {"appointment_id": 3} | visit,
+            ],
+        }
+
+    def outcomes(run, rules=ACCEPTANCE_RULES):
+        found = load_sound_records(run, rules).sort("table_name", "row_id")
+        return [(row.outcome, row.target_id) for row in found.collect()]
+
+    def quarantined(name, *columns):
+        return run.target.report(f"quarantine/{name}").read().select(*columns).collect()
+
+    run, held, rejected = make_run(**tables(None)), ("held", None), ("rejected", None)
+    visits, patients = [held, rejected, ("loaded", 1)], [("loaded", 1), rejected]
+    assert outcomes(run) == [*visits, *patients, held, ("dropped", None)]
+    reasons = quarantined("rejected_patient", "patient_id", "reasons")
+    assert reasons == [(72, ["person.last_name: missing"])]
+    assert quarantined("held_appointment", "appointment_id", "patient_id") == [(1, 72)]
+
+    corrected = replace(run, source=make_run(**tables("C")).source)
+    visits, patients = [("loaded", 2), ("loaded", 3), ("present", 1)], [("present", 1), ("loaded", 2)]
+    lenient = {"person": ACCEPTANCE_RULES["person"]}
+    assert outcomes(corrected, lenient) == [*visits, *patients, ("loaded", 1), ("dropped", None)]
+    assert quarantined("rejected_patient", "*") == quarantined(f"held_{TIES}", "*") == []
+    assert run.target["appointments"].where("id = 2").first().patient_id == 2

@@ -3,7 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
+from chartferry.operators.numbering import assign_ids
 from chartferry.operators.skew import expand_children, hot_values, spread_join
+from chartferry.scratch import stage
 from tests.comparison import bag
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
@@ -54,3 +56,22 @@ def test_a_crowded_parent_is_shared_and_childless_ones_stay(facts, partners):
     expanded = expand_children(partners, facts, "key")
     assert bag(expanded) == bag(partners.join(facts, "key", "left"))
     assert largest_share(expanded) < 0.45
+
+
+def test_identical_children_are_shared_and_so_is_their_numbering(spark, partners):
+    children = spark.range(8_000, numPartitions=1).selectExpr(
+        "if(id % 2 = 0, 2, id % 97) AS key", "if(id % 2 = 0, 'same', string(id)) AS note"
+    )
+    expanded = expand_children(partners, children, "key")
+    assert bag(expanded) == bag(partners.join(children, "key", "left"))
+    assert largest_share(expanded) < 0.4
+    numbered = assign_ids(expanded, expanded.columns, {"id": 0})
+    ranges = [row["count"] for row in numbered.groupBy(F.input_file_name()).count().collect()]
+    assert max(ranges) / sum(ranges) < 0.45
+
+
+def test_a_salted_join_does_not_read_wide_columns(facts, partners):
+    wide = stage(facts.withColumn("notes", F.lit("a long text")))
+    joined = spread_join(wide, partners, "key").select("partner")
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert "_salt" in plan and "notes" not in plan
