@@ -2,10 +2,11 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from chartferry.operators.columns import quoted
 from chartferry.scratch import new_folder, released_afterwards, stage
 from chartferry.session import input_bytes
 
@@ -50,3 +51,16 @@ def for_each_batch(
             job(stage(batch, spark), number)
 
     return start(stream.writeStream.foreachBatch(handle), progress, every)
+
+
+def needed_by(
+    batch: DataFrame, key: str | Column, table: DataFrame, column: str | None = None
+) -> DataFrame:
+    """The rows of a large ``table`` whose ``column``, by default ``key``, the batch mentions.
+
+    Spark broadcasts the keys of a batch that is small enough, so the table is scanned but not
+    shuffled, and the joins that follow cost what the batch holds.
+    """
+    column = column or key
+    keys = batch.select(key).toDF(column).dropna().distinct()
+    return table.join(keys, column, "left_semi").select(*map(quoted, table.columns))

@@ -4,6 +4,9 @@ Both loads skip what the target's lineage shows to be there, which is what makes
 delivered twice harmless. No row is ever too late.
 """
 
+from collections import ChainMap
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,9 +17,10 @@ from chartferry.plans.appointments import pending_appointments
 from chartferry.plans.patients import load_patients
 from chartferry.run import Run, rehearsal
 from chartferry.schema.target import PATIENT_CHILDREN
-from chartferry.session import together
+from chartferry.scratch import stage
+from chartferry.session import concurrently, together
 from chartferry.sources.export import stack_of
-from chartferry.streaming.feeds import for_each_batch, replay
+from chartferry.streaming.feeds import for_each_batch, needed_by, replay
 
 
 def load_appointment_batch(run: Run, batch: DataFrame) -> None:
@@ -24,8 +28,14 @@ def load_appointment_batch(run: Run, batch: DataFrame) -> None:
     visits = batch.dropDuplicates(["appointment_id"])
 
     def load() -> None:
-        new = pending_appointments(run, visits.dropna(subset="start_at"), keys_like=batch)
-        run.target.append("appointments", new)
+        target, key = run.target, F.col("appointment_id").cast("string")
+        narrowed = target.showing(
+            appointments=needed_by(batch, key, target["appointments"], "src_appointment_id"),
+            patients=needed_by(batch, "patient_id", target["patients"], "src_patient_id"),
+        )
+        dated = visits.dropna(subset="start_at")
+        new = pending_appointments(replace(run, target=narrowed), dated, keys_like=batch)
+        target.append("appointments", stage(new))
 
     def set_aside() -> None:
         quarantine = run.target.report("quarantine/undated_appointments")
@@ -37,6 +47,21 @@ def load_appointment_batch(run: Run, batch: DataFrame) -> None:
     together(run.spark, load, set_aside)
 
 
+def load_patient_batch(run: Run, batch: DataFrame) -> None:
+    """Append the batch's new patients and their child rows, joining only the rows they need."""
+    source, charts = run.source, stage(batch.dropDuplicates(["patient_id"]))
+    persons = stage(needed_by(charts, "person_id", source["person"]))
+    parts = {
+        "address": needed_by(persons, "address_id", source["address"]),
+        "person_ins_tie": needed_by(charts, "person_id", source["person_ins_tie"]),
+        "patient_allergy_tie": needed_by(charts, "patient_id", source["patient_allergy_tie"]),
+    }
+    stored = dict(zip(parts, concurrently(run.spark, stage, parts.values())))
+    loaded = needed_by(charts, "patient_id", run.target["patients"], "src_patient_id")
+    narrowed = ChainMap({"patient": charts, "person": persons}, stored, source)
+    load_patients(replace(run, source=narrowed, target=run.target.showing(patients=loaded)))
+
+
 def follow_appointments(run: Run, feed: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep loading a stream of source appointments, each exactly once."""
     progress = f"{run.target.root}/streams/appointments"
@@ -45,11 +70,8 @@ def follow_appointments(run: Run, feed: DataFrame, every: str | None = None) ->
 
 def follow_patients(run: Run, feed: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep loading a stream of source patients, with their three child tables in step."""
-
-    def load(charts: DataFrame, _: int) -> None:
-        load_patients(run, charts.dropDuplicates(["patient_id"]))
-
-    return for_each_batch(feed, load, f"{run.target.root}/streams/patients", every)
+    progress = f"{run.target.root}/streams/patients"
+    return for_each_batch(feed, lambda rows, _: load_patient_batch(run, rows), progress, every)
 
 
 def stream_appointment_load(spark: SparkSession, export_dir: str) -> DataFrame:

@@ -1,4 +1,8 @@
-"""Tables that are kept current from rows that arrive in any order."""
+"""Tables that are kept current from rows that arrive in any order.
+
+A batch appends one row per key that it touched, and nothing is ever rewritten. Reading merges the
+rows of each key with an aggregation.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,9 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chartferry.plans.patient_contacts import ELECTION_KEYS, election_candidates, translate_ties
 from chartferry.run import Run, rehearsal
-from chartferry.scratch import stage
-from chartferry.streaming.feeds import for_each_batch, replay
-from chartferry.streaming.merged_table import MergedTable
+from chartferry.schema.table import column_types
+from chartferry.sources.versions import StoredTable
+from chartferry.streaming.feeds import for_each_batch, needed_by, replay, start
 
 DELETE = "delete"
 # A change feed's rows. Each carries the whole appointment; a higher version is a later change.
@@ -22,55 +26,65 @@ _PRIMARY = (
 )
 
 
-def latest_changes(run: Run) -> MergedTable:
-    """The highest version seen of each appointment.
+def follow_appointment_changes(
+    run: Run, feed: DataFrame, every: str | None = None
+) -> StreamingQuery:
+    """Apply a feed of inserts, updates and deletes to a staging copy of the source's diary.
 
-    Deletes are stored too: that is what stops a late, older change from bringing a row back.
+    Spark's state store holds the highest version of every appointment, and those that a batch
+    touched are stored. Deletes are kept too: that stops a late, older change from reviving a row.
+    A replayed batch stores the same versions again, which changes nothing.
     """
+    table = _table(run, "appointment_changes")
+    merged = _latest_changes(feed).writeStream.outputMode("update")
+    writer = merged.foreachBatch(lambda rows, _: table.append(rows))
+    return start(writer, f"{table.folder}/progress", every)
 
-    def keep_latest(changes: DataFrame) -> DataFrame:
-        latest = F.max_by(F.struct(*changes.columns[1:]), "version").alias("latest")
-        return changes.groupBy("appointment_id").agg(latest).select("appointment_id", "latest.*")
 
-    folder = f"{run.target.root}/streams/appointment_changes"
-    return MergedTable(run.spark, folder, APPOINTMENT_CHANGE, keep_latest)
+def staged_appointments(run: Run) -> DataFrame:
+    """The staging copy as it stands."""
+    changes = _table(run, "appointment_changes").read(APPOINTMENT_CHANGE)
+    return _latest_changes(changes).where(F.col("operation") != DELETE).drop("operation")
 
 
-def follow_appointment_changes(
-    run: Run, feed: DataFrame, every: str | None = None
-) -> StreamingQuery:
-    """Apply a feed of inserts, updates and deletes to a staging copy of the source's diary."""
-    table = latest_changes(run)
-    return for_each_batch(feed, table.merge, table.progress, every)
+def follow_referral_ties(run: Run, feed: DataFrame, every: str | None = None) -> StreamingQuery:
+    """Keep :func:`primary_contacts` current as the source's referral ties arrive.
 
+    Each batch is translated with the patients and contacts that the target has at that moment.
+    """
+    table = _table(run, "primary_contacts")
 
-def staged_appointments(run: Run) -> DataFrame:
-    """The staging copy as it stands."""
-    return latest_changes(run).read().where(F.col("operation") != DELETE).drop("operation")
+    def merge(ties: DataFrame, batch: int) -> None:
+        ends = {
+            "patients": needed_by(ties, "patient_id", run.target["patients"], "src_patient_id"),
+            "contacts": needed_by(ties, "referrals_id", run.target["contacts"], "src_referral_id"),
+        }
+        links = election_candidates(translate_ties(ties, ends), run.settings)
+        if not table.has(label := f"batch-{batch}"):
+            table.append(_first_links(links.selectExpr("*", "1L AS links")), label)
+
+    return for_each_batch(feed, merge, f"{table.folder}/progress", every)
 
 
-def primary_contacts(run: Run) -> MergedTable:
+def primary_contacts(run: Run) -> DataFrame:
     """For each target patient and contact type: the contact of the first tie, and the ties seen."""
+    return _first_links(_table(run, "primary_contacts").read(_PRIMARY))
 
-    def keep_first(links: DataFrame) -> DataFrame:
-        first = F.min(F.struct("src_patient_contact_id", "contact_id")).alias("first")
-        merged = links.groupBy(*ELECTION_KEYS).agg(first, F.sum("links").alias("links"))
-        return merged.select(*ELECTION_KEYS, "first.*", "links")
 
-    return MergedTable(
-        run.spark, f"{run.target.root}/streams/primary_contacts", _PRIMARY, keep_first
-    )
+def _latest_changes(changes: DataFrame) -> DataFrame:
+    key, *values = column_types(APPOINTMENT_CHANGE)
+    latest = F.max(F.struct(*values)).alias("latest")
+    return changes.groupBy(key).agg(latest).select(key, "latest.*")
 
 
-def follow_referral_ties(run: Run, feed: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Keep :func:`primary_contacts` current as the source's referral ties arrive."""
-    table = primary_contacts(run)
+def _first_links(links: DataFrame) -> DataFrame:
+    first = F.min(F.struct("src_patient_contact_id", "contact_id")).alias("first")
+    merged = links.groupBy(*ELECTION_KEYS).agg(first, F.sum("links").alias("links"))
+    return merged.select("*", "first.*").select(*column_types(_PRIMARY))
 
-    def merge(ties: DataFrame, batch: int) -> None:
-        links = election_candidates(translate_ties(ties, run.target), run.settings)
-        table.merge(stage(links).selectExpr("*", "1L AS links"), batch)
 
-    return for_each_batch(feed, merge, table.progress, every)
+def _table(run: Run, name: str) -> StoredTable:
+    return StoredTable(run.spark, f"{run.target.root}/streams/{name}")
 
 
 def stream_primary_contacts(spark: SparkSession, export_dir: str) -> DataFrame:
@@ -78,4 +92,4 @@ def stream_primary_contacts(spark: SparkSession, export_dir: str) -> DataFrame:
     run = rehearsal(spark, export_dir)
     ties = replay(run.source["patient_referrals_tie"], "patient_referrals_tie_id")
     follow_referral_ties(run, ties).awaitTermination()
-    return primary_contacts(run).read()
+    return primary_contacts(run)

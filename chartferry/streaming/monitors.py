@@ -1,5 +1,7 @@
 """Streams that keep their memory in Spark's state store: file arrivals and daily change volume."""
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -7,25 +9,28 @@ from pyspark.sql.streaming import StreamingQuery
 from chartferry.functions.dates import date_of
 from chartferry.functions.files import base_name, is_in_place
 from chartferry.operators.columns import map_columns
+from chartferry.operators.skew import hot_values
 from chartferry.run import Run, rehearsal
 from chartferry.settings import Settings
+from chartferry.sources import storage
 from chartferry.sources.files import list_exported
 from chartferry.streaming.feeds import replay, start
 
 CHANGE_VOLUME = "change_volume"
+LANES_PER_PARTITION = 4
 
 
-def file_pairs(register: DataFrame, files: DataFrame, lanes: int) -> DataFrame:
+def file_pairs(register: DataFrame, files: DataFrame, hot: list[str], lanes: int) -> DataFrame:
     """Join register rows to the stored files that bear their hash.
 
     Either side may come any time after the other, so both wait in the state store without a time
-    limit; only names and sizes do. Register rows are dealt into ``lanes`` and each file waits in
-    all of them, which shares a hash with very many rows among that many tasks.
+    limit; only names and sizes do. The rows of a ``hot`` hash are dealt into ``lanes`` and its file
+    waits in all of them. Every other row and file waits once.
     """
-    path = F.col("file_path")
-    entries = register.withColumn("lane", F.pmod(F.hash("attached_file_id"), F.lit(lanes)))
-    in_every_lane = F.explode(F.sequence(F.lit(0), F.lit(lanes - 1)))
-    arrivals = files.withColumns({"hash": base_name(path), "lane": in_every_lane})
+    path, own_lanes = F.col("file_path"), F.when(F.col("hash").isin(hot), lanes).otherwise(1)
+    entries = register.withColumn("lane", F.pmod(F.hash("attached_file_id"), own_lanes))
+    in_every_lane = F.explode(F.sequence(F.lit(0), own_lanes - 1))
+    arrivals = files.withColumn("hash", base_name(path)).withColumn("lane", in_every_lane)
     return map_columns(
         entries.join(arrivals, ["hash", "lane"]),
         "attached_file_id",
@@ -37,14 +42,20 @@ def file_pairs(register: DataFrame, files: DataFrame, lanes: int) -> DataFrame:
 
 
 def follow_files(
-    run: Run, register: DataFrame, files: DataFrame, every: str | None = None, lanes: int = 8
+    run: Run, register: DataFrame, files: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Append each pair of register row and file to :func:`copy_queue` once both have arrived.
 
-    ``files`` is a stream of ``file_path`` and ``size_bytes``.
+    ``files`` is a stream of ``file_path`` and ``size_bytes``. The hot hashes are those of the
+    source's register at the first start. They are saved, since waiting rows cannot change lanes.
     """
-    writer = file_pairs(register, files, lanes).writeStream.format("parquet")
-    progress = f"{run.target.root}/streams/files"
+    spark, progress = run.spark, f"{run.target.root}/streams/files"
+    if not storage.exists(spark, layout := f"{progress}-lanes.json"):
+        hot = hot_values(run.source["attached_file"], F.col("hash"))
+        lanes = LANES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+        storage.write_text(spark, layout, json.dumps({"hot": hot, "lanes": lanes}))
+    pairs = file_pairs(register, files, **json.loads(storage.read_text(spark, layout)))
+    writer = pairs.writeStream.format("parquet")
     return start(writer.option("path", f"{run.target.root}/copy_queue"), progress, every)
 
 

@@ -14,7 +14,6 @@ from chartferry.schema.target import PATIENT_CHILDREN
 from chartferry.sources.export import Export
 from chartferry.streaming import loads, merges, monitors
 from chartferry.streaming.feeds import drop_folder
-from chartferry.streaming.merged_table import KEYS_PER_RANGE
 from tests.comparison import assert_matches_sql, bag
 from tests.exports import write_rows
 from tests.failures import stop_at
@@ -96,20 +95,23 @@ def test_child_tables_catch_up_after_a_crash_within_a_batch(make_run, tmp_path):
         assert bag(run.target[child].select("id", "patient_id")) == bag([(1, 1), (2, 2)])
 
 
-def test_late_changes_neither_overwrite_nor_revive_and_spare_other_buckets(make_run, tmp_path):
+def test_late_changes_neither_overwrite_nor_revive_and_store_only_their_keys(make_run, tmp_path):
     def change(key, version, operation):
         return {"appointment_id": key, "version": version, "operation": operation}
 
-    run, far = make_run(), 5 * KEYS_PER_RANGE
+    run, others = make_run(), range(100, 1_100)
     feed = Feed(run, tmp_path / "feed", merges.APPOINTMENT_CHANGE)
-    feed.deliver(change(1, 2, "update"), change(2, 3, "delete"), change(far, 1, "insert"))
+    inserts = (change(key, 1, "insert") for key in others)
+    feed.deliver(change(1, 2, "update"), change(2, 3, "delete"), *inserts)
     merges.follow_appointment_changes(run, feed.stream).awaitTermination()
-    untouched = merges.latest_changes(run).read([5]).inputFiles()
+    forget_last_commit(run)
+    merges.follow_appointment_changes(run, feed.stream).awaitTermination()
+    earlier = set(merges.staged_appointments(run).inputFiles())
     feed.deliver(change(1, 1, "insert"), change(2, 1, "insert"), change(3, 1, "insert"))
     merges.follow_appointment_changes(run, feed.stream).awaitTermination()
     staged = merges.staged_appointments(run).select("appointment_id", "version")
-    assert bag(staged) == bag([(1, 2), (3, 1), (far, 1)])
-    assert merges.latest_changes(run).read([5]).inputFiles() == untouched != []
+    assert bag(staged) == bag([(1, 2), (3, 1), *((key, 1) for key in others)])
+    assert run.spark.read.parquet(*set(staged.inputFiles()) - earlier).count() == 3
 
 
 def test_the_first_tie_is_primary_even_if_it_comes_last_and_none_counts_twice(make_run, tmp_path):
@@ -120,11 +122,11 @@ def test_the_first_tie_is_primary_even_if_it_comes_last_and_none_counts_twice(ma
     feed = Feed(run, tmp_path / "feed", SOURCE_TABLES["patient_referrals_tie"].ddl)
     feed.deliver({"patient_referrals_tie_id": 5, "patient_id": 70, "referrals_id": 8})
     merges.follow_referral_ties(run, feed.stream).awaitTermination()
-    assert merges.primary_contacts(run).read().collect() == [(1, 3, 8, 5, 1)]
+    assert merges.primary_contacts(run).collect() == [(1, 3, 8, 5, 1)]
     forget_last_commit(run)
     feed.deliver({"patient_referrals_tie_id": 2, "patient_id": 70, "referrals_id": 9})
     merges.follow_referral_ties(run, feed.stream).awaitTermination()
-    assert merges.primary_contacts(run).read().collect() == [(1, 3, 9, 2, 2)]
+    assert merges.primary_contacts(run).collect() == [(1, 3, 9, 2, 2)]
 
 
 def test_files_and_register_rows_wait_for_each_other_across_a_restart(make_run, tmp_path):
@@ -144,6 +146,21 @@ def test_files_and_register_rows_wait_for_each_other_across_a_restart(make_run,
     assert bag(queued) == bag([(1, True), (2, True), (3, False)])
 
 
+def test_only_the_file_of_a_hot_hash_waits_in_several_lanes(make_run, tmp_path):
+    rows = [{"attached_file_id": n, "hash": "blank" if n % 2 else f"own{n}"} for n in range(100)]
+    run = make_run(attached_file=rows)
+    register = Feed(run, tmp_path / "register", SOURCE_TABLES["attached_file"].ddl)
+    files = Feed(run, tmp_path / "files", "file_path string, size_bytes bigint")
+    register.deliver(*rows)
+    files.deliver(*({"file_path": name} for name in {row["hash"] for row in rows}))
+    query = monitors.follow_files(run, register.stream, files.stream)
+    query.awaitTermination()
+    assert bag(monitors.copy_queue(run).select("attached_file_id")) == bag((n,) for n in range(100))
+    (state,) = query.lastProgress.stateOperators
+    lanes = monitors.LANES_PER_PARTITION * state.numShufflePartitions
+    assert state.numRowsTotal == 100 + 50 + lanes
+
+
 def test_a_very_late_change_counts_once_towards_its_own_day(make_run, tmp_path):
     def visit(key, year):
         return {"appointment_id": key, "created": datetime(year, 1, 1)}
