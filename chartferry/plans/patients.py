@@ -67,13 +67,14 @@ def child_constants(settings: Settings) -> dict[str, int]:
     return {"src_id": 1} | settings.users
 
 
-def load_patients(run: Run) -> DataFrame:
+def load_patients(run: Run, charts: DataFrame | None = None) -> DataFrame:
     """Add the pending patients and their child rows, and return the added patients.
 
+    ``charts`` limits the load to some of the source's ``patient`` rows.
     A load that stopped between its four tables is finished by the next one.
     """
     settings = run.settings
-    pending = stage(pending_patients(run, run.source["patient"]))
+    pending = stage(pending_patients(run, run.source["patient"] if charts is None else charts))
     # Only the narrow keys are multiplied and sorted. Names, addresses and notes join them once.
     last_id, numbered = together(
         run.spark,
