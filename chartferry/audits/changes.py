@@ -50,13 +50,15 @@ def _changed_values(name: str, changes: DataFrame) -> DataFrame:
     table = TARGET_TABLES[name]
 
     def cell(column: str, old: str, new: str) -> str:
-        return f"('{column}' AS column_name, string({old}) AS old_value, string({new}) AS new_value)"
+        values = f"string({old}) AS old_value, string({new}) AS new_value"
+        return f"('{column}' AS column_name, {values})"
 
     differing = []
     for column, kind in (table.columns | DECLARED_NAMES.may_lack(name)).items():
         text = "substring_index({}, '.', 1)" if kind == "timestamp_ntz" else "{}"
         old, new = f"old.{column}", f"new.{column}"
-        differing.append(f"IF({old} <=> {new}, NULL, {cell(column, *map(text.format, (old, new)))})")
+        shown = cell(column, text.format(old), text.format(new))
+        differing.append(f"IF({old} <=> {new}, NULL, {shown})")
     updated = f"array_compact(array({', '.join(differing)}))"
     cells = f"IF(action = '{UPDATE}', {updated}, array({cell('*', 'NULL', 'NULL')}))"
     key = f"coalesce(new, old).{table.lineage}" if table.lineage else "NULL"

@@ -39,12 +39,13 @@ def document_files(run: Run) -> DataFrame:
         lambda way: repair_extension(own_extension, way, settings.trusted_extensions),
     )
     fitting = F.filter(possible, lambda e: e.isin(list(settings.scan_extensions)) == is_scan)
-    alike = Window.partitionBy("target_table", "patient_id", "tie", F.nvl(_FILE, "id")).orderBy("id")
+    alike = Window.partitionBy("target_table", "patient_id", "tie", F.nvl(_FILE, "id"))
     turn = (F.col("turn") - 1) % F.greatest(F.size(fitting), F.lit(1))
     name = target_filename(F.col("id"), F.coalesce(F.get(fitting, turn), possible[0]))
-    scan_path, letter_path = (owner_path(F.col("patient_id"), k.folder, name) for k in (SCAN, LETTER))
+    patient = F.col("patient_id")
+    scan_path, letter_path = (owner_path(patient, kind.folder, name) for kind in (SCAN, LETTER))
     return map_columns(
-        tied.withColumn("turn", F.row_number().over(alike)),
+        tied.withColumn("turn", F.row_number().over(alike.orderBy("id"))),
         "target_table",
         "id",
         target_file=name,

@@ -1,5 +1,6 @@
 WITH intact AS (
-    SELECT attached_file_id, file_path, file_bytes, file_path = left(hash, 3) || '/' || hash AS placed
+    SELECT attached_file_id, file_path, file_bytes,
+           file_path = left(hash, 3) || '/' || hash AS placed
     FROM attached_file JOIN file_store ON sha1(file_bytes) = lower(hash)
     QUALIFY row_number() OVER (PARTITION BY attached_file_id ORDER BY placed DESC, file_path) = 1
 )

@@ -28,8 +28,8 @@ def rebuild_store(run: Run, root: str, new_root: str) -> DataFrame:
     well_formed = F.col("hash").rlike(r"\A[0-9a-fA-F]{40}\z")
     place = F.when(well_formed, sharded_path(F.col("hash")))
     register = run.source["attached_file"].withColumn("target_path", place)
-    keep = run.target.report("rebuilt_store/copies").replace
-    copies = copy_files(_copy_plan(register, stored), root, new_root, keep_identical=True, store=keep)
+    plan, report = _copy_plan(register, stored), run.target.report("rebuilt_store/copies")
+    copies = copy_files(plan, root, new_root, keep_identical=True, store=report.replace)
     if failed := copies.where("NOT sha1 <=> content").first():
         raise OSError(f"Could not restore {failed.target_path}: {failed.detail or failed.status}")
 
@@ -65,7 +65,7 @@ def _copy_plan(register: DataFrame, stored: DataFrame) -> DataFrame:
     firsts = stored.groupBy(F.col("sha1").alias("content")).agg(F.min("file_path").alias("first"))
     present = map_columns(stored, "file_path", target_path="file_path", content="sha1")
     found = places.join(firsts, "content").join(present, ["target_path", "content"], "left")
-    return map_columns(found, "target_path", "content", source_path=F.coalesce("file_path", "first"))
+    return found.selectExpr("target_path", "content", "coalesce(file_path, first) AS source_path")
 
 
 def repair_file_store(spark: SparkSession, export_dir: str) -> DataFrame:

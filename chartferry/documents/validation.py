@@ -25,14 +25,14 @@ def judge_records(records: DataFrame) -> DataFrame:
     """Add a ``verdict`` to manifest records read as text: their first fault, or ``ok``."""
     keyed = records.withColumn("_id", as_integer("id"))
     repeated = keyed.groupBy("_id").count().where(F.col("count") > 1)
-    day = F.col("document_date")
+    day, file = F.col("document_date"), "attached_file_id"
     is_named_right = F.col("target_file") == target_filename(F.col("_id"), F.col("file_extension"))
     verdict = (
         F.when(as_integer("tgt_patient_id").isNull(), "bad_patient")
         .when(day.isNotNull() & real_date(day).isNull(), "bad_date")
         .when(~F.coalesce(is_named_right, F.lit(False)), "bad_target")
         .when(F.col("count").isNotNull(), "duplicate_id")
-        .when(F.isnotnull("attached_file_id") & F.isnull(as_integer("attached_file_id")), "bad_file")
+        .when(F.isnotnull(file) & as_integer(file).isNull(), "bad_file")
         .otherwise(OK)
     )
     counted = spread_join(keyed, repeated, "_id", "left")

@@ -211,8 +211,8 @@ def _further_details(keyed: DataFrame, crowded: DataFrame, details: str) -> Data
     sets = [set(fields) for fields in AGREEMENTS]
     further = []
     for field in COMPARED:
-        narrowed = [str(n) for n, own in enumerate(sets) if field not in own and own | {field} in sets]
-        text = f"if(agreement IN ({', '.join(narrowed)}), {details}.plain.{field}, NULL)"
+        narrowed = [n for n, own in enumerate(sets) if field not in own and own | {field} in sets]
+        text = f"if(agreement IN {tuple(narrowed)}, {details}.plain.{field}, NULL)"
         further.append(f"('{field}' AS field, {text} AS text)")
     in_crowds = spread_join(keyed, crowded, "key", "left_semi")
     texts = in_crowds.selectExpr("*", f"inline(array({', '.join(further)}))").dropna(subset="text")

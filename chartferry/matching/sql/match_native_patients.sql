@@ -19,7 +19,8 @@ WITH natives AS (
         FOR text IN texts] AS texts
     FROM pairs
 ), measured AS (
-    SELECT id, patient_id, levenshtein(texts[1], texts[2]) + levenshtein(texts[3], texts[4]) AS edits
+    SELECT id, patient_id,
+           levenshtein(texts[1], texts[2]) + levenshtein(texts[3], texts[4]) AS edits
     FROM recoded
 )
 SELECT id, first(patient_id ORDER BY edits, patient_id) AS src_patient_id,

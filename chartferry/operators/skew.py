@@ -70,9 +70,9 @@ def expand_children(parents: DataFrame, children: DataFrame, on: str) -> DataFra
         return parents.join(children, on, "left")
     is_hot, salts = F.coalesce(F.col(on).isin(hot), F.lit(False)), _salts(children)
     counted = children.where(is_hot).groupBy(children.columns).agg(F.count("*").alias(_COPIES))
-    shares = counted.withColumn(_SALT, F.expr(f"explode(sequence(0, least({_COPIES}, {salts}) - 1))"))
+    turns = F.expr(f"explode(sequence(0, least({_COPIES}, {salts}) - 1))")
     first_salt = F.pmod(F.xxhash64(*children.columns), F.lit(salts))
-    crowded = shares.withColumns(
+    crowded = counted.withColumn(_SALT, turns).withColumns(
         {
             _COPIES: F.expr(f"({_COPIES} - {_SALT} - 1) div {salts} + 1"),
             _SALT: ((first_salt + F.col(_SALT)) % salts).cast("int"),
@@ -82,7 +82,8 @@ def expand_children(parents: DataFrame, children: DataFrame, on: str) -> DataFra
     joined = _replicate(parents, is_hot).join(crowded.unionByName(others), [on, _SALT], "left")
     # A hot parent is known to have children, so its unmatched replicas stand for nothing.
     copies = F.coalesce(_COPIES, (~is_hot).cast("long")).cast("int")
-    return joined.withColumn(_COPIES, F.explode(F.array_repeat(F.lit(0), copies))).drop(_SALT, _COPIES)
+    repeated = joined.withColumn(_COPIES, F.explode(F.array_repeat(F.lit(0), copies)))
+    return repeated.drop(_SALT, _COPIES)
 
 
 def _is_small(df: DataFrame) -> bool:

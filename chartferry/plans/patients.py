@@ -48,7 +48,7 @@ def patient_copies(run: Run, patients: DataFrame) -> DataFrame:
 
 
 def copy_counts(run: Run, patients: DataFrame) -> DataFrame:
-    """Numbers of ``copies`` that add up to the rows of :func:`patient_copies`, without making any."""
+    """Numbers of ``copies`` that add up to the rows of :func:`patient_copies`. None is made."""
     counted = _titled(run, patients).selectExpr("patient_id", "person_id", "1L AS copies")
     for table, key in _MULTIPLIERS.items():
         ties = run.source[table].groupBy(key).count()

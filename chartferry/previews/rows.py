@@ -64,7 +64,9 @@ def routed_files(spark: SparkSession, export_dir: str) -> DataFrame:
     ties = stage(file_ties(export).select(named))
     register = export["attached_file"].withColumnRenamed("file_name", "filename")
     files = union_all([ties, only_new(register, ties, "attached_file_id").drop("hash")])
-    repaired = map_columns(with_extensions(files, REHEARSAL), *named[:2], extension="file_extension")
+    repaired = with_extensions(files, REHEARSAL).selectExpr(
+        "attached_file_id", "source_table", "file_extension AS extension"
+    )
     scans, letters = split_by_values(repaired.distinct(), "extension", REHEARSAL.scan_extensions)
     return union_tagged({SCAN.name: scans, LETTER.name: letters}, "route")
 

@@ -28,16 +28,17 @@ class TargetNames:
             for column in table.all_columns.keys() - {"id"}
             for key in (column, f"{table.name}.{column}")
         }
-        unknown = (self.columns.keys() - known) | (set(self.untouched_tables) - TARGET_TABLES.keys())
-        if unknown:
-            raise ValueError(f"No such target table or renamable column: {', '.join(sorted(unknown))}")
+        if unknown := sorted(self.columns.keys() - known):
+            raise ValueError(f"The target has no renamable column: {', '.join(unknown)}")
+        if unknown := sorted(set(self.untouched_tables) - TARGET_TABLES.keys()):
+            raise ValueError(f"The target has no table: {', '.join(unknown)}")
 
     def own(self, table: str) -> dict[str, str]:
         """The own name of each declared column of ``table`` that has another."""
         names = {}
         for column in TARGET_TABLES[table].all_columns:
-            is_lineage = column.startswith(LINEAGE_PREFIX)
-            usual = self.lineage_prefix + column.removeprefix(LINEAGE_PREFIX) if is_lineage else column
+            stem = column.removeprefix(LINEAGE_PREFIX)
+            usual = column if stem == column else self.lineage_prefix + stem
             names[column] = self.columns.get(f"{table}.{column}", self.columns.get(column, usual))
         return {column: name for column, name in names.items() if name != column}
 

@@ -28,7 +28,6 @@ ENTRIES_PER_DESCENT = 20_000
 # A row of a copy plan is tiny next to the work it causes, so tasks get few of them.
 PLAN_BYTES_PER_TASK = 2 << 20
 
-_PATH = "path string"
 _LISTING = "file_path string, size_bytes bigint"
 _OUTCOME = "status string, size_bytes bigint, sha1 string, detail string"
 
@@ -89,8 +88,7 @@ def move_files(moves: DataFrame, root: str, aside_root: str) -> None:
     the same file system. One that is gone already is passed over, so a rerun finishes the rest.
     """
     shared_out = moves.repartition(task_count(moves, PLAN_BYTES_PER_TASK), moves.columns[0])
-    moved = _for_each_row(shared_out, file_tasks.move, [root, aside_root], StructType.fromDDL(_PATH))
-    moved.write.format("noop").mode("append").save()
+    _do_for_each_row(shared_out, file_tasks.move, [root, aside_root])
 
 
 def hash_files(files: DataFrame, root: str, path: str = "file_path") -> DataFrame:
@@ -106,8 +104,12 @@ def unpack_files(file_store: DataFrame, root: str) -> None:
     storage.make_folder(file_store.sparkSession, root)
     since_epoch = seconds_between(timestamp_literal(datetime(1970, 1, 1)), F.col("modified_at"))
     files = map_columns(file_store, "file_path", "file_bytes", modified=since_epoch)
-    written = _for_each_row(files, file_tasks.unpack, [root], StructType.fromDDL(_PATH))
-    written.write.format("noop").mode("append").save()
+    _do_for_each_row(files, file_tasks.unpack, [root])
+
+
+def _do_for_each_row(df: DataFrame, action: Callable, roots: list[str]) -> None:
+    paths = _for_each_row(df, action, roots, StructType.fromDDL("path string"))
+    paths.write.format("noop").mode("append").save()
 
 
 def _for_each_row(

@@ -42,7 +42,7 @@ def read_manifest(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_manifest_text(spark: SparkSession, path: str, *further: str) -> DataFrame:
-    """Read every field of a manifest, and any ``further`` columns, as the text that stands there."""
+    """Read a manifest's fields, and any ``further`` columns, as the text that stands there."""
     as_text = ", ".join(f"{name} string" for name in (*MANIFEST.columns, *further))
     return _read(spark, path, as_text, "PERMISSIVE")
 

@@ -26,10 +26,11 @@ def twins_among(make_run, namesakes):
     names = ["Robert", *(f"Other{n * 7919}" for n in range(namesakes)), "Susanna"]
     born, mobile = date(1990, 5, 6), "555-0100-22"
     family = {"last_name": "Lee", "birthday": born, "phone3": mobile}
+    typed = {"first_name": "Susana", "surname": "Lee", "dob": born, "mobile": mobile}
     return make_run(
         person=[{"person_id": n, "first_name": name} | family for n, name in enumerate(names)],
         patient=[{"patient_id": n, "person_id": n} for n in range(len(names))],
-        patients=[{"id": 1, "first_name": "Susana", "surname": "Lee", "dob": born, "mobile": mobile}],
+        patients=[{"id": 1} | typed],
     )
 
 
@@ -104,10 +105,12 @@ def test_every_row_gets_an_answer_when_there_is_little_or_nothing_to_learn_from(
 
 
 def test_a_token_seen_once_counts_among_many_thousands(spark):
-    common = spark.range(40_000).selectExpr("string(id % 2) AS label", "array(string(id div 4)) tokens")
+    common = spark.range(40_000).selectExpr(
+        "string(id % 2) AS label", "array(string(id div 4)) AS tokens"
+    )
     rare = spark.sql("VALUES ('0', array('zero')), ('1', array('one')) AS t(label, tokens)")
     predictions = classifier.predict(classifier.train(common.union(rare)), rare).collect()
-    assert [(row.predicted, row.confidence > 0.9) for row in predictions] == [("0", True), ("1", True)]
+    assert [row.predicted for row in predictions if row.confidence > 0.9] == ["0", "1"]
 
 
 @pytest.mark.parametrize("namesakes", [0, 300])

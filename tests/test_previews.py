@@ -82,13 +82,15 @@ def test_loaded_documents_get_the_paths_that_the_copy_uses(spark, export):
 
 
 def test_an_untyped_referrer_gets_the_default_contact_type(spark, export):
-    assert bag(values.referrer_defaults(spark, export)) == bag([(1, 9, "", "", ""), (2, 1, "", "", "")])
+    expected = [(1, 9, "", "", ""), (2, 1, "", "", "")]
+    assert bag(values.referrer_defaults(spark, export)) == bag(expected)
 
 
 def test_an_empty_table_has_the_highest_id_zero(spark, export):
     filled = {"patients": 8, "contact_types": 9, "scan_documents": 10}
     filled |= {"scan_categories": 30, "letter_categories": 50}
-    assert dict(numbers.highest_ids(spark, export).collect()) == dict.fromkeys(TARGET_TABLES, 0) | filled
+    highest = dict(numbers.highest_ids(spark, export).collect())
+    assert highest == dict.fromkeys(TARGET_TABLES, 0) | filled
 
 
 def test_files_without_a_hash_are_reported_as_missing(spark, export):

@@ -120,16 +120,16 @@ def test_a_damaged_store_is_rebuilt_from_contents_and_only_once(make_run):
     run = make_run(
         file_store=[sound, stored_file(b"who", cut["file_path"]), *strays],
         attached_file=[
-            {"attached_file_id": n, "hash": text} for n, text in enumerate([*hashes, "xyz", hashes[0]])
+            {"attached_file_id": n, "hash": text}
+            for n, text in enumerate([*hashes, "xyz", hashes[0]])
         ],
     )
     roots = rehearsal_roots(run)
     before = contents(roots.source)
     outcomes = rebuild_store(run, roots.source, roots.target).sort("attached_file_id")
     kept = ("kept", sound["file_path"])
-    assert outcomes.select("action", "from_path").collect() == [
-        kept, ("recovered", "b/.hidden"), ("recovered", "a b"), ("lost", None), ("bad_hash", None), kept
-    ]
+    others = [("recovered", "b/.hidden"), ("recovered", "a b"), ("lost", None), ("bad_hash", None)]
+    assert outcomes.select("action", "from_path").collect() == [kept, *others, kept]
     restored = {file["file_path"]: file["file_bytes"].decode() for file in (sound, moved, cut)}
     assert (contents(roots.target), contents(roots.source)) == (restored, before)
     unused = run.target.report("rebuilt_store/unused").read()

@@ -69,7 +69,8 @@ def test_held_rows_are_loaded_once_their_patient_is_corrected(make_run):
     assert quarantined("held_appointment", "appointment_id", "patient_id") == [(1, 72)]
 
     corrected = replace(run, source=make_run(**tables("C")).source)
-    visits, patients = [("loaded", 2), ("loaded", 3), ("present", 1)], [("present", 1), ("loaded", 2)]
+    visits = [("loaded", 2), ("loaded", 3), ("present", 1)]
+    patients = [("present", 1), ("loaded", 2)]
     lenient = {"person": ACCEPTANCE_RULES["person"]}
     assert outcomes(corrected, lenient) == [*visits, *patients, ("loaded", 1), ("dropped", None)]
     assert quarantined("rejected_patient", "*") == quarantined(f"held_{TIES}", "*") == []

@@ -25,10 +25,12 @@ def opened(spark, tmp_path):
         "person": [{"person_id": 1}],
         "patient": [{"patient_id": key, "person_id": 1} for key in (70, 71)],
         "referrals": [{"referrals_id": 3}],
-        "patient_referrals_tie": [{"patient_referrals_tie_id": 4, "patient_id": 70, "referrals_id": 3}],
+        "patient_referrals_tie": [
+            {"patient_referrals_tie_id": 4, "patient_id": 70, "referrals_id": 3}
+        ],
         "appointment": [
-            {"appointment_id": status, "start_at": datetime(year, 1, 1), "appointmentstatus_id": status}
-            for status, year in ((1, 2030), (3, 2020), (6, 2020))
+            {"appointment_id": n, "start_at": datetime(year, 1, 1), "appointmentstatus_id": n}
+            for n, year in ((1, 2030), (3, 2020), (6, 2020))
         ],
         "file_store": files,
         "attached_file": [
@@ -50,7 +52,7 @@ def test_the_target_keeps_its_names_and_gets_the_sites_codes(opened):
     codes = {"cancelled_status": 6, "booked_status": 2, "done_status": 5}
     documents = {"trusted_extensions": [".htm", ".txt"], "scan_extensions": [".txt"]}
     run = opened(NAMES | codes | documents | {"letter_values": {"status": 2}})
-    steps = ["contacts", "patients", "patient_contacts", "appointments", "manifests", "letters", "scans"]
+    steps = "contacts patients patient_contacts appointments manifests letters scans".split()
     run_migration(run, rehearsal_roots(run), steps)
 
     def stored(name, *columns):
