@@ -102,7 +102,8 @@ def _scan(index: _Index, window: int, texts: pa.Array, spans: pa.Array, ids: pa.
     for first, end in pairwise(run_bounds(text_of)):
         text = text_of[first]
         earlier = np.array(hit_spans[text], np.int64).reshape(-1, 2).T
-        starts, ends = merged_spans(*np.hstack([earlier, found[:2, first:end] - words.bounds[text]]))
+        added = found[:2, first:end] - words.bounds[text]
+        starts, ends = merged_spans(*np.hstack([earlier, added]))
         hit_spans[text] = list(zip(starts.tolist(), ends.tolist()))
         names = {index.item_ids[item] for item in index.automaton.items_with(found[2, first:end])}
         item_ids[text] = sorted(names.union(item_ids[text]) - {None})

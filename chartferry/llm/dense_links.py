@@ -41,8 +41,8 @@ def dense_link_weights(members: DataFrame, threshold: float, block: int = BLOCK)
         *placed.columns, f"{own} AS own", f"explode({partners}) AS partner"
     )
     tiles = blocks.groupBy("component", F.least("own", "partner"), F.greatest("own", "partner"))
-    counted = tiles.applyInArrow(lambda tile: _tile_weights(threshold, tile), "node long, weight long")
-    return certain.union(counted)
+    schema = "node long, weight long"
+    return certain.union(tiles.applyInArrow(lambda tile: _tile_weights(threshold, tile), schema))
 
 
 def _with_core_flag(members: DataFrame, threshold: float) -> DataFrame:
@@ -54,7 +54,8 @@ def _with_core_flag(members: DataFrame, threshold: float) -> DataFrame:
     centres = sums.groupBy("component").agg(in_order.alias("centre"))
     half_angle = math.cos(math.acos(threshold) / 2) + _ROUNDING
     in_core = _dot("unit", "centre") > half_angle * F.sqrt(_dot("centre", "centre"))
-    return spread_join(units, centres, "component").select(*members.columns, in_core.alias("in_core"))
+    centred = spread_join(units, centres, "component")
+    return centred.select(*members.columns, in_core.alias("in_core"))
 
 
 def _divided(df: DataFrame, vector: str, divisor: Column, name: str) -> DataFrame:

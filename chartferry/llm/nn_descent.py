@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from chartferry.llm.arrays import ranges, run_bounds, scrambled
 from chartferry.llm.batches import list_array
 from chartferry.llm.vectors import by_width, unit_rows
+from chartferry.operators.columns import map_columns
 from chartferry.operators.skew import spread_join
 from chartferry.scratch import stage
 
@@ -132,9 +133,7 @@ def _merged(graph: DataFrame | None, offers: DataFrame, descent: Descent, age: b
         room = F.when(saturated, size).otherwise(room)
     kept = F.slice(F.sort_array("met", asc=False), 1, room)
     overflows = F.col("near") >= descent.max_neighbours
-    return stage(
-        lists.select("node", room.alias("room"), kept.alias("entries"), overflows.alias("overflows"))
-    )
+    return stage(map_columns(lists, "node", room=room, entries=kept, overflows=overflows))
 
 
 def _codes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,8 +147,8 @@ def _codes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _leaves(depth: int, trees: range, batches: Iterable) -> Iterator[pa.RecordBatch]:
     for rows, codes in by_width(batches, "code"):
         for tree in trees:
-            planes = np.random.default_rng(tree).standard_normal((codes.shape[1], depth), np.float32)
-            path = (codes.astype(np.float32) @ planes > 0) @ (1 << np.arange(depth))
+            planes = np.random.default_rng(tree).standard_normal((codes.shape[1], depth))
+            path = (codes @ planes > 0) @ (1 << np.arange(depth))
             root = scrambled(np.array([tree << 32 | codes.shape[1]])).view(np.int64)
             yield rows.append_column("group", pa.array(root ^ path))
 
@@ -171,7 +170,8 @@ def _offers(threshold: float, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.
         for size in np.setdiff1d(np.diff(tiles), [1]):
             alike = tiles[:-1][np.diff(tiles) == size, None] + np.arange(size)
             for part in np.array_split(alike, -(-alike.size * size // CELLS_AT_ONCE)):
-                yield _best_in_tiles(threshold, **{n: values[part] for n, values in members.items()})
+                tiled = {name: values[part] for name, values in members.items()}
+                yield _best_in_tiles(threshold, **tiled)
 
 
 def _best_in_tiles(threshold: float, node, code, room, floor, fresh) -> pa.RecordBatch:

@@ -78,7 +78,8 @@ class SuffixAutomaton:
         known = words != UNKNOWN
         seconds = np.flatnonzero(known[:-1] & known[1:]) + 1
         continues = np.zeros(len(words) + 1, bool)
-        _, continues[seconds] = _look_up(self._pairs, _pair_keys(words[seconds - 1], words[seconds]))
+        pairs = _pair_keys(words[seconds - 1], words[seconds])
+        _, continues[seconds] = _look_up(self._pairs, pairs)
         continues[bounds] = False
         edges = np.flatnonzero(~continues)
         useful = known[edges[:-1]] & (np.diff(edges) >= self._shortest)

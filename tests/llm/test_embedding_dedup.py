@@ -28,8 +28,8 @@ def frame(spark, vectors, schema="vec_id long, embedding array<float>"):
 
 @pytest.mark.usefixtures("like_a_cluster")
 def test_pairs_loose_clusters_and_hot_groups_equal_brute_force(spark):
-    shapes = [(250, 0), (200, 0.05), (120, 0.3), *[(9, 0.3)] * 10, *[(2, 0.25)] * 40, *[(1, 0)] * 99]
-    vectors = clusters(1, shapes)
+    shapes = [(250, 0), (200, 0.05), (120, 0.3)]
+    vectors = clusters(1, shapes + [(9, 0.3)] * 10 + [(2, 0.25)] * 40 + [(1, 0)] * 99)
     links = true_links(vectors)
     groups = lowest_reachable(range(len(vectors)), np.argwhere(links).tolist())
     expected = [(n, links[n].sum(), group, n == group, 1.0) for n, group in groups.items()]
@@ -46,7 +46,8 @@ def test_passes_find_what_one_tree_misses_and_saturated_lists_grow(spark):
         graph = descend(codes, descent)
         listed = near_entries(graph, descent).where("NOT overflows").collect()
         small = links.sum(axis=1) < descent.max_neighbours
-        return graph, sum(small[r.node] & links[r.node, r.other] for r in listed) / links[small].sum()
+        found = sum(small[row.node] & links[row.node, row.other] for row in listed)
+        return graph, found / links[small].sum()
 
     (_, seeded), (graph, refined) = search(0), search(3)
     assert seeded < 0.5 and refined > seeded + 0.2

@@ -63,7 +63,7 @@ def test_word_order_is_learnt(spark):
     training = [" ".join(rng.choices(pairs, k=100)) for _ in range(200)]
     model = train_language_model(documents(spark, enumerate(training)), settings=SMALL_BATCHES)
     texts = ["red apple blue sky green grass " * 5, "red sky apple grass blue green " * 5]
-    ordered, jumbled = score_texts(documents(spark, enumerate(texts)), model).sort("doc_id").collect()
+    ordered, jumbled = sorted(score_texts(documents(spark, enumerate(texts)), model).collect())
     assert ordered.base_score == pytest.approx(jumbled.base_score)
     assert ordered.score > ordered.base_score + 10 > jumbled.score + 20
 

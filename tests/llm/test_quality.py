@@ -28,7 +28,8 @@ def model(spark):
     paragraphs = [[prose(rng, rng.randint(8, 60)) for _ in range(4)] for _ in range(150)]
     texts = ["\n".join(own if n % 3 else map(spoilt, own)) for n, own in enumerate(paragraphs)]
     labels = [(n, int(n % 3 > 0)) for n in range(152)] + [(None, 1), (1, None), (2, 1), (999, 0)]
-    return train_quality_model(documents(spark, enumerate([*texts, None, ""])), labels_of(spark, labels))
+    docs = documents(spark, enumerate([*texts, None, ""]))
+    return train_quality_model(docs, labels_of(spark, labels))
 
 
 def test_forward_backward_equals_summing_over_all_labellings():

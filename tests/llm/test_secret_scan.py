@@ -39,7 +39,8 @@ def test_the_sample_corpus_equals_brute_force(spark, sample_export, sample_texts
         expected.append((key, *counts, hashlib.sha256(listed.encode()).hexdigest()))
     found = secret_spans(spark, sample_export)
     assert bag(found.select(found.columns[:5])) == bag(expected)
-    assert not re.search("Python|Arrow|Pandas", found._jdf.queryExecution().executedPlan().toString())
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert not re.search("Python|Arrow|Pandas", plan)
 
 
 def test_base_spans_in_jumbled_texts_equal_brute_force(spark):
@@ -62,8 +63,8 @@ def test_ownership_tells_copied_examples_from_live_secrets(spark):
     rows += [(n, "one", f"use {OWN_KEY} here") for n in range(40)] * 2
     rows += [(1, "two", f"password=changeme1 {OWN_KEY[:-7]}Example")]
     found = {
-        (row.redacted_text, *((s.kind, s.verdict, s.n_owners, s.n_repositories) for s in row.secrets))
-        for row in scanned(spark, rows).collect()
+        (r.redacted_text, *((s.kind, s.verdict, s.n_owners, s.n_repositories) for s in r.secrets))
+        for r in scanned(spark, rows).collect()
     }
     assert found == {
         (f"see {MANUAL_KEY} [REDACTED]", ("assign", "example", 9, 300)),

@@ -23,7 +23,8 @@ def fingerprint(text):
 
 
 def all_pairs_groups(prints, distance):
-    close = [(a, b) for (a, x), (b, y) in combinations(prints, 2) if (x ^ y).bit_count() <= distance]
+    pairs = combinations(prints, 2)
+    close = [(a, b) for (a, x), (b, y) in pairs if (x ^ y).bit_count() <= distance]
     return lowest_reachable(dict(prints), close)
 
 

@@ -36,7 +36,8 @@ def assert_equals_brute_force(spark, rows, window=50, **sizes):
     docs = documents(spark, rows).selectExpr("*", "1 AS doc", "2 AS variant", "3 AS kept_bytes")
     cut = remove_repeated_spans(docs, window, **sizes).collect()
     found = [(r.doc_id, tuple(map(tuple, r.removed_spans)), bytes(r.kept_bytes)) for r in cut]
-    assert bag(found) == bag((key, spans, kept) for key, _, spans, kept in brute_force(rows, window))
+    expected = [(key, spans, kept) for key, _, spans, kept in brute_force(rows, window)]
+    assert bag(found) == bag(expected)
     assert {(row.doc, row.variant) for row in cut} <= {(1, 2)}
 
 

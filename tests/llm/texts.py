@@ -25,8 +25,8 @@ def prose(rng: random.Random, words: int) -> str:
     sentences = []
     while words > 0:
         length = min(words, rng.randint(4, 14))
-        text = " ".join("".join(rng.choices(_SYLLABLES, k=rng.randint(1, 4))) for _ in range(length))
-        sentences.append(f"{text.capitalize()}.")
+        invented = ("".join(rng.choices(_SYLLABLES, k=rng.randint(1, 4))) for _ in range(length))
+        sentences.append(" ".join(invented).capitalize() + ".")
         words -= length
     return " ".join(sentences)
 
