@@ -5,8 +5,8 @@ from collections.abc import Iterable, Iterator
 from functools import partial
 from pathlib import Path
 
-import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,6 +37,8 @@ def encode_pieces(
 ) -> DataFrame:
     """Add ``token_ids``: the ids that the model gives the whole text, without start or end marks.
 
+    Also adds ``round_trip``, which says whether decoding the ids gives back the text exactly.
+
     A text of up to ``giant_bytes`` is encoded where it is read. A longer one is cut every
     ``chunk_characters``, even within a word. Each chunk yields a transfer matrix between the
     states at its two cuts, a max-plus scan over a document's matrices fixes the state at every
@@ -45,13 +47,15 @@ def encode_pieces(
     A null or empty text has no ids. Every row is encoded for itself, whether or not it repeats.
     """
     is_giant = F.length(utf8()) > giant_bytes
-    encode = partial(_encode, vocabulary)
-    ordinary = with_fields(docs.where(~is_giant), encode, "token_ids array<int>", utf8())
+    fields = "token_ids array<int>, round_trip boolean"
+    ordinary = with_fields(docs.where(~is_giant), partial(_encode, vocabulary), fields, utf8())
     row, ids = unused_name(), unused_name()
     giants = stage(docs.where(is_giant).withColumn(row, F.monotonically_increasing_id()))
     scanned = _scan(giants.select(row, utf8()), vocabulary, chunk_characters).toDF(row, ids)
     whole = giants.join(scanned, row, "left").withColumn("token_ids", F.coalesce(ids, F.array()))
-    return ordinary.unionByName(whole.drop(row, ids))
+    check = partial(_round_trip, vocabulary)
+    checked = with_fields(whole.drop(row, ids), check, "round_trip boolean", utf8(), whole.token_ids)
+    return ordinary.unionByName(checked)
 
 
 def decode_pieces(encoded: DataFrame, vocabulary: PieceVocabulary) -> DataFrame:
@@ -85,11 +89,16 @@ def _scan(texts: DataFrame, vocabulary: PieceVocabulary, size: int) -> DataFrame
 
 
 def _encode(vocabulary: PieceVocabulary, texts: pa.Array) -> list[pa.Array]:
-    return [vocabulary.encode([vocabulary.normalise(text) for text in texts.to_pylist()])]
+    id_lists = vocabulary.encode([vocabulary.normalise(text) for text in texts.to_pylist()])
+    return [id_lists, *_round_trip(vocabulary, texts, id_lists)]
+
+
+def _round_trip(vocabulary: PieceVocabulary, texts: pa.Array, id_lists: pa.Array) -> list[pa.Array]:
+    return [pc.equal(pa.array(vocabulary.decode(id_lists), texts.type), texts)]
 
 
 def _decode(vocabulary: PieceVocabulary, id_lists: pa.Array) -> list[list[str]]:
-    return [vocabulary.decode(id_lists)]
+    return [[text.decode(errors="replace") for text in vocabulary.decode(id_lists)]]
 
 
 def _chunks(

@@ -44,7 +44,7 @@ class ChunkLattice:
                 matrix[:, self._exits.index(piece)] = scores
         return matrix
 
-    def backtrace(self, entry_state: int, exit_state: int) -> list[int]:
+    def backtrace(self, entry_state: int, exit_state: int) -> np.ndarray:
         """The ids on the best path after ``entry_state``, up to and including ``exit_state``."""
         ending = defaultdict(dict)
         for (start, end), score in self._sweep({self._entries[entry_state]: 0.0}):
@@ -54,10 +54,10 @@ class ChunkLattice:
         while (start, end) != self._entries[entry_state]:
             backwards.append(self._vocabulary.ids_of(self._text[start:end]))
             if start == self._words_at:
-                backwards += self._vocabulary.encode([self._words.encode()]).to_pylist()
+                backwards.append(self._vocabulary.encode([self._words.encode()]).values.to_numpy())
             arrivals = self._arrivals(ending[start], start, end)
             start, end = max(arrivals, key=arrivals.get), start
-        return [number for ids in reversed(backwards) for number in ids]
+        return np.concatenate([[], *reversed(backwards)]).astype(np.int32)
 
     def _sweep(self, entries: dict) -> Iterator[tuple[Piece, np.ndarray | float]]:
         """The best scores of the paths from ``entries`` to each piece that they reach."""

@@ -10,7 +10,7 @@ from chartferry.llm.arrays import bounds_of
 from chartferry.llm.batches import binary_array, bytes_and_bounds, list_array
 
 WORD_START = "\N{LOWER ONE EIGHTH BLOCK}"
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 250_000
 LONGEST_REMEMBERED_WORD = 64
 
 # Appended to a model, this protocol buffer overrides its normaliser: no character map, no added
@@ -71,15 +71,15 @@ class PieceVocabulary:
         firsts = id_bounds[np.searchsorted(word_bounds, text_bounds)]
         return list_array(ids.view(np.int32), firsts // 4)
 
-    def decode(self, id_lists: pa.Array) -> list[str]:
-        """The text of each list. Control ids, null ids and ids out of range add nothing."""
+    def decode(self, id_lists: pa.Array) -> list[bytes]:
+        """The bytes of each list. Control ids, null ids and ids out of range add nothing."""
         ids = id_lists.flatten().fill_null(-1).to_numpy()
         known = np.where((ids >= 0) & (ids < len(self._surfaces)), ids, self._parts.unk_id())
         data, byte_bounds = bytes_and_bounds(self._surfaces.take(known))
         sizes = id_lists.value_lengths().fill_null(0).to_numpy()
         texts = binary_array(data, byte_bounds[bounds_of(sizes)]).to_pylist()
         added = b" " if self._adds_space else b""
-        return [text.removeprefix(added).decode(errors="replace") for text in texts]
+        return [text.removeprefix(added) for text in texts]
 
     def _encode_words(self, distinct: pa.Array) -> list[bytes]:
         words = distinct.to_numpy(zero_copy_only=False).tolist()

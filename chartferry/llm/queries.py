@@ -10,7 +10,7 @@ from chartferry.llm.embedding_dedup import embedding_groups
 from chartferry.llm.html_extraction import extract_main_text, train_block_tree
 from chartferry.llm.license_scan import scan_licenses
 from chartferry.llm.lm_scoring import score_texts, train_language_model
-from chartferry.llm.piece_encoding import decode_pieces, encode_pieces, load_vocabulary
+from chartferry.llm.piece_encoding import encode_pieces, load_vocabulary
 from chartferry.llm.quality import score_quality, train_quality_model
 from chartferry.llm.secret_scan import RULES, scan_secrets, span_list
 from chartferry.llm.simhash import simhash_groups
@@ -98,14 +98,10 @@ def quality_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 def piece_encodings(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Every document's token ids, and whether decoding them gives back its text."""
-    vocabulary = load_vocabulary()
     docs = read_table(spark, corpus_dir, "documents").select("doc_id", "text")
-    return decode_pieces(encode_pieces(docs, vocabulary), vocabulary).select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        "token_ids",
-        (utf8("decoded_text") == utf8()).alias("round_trip"),
-    )
+    n_tokens = F.size("token_ids").cast("long").alias("n_tokens")
+    encoded = encode_pieces(docs, load_vocabulary())
+    return encoded.select("doc_id", n_tokens, "token_ids", "round_trip")
 
 
 def repeated_passages(spark: SparkSession, corpus_dir: str) -> DataFrame:

@@ -49,14 +49,15 @@ def test_cuts_within_words_and_runs_change_no_id(spark, library, vocabulary, gia
     assert len(found) == len(rows)
     for row in found:
         assert row.token_ids == library.encode(row.text or "")
-        assert (row.decoded_text, row.row) == (row.text or "", 1)
+        assert (row.decoded_text, row.round_trip, row.row) == (row.text or "", True, 1)
 
 
 def test_the_word_start_mark_is_encoded_and_decoded_as_the_library_does(spark, library, vocabulary):
     text = "bar ▁▂ chart▁"
     encoded = encode_pieces(documents(spark, [(1, text)]), vocabulary)
     (row,) = decode_pieces(encoded, vocabulary).collect()
-    assert (row.token_ids, row.decoded_text) == (library.encode(text), library.decode(row.token_ids))
+    assert (row.token_ids, row.round_trip) == (library.encode(text), False)
+    assert row.decoded_text == library.decode(row.token_ids)
 
 
 def test_odd_ids_are_decoded_without_failing(spark, library, vocabulary):
