@@ -2,9 +2,10 @@
 
 import os
 from collections.abc import Iterable, Iterator
-from functools import partial
+from functools import cache, partial
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -52,9 +53,10 @@ def encode_pieces(
     row, ids = unused_name(), unused_name()
     giants = stage(docs.where(is_giant).withColumn(row, F.monotonically_increasing_id()))
     scanned = _scan(giants.select(row, utf8()), vocabulary, chunk_characters).toDF(row, ids)
-    whole = giants.join(scanned, row, "left").withColumn("token_ids", F.coalesce(ids, F.array()))
+    joined = giants.join(scanned, row, "left")
+    whole = joined.withColumn("token_ids", F.coalesce(ids, F.array())).drop(row, ids)
     check = partial(_round_trip, vocabulary)
-    checked = with_fields(whole.drop(row, ids), check, "round_trip boolean", utf8(), whole.token_ids)
+    checked = with_fields(whole, check, "round_trip boolean", utf8(), F.col("token_ids"))
     return ordinary.unionByName(checked)
 
 
@@ -121,15 +123,13 @@ def _chunks(
                 yield pa.RecordBatch.from_pylist(chunks)
 
 
-def _lattices(
-    vocabulary: PieceVocabulary, body: pa.Array, before: pa.Array, after: pa.Array
-) -> Iterator[ChunkLattice]:
-    parts = (before.to_pylist(), body.to_pylist(), after.to_pylist())
-    return map(partial(ChunkLattice, vocabulary), *parts)
+def _transfer(vocabulary: PieceVocabulary, *columns: pa.Array) -> list:
+    # The chunks of a long run of one character are the slowest to sweep, and all alike.
+    @cache
+    def matrix_of(body: str, before: str, after: str) -> np.ndarray:
+        return ChunkLattice(vocabulary, before, body, after).transfer_matrix()
 
-
-def _transfer(vocabulary: PieceVocabulary, *chunks: pa.Array) -> list:
-    matrices = [lattice.transfer_matrix() for lattice in _lattices(vocabulary, *chunks)]
+    matrices = list(map(matrix_of, *(column.to_pylist() for column in columns)))
     return [[len(matrix) for matrix in matrices], [matrix.ravel() for matrix in matrices]]
 
 
@@ -145,6 +145,8 @@ def _combine(chunks: pa.Table) -> pa.Table:
 
 
 def _backtrace(vocabulary: PieceVocabulary, *columns: pa.Array) -> list:
-    *chunks, entries, exits = columns
-    lattices = _lattices(vocabulary, *chunks)
-    return [list(map(ChunkLattice.backtrace, lattices, entries.to_pylist(), exits.to_pylist()))]
+    @cache
+    def ids_of(body: str, before: str, after: str, *states: int) -> np.ndarray:
+        return ChunkLattice(vocabulary, before, body, after).backtrace(*states)
+
+    return [list(map(ids_of, *(column.to_pylist() for column in columns)))]

@@ -21,19 +21,22 @@ Piece = tuple[int, int]
 class ChunkLattice:
     """The chunk ``body``, with at least a piece's length of the text ``before`` and ``after`` it.
 
-    All paths pass through every word start, so whole words add the same to every path. They are
-    set aside, and only the broken words at the two cuts are swept. A chunk without spaces is
-    swept from end to end.
+    All paths pass through a seam: a position that no piece spans, such as the start of a word. What
+    lies between a chunk's first and last seam adds the same to every path, so it is set aside and
+    only the two ends are swept. A chunk without a seam is swept from end to end.
     """
 
     def __init__(self, vocabulary: PieceVocabulary, before: str, body: str, after: str):
-        first = body.find(" ", len(body) - len(body.lstrip(" ")))
-        last = len(body[: body.rfind(" ") + 1].rstrip(" "))
-        head, words, tail = (body, "", "") if first < 0 else _cut(body, first, last)
         self._vocabulary, self._may_follow = vocabulary, cache(vocabulary.may_follow)
-        self._words, self._words_at = words, len(before + head)
-        self._text, self._end = before + head + tail + after, len(before + head + tail)
-        self._entries, self._exits = self._states(len(before)), self._states(self._end)
+        self._text, self._seam = before + body + after, -1
+        start, end = len(before), len(before) + len(body)
+        self._interior = ""
+        if (first := self._first_seam(start, end)) is not None:
+            last = next(cut for cut in range(end - 1, first - 1, -1) if self._is_seam(cut))
+            self._interior, self._seam = self._text[first:last], first
+            self._text = self._text[:first] + self._text[last:]
+        self._end = end - len(self._interior)
+        self._entries, self._exits = self._states(start), self._states(self._end)
 
     def transfer_matrix(self) -> np.ndarray:
         """The best score from each state at the chunk's start to each state at its end."""
@@ -53,8 +56,9 @@ class ChunkLattice:
         start, end = self._exits[exit_state]
         while (start, end) != self._entries[entry_state]:
             backwards.append(self._vocabulary.ids_of(self._text[start:end]))
-            if start == self._words_at:
-                backwards.append(self._vocabulary.encode([self._words.encode()]).values.to_numpy())
+            if start == self._seam:
+                (interior,) = self._vocabulary.encode([self._interior.encode()])
+                backwards.append(interior.values.to_numpy())
             arrivals = self._arrivals(ending[start], start, end)
             start, end = max(arrivals, key=arrivals.get), start
         return np.concatenate([[], *reversed(backwards)]).astype(np.int32)
@@ -76,6 +80,8 @@ class ChunkLattice:
     def _arrivals(self, reached: dict, start: int, end: int) -> dict:
         """Those of the pieces that end at ``start`` which the piece up to ``end`` may follow."""
         piece = self._text[start:end]
+        if start == self._seam:
+            return reached if self._may_follow("", piece) else {}
         return {
             earlier: scores
             for earlier, scores in reached.items()
@@ -83,8 +89,8 @@ class ChunkLattice:
         }
 
     def _ends(self, start: int) -> list[int]:
-        furthest = min(start + self._vocabulary.longest, len(self._text))
-        pieces = self._vocabulary.scores
+        limit = self._seam if start < self._seam else len(self._text)
+        furthest, pieces = min(start + self._vocabulary.longest, limit), self._vocabulary.scores
         longer = [end for end in range(start + 2, furthest + 1) if self._text[start:end] in pieces]
         return [start + 1, *longer]
 
@@ -93,9 +99,16 @@ class ChunkLattice:
         covering = [(start, end) for start in starts for end in self._ends(start) if end >= cut]
         return covering or [(0, 0)]
 
+    def _is_seam(self, cut: int) -> bool:
+        return all(end == cut for _, end in self._states(cut))
 
-def _cut(text: str, first: int, second: int) -> tuple[str, str, str]:
-    return text[:first], text[first:second], text[second:]
+    def _first_seam(self, start: int, end: int) -> int | None:
+        covered = max(reach for _, reach in self._states(start))
+        for position in range(start, end):
+            if covered == position:
+                return position
+            covered = max(covered, self._ends(position)[-1])
+        return None
 
 
 def max_plus(left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -40,7 +40,8 @@ def test_the_sample_corpus_equals_the_library(spark, sample_export, sample_texts
 @pytest.mark.parametrize(("giant_bytes", "chunk"), [(10**6, 1), (0, 5), (20, 37), (0, 1_000)])
 def test_cuts_within_words_and_runs_change_no_id(spark, library, vocabulary, giant_bytes, chunk):
     rng = random.Random(chunk)
-    parts = [" ", "  ", " " * 19, "=" * 23, "-", "the", "ing", "tion", "a", "\n", "😀", "語", "🫨", "12"]
+    parts = [" ", "  ", " " * 19, "=" * 23, "-", "the", "ing", "tion", "a"]
+    parts += ["\n", "😀", "語", "🫨", "12"]
     jumbled = ["".join(rng.choices(parts, k=rng.randint(1, 40))) for _ in range(40)]
     texts = [*ODD_TEXTS, *jumbled, prose(rng, 200).replace(" ", ""), prose(rng, 400), "<s></s>"]
     rows = [*enumerate(texts), (3, texts[-2]), (None, texts[-2]), (None, texts[-2])]
@@ -52,6 +53,13 @@ def test_cuts_within_words_and_runs_change_no_id(spark, library, vocabulary, gia
         assert (row.decoded_text, row.round_trip, row.row) == (row.text or "", True, 1)
 
 
+def test_very_long_texts_with_and_without_spaces(spark, library, vocabulary):
+    text = prose(random.Random(18), 60_000)
+    texts = [text, text.replace(" ", ""), "語日本" * 60_000, "a" * 300_001, " " * 70_003]
+    for row in encode_pieces(documents(spark, enumerate(texts)), vocabulary).collect():
+        assert row.round_trip and row.token_ids == library.encode(row.text)
+
+
 def test_the_word_start_mark_is_encoded_and_decoded_as_the_library_does(spark, library, vocabulary):
     text = "bar ▁▂ chart▁"
     encoded = encode_pieces(documents(spark, [(1, text)]), vocabulary)
