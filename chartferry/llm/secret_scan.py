@@ -4,6 +4,7 @@ A value that many unrelated owners publish is an example from some manual. One t
 single owner, in however many repositories, may well be live. Everything here is Spark SQL.
 """
 
+import string
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
@@ -116,7 +117,8 @@ def _candidates(holders: DataFrame) -> DataFrame:
     placed = found.withColumns(
         {"end": F.sum("step").over(so_far), "byte_end": F.sum("byte_step").over(so_far)}
     )
-    variety = F.size(F.array_distinct(F.split("value", "")))
+    unused = F.call_function("translate", F.lit(string.printable), F.col("value"), F.lit(""))
+    variety = len(string.printable) - F.length(unused)
     return placed.where("is_long").select(
         *("row", "owner", "repository", "kind", "rank", "is_base", "end", "byte_end"),
         (F.col("end") - F.col("length")).alias("start"),
@@ -181,10 +183,14 @@ def _per_row(reported: DataFrame) -> DataFrame:
 
 def _redacted(finds: Column) -> Column:
     """Slices bytes, because finding a code point means counting from the start of the text."""
-    raw = F.col("text").cast("binary")
 
-    def between(start: Column, end: Column) -> Column:
-        return F.substring(raw, (start + 1).cast("int"), (end - start).cast("int")).cast("string")
+    def redact(raw: Column) -> Column:
+        def between(start: Column, end: Column) -> Column:
+            part = F.substring(raw, (start + 1).cast("int"), (end - start).cast("int"))
+            return part.cast("string")
 
-    kept = F.transform(finds.gaps, lambda gap: between(gap.covered, gap.byte_start))
-    return F.array_join(F.array_append(kept, between(finds.covered, F.length(raw))), MARKER)
+        kept = F.transform(finds.gaps, lambda gap: between(gap.covered, gap.byte_start))
+        return F.array_join(F.array_append(kept, between(finds.covered, F.length(raw))), MARKER)
+
+    # As the argument of a lambda, the text is copied to bytes once and not once per secret.
+    return F.transform(F.array(F.col("text").cast("binary")), redact)[0]

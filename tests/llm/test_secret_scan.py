@@ -87,5 +87,11 @@ def test_overlapping_secrets_leave_one_marker_and_other_text_stays(spark):
     assert {(row.row, row.kind) for row in found} == {(1, 3)}
 
 
+def test_very_long_texts_with_one_huge_secret_or_very_many(spark):
+    rows = [(1, "a", "a" * 3_000_000), (2, "a", "é token=madeup1 " * 50_000)]
+    found = scanned(spark, rows).sort("repo").selectExpr("size(secrets)", "redacted_text")
+    assert found.collect() == [(1, "[REDACTED]"), (50_000, "é [REDACTED] " * 50_000)]
+
+
 def test_no_documents_give_no_rows(spark):
     assert scanned(spark, []).count() == 0
