@@ -19,6 +19,7 @@ _RAW = {
 _UNSEEN = set("audio button canvas datalist object select svg template video".split())
 _FURNITURE = set("aside dialog footer form header menu nav search".split())
 _CLOSED_BY_NEXT = set("a dd dt li option p td th tr".split())
+_HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 _LAYOUT = set("article aside body div footer form header main nav section td".split())
 
 PLAIN, MAIN, ARTICLE = range(3)
@@ -168,7 +169,7 @@ class _Flattener:
 
     def _enter(self, name: str, attributes: str) -> Place:
         outer = self._open[-1]
-        hints, hidden, is_link = _read(attributes) if attributes else (set(), False, False)
+        hints, hidden, is_link = _read(name, attributes) if attributes else (set(), False, False)
         if name in ("html", "body") or outer.block_name == "pre":
             hints = set()
         marks = hints & _FURNITURE_HINTS | {name} & _FURNITURE
@@ -206,9 +207,12 @@ class _Flattener:
         self._parts, self._linked = [], []
 
 
-def _read(attributes: str) -> tuple[set[str], bool, bool]:
+def _read(element: str, attributes: str) -> tuple[set[str], bool, bool]:
     """An element's hint words, whether it is hidden, and whether it has a link target."""
     values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
+    if element in _HEADINGS:
+        # The id of a heading only repeats its words, as in "related-work".
+        values.pop("id", None)
     names = " ".join(values.get(key, "") for key in ("class", "id", "role", "itemprop")).split()
     phrases = ([word.lower() for word in _HINT_WORD.findall(name)] for name in names)
     hints = {w for words in phrases if words and words[0] not in _DESCRIBES_OTHERS for w in words}

@@ -26,6 +26,8 @@ _KINDS = {
 }
 # A marked zone with less of a page's text, and without its title, is taken for a teaser.
 _CREDIBLE_SHARE = 0.2
+# Words that share their container with the title count this many times.
+_TITLE_WEIGHT = 3
 
 
 def train_block_tree(
@@ -66,7 +68,8 @@ def block_features(blocks: pd.DataFrame) -> np.ndarray:
     best = zone.where(credible, PLAIN).groupby(page).transform("max")
     # 0 is furniture and 1 lies outside the page's best zone. The rest rise with that zone.
     standing = np.select([zone < PLAIN, zone < best], [0, 1], 2 + best)
-    in_container = total(prose * (standing > 1), blocks["container"])
+    under_title = total((blocks["kind"] == "title") & (standing > 1), blocks["container"]) > 0
+    in_container = total(prose * (standing > 1), blocks["container"]) * _TITLE_WEIGHT**under_title
     weight = in_container / in_container.groupby(page).transform("max").clip(lower=1)
     shallow = blocks[["words", "link_density"]]
     neighbours = [shallow.groupby(page).shift(step, fill_value=0) for step in (1, -1)]

@@ -33,6 +33,7 @@ LAYOUTS = [
     "<div>{other}</div><article>{article}<form><label>{short}</label><button>Send</button></form>"
     "<aside>{other}</aside><p hidden>{other}</p><footer>{short}</footer></article>",
     "{menu}<article>{article}</article><div><h3>Replies</h3><div><p>{other}</p></div></div>",
+    "<div>{menu}</div><div>{article}</div><div><div>{other}</div><div>{other}</div></div>",
 ]
 
 
