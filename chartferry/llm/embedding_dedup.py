@@ -42,8 +42,8 @@ def embedding_groups(
     the search goes on with new trees, for up to ``attempts`` in all, and then logs a warning.
 
     A vector that is null, empty or zero, or has a null or non-finite component or no id, links
-    with nothing and is kept; so do vectors of different lengths among themselves. Rows that share
-    an id are one vector, for which the greatest of their embeddings stands.
+    with nothing and is kept. Vectors of different lengths never link. Rows that share an id, or
+    lack one, are one vector, for which the greatest of their embeddings stands.
     """
     rows = embeddings.groupBy(F.col("vec_id").cast("long").alias("node"))
     vectors = rows.agg(F.max("embedding").alias("vector"))
@@ -119,7 +119,8 @@ def _reaching(threshold: float, batches: Iterable[pa.RecordBatch]) -> Iterator[p
 def _audit_links(distinct: DataFrame, threshold: float, size: int) -> DataFrame:
     """By brute force, the weight that is ``truly_linked`` to each sampled node with any link."""
     vectors = distinct.drop("digest")
-    sample = stage(vectors.orderBy(F.xxhash64("node"), "node").limit(size)).toArrow()
+    luck, one_in = F.xxhash64("node"), max(vectors.count() // (2 * size), 1)
+    sample = vectors.where(luck % one_in == 0).orderBy(luck, "node").limit(size).toArrow()
     compare = partial(_brute_force, sample.combine_chunks().to_batches(), threshold)
     found = vectors.mapInArrow(compare, "node long, weight long")
     return stage(found.groupBy("node").agg(F.sum("weight").alias("truly_linked")))
