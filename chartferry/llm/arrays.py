@@ -43,6 +43,12 @@ def merged_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.n
     return starts[apart[:-1]], ends[apart[1:]]
 
 
+def merged_spans_within(groups: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple:
+    """The group, start and end of the :func:`merged_spans` of each group. All fit in 31 bits."""
+    starts, ends = merged_spans(groups << 32 | starts, groups << 32 | ends)
+    return starts >> 32, starts & 0xFFFFFFFF, ends & 0xFFFFFFFF
+
+
 def scrambled(values: np.ndarray) -> np.ndarray:
     """A random-looking 64-bit number for each integer: the SplitMix64 mixer."""
     mixed = values.astype(np.uint64)

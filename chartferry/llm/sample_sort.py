@@ -32,20 +32,32 @@ _BLOCKS = "bucket long, block binary"
 
 
 def pack(records: np.ndarray) -> bytes:
-    """Compress a structured array, field by field."""
-    fields = b"".join(records[name].tobytes() for name in records.dtype.names)
-    return zstandard.compress(fields, 3)
+    """Compress a structured array field by field, and its numbers byte by byte."""
+    return zstandard.compress(b"".join(field.tobytes() for field in _byte_views(records)), 3)
 
 
 def unpack(block: bytes, layout: np.dtype) -> np.ndarray:
     """The inverse of :func:`pack`."""
-    fields = zstandard.decompress(block)
-    records = np.empty(len(fields) // layout.itemsize, layout)
-    for name, (kind, offset) in layout.fields.items():
-        records[name] = np.frombuffer(fields, kind, len(records), offset * len(records))
+    data = np.frombuffer(zstandard.decompress(block), np.uint8)
+    records = np.empty(len(data) // layout.itemsize, layout)
+    for field in _byte_views(records):
+        field[:], data = data[: field.size].reshape(field.shape), data[field.size :]
     return records
 
 
+def gathered(records: Records, at_least: int) -> Records:
+    """Consecutive arrays of records, joined until they hold so many."""
+    held, count = [], 0
+    for more in records:
+        held.append(more)
+        count += len(more)
+        if count >= at_least:
+            joined, held, count = _joined(held), [], 0
+            yield joined
+    if count:
+        yield _joined(held)
+
+
 @dataclass(frozen=True)
 class Dealer:
     """Deals records of one ``layout`` into ordered buckets of about ``bucket_records``."""
@@ -57,7 +69,7 @@ class Dealer:
     def deal(self, splitters: bytes, first: int, step: int, records: Records) -> Batches:
         """Blocks for the ranges of ``step`` buckets that ``splitters`` cut, from ``first`` on."""
         as_text = np.dtype(f"S{self.layout.itemsize}")
-        for held in _gathered(records, self.bucket_records):
+        for held in gathered(records, self.bucket_records):
             places = np.searchsorted(np.frombuffer(splitters, as_text), held.view(as_text))
             order = np.argsort(places.astype(np.min_scalar_type(self.fan_out)), kind="stable")
             runs = run_bounds(places[order])
@@ -126,7 +138,8 @@ def _narrowed(
         .agg(F.expr("listagg(record) WITHIN GROUP (ORDER BY record) AS splitters"))
         .withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
     )
-    laned = blocks.withColumn("lane", F.pmod(F.xxhash64("block"), F.lit(lanes)))
+    # A retried task may cut its blocks differently, so all that it sends take the same lane.
+    laned = blocks.withColumn("lane", F.spark_partition_id() % lanes)
     return (
         laned.unionByName(guides, allowMissingColumns=True)
         .repartition(-(-tasks // BUCKETS_PER_LANE), "bucket", "lane")
@@ -148,16 +161,11 @@ def _rows(batches: Batches) -> Iterator[dict]:
         yield from batch.to_pylist()
 
 
-def _gathered(records: Records, at_least: int) -> Iterator[np.ndarray]:
-    held, count = [], 0
-    for more in records:
-        held.append(more)
-        count += len(more)
-        if count >= at_least:
-            gathered, held, count = _joined(held), [], 0
-            yield gathered
-    if count:
-        yield _joined(held)
+def _byte_views(records: np.ndarray) -> Iterator[np.ndarray]:
+    matrix = records.view(np.uint8).reshape(len(records), records.itemsize)
+    for kind, offset in records.dtype.fields.values():
+        field = matrix[:, offset : offset + kind.itemsize]
+        yield field if kind.shape else field.T
 
 
 def _joined(parts: list[np.ndarray]) -> np.ndarray:

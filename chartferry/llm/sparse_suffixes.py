@@ -1,30 +1,32 @@
 """The suffixes that must be sorted to find every repeated window of a fixed length.
 
 Sorting all suffixes would move the corpus once per byte of a window. Instead each window picks an
-anchor within itself from its content alone: the place of its lowest-hashing seed (Roberts et al.,
+anchor within itself from its content alone: the place of its lowest-ranking seed (Roberts et al.,
 2004). Equal windows pick the same place, and neighbouring windows mostly share theirs. One suffix
 per anchor, with the bytes before it that its windows cover, stands for all those windows.
 
 Equal anchored suffixes settle all their windows at once. If different ones begin alike, just the
-windows that could be equal are sorted again, as suffixes of their own. Only bytes are compared,
-so the result is exact whatever the hash does.
+windows that could be equal are sorted again, as suffixes of their own: within the bucket, or in a
+second pass if their equals could lie beyond its ends. Only bytes are compared, so the result is
+exact however the seeds rank.
 """
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
-from chartferry.llm.arrays import owners, ranges, run_bounds, scrambled
+from chartferry.llm.arrays import merged_spans_within, owners, run_bounds
 from chartferry.llm.batches import bytes_and_bounds
 from chartferry.llm.multikey_quicksort import multikey_quicksort
-from chartferry.llm.sample_sort import pack, unpack
+from chartferry.llm.sample_sort import gathered, pack, unpack
 
 WINDOWS_AT_ONCE = 1 << 17
-_PLACE = [("doc", "<i8"), ("variant", "<u4"), ("at", "<i4")]
+_PLACE_BITS = 2 * WINDOWS_AT_ONCE - 1
+# Big-endian positions keep neighbouring copies of one key in the same bucket, where they merge.
+_PLACE = [("doc", "<i8"), ("variant", "<u4"), ("at", ">i4")]
 
 # A row is a repeated span, a span that is repeated if another bucket has its ``key`` in an
 # earlier document, or a ``block`` of windows to sort again.
@@ -81,29 +83,22 @@ class SparseSuffixes:
             yield from (unpack(block.as_py(), self.window_layout) for block in batch["block"])
 
     def compare_anchored(self, bucket: np.ndarray) -> pa.RecordBatch:
-        """The spans of a bucket that wholly repeat, and the windows that still might."""
+        """The repeated spans of a bucket, and blocks of the windows that it cannot decide."""
         order, runs, repeated = _sorted_runs(bucket)
         after, before = bucket["key"][:, -2].astype(int), bucket["key"][:, -1].astype(int)
-        later = order[repeated]
-        spans = _spans(bucket, later, -before[later], after[later])
+        later, rows = order[repeated], order[~repeated]
+        found = [_merged(**_spans(bucket, later, -before[later], after[later]))]
 
-        # The longest beginning that a suffix shares with any other, it shares with a neighbour.
-        # The first and the last have theirs in another bucket, so all their windows go on.
         suffixes = bucket["key"][:, : self.window][order[runs[:-1]]]
-        differs = np.ones((len(suffixes) - 1, self.window + 1), bool)
-        differs[:, :-1] = suffixes[1:] != suffixes[:-1]
-        common = np.concatenate([[self.window], differs.argmax(axis=1), [self.window]])
-        shared = np.maximum(common[:-1], common[1:])[owners(runs)]
-        alike = ~repeated & (shared >= self.seed)
-        rows = order[alike]
-        least_before = self.window - np.minimum(shared[alike], after[rows])
-        counts = np.maximum(before[rows] - least_before + 1, 0)
-        parts = pairwise(run_bounds(np.cumsum(counts) // WINDOWS_AT_ONCE))
-        blocks = [
-            pack(self._windows_of(bucket.take(rows[a:b]), least_before[a:b], counts[a:b]))
-            for a, b in parts
-        ]
-        return pa.concat_batches([_findings(**spans), _findings(block=blocks)])
+        with_any, with_an_end = _shared_beginnings(suffixes)[:, owners(runs)[~repeated]]
+        # A window is known by its tail: its bytes from the anchor on.
+        shortest, longest = self.window - before[rows], np.minimum(with_any, after[rows])
+        inner = np.maximum(shortest, with_an_end + 1)
+        for windows in self._windows(bucket, rows, inner, longest):
+            order, _, repeated = _sorted_runs(windows)
+            found.append(_merged(**_spans(windows, order[repeated], 0, self.window)))
+        outer = self._windows(bucket, rows, shortest, np.minimum(longest, with_an_end))
+        return pa.concat_batches([*found, _findings(block=list(map(pack, outer)))])
 
     def compare_windows(self, bucket: np.ndarray) -> pa.RecordBatch:
         """The windows of a bucket that repeat, and with their keys the earliest at either end."""
@@ -112,25 +107,26 @@ class SparseSuffixes:
         at_an_end[runs[1] : runs[-2]] = False
         undecided = order[at_an_end & ~repeated]
         keys = [key.tobytes() for key in bucket["key"][undecided]]
-        certain = _findings(**_spans(bucket, order[repeated], 0, self.window))
+        certain = _merged(**_spans(bucket, order[repeated], 0, self.window))
         return pa.concat_batches(
             [certain, _findings(**_spans(bucket, undecided, 0, self.window), key=keys)]
         )
 
     def _anchors(self, data: np.ndarray) -> np.ndarray:
-        """The anchor of the window that starts at each position."""
-        seeds = len(data) - self.seed + 1
-        eights = np.ndarray(len(data) - 7, "<u8", data, strides=(1,)).copy()
-        offsets = np.unique(np.minimum(np.arange(0, self.seed, 8), self.seed - 8))
-        factors = scrambled(offsets + 1) | np.uint64(1)
-        hashes = sum(eights[i : i + seeds] * factor for i, factor in zip(offsets, factors))
-        position_bits = np.uint64(2 * WINDOWS_AT_ONCE - 1)
-        lowest = hashes & ~position_bits | np.arange(seeds, dtype=np.uint64)
-        covered = 1
-        while covered <= self.reach:
-            step = min(covered, self.reach + 1 - covered)
-            lowest, covered = np.minimum(lowest[:-step], lowest[step:]), covered + step
-        return (lowest & position_bits).view(np.int64)
+        """The anchor of the window that starts at each position.
+
+        A seed ranks by where its lowest-hashing four bytes lie (middle, either end, elsewhere) and
+        then by their hash. These open-closed minimizers (Groot Koerkamp, Liu and Pibiri, 2025) lie
+        a fifth further apart than those of a random order.
+        """
+        hashes = np.ndarray(len(data) - 3, "<u4", data, strides=(1,)) * np.uint32(0x9E3779B1) >> 2
+        places, place_bits = np.arange(len(hashes), dtype=np.uint32), np.uint32(_PLACE_BITS)
+        lowest = _sliding_minimum(hashes & ~place_bits | places, self.seed - 3)
+        places, last = places[: len(lowest)], self.seed - 4
+        offsets = (lowest & place_bits) - places
+        kinds = (offsets != last // 2) * (np.uint32(1) + ((offsets != 0) & (offsets != last)))
+        ranks = kinds << 30 | lowest & ~place_bits | places
+        return (_sliding_minimum(ranks, self.reach + 1) & place_bits).view(np.int32)
 
     def _records(self, data: np.ndarray, bounds: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
         anchors = self._anchors(data)
@@ -158,16 +154,46 @@ class SparseSuffixes:
         records["at"] = at - bounds[rows]
         return records
 
-    def _windows_of(self, anchored: np.ndarray, least: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """For each record, ``count`` windows that start ``least`` or more before its anchor."""
+    def _windows(
+        self, bucket: np.ndarray, rows: np.ndarray, shortest: np.ndarray, longest: np.ndarray
+    ) -> Iterator[np.ndarray]:
+        """The windows of ``rows`` whose tails are so long. Equal ones come in the same array."""
+        some = shortest <= longest
+        anchored, shortest, longest = bucket.take(rows[some]), shortest[some], longest[some]
         around = np.roll(anchored["key"][:, : self.window + self.reach], self.reach, axis=1)
-        rows, before = np.repeat(np.arange(len(anchored)), counts), ranges(least, counts)
-        windows = np.zeros(len(rows), self.window_layout)
-        each = sliding_window_view(around, self.window, axis=1)
-        windows["key"][:, : self.window] = each[rows, self.reach - before]
-        windows["doc"], windows["variant"] = anchored["doc"][rows], anchored["variant"][rows]
-        windows["at"] = anchored["at"][rows] - before
-        return windows
+
+        def with_tail(tail: int) -> np.ndarray:
+            own = np.flatnonzero((shortest <= tail) & (tail <= longest))
+            windows = np.zeros(len(own), self.window_layout)
+            windows["key"][:, : self.window] = around[own, tail - self.seed : tail + self.reach]
+            windows["doc"], windows["variant"] = anchored["doc"][own], anchored["variant"][own]
+            windows["at"] = anchored["at"][own] + tail - self.window
+            return windows
+
+        return gathered(map(with_tail, range(self.seed, self.window + 1)), WINDOWS_AT_ONCE)
+
+
+def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
+    covered = 1
+    while covered < width:
+        step = min(covered, width - covered)
+        values, covered = np.minimum(values[:-step], values[step:]), covered + step
+    return values
+
+
+def _shared_beginnings(suffixes: np.ndarray) -> np.ndarray:
+    """For sorted suffixes: the most bytes that each shares with another, and with an end.
+
+    The ends are the first and the last suffix. Their other neighbours are in other buckets, and
+    may share everything with them.
+    """
+    count, width = suffixes.shape
+    differs = np.ones((count - 1, width + 1), bool)
+    differs[:, :-1] = suffixes[1:] != suffixes[:-1]
+    common = np.concatenate([[width], differs.argmax(axis=1), [width]])
+    with_first = np.minimum.accumulate(common[:-1])
+    with_last = np.minimum.accumulate(common[:0:-1])[::-1]
+    return np.stack([np.maximum(common[:-1], common[1:]), np.maximum(with_first, with_last)])
 
 
 def _layout(key_bytes: int) -> np.dtype:
@@ -187,6 +213,15 @@ def _spans(bucket: np.ndarray, rows: np.ndarray, start, end) -> dict[str, np.nda
     return place | {"start": at + start, "end": at + end}
 
 
+def _merged(doc, variant, start, end) -> pa.RecordBatch:
+    """Findings in which the overlapping spans of each text are joined."""
+    order = np.lexsort((variant, doc))
+    texts = run_bounds(doc[order], variant[order])
+    numbers, start, end = merged_spans_within(owners(texts), start[order], end[order])
+    firsts = order[texts[numbers]]
+    return _findings(doc=doc[firsts], variant=variant[firsts], start=start, end=end)
+
+
 def _findings(**columns) -> pa.RecordBatch:
     count = len(next(iter(columns.values())))
     arrays = [

@@ -5,7 +5,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartferry.llm.arrays import bounds_of, merged_spans, owners
+from chartferry.llm.arrays import bounds_of, merged_spans_within, owners
 from chartferry.llm.batches import (
     binary_array,
     bytes_and_bounds,
@@ -82,10 +82,8 @@ def _repeated_spans(
 def _remove(texts: pa.Array, found: pa.Array) -> list[pa.Array]:
     data, bounds = bytes_and_bounds(texts)
     packed = found.flatten().to_numpy()
-    # With the row number in the high bits, spans of different rows never merge.
-    rows = owners(bounds_of(found.value_lengths().fill_null(0).to_numpy())) << 32
-    starts, ends = merged_spans(rows | packed >> 32, rows | packed & 0xFFFFFFFF)
-    rows, starts, ends = starts >> 32, starts & 0xFFFFFFFF, ends & 0xFFFFFFFF
+    rows = owners(bounds_of(found.value_lengths().fill_null(0).to_numpy()))
+    rows, starts, ends = merged_spans_within(rows, packed >> 32, packed & 0xFFFFFFFF)
     span_bounds = np.searchsorted(rows, np.arange(len(bounds)))
 
     edges = (np.column_stack([starts, ends]) + bounds[rows, None]).ravel()
