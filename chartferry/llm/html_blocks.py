@@ -20,7 +20,7 @@ _UNSEEN = set("audio button canvas datalist object select svg template video".sp
 _FURNITURE = set("aside dialog footer form header menu nav search".split())
 _CLOSED_BY_NEXT = set("a dd dt li option p td th tr".split())
 _HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
-_LAYOUT = set("article aside body div footer form header main nav section td".split())
+_LAYOUT = set("article aside div footer form header main nav section td".split())
 
 PLAIN, MAIN, ARTICLE = range(3)
 
@@ -113,7 +113,7 @@ def _tokens(page: str) -> Iterator[tuple[str, bool, str, str]]:
 class _Flattener:
     def __init__(self):
         self._open, self._depths, self._elements = [Place()], Counter(), 0
-        self._blocks, self._regions = [], []
+        self._blocks, self._regions, self._titled_layout = [], [], None
         self._parts, self._linked = [], []
 
     def add_text(self, text: str) -> None:
@@ -131,6 +131,8 @@ class _Flattener:
         elif name in _CLOSED_BY_NEXT and name in (self._open[-1].name, self._open[-1].block_name):
             self.close(name)
         if name not in _INLINE:
+            # Bare text beside other blocks shares their container.
+            self._open[-1].container = self._open[-1].layout
             self._end_block()
             if self._open[-1].block_name == "p":
                 self.close("p")
@@ -184,11 +186,14 @@ class _Flattener:
             self._regions.append(region)
         if region and name in ("h1", "main"):
             region.holds_article = True
+        if name == "h1":
+            self._titled_layout = outer.layout
+        is_chapter = name == "section" and outer.layout == self._titled_layout
         self._elements += 1
         return Place(
             name,
             block_name=outer.block_name if inline else name,
-            layout=self._elements if name in _LAYOUT else outer.layout,
+            layout=self._elements if name in _LAYOUT and not is_chapter else outer.layout,
             container=outer.container if inline else outer.layout,
             in_link=outer.in_link or (name == "a" and is_link),
             zone=zone,

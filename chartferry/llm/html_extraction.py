@@ -24,8 +24,7 @@ _KINDS = {
     **dict.fromkeys("h2 h3 h4 h5 h6".split(), "heading"),
     **dict.fromkeys("blockquote caption dd dt figcaption li p pre".split(), "prose"),
 }
-# A marked zone with less of a page's text, and without its title, is taken for a teaser.
-_CREDIBLE_SHARE = 0.2
+_OUTSIDE = 1
 # Words that share their container with the title count this many times.
 _TITLE_WEIGHT = 3
 
@@ -57,26 +56,44 @@ def extract_main_text(pages: DataFrame, tree: Tree) -> DataFrame:
 
 def block_features(blocks: pd.DataFrame) -> np.ndarray:
     """Where the markup puts each block, and its own and its neighbours' words and link density."""
-    page, zone = blocks["page"], blocks["zone"].map(_ZONES).astype(int)
+    zone = blocks["zone"].map(_ZONES).astype(int)
     prose = blocks["words"] * (1 - blocks["link_density"]) * (zone >= PLAIN)
-
-    def total(values: pd.Series, *within: pd.Series) -> pd.Series:
-        return values.groupby([page, *within]).transform("sum")
-
-    has_title = (total(blocks["kind"] == "title", zone) > 0) & (total(prose > 0, zone) > 1)
-    credible = has_title | (total(prose, zone) > _CREDIBLE_SHARE * total(prose))
-    best = zone.where(credible, PLAIN).groupby(page).transform("max")
-    # 0 is furniture and 1 lies outside the page's best zone. The rest rise with that zone.
-    standing = np.select([zone < PLAIN, zone < best], [0, 1], 2 + best)
-    under_title = total((blocks["kind"] == "title") & (standing > 1), blocks["container"]) > 0
-    in_container = total(prose * (standing > 1), blocks["container"]) * _TITLE_WEIGHT**under_title
-    weight = in_container / in_container.groupby(page).transform("max").clip(lower=1)
+    standing = _standing(blocks, zone, prose)
     shallow = blocks[["words", "link_density"]]
-    neighbours = [shallow.groupby(page).shift(step, fill_value=0) for step in (1, -1)]
+    neighbours = [shallow.groupby(blocks["page"]).shift(step, fill_value=0) for step in (1, -1)]
+    weight = _container_weight(blocks, prose, eligible=standing > _OUTSIDE)
     kinds = [blocks["kind"] == kind for kind in ("title", "heading", "other")]
     return np.column_stack([standing, shallow, *neighbours, weight, *kinds])
 
 
+def _standing(blocks: pd.DataFrame, zone: pd.Series, prose: pd.Series) -> np.ndarray:
+    """Lowest for furniture, then outside the page's best zone, then rising with that zone.
+
+    A zone that has neither the title nor a fair share of the text is taken for a teaser.
+    """
+    page, is_title = blocks["page"], blocks["kind"] == "title"
+    has_title = (_total(is_title, page, zone) > 0) & (_total(prose > 0, page, zone) > 1)
+    fair_share = np.where(_total(has_title, page) > 0, 0.5, 0.2)
+    credible = has_title | (_total(prose, page, zone) > fair_share * _total(prose, page))
+    best = zone.where(credible, PLAIN).groupby(page).transform("max")
+    outside = (zone < best) & ~(is_title & (zone == MAIN))
+    return np.select([zone < PLAIN, outside], [_OUTSIDE - 1, _OUTSIDE], _OUTSIDE + 1 + best)
+
+
+def _container_weight(blocks: pd.DataFrame, prose: pd.Series, eligible: np.ndarray) -> pd.Series:
+    """The words in an eligible block's container, as a share of those in the page's fullest one."""
+    page, container = blocks["page"], blocks["container"]
+    under_title = _total((blocks["kind"] == "title") & eligible, page, container) > 0
+    # The body holds everything, so its loose text does not join its paragraphs.
+    is_loose = (container == 0) & (blocks["kind"] == "other")
+    words = _total(prose * eligible, page, container, is_loose) * _TITLE_WEIGHT**under_title
+    return eligible * words / words.groupby(page).transform("max").clip(lower=1)
+
+
+def _total(values: pd.Series, *groups: pd.Series) -> pd.Series:
+    return values.groupby(list(groups)).transform("sum")
+
+
 def _main_texts(tree: Tree, pages: pa.Array) -> list[list[str]]:
     by_page = [text_blocks(page.decode(errors="replace")) for page in pages.to_pylist()]
     rows = [_describe(page, block) for page, blocks in enumerate(by_page) for block in blocks]

@@ -34,6 +34,10 @@ LAYOUTS = [
     "<aside>{other}</aside><p hidden>{other}</p><footer>{short}</footer></article>",
     "{menu}<article>{article}</article><div><h3>Replies</h3><div><p>{other}</p></div></div>",
     "<div>{menu}</div><div>{article}</div><div><div>{other}</div><div>{other}</div></div>",
+    "<div>{short}</div><div><h1>{title}</h1>{lines}</div><div>{menu}</div><div>{short}</div>",
+    "<nav>{menu}</nav><div><h1>{title}</h1>{sections}</div><div>{other}</div>",
+    "<main><h1>{title}</h1><div class='entry-content'>{sections}</div><p>{short}</p></main>",
+    "{menu}<div>{short}</div>{article}<hr><div>{short}</div>",
 ]
 
 
@@ -61,11 +65,31 @@ def test_the_article_is_found_in_other_layouts(spark, layout):
         article = f"<h1>{title}</h1>" + "".join(f"<p>{text}</p>" for text in paragraphs)
         menu = "".join(f"<li><a href='/{n}'>{prose(rng, 2)}</a>" for n in range(5))
         parts = {"menu": f"<ul>{menu}</ul>", "other": prose(rng, 45), "short": prose(rng, 7)}
-        pages.append(f"<html><body>{layout.format(article=article, **parts)}")
+        parts["lines"] = "<br><br>".join(paragraphs)
+        parts["sections"] = "".join(f"<section><p>{text}</p></section>" for text in paragraphs)
+        pages.append(f"<html><body>{layout.format(article=article, title=title, **parts)}")
         expected.append(" ".join(texts))
     assert extracted(spark, pages) == expected
 
 
+def test_a_link_amid_prose_stays_and_one_among_links_goes(spark):
+    text, link = prose(random.Random(19), 50), "<p><a href='/'>Linked words</a></p>"
+    page = f"<article><h1>Title</h1><p>{text}</p>{link}<p>{text}</p>{link * 3}</article>"
+    assert extracted(spark, [page]) == [f"Title {text} Linked words {text}"]
+
+
+def test_furniture_goes_whatever_its_shape_and_neighbours(spark):
+    rng, text = random.Random(20), prose(random.Random(20), 60)
+    shapes = ["<h1>{}</h1>", "<h2>{}</h2>", "<p>{}</p>", "<div>{}</div>", "<li><a href='/'>{}</a>"]
+    pages = []
+    for _ in range(200):
+        junk = "".join(rng.choice(shapes).format("junk " * n) for n in rng.choices([1, 6, 30], k=3))
+        tag = rng.choice(["aside", "ul class='share'", "figure id='ad'"])
+        box = f"<{tag}>{junk}</{tag.split()[0]}>"
+        pages.append(f"{box}<article><p>{text}</p>{box}<p>{text}</p></article>{box}")
+    assert set(extracted(spark, pages)) == {f"{text} {text}"}
+
+
 def test_the_tree_labels_pages_that_it_was_not_grown_on():
     blocks = pd.read_csv(LABELLED_BLOCKS, comment="#")
     features, labels = block_features(blocks), blocks["content"].to_numpy(bool)
