@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartferry.documents.links import file_ties
-from chartferry.functions.dates import CANCELLED, date_of
+from chartferry.functions.dates import date_of
 from chartferry.functions.lineage import is_unedited, source_key
 from chartferry.functions.text import strict_names
 from chartferry.operators.columns import map_columns, union_all, union_tagged
@@ -79,7 +79,7 @@ def monthly_totals(run: Run) -> DataFrame:
             df,
             first_day=F.trunc(day, "month"),
             rows=F.lit(1),
-            cancelled=(F.col(status) == CANCELLED).cast("int"),
+            cancelled=(F.col(status) == run.settings.cancelled_status).cast("int"),
             note_chars=F.length(notes),
         )
 

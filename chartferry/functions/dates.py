@@ -5,7 +5,7 @@ from datetime import date, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Status codes of appointments and surgeries in the source, and in most targets.
+# The usual status codes of appointments and surgeries, the same in both systems.
 BOOKED, CANCELLED, DONE = 1, 3, 4
 
 TIME_ANCHOR = date(1970, 2, 1)
