@@ -76,9 +76,8 @@ def train_language_model(
     partial_counts = texts.mapInArrow(_count, "token binary, count long")
     counts = stage(partial_counts.groupBy("token").agg(F.sum("count").alias("count")))
     total, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    short = counts.where(F.length("token") <= LONGEST_COMMON_TOKEN)
-    top = short.orderBy(F.desc("count"), "token").limit(max(common_tokens, embedded_tokens))
-    tokens, top_counts = (column.combine_chunks() for column in stage(top).toArrow().columns)
+    top = _most_frequent(counts, max(common_tokens, embedded_tokens))
+    tokens, top_counts = (column.combine_chunks() for column in top.columns)
     common = CommonTokens(tokens.cast(pa.large_binary()), top_counts.to_numpy(), embedded_tokens)
 
     shares = common.counts[:embedded_tokens] + 1
@@ -87,7 +86,7 @@ def train_language_model(
     draw = F.pmod(F.xxhash64("text"), F.lit(5 ** (stages - 1)))
     for number in range(stages):
         part = texts.where((draw >= 5**number // 5) & (draw < 5**number))
-        train = partial(_train, network, common.tokens[:embedded_tokens].cast(pa.binary()))
+        train = partial(_train, network, pa.concat_arrays([common.tokens[:embedded_tokens]]))
         network.weights += _mean_change(part.mapInArrow(train, "seen long, change array<float>"))
     return LanguageModel(network, common, counts, total, distinct, rare_shares)
 
@@ -97,7 +96,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     ``score`` is the model's, and ``base_score`` that of the add-one unigram model of the same
     training tokens. ``n_known`` counts tokens that were seen in training. Common tokens are scored
-    where the text is read; only the others are joined with their counts, so no key is hot.
+    where the text is read; only the others are joined with their counts.
 
     A null or empty text is one end token. Every row is scored for itself, whatever its id.
     """
@@ -122,6 +121,16 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
+def _most_frequent(counts: DataFrame, limit: int) -> pa.Table:
+    """A histogram of the counts' logarithms spares the final sort nearly all of the vocabulary."""
+    short = counts.where(F.length("token") <= LONGEST_COMMON_TOKEN)
+    band, lowest, taken = F.floor(4 * F.log2("count")), 0, 0
+    for lowest, tokens in sorted(short.groupBy(band).agg(F.count("*")).collect(), reverse=True):
+        if (taken := taken + tokens) >= limit:
+            break
+    return short.where(band >= lowest).orderBy(F.desc("count"), "token").limit(limit).toArrow()
+
+
 def _mean_change(changes: DataFrame) -> np.ndarray | float:
     """The tasks' changes to the weights, averaged by Spark. Only the result is fetched."""
     weighted = F.sum(F.col("col").cast("double") * F.col("seen")) / F.sum("seen")
