@@ -100,13 +100,14 @@ def _salts(df: DataFrame) -> int:
 
 
 def _salt(df: DataFrame, keys: Sequence[str]) -> Column:
-    """A salt from the row's input partition and its first other integer, normally its own key.
+    """A salt from the row's input partition and its ``id``, or else its first other integer.
 
     One narrow column keeps the scan pruned, and the partition tells identical rows apart. Neither
     depends on the order of rows, so a retried task sends every row the same way.
     """
     integers = [f.name for f in df.schema if isinstance(f.dataType, IntegralType)]
-    narrow = [name for name in integers if name not in keys][:1]
+    others = [name for name in integers if name not in keys]
+    narrow = ["id"] if "id" in others else others[:1]
     return F.pmod(F.xxhash64(F.spark_partition_id(), *narrow), F.lit(_salts(df))).cast("int")
 
 
