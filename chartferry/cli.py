@@ -193,7 +193,9 @@ def parser() -> ArgumentParser:
 
     command(admit, _run_arguments, _result_arguments)
     command(report, _run_arguments, _result_arguments).add_argument("name", choices=REPORTS)
-    command(repair, _run_arguments, _result_arguments).add_argument("name", choices=REPAIRS)
+
+    own = command(repair, _run_arguments, _root_arguments, _result_arguments)
+    own.add_argument("name", choices=REPAIRS)
 
     own = command(files, _run_arguments, _root_arguments, _result_arguments)
     own.add_argument("action", choices=("preview", *FILE_JOBS))

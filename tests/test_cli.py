@@ -5,7 +5,7 @@ from datetime import datetime
 import pytest
 
 from chartferry.cli import main
-from tests.exports import write_tables
+from tests.exports import stored_file, write_tables
 
 
 @pytest.fixture
@@ -26,6 +26,35 @@ def test_migrate_runs_the_chosen_steps_with_the_given_settings(spark, export, tm
     assert [row.target_table for row in keys.collect()] == ["contacts"]
 
 
+def test_a_rollback_insists_on_refiling_the_documents(spark, tmp_path, capsys):
+    # The patient and the file are made up.
+    file = stored_file(b"scan")
+    tables = {
+        "person": [{"person_id": 1, "first_name": "A", "last_name": "B"}],
+        "patient": [{"patient_id": 70, "person_id": 1}],
+        "attached_file": [{"attached_file_id": 1, "hash": file["file_path"][4:]}],
+        "patient_photo": [{"attached_file_id": 1, "patient_id": 70}],
+    }
+    export = write_tables(tmp_path / "export", tables)
+    (tmp_path / "old").mkdir()
+    (tmp_path / "old" / "misplaced").write_bytes(file["file_bytes"])
+    (tmp_path / "site.json").write_text('{"scan_extensions": []}')
+    run = ["--source", export, "--target", export, "--output", f"{tmp_path}/out"]
+    run += ["--site", f"{tmp_path}/site.json"]
+    roots = ["--attachments", f"{tmp_path}/rebuilt", "--patient-files", f"{tmp_path}/charts"]
+
+    main(["rebuild", *run, f"{tmp_path}/old", f"{tmp_path}/rebuilt"], spark)
+    assert "recovered" in capsys.readouterr().out
+    main(["admit", *run], spark)
+    main(["migrate", *run, *roots, "--steps", "manifests", "letter_files"], spark)
+    assert (tmp_path / "charts/1/letters/1.png").exists()
+    with pytest.raises(SystemExit, match="needs --patient-files"):
+        main(["repair", "roll-back", *run], spark)
+    main(["repair", "roll-back", *run, *roots], spark)
+    assert not (tmp_path / "charts/1/letters/1.png").exists()
+    assert (tmp_path / "charts-quarantine/from-1/1/letters/1.png").read_bytes() == b"scan"
+
+
 def test_search_and_rehearse_print_their_results(spark, export, capsys):
     main(["search", "--export", export, "--value", "17"], spark)
     assert "address_id" in capsys.readouterr().out
