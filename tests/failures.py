@@ -1,10 +1,11 @@
-"""Failures made up for tests."""
+"""Failures and housekeeping made up for tests."""
 
+import shutil
 from collections.abc import Iterator
 from contextlib import contextmanager
 from unittest.mock import patch
 
-from chartferry.sources.versions import StoredTable
+from chartferry.sources.versions import FULL, StoredTable
 
 
 class Stopped(Exception):
@@ -23,3 +24,11 @@ def stop_at(table: str) -> Iterator[None]:
 
     with patch.object(StoredTable, "_write", failing):
         yield
+
+
+def prune(table: StoredTable) -> None:
+    """Remove the superseded folders of a table that the test wrote, as a user may."""
+    versions = table.versions()
+    start = max(version for version in versions if version.kind == FULL)
+    for version in versions[: versions.index(start)]:
+        shutil.rmtree(version.path.removeprefix("file:"))

@@ -15,13 +15,14 @@ from chartferry.plans.dry_run import forecast_loads
 from chartferry.plans.patient_contacts import LINKS, elect_primaries
 from chartferry.plans.patients import load_patients
 from chartferry.plans.procedures import BRIDGE, PROCEDURES, load_procedures
+from chartferry.repairs.removal import roll_back
 from chartferry.schema.target import PATIENT_CHILDREN
 from chartferry.scratch import shared_folder
 from chartferry.settings import REHEARSAL
 from chartferry.sources import storage
 from chartferry.sources.target import Target
 from tests.comparison import bag
-from tests.failures import Stopped, stop_at
+from tests.failures import Stopped, prune, stop_at
 
 NOW, EARLIER = REHEARSAL.run_time, datetime(2023, 10, 2)
 
@@ -70,6 +71,25 @@ def test_a_stopped_patient_load_is_finished_by_the_next(make_run, table):
         assert bag(run.target[child].select("id", "patient_id")) == bag([(1, 1), (2, 2)])
 
 
+def test_a_stopped_load_that_was_rolled_back_gets_no_children(make_run):
+    run = make_run(person=[ANN], patient=[CHART])
+    with pytest.raises(Stopped), stop_at("episodes"):
+        load_patients(run)
+    roll_back(run)
+    load_patients(run)
+    for child in PATIENT_CHILDREN:
+        assert run.target[child].select("id", "patient_id").collect() == [(1, 1)]
+
+
+def test_pruning_a_child_table_does_not_bring_its_rows_again(make_run):
+    run = make_run(person=[ANN], patient=[CHART])
+    load_patients(run)
+    run.target.replace("episodes", run.target["episodes"])
+    prune(run.target.stored("episodes"))
+    load_patients(run)
+    assert run.target["episodes"].select("id", "patient_id").collect() == [(1, 1)]
+
+
 def test_a_stopped_procedure_load_still_gets_its_bridge_rows(make_run):
     run = make_run(appointment_type=[{"id": 5}], fee=[{"id": 5}, {"id": 6, "code": "X"}])
     with pytest.raises(Stopped), stop_at(BRIDGE):
