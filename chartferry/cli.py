@@ -30,7 +30,7 @@ from chartferry.run import Run, open_run
 from chartferry.schema.source import SOURCE_TABLES
 from chartferry.schema.target import TARGET_TABLES
 from chartferry.scratch import released_afterwards
-from chartferry.session import build_session
+from chartferry.session import build_session, concurrently
 from chartferry.settings import Settings
 from chartferry.sources import publishing, transfer
 from chartferry.sources.database import Database
@@ -146,6 +146,11 @@ def follow(spark: SparkSession, args: Namespace) -> None:
     job(_run(spark, args), feed, args.every).awaitTermination()
 
 
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite each table that loads and streams have appended to as one folder."""
+    concurrently(spark, _run(spark, args).target.compact, TARGET_TABLES)
+
+
 def search(spark: SparkSession, args: Namespace) -> DataFrame:
     """Find the columns that hold a value, in an export or else in the live source database."""
     if args.value:
@@ -192,6 +197,7 @@ def parser() -> ArgumentParser:
     own.add_argument("--waive", nargs="+", default=[], metavar="COLUMN", help="values to leave out")
 
     command(admit, _run_arguments, _result_arguments)
+    command(compact, _run_arguments)
     command(report, _run_arguments, _result_arguments).add_argument("name", choices=REPORTS)
 
     own = command(repair, _run_arguments, _root_arguments, _result_arguments)

@@ -118,6 +118,12 @@ class Target:
         own = self._as_own(name, self._conformed(name, rows))
         return self._as_declared(name, self.stored(name).replace(own))
 
+    def compact(self, name: str) -> None:
+        """Rewrite a table that has been appended to as one folder, which supersedes the others."""
+        versions = self.stored(name).versions()
+        if versions and versions[-1].kind != FULL:
+            self.replace(name, self[name])
+
     def remove(self, name: str, ids: DataFrame) -> None:
         """Move the rows whose ``id`` is in ``ids`` from the table to its archive."""
         table = self[name]
@@ -126,7 +132,8 @@ class Target:
 
     def archive_rows(self, name: str, rows: DataFrame) -> None:
         """Keep the rows that the table's next write will drop. A retry keeps them only once."""
-        archive, label = self.archive(name), f"after-{len(self.stored(name).versions())}-writes"
+        writes = max((version.number for version in self.stored(name).versions()), default=0)
+        archive, label = self.archive(name), f"after-{writes}-writes"
         if not archive.has(label):
             archive.append(rows, label)
 

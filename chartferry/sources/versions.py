@@ -25,10 +25,11 @@ class Version(NamedTuple):
     path: str
 
 
-def finished_versions(spark: SparkSession, folder: str) -> list[Version]:
-    """The complete writes in ``folder``, oldest first."""
-    markers = storage.glob(spark, f"{folder}/[0-9]*/_SUCCESS")
-    return sorted(_version(marker.removesuffix("/_SUCCESS")) for marker in markers)
+def finished_versions(spark: SparkSession, folder: str, label: str | None = None) -> list[Version]:
+    """The complete writes in ``folder``, or only those with ``label``, oldest first."""
+    markers = storage.glob(spark, f"{folder}/[0-9]*{label or ''}/_SUCCESS")
+    versions = (_version(marker.removesuffix("/_SUCCESS")) for marker in markers)
+    return sorted(version for version in versions if label in (None, version.label))
 
 
 def write_version(
@@ -60,11 +61,12 @@ class StoredTable:
 
     def has(self, label: str) -> bool:
         """Whether a write with this label has finished, so that a retry can skip it."""
-        return any(version.label == label for version in self.versions())
+        return bool(finished_versions(self.spark, self.folder, label))
 
     def labelled(self, label: str) -> DataFrame:
         """The rows of the finished write with this label."""
-        return self.spark.read.parquet(*(v.path for v in self.versions() if v.label == label))
+        versions = finished_versions(self.spark, self.folder, label)
+        return self.spark.read.parquet(*(version.path for version in versions))
 
     def read(self, schema: StructType | str | None = None, before: int | None = None) -> DataFrame:
         """The table as it stands, or as it stood ``before`` the version of that number."""

@@ -26,6 +26,16 @@ def test_migrate_runs_the_chosen_steps_with_the_given_settings(spark, export, tm
     assert [row.target_table for row in keys.collect()] == ["contacts"]
 
 
+def test_compact_rewrites_only_tables_that_were_appended_to(spark, export, tmp_path):
+    places = ["--source", export, "--target", export, "--output", str(tmp_path / "out")]
+    main(["migrate", *places, "--steps", "contacts"], spark)
+    main(["compact", *places], spark)
+    main(["compact", *places], spark)
+    folders = sorted(tmp_path.glob("out/tables/*/0*"))
+    assert [folder.name for folder in folders] == ["000001-full", "000002-added", "000003-full"]
+    assert [row.src_referral_id for row in spark.read.parquet(str(folders[-1])).collect()] == [4]
+
+
 def test_a_rollback_insists_on_refiling_the_documents(spark, tmp_path, capsys):
     # The patient and the file are made up.
     file = stored_file(b"scan")

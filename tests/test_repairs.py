@@ -11,7 +11,7 @@ from chartferry.run import rehearsal
 from chartferry.schema.target import PATIENT_DEPENDENTS, RECORD_TABLES
 from chartferry.sources.export import stack_of
 from tests.comparison import bag
-from tests.failures import Stopped, stop_at
+from tests.failures import Stopped, prune, stop_at
 
 
 @pytest.fixture
@@ -95,6 +95,14 @@ def test_purged_rows_are_archived_once_even_across_a_stop(run):
     assert removal.purge(run).where("action = 'deleted'").count() == 0
 
 
+def test_removed_rows_are_still_archived_after_pruning(make_run):
+    run = make_run(titles=[{"id": key} for key in (1, 2, 3)])
+    for key in (1, 2, 3):
+        run.target.remove("titles", run.spark.range(key, key + 1))
+        prune(run.target.stored("titles"))
+    assert bag(run.target.archive("titles").read().select("id")) == bag([(1,), (2,), (3,)])
+
+
 def test_a_rollback_leaves_no_new_dangling_key(run):
     dangling = bag(dangling_target_rows(run.target))
     deleted = removal.roll_back(run).where("action = 'deleted'").select("target_table", "id")
