@@ -3,36 +3,34 @@
 A walk-in chart, a catch-all referrer or a blank scan would send all its rows to one task. Spark's
 adaptive execution splits such a task only if neither side of the join is an aggregate, and never
 on the optional side of an outer join, which rules out most joins of a migration. So these joins
-look for hot keys in a sample and salt just those. The sample decides only where rows are joined,
-never which.
+look for hot keys in a sample and salt just those, each in proportion to its rows. The sample
+decides only where rows are joined, never which.
 """
 
+import math
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from chartferry.operators.columns import as_list
+from chartferry.operators.columns import as_list, quoted
 from chartferry.session import fits_broadcast, input_bytes, reads_little
 
-MAX_HOT_KEYS = 1_000
+SALTS_PER_PARTITION = 8
 SAMPLE_BYTES = 16 << 20
 MIN_SAMPLE_FRACTION = 1e-4
 MIN_SAMPLED_ROWS = 20
-_SALT, _COPIES = "_salt", "_copies"
+_SALT, _COPIES = "_salt_of_hot_key", "_copies_of_hot_row"
 
 
 def hot_values(df: DataFrame, value: Column) -> list:
-    """The non-null values that would each fill half of an average shuffle partition, or more."""
-    fraction = min(1.0, max(MIN_SAMPLE_FRACTION, SAMPLE_BYTES / (input_bytes(df) or 1)))
-    sample = df.select(value.alias("value")).dropna().sample(fraction, seed=0)
-    # The rollup's grand total has a null value and sorts first.
-    counts = sample.rollup("value").agg(F.count("*").alias("rows"))
-    largest = counts.orderBy(F.desc("rows"), "value").limit(MAX_HOT_KEYS + 1).collect()
-    total = largest[0].rows if largest else 0
-    threshold = max(MIN_SAMPLED_ROWS, total / (2 * _partitions(df)))
-    return [row.value for row in largest[1:] if row.rows >= threshold]
+    """The non-null values that would each fill half of an average shuffle partition, or more.
+
+    There can be no more of them than twice the number of partitions.
+    """
+    return list(_hot_shares(df, value))
 
 
 def spread_join(
@@ -42,7 +40,7 @@ def spread_join(
     how: str = "inner",
     keys_like: DataFrame | None = None,
 ) -> DataFrame:
-    """``facts.join(other, on, how)`` with the hot keys of ``facts`` spread over all tasks.
+    """``facts.join(other, on, how)`` with the hot keys of ``facts`` spread over many tasks.
 
     ``how`` is inner, left, left_semi or left_anti. If ``facts`` is costly to compute, pass the
     table that its keys come from as ``keys_like``, and that is sampled instead.
@@ -52,34 +50,33 @@ def spread_join(
     if _is_small(sampled) or fits_broadcast(other):
         return facts.join(other, keys, how)
     fingerprint = F.xxhash64(*(F.col(key).try_cast(facts.schema[key].dataType) for key in keys))
-    hot = hot_values(sampled, fingerprint)
-    if not hot:
+    salts = _salt_count(sampled, fingerprint)
+    if salts is None:
         return facts.join(other, keys, how)
-    is_hot = fingerprint.isin(hot)
-    scattered = facts.withColumn(_SALT, F.when(is_hot, _salt(facts, keys)).otherwise(0))
-    return scattered.join(_replicate(other, is_hot), [*keys, _SALT], how).drop(_SALT)
+    scattered = facts.withColumn(_SALT, _salt(facts, keys, salts))
+    return scattered.join(_replicate(other, salts), [*keys, _SALT], how).drop(_SALT)
 
 
 def expand_children(parents: DataFrame, children: DataFrame, on: str) -> DataFrame:
-    """One-to-many left join that spreads the children of a crowded parent over all tasks.
+    """One-to-many left join that spreads the children of a crowded parent over many tasks.
 
     Identical children of such a parent travel as counts, divided evenly among the salts.
     """
-    hot = [] if _is_small(children) else hot_values(children, F.col(on))
-    if not hot:
+    salts = None if _is_small(children) else _salt_count(children, F.col(on))
+    if salts is None:
         return parents.join(children, on, "left")
-    is_hot, salts = F.coalesce(F.col(on).isin(hot), F.lit(False)), _salts(children)
+    is_hot = salts > 1
     counted = children.where(is_hot).groupBy(children.columns).agg(F.count("*").alias(_COPIES))
-    turns = F.expr(f"explode(sequence(0, least({_COPIES}, {salts}) - 1))")
-    first_salt = F.pmod(F.xxhash64(*children.columns), F.lit(salts))
+    turns = F.explode(F.sequence(F.lit(0), F.least(F.col(_COPIES), salts) - 1))
+    first_salt = F.pmod(F.xxhash64(*children.columns), salts)
     crowded = counted.withColumn(_SALT, turns).withColumns(
         {
-            _COPIES: F.expr(f"({_COPIES} - {_SALT} - 1) div {salts} + 1"),
+            _COPIES: F.ceil((F.col(_COPIES) - F.col(_SALT)) / salts),
             _SALT: ((first_salt + F.col(_SALT)) % salts).cast("int"),
         }
     )
     others = children.where(~is_hot).withColumns({_COPIES: F.lit(1), _SALT: F.lit(0)})
-    joined = _replicate(parents, is_hot).join(crowded.unionByName(others), [on, _SALT], "left")
+    joined = _replicate(parents, salts).join(crowded.unionByName(others), [on, _SALT], "left")
     # A hot parent is known to have children, so its unmatched replicas stand for nothing.
     copies = F.coalesce(_COPIES, (~is_hot).cast("long")).cast("int")
     repeated = joined.withColumn(_COPIES, F.explode(F.array_repeat(F.lit(0), copies)))
@@ -95,22 +92,42 @@ def _partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _salts(df: DataFrame) -> int:
-    return 8 * _partitions(df)
+def _hot_shares(df: DataFrame, value: Column) -> dict:
+    fraction = min(1.0, max(MIN_SAMPLE_FRACTION, SAMPLE_BYTES / (input_bytes(df) or 1)))
+    sample = df.select(value.alias("value")).dropna().sample(fraction, seed=0)
+    # The rollup's grand total has a null value and sorts first.
+    counts, most = sample.rollup("value").agg(F.count("*").alias("rows")), 2 * _partitions(df)
+    largest = counts.orderBy(F.desc("rows"), "value").limit(most + 1).collect()
+    total = largest[0].rows if largest else 0
+    threshold = max(MIN_SAMPLED_ROWS, total / most)
+    return {row.value: row.rows / total for row in largest[1:] if row.rows >= threshold}
+
+
+def _salt_count(df: DataFrame, value: Column) -> Column | None:
+    """How many salts a row's ``value`` gets, or None if no value is hot.
+
+    The counts follow the values' shares, so their sum does not grow with the number of hot values.
+    Rounding them to powers of two keeps the expression short.
+    """
+    by_count, in_all = defaultdict(list), SALTS_PER_PARTITION * _partitions(df)
+    for hot, share in _hot_shares(df, value).items():
+        by_count[2 ** math.ceil(math.log2(share * in_all))].append(hot)
+    counts = [F.when(value.isin(values), count) for count, values in by_count.items()]
+    return F.coalesce(*counts, F.lit(1)) if counts else None
 
 
-def _salt(df: DataFrame, keys: Sequence[str]) -> Column:
-    """A salt from the row's input partition and its ``id``, or else its first other integer.
+def _salt(df: DataFrame, keys: Sequence[str], salts: Column) -> Column:
+    """A salt from the row's input partition and its ``id``, or else its first two other integers.
 
-    One narrow column keeps the scan pruned, and the partition tells identical rows apart. Neither
-    depends on the order of rows, so a retried task sends every row the same way.
+    Narrow columns keep the scan pruned, but one alone may just repeat the key. The partition tells
+    identical rows apart. None of them depends on the order of rows, so a retried task sends every
+    row the same way.
     """
     integers = [f.name for f in df.schema if isinstance(f.dataType, IntegralType)]
     others = [name for name in integers if name not in keys]
-    narrow = ["id"] if "id" in others else others[:1]
-    return F.pmod(F.xxhash64(F.spark_partition_id(), *narrow), F.lit(_salts(df))).cast("int")
+    narrow = ["id"] if "id" in others else others[:2]
+    return F.pmod(F.xxhash64(F.spark_partition_id(), *map(quoted, narrow)), salts).cast("int")
 
 
-def _replicate(df: DataFrame, is_hot: Column) -> DataFrame:
-    last = F.when(is_hot, _salts(df) - 1).otherwise(0)
-    return df.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last)))
+def _replicate(df: DataFrame, salts: Column) -> DataFrame:
+    return df.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))

@@ -36,6 +36,21 @@ def test_only_values_that_overfill_a_partition_are_hot(facts):
     assert hot_values(facts.limit(0), F.col("key")) == []
 
 
+def test_every_hot_value_is_found_however_many_partitions_there_are(spark):
+    wide = spark.newSession()
+    wide.conf.set("spark.sql.shuffle.partitions", "1000")
+    rows = wide.range(30 * 1_200, numPartitions=1)
+    assert hot_values(rows, F.col("id") % 1_200) == list(range(1_200))
+
+
+def test_hot_keys_of_different_sizes_keep_their_partners(spark, partners):
+    key = "CASE WHEN id % 20 < 11 THEN 1 WHEN id % 20 < 14 THEN 2 ELSE id % 97 END"
+    facts = spark.range(4000).selectExpr("id % 7 AS row", f"{key} AS key")
+    assert hot_values(facts, F.col("key")) == [1, 2]
+    assert bag(spread_join(facts, partners, "key")) == bag(facts.join(partners, "key"))
+    assert bag(expand_children(partners, facts, "key")) == bag(partners.join(facts, "key", "left"))
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_spread_join_equals_a_plain_join(facts, partners, how):
     assert bag(spread_join(facts, partners, "key", how)) == bag(facts.join(partners, "key", how))
