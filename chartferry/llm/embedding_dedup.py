@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartferry.llm.dense_links import BLOCK, dense_link_weights
-from chartferry.llm.nn_descent import Descent, descend, near_entries, quantise
+from chartferry.llm.nn_descent import Descent, descend, near_entries, nearest_outside, quantise
 from chartferry.llm.vectors import as_matrix, by_width, cosines, paired_cosines
 from chartferry.operators.components import connected_components
 from chartferry.operators.skew import spread_join
@@ -34,8 +34,9 @@ def embedding_groups(
 
     Two ``embedding`` values link if their cosine in double precision reaches the threshold of
     ``descent``. No false link is reported. A component is named by the lowest id that links reach,
-    and that vector is the one kept. Equal vectors are searched once. Where a neighbour list
-    overflows, the links of its whole component are counted exactly, so list lengths cap nothing.
+    and that vector is the one kept. Equal vectors are searched once. List lengths cap nothing:
+    vectors whose lists overflow are searched again for links to other components, and the links of
+    their whole components are then counted exactly.
 
     The audit compares ``audit_size`` distinct vectors, chosen by hash, with all others. Recall is
     the mean share of their true links that was found, or 1 if they have none. Below ``min_recall``
@@ -60,7 +61,7 @@ def embedding_groups(
     for attempt in range(attempts):
         with shuffles_released(embeddings.sparkSession):
             graph = descend(codes, descent, attempt, graph)
-        groups = stage(_groups(graph, distinct, descent))
+        groups = stage(_groups(graph, codes, distinct, descent, attempt))
         share = F.avg(F.col("linked") / F.col("truly_linked"))
         recall = groups.join(true_links, "node").agg(F.coalesce(share, F.lit(1.0))).first()[0]
         if recall >= min_recall:
@@ -79,14 +80,24 @@ def embedding_groups(
     ).withColumn("audit_recall", F.lit(recall))
 
 
-def _groups(graph: DataFrame, distinct: DataFrame, descent: Descent) -> DataFrame:
+def _groups(
+    graph: DataFrame, codes: DataFrame, distinct: DataFrame, descent: Descent, attempt: int
+) -> DataFrame:
     """Each distinct vector's ``component``, and the weight of the others ``linked`` to it."""
+    nodes = distinct.select("node")
     edges = stage(_verified(near_entries(graph, descent), distinct, descent.threshold))
-    components = connected_components(distinct.select("node"), edges.select("node", "other"))
-    flags = graph.select("node", "overflows")
-    members = stage(distinct.join(components.drop("size"), "node").join(flags, "node", "left"))
-    dense = members.where("overflows").select("component").distinct()
-    in_dense = spread_join(members.drop("digest", "overflows"), dense, "component", "left_semi")
+    components = _components(nodes, edges)
+    crowded = stage(codes.join(graph.where("overflows"), "node", "left_semi"))
+    while not (labelled := stage(crowded.join(components, "node"))).isEmpty():
+        offered = nearest_outside(labelled, descent, attempt)
+        bridges = stage(_verified(offered, distinct, descent.threshold).select("node", "other"))
+        if bridges.isEmpty():
+            break
+        components = _components(nodes, bridges.union(components.where("node != component")))
+
+    members = stage(distinct.join(components, "node"))
+    dense = labelled.select("component").distinct()
+    in_dense = spread_join(members.drop("digest"), dense, "component", "left_semi")
     listed = edges.selectExpr("stack(2, node, other_weight, other, weight) AS (node, listed)")
     counted = dense_link_weights(stage(in_dense), descent.threshold)
     linked = (
@@ -97,6 +108,10 @@ def _groups(graph: DataFrame, distinct: DataFrame, descent: Descent) -> DataFram
     return members.drop("vector").join(linked, "node", "left").fillna({"linked": 0})
 
 
+def _components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    return stage(connected_components(nodes, edges.select("node", "other")).drop("size"))
+
+
 def _verified(entries: DataFrame, distinct: DataFrame, threshold: float) -> DataFrame:
     """The listed pairs whose exact cosine reaches ``threshold``, each once, with both weights."""
     pairs = entries.selectExpr("least(node, other) AS node", "greatest(node, other) AS other")

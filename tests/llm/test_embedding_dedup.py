@@ -26,14 +26,27 @@ def frame(spark, vectors, schema="vec_id long, embedding array<float>"):
     return spark.createDataFrame(list(enumerate(vectors.tolist())), schema).coalesce(2)
 
 
+def assert_equals_brute_force(spark, vectors):
+    links = true_links(vectors)
+    groups = lowest_reachable(range(len(vectors)), np.argwhere(links).tolist())
+    expected = [(n, links[n].sum(), group, n == group, 1.0) for n, group in groups.items()]
+    assert bag(embedding_groups(frame(spark, vectors), attempts=1)) == bag(expected)
+
+
 @pytest.mark.usefixtures("like_a_cluster")
 def test_pairs_loose_clusters_and_hot_groups_equal_brute_force(spark):
     shapes = [(250, 0), (200, 0.05), (120, 0.3)]
     vectors = clusters(1, shapes + [(9, 0.3)] * 10 + [(2, 0.25)] * 40 + [(1, 0)] * 99)
-    links = true_links(vectors)
-    groups = lowest_reachable(range(len(vectors)), np.argwhere(links).tolist())
-    expected = [(n, links[n].sum(), group, n == group, 1.0) for n, group in groups.items()]
-    assert bag(embedding_groups(frame(spark, vectors))) == bag(expected)
+    assert_equals_brute_force(spark, vectors)
+
+
+def test_dense_groups_that_barely_touch_are_joined(spark):
+    # Three tight groups at cosines of 0.903, a fourth at 0.897, and a thin chain from the first.
+    centres = np.cumsum(np.arccos([1, 0.903, 0.903, 0.897]))
+    angles = np.concatenate([np.repeat(centres, 40), -0.2 * np.arange(1, 15)])
+    vectors = np.random.default_rng(5).normal(0, 0.0005, (len(angles), 24))
+    vectors[:, :2] += np.column_stack([np.cos(angles), np.sin(angles)])
+    assert_equals_brute_force(spark, vectors.astype(np.float32))
 
 
 def test_passes_find_what_one_tree_misses_and_saturated_lists_grow(spark):
