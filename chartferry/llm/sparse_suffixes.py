@@ -26,7 +26,7 @@ from chartferry.llm.sample_sort import gathered, pack, unpack
 WINDOWS_AT_ONCE = 1 << 17
 _PLACE_BITS = 2 * WINDOWS_AT_ONCE - 1
 # Big-endian positions keep neighbouring copies of one key in the same bucket, where they merge.
-_PLACE = [("doc", "<i8"), ("variant", "<u4"), ("at", ">i4")]
+_PLACE = [("doc", "<i8"), ("variant", "<i8"), ("at", ">i4")]
 
 # A row is a repeated span, a span that is repeated if another bucket has its ``key`` in an
 # earlier document, or a ``block`` of windows to sort again.

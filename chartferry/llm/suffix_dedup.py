@@ -16,6 +16,7 @@ from chartferry.llm.batches import (
 from chartferry.llm.corpus import utf8
 from chartferry.llm.sample_sort import Dealer, map_buckets
 from chartferry.llm.sparse_suffixes import FINDINGS, SparseSuffixes
+from chartferry.operators.skew import spread_join
 from chartferry.scratch import shuffles_released, stage
 
 _LAST_ID = 2**63 - 1
@@ -47,15 +48,15 @@ def remove_repeated_spans(
     doc, variant, found = unused_name(), unused_name(), unused_name()
     packed = F.shiftleft(F.col("start").cast("long"), 32) + F.col("end")
     per_text = spans.groupBy(*place).agg(F.collect_set(packed)).toDF(doc, variant, found)
-    same_text = [place["doc"] == F.col(doc), place["variant"] == F.col(variant)]
-    joined = docs.join(per_text, same_text, "left")
+    placed = docs.withColumns({doc: place["doc"], variant: place["variant"]})
+    joined = spread_join(placed, per_text, [doc, variant], "left")
     return with_fields(joined, _remove, _FIELDS, utf8(), F.col(found)).drop(doc, variant, found)
 
 
 def _variant(docs: DataFrame) -> Column:
     """What tells apart the texts of one id. If no id repeats, a constant that compresses away."""
     unique = docs.groupBy("doc_id").count().where("count > 1").isEmpty()
-    return F.lit(0).cast("long") if unique else F.crc32(utf8())
+    return F.lit(0).cast("long") if unique else F.xxhash64(utf8())
 
 
 def _repeated_spans(
@@ -73,7 +74,7 @@ def _repeated_spans(
         )
     at_ends = second.where("key IS NOT NULL")
     earliest = at_ends.groupBy("key").agg(F.min("doc").alias("earliest"))
-    across = at_ends.join(earliest, "key").where("doc > earliest")
+    across = spread_join(at_ends, earliest, "key").where("doc > earliest")
     within = first.union(second).where("key IS NULL AND doc IS NOT NULL")
     span = ["doc", "variant", "start", "end"]
     return within.select(span).union(across.select(span))

@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+from collections import Counter
 from itertools import groupby
 
 import numpy as np
@@ -59,6 +60,25 @@ def test_odd_rows_and_matches_of_every_length(spark):
     assert_equals_brute_force(spark, rows + repeats)
 
 
+def test_texts_of_one_id_are_told_apart_even_with_equal_checksums(spark):
+    # The two first words have the same CRC-32.
+    copied, other = (f"{word}{' and so on' * 5}"[:50] for word in ("plumless", "buckeroo"))
+    assert_equals_brute_force(spark, [(1, copied), (None, copied), (None, other)])
+
+
+@pytest.mark.usefixtures("like_a_cluster")
+def test_a_row_that_is_most_of_the_table_is_cut_by_many_tasks(spark):
+    key = "if(id % 4 = 0, id, 77)"
+    docs = spark.range(2_000, numPartitions=8).selectExpr(
+        f"{key} AS doc_id", f"concat({key}, repeat(' shared', 9)) AS text", "id AS `line.number`"
+    )
+    cut = remove_repeated_spans(docs.selectExpr("*", "'own' AS _salt"))
+    rows = cut.selectExpr("*", "spark_partition_id() AS task").collect()
+    assert all(row.kept_bytes == b"%d" % row.doc_id for row in rows if row.doc_id == 77)
+    assert {row["_salt"] for row in rows} == {"own"} and len(rows) == 2_000
+    assert max(Counter(row.task for row in rows).values()) < 1_000
+
+
 @pytest.mark.parametrize("window", [8, 21, 50])
 def test_tiny_buckets_dealt_in_several_levels_change_nothing(spark, window):
     rng = random.Random(window)
