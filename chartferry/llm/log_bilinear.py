@@ -46,14 +46,15 @@ class LogBilinear:
         self._class_of = owners(self._class_bounds)
         totals = run_sums(counts, self._class_bounds)
         # The outputs are the symbols, followed by the classes.
-        self._noise = np.concatenate([counts / totals[self._class_of], totals / totals.sum()])
-        self._prior = np.log(self._noise).astype(np.float32)
+        noise = np.concatenate([counts / totals[self._class_of], totals / totals.sum()])
+        self._noise_starts = np.cumsum(noise) - noise
+        self._prior = np.log(noise).astype(np.float32)
 
         size, random = settings.dimensions, np.random.default_rng(0)
         inputs = random.normal(0, 0.1, (self.symbols + 1, size))
         maps = np.tile(np.eye(size), (settings.context, 1))
-        outputs = random.normal(0, 0.1, (len(self._noise), size))
-        parts = [inputs, maps, outputs, np.zeros(len(self._noise))]
+        outputs = random.normal(0, 0.1, (len(noise), size))
+        parts = [inputs, maps, outputs, np.zeros(len(noise))]
         self._shapes = [part.shape for part in parts]
         self.weights = np.concatenate([part.ravel() for part in parts]).astype(np.float32)
 
@@ -110,25 +111,32 @@ class LogBilinear:
         d_inputs, d_maps, d_outputs, d_biases = self._split(slope)
         embedded = inputs.take(contexts, axis=0).reshape(len(symbols), -1)
         predicted = embedded @ maps
-        d_predicted = np.zeros_like(predicted)
         odds = biases - np.float32(np.log(self.settings.noise_samples))
-        for rows, rivals, targets in self._choices(symbols):
-            vectors, own = predicted[rows], outputs.take(targets, axis=0)
-            missed = _sigmoid(-np.einsum("ij,ij->i", vectors, own) - odds[targets])
-            firsts = run_bounds(targets)[:-1]
-            d_outputs[targets[firsts]] += np.add.reduceat(vectors * missed[:, None], firsts)
-            d_biases[targets[firsts]] += np.add.reduceat(missed, firsts)
-
-            noise, times = self._draw_noise(rivals, random)
-            fooled = _sigmoid(outputs[noise] @ vectors.T + odds[noise, None]) * times[:, None]
-            d_outputs[noise] -= fooled @ vectors
-            d_biases[noise] -= fooled.sum(axis=1)
-            d_predicted[rows] += own * missed[:, None] - fooled.T @ outputs[noise]
+
+        own = outputs.take(symbols, axis=0)
+        missed = _sigmoid(-np.einsum("ij,ij->i", predicted, own) - odds[symbols])
+        d_predicted, firsts = own * missed[:, None], run_bounds(symbols)[:-1]
+        d_outputs[symbols[firsts]] = np.add.reduceat(predicted * missed[:, None], firsts)
+        d_biases[symbols[firsts]] = np.add.reduceat(missed, firsts)
+
+        # Apart from their own symbols, the rows of a class all meet the same few outputs.
+        shared = self._shared_outputs(random)
+        vectors, shared_odds = outputs[shared], odds[shared]
+        d_vectors, d_odds = np.zeros_like(vectors), np.zeros_like(shared_odds)
+        class_rows = np.searchsorted(symbols, self._class_bounds)
+        for group in np.flatnonzero(np.diff(class_rows)):
+            rows = slice(class_rows[group], class_rows[group + 1])
+            errors = -_sigmoid(vectors[group] @ predicted[rows].T + shared_odds[group, :, None])
+            errors[0] += 1
+            d_predicted[rows] += errors.T @ vectors[group]
+            d_vectors[group], d_odds[group] = errors @ predicted[rows], errors.sum(axis=1)
+        np.add.at(d_outputs, shared, d_vectors)
+        np.add.at(d_biases, shared, d_odds)
+
         d_maps += embedded.T @ d_predicted
-        seen = contexts.T.astype(np.intp).ravel()
-        d_embedded = (maps @ d_predicted.T).reshape(self.settings.context, inputs.shape[1], -1)
-        for column in range(inputs.shape[1]):
-            d_inputs[:, column] = np.bincount(seen, d_embedded[:, column].ravel(), len(inputs))
+        d_embedded = np.split(maps @ d_predicted.T, self.settings.context)
+        for seen, columns in zip(contexts.T, d_embedded):
+            _add_columns(d_inputs, seen, columns)
         return slope
 
     def _order(self, symbols: np.ndarray) -> np.ndarray:
@@ -137,23 +145,32 @@ class LogBilinear:
     def _choices(self, ordered: np.ndarray) -> Iterator[tuple[slice, slice, np.ndarray]]:
         """For sorted symbols: the rows that face a choice, its outputs, and the true ones."""
         classes = self.symbols + self._class_of[ordered]
-        yield slice(0, len(ordered)), slice(self.symbols, len(self._noise)), classes
+        yield slice(0, len(ordered)), slice(self.symbols, len(self._prior)), classes
         rows, bounds = np.searchsorted(ordered, self._class_bounds), self._class_bounds
         for group in np.flatnonzero((np.diff(rows) > 0) & (np.diff(bounds) > 1)):
             own = slice(rows[group], rows[group + 1])
             yield own, slice(bounds[group], bounds[group + 1]), ordered[own]
 
-    def _draw_noise(self, rivals: slice, random: np.random.Generator) -> list[np.ndarray]:
-        """A stratified sample of outputs, and how often each was drawn."""
-        expected = np.cumsum(self._noise[rivals]) * self.settings.noise_samples
-        times = np.diff(np.floor(expected + random.random()), prepend=0).astype(np.float32)
-        drawn = np.flatnonzero(times)
-        return [rivals.start + drawn, times[drawn]]
+    def _shared_outputs(self, random: np.random.Generator) -> np.ndarray:
+        """For each class: its own output, then stratified samples of classes and of its symbols."""
+        count, classes = self.settings.noise_samples, np.arange(self.symbols, len(self._prior))
+        # The noise of each choice sums to one, and the choice of a class comes last.
+        choices = np.arange(len(classes) + 1)[:, None]
+        places = choices + (np.arange(count) + random.random(choices.shape)) / count
+        noise = np.searchsorted(self._noise_starts, places, side="right") - 1
+        return np.column_stack([classes, np.tile(noise[-1], (len(classes), 1)), noise[:-1]])
 
     def _split(self, flat: np.ndarray) -> list[np.ndarray]:
         ends = np.cumsum([np.prod(shape) for shape in self._shapes])
         return [part.reshape(shape) for part, shape in zip(np.split(flat, ends), self._shapes)]
 
 
+def _add_columns(table: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> None:
+    """Add to ``rows``, which may repeat. NumPy does that far faster one column at a time."""
+    rows = rows.astype(np.intp)
+    for sums, column in zip(table.T, columns):
+        np.add.at(sums, rows, column)
+
+
 def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * log_odds)

@@ -77,6 +77,22 @@ def test_next_symbol_probabilities_sum_to_one():
         assert np.exp(logs).sum() == pytest.approx(1, abs=1e-5)
 
 
+def test_training_approaches_the_true_transition_probabilities():
+    rng = np.random.default_rng(8)
+    transitions = rng.dirichlet(np.arange(6, 0, -1) / 2, 6)
+    symbols = [0]
+    for draw in rng.random(200_000):
+        symbols.append(np.searchsorted(transitions[symbols[-1]].cumsum(), draw))
+    symbols = np.array(symbols)
+    settings = Hyperparameters(context=1, classes=3, batch_tokens=128)
+    network = LogBilinear(np.bincount(symbols), settings)
+    contexts = network.contexts(symbols, np.array([0, len(symbols)]))
+    network.train(contexts, symbols, np.zeros_like(network.weights), rng)
+    before, after = np.divmod(np.arange(36), 6)
+    learnt = np.exp(network.log_probabilities(before[:, None], after))
+    assert learnt == pytest.approx(transitions.ravel(), abs=0.05)
+
+
 def test_rare_and_unseen_words_divide_the_rare_symbol_exactly(spark):
     docs = documents(spark, [(1, "a a a b b c d d e")])
     model = train_language_model(docs, embedded_tokens=2, common_tokens=3)
