@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -10,12 +11,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartferry.llm.dense_links import BLOCK, dense_link_weights
-from chartferry.llm.nn_descent import Descent, descend, near_entries, nearest_outside, quantise
+from chartferry.llm.nn_descent import (
+    Descent,
+    descend,
+    near_entries,
+    nearest_outside,
+    quantise,
+    sweep_leaves,
+)
 from chartferry.llm.vectors import as_matrix, by_width, cosines, paired_cosines
 from chartferry.operators.components import connected_components
 from chartferry.operators.skew import spread_join
 from chartferry.scratch import shuffles_released, stage
 
+FRUITLESS_ATTEMPTS = 2
 _log = logging.getLogger(__name__)
 _USABLE = (
     "node IS NOT NULL AND exists(vector, x -> x != 0)"
@@ -28,7 +37,7 @@ def embedding_groups(
     descent: Descent = Descent(),
     audit_size: int = 2_048,
     min_recall: float = 0.97,
-    attempts: int = 3,
+    attempts: int | None = None,
 ) -> DataFrame:
     """For each ``vec_id``: ``n_links``, ``component_id``, ``kept`` and the ``audit_recall``.
 
@@ -40,7 +49,8 @@ def embedding_groups(
 
     The audit compares ``audit_size`` distinct vectors, chosen by hash, with all others. Recall is
     the mean share of their true links that was found, or 1 if they have none. Below ``min_recall``
-    the search goes on with new trees, for up to ``attempts`` in all, and then logs a warning.
+    the search goes on with new trees, and raises an error once they no longer help. A caller who
+    limits the ``attempts`` gets what those found instead, and a logged warning.
 
     A vector that is null, empty or zero, or has a null or non-finite component or no id, links
     with nothing and is kept. Vectors of different lengths never link. Rows that share an id, or
@@ -58,14 +68,18 @@ def embedding_groups(
     )
     codes, graph = quantise(distinct), None
     true_links = _audit_links(distinct, descent.threshold, audit_size)
-    for attempt in range(attempts):
+    recalls = []
+    for attempt in islice(count(), attempts):
         with shuffles_released(embeddings.sparkSession):
-            graph = descend(codes, descent, attempt, graph)
+            graph = sweep_leaves(descend(codes, descent, attempt, graph), codes, descent, attempt)
         groups = stage(_groups(graph, codes, distinct, descent, attempt))
         share = F.avg(F.col("linked") / F.col("truly_linked"))
         recall = groups.join(true_links, "node").agg(F.coalesce(share, F.lit(1.0))).first()[0]
         if recall >= min_recall:
             break
+        if attempts is None and sum(earlier >= recall for earlier in recalls) >= FRUITLESS_ATTEMPTS:
+            raise RuntimeError(f"The audit found {recall:.3f} of the links; new trees add none.")
+        recalls.append(recall)
     else:
         _log.warning("The audit found %.3f of the links after %d attempts.", recall, attempts)
 

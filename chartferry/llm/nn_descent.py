@@ -18,13 +18,14 @@ from pyspark.sql import functions as F
 
 from chartferry.llm.arrays import ranges, run_bounds, scrambled
 from chartferry.llm.batches import list_array
-from chartferry.llm.vectors import by_width, unit_rows
+from chartferry.llm.vectors import as_matrix, by_width, unit_rows
 from chartferry.operators.columns import map_columns, union_all
 from chartferry.operators.skew import spread_join
 from chartferry.scratch import stage
 
 MARGIN = 0.01
 TILE = 256
+LEAF_BLOCK = 1_024
 CELLS_AT_ONCE = 1 << 20
 NO_FLOOR = -2.0
 SETTLED_SHARE = 0.001
@@ -75,6 +76,31 @@ def descend(
     return graph
 
 
+def sweep_leaves(
+    graph: DataFrame, codes: DataFrame, descent: Descent, attempt: int = 0
+) -> DataFrame:
+    """Add to ``graph`` every near pair that shares a leaf, however crowded the leaf is.
+
+    Seeding compares only within random tiles, whereas the number of trees counts on whole leaves.
+    Here each block of a leaf meets every other. Nodes whose lists overflow take no part: no list
+    can hold their links, so the caller has to find those exactly.
+    """
+    unfilled = stage(codes.join(graph.where("overflows"), "node", "left_anti"))
+    for leaves in _planted(unfilled, descent, attempt, descent.neighbours, NO_FLOOR):
+        sizes = leaves.groupBy("group").agg(F.ceil(F.count("*") / LEAF_BLOCK).alias("blocks"))
+        sized = spread_join(leaves, stage(sizes.where("blocks > 1")), "group", "left")
+        blocks = sized.fillna({"blocks": 1}).selectExpr(
+            "group",
+            *codes.columns,
+            "pmod(hash(node), blocks) AS own",
+            "explode(sequence(0, blocks - 1)) AS partner",
+        )
+        tiles = blocks.groupBy("group", F.least("own", "partner"), F.greatest("own", "partner"))
+        offers = tiles.applyInArrow(lambda tile: _near_offers(descent, tile), _OFFERS)
+        graph = _merged(graph, offers, descent, age=False)
+    return graph
+
+
 def near_entries(graph: DataFrame, descent: Descent) -> DataFrame:
     """One row per listed ``other`` node that may reach the threshold."""
     entries = graph.select("node", "overflows", F.inline("entries"))
@@ -203,12 +229,9 @@ def _best_in_tiles(threshold: float, node, side, code, room, floor, fresh) -> pa
     closeness = products / (lengths[:, :, None] * lengths[:, None, :])
     closeness[~(fresh[:, :, None] | fresh[:, None, :])] = NO_FLOOR
     closeness[side[:, :, None] == side[:, None, :]] = NO_FLOOR
-    # Sure links rank by a hash of the pair. A full list is then a random choice among them, which
-    # keeps a dense region connected and makes none of its nodes everyone's neighbour.
-    tile, left, right = np.nonzero(closeness >= threshold + MARGIN)
+    tile, left, right = sure = np.nonzero(closeness >= threshold + MARGIN)
     names = scrambled(node)
-    luck = scrambled(names[tile, left] + names[tile, right]) / 2.0**64
-    closeness[tile, left, right] = 1 + luck
+    closeness[sure] = _sure_rank(names[tile, left], names[tile, right])
 
     most = min(room.max(), node.shape[1])
     best = np.sort(np.partition(closeness, -most, axis=2)[:, :, -most:], axis=2)
@@ -217,3 +240,35 @@ def _best_in_tiles(threshold: float, node, side, code, room, floor, fresh) -> pa
     return pa.record_batch(
         {"node": node[tile, left], "other": node[tile, right], "closeness": closeness[wanted]}
     )
+
+
+def _near_offers(descent: Descent, tile: pa.Table) -> pa.Table:
+    """The near pairs within a block or between two: all of a node's, or enough to overflow."""
+    node, own, partner = (tile[name].to_numpy() for name in ("node", "own", "partner"))
+    low, high = np.flatnonzero(own <= partner), np.flatnonzero(own >= partner)
+    whole = as_matrix(tile["code"]).astype(np.float32)
+    lengths = np.sqrt(np.einsum("ij,ij->i", whole, whole))
+    cells = whole[low] @ whole[high].T
+    cells /= np.outer(lengths[low], lengths[high])
+    near = np.nonzero(cells >= descent.threshold - MARGIN)
+    left, right, closeness = node[low[near[0]]], node[high[near[1]]], cells[near]
+    if len(low) < len(tile):
+        left, right = np.append(left, right), np.append(right, left)
+        closeness = np.tile(closeness, 2)
+    sure = closeness >= descent.threshold + MARGIN
+    closeness[sure] = _sure_rank(scrambled(left[sure]), scrambled(right[sure]))
+
+    order = np.lexsort((-closeness, left))
+    order = order[left[order] != right[order]]
+    sizes = np.diff(run_bounds(left[order]))
+    best = order[ranges(np.zeros_like(sizes), sizes) < descent.max_neighbours]
+    return pa.table({"node": left[best], "other": right[best], "closeness": closeness[best]})
+
+
+def _sure_rank(name: np.ndarray, other_name: np.ndarray) -> np.ndarray:
+    """Sure links rank above all others, by a hash of the pair.
+
+    A full list is then a random choice among them, which keeps a dense region connected and makes
+    none of its nodes everyone's neighbour.
+    """
+    return 1 + scrambled(name + other_name) / 2.0**64

@@ -6,6 +6,7 @@ import pytest
 from chartferry.llm.dense_links import dense_link_weights
 from chartferry.llm.embedding_dedup import embedding_groups
 from chartferry.llm.nn_descent import Descent, descend, near_entries, quantise
+from chartferry.llm.vectors import unit_rows
 from tests.comparison import bag
 from tests.llm.graphs import lowest_reachable
 
@@ -49,6 +50,30 @@ def test_dense_groups_that_barely_touch_are_joined(spark):
     assert_equals_brute_force(spark, vectors.astype(np.float32))
 
 
+def test_pairs_in_crowded_leaves_are_found(spark):
+    # The vectors share a direction that lies far from every plane, so most fall into one leaf.
+    rng, pairs, dimensions = np.random.default_rng(6), 1_500, 128
+    depth, trees = Descent().forest(2 * pairs)
+    planes = [np.random.default_rng(n).standard_normal((dimensions, depth)) for n in range(trees)]
+    mean = np.linalg.pinv(np.hstack(planes)).sum(axis=0)
+    shared = unit_rows(rng.normal(size=(pairs, dimensions))).repeat(2, axis=0)
+    own = unit_rows(rng.normal(size=shared.shape))
+    vectors = (0.8 * mean / np.linalg.norm(mean) + 0.56 * shared + 0.2 * own).astype(np.float32)
+    found = sorted(embedding_groups(frame(spark, vectors), attempts=1).collect())
+    links = true_links(vectors).sum(axis=1)
+    assert sum(row.n_links for row in found) == links.sum() == 2 * pairs
+    assert [row.component_id for row in found] == [n - n % 2 for n in range(2 * pairs)]
+
+
+def test_a_search_that_stays_poor_fails(spark, monkeypatch):
+    lists = "entries array<struct<closeness: float, other: long, fresh: boolean>>"
+    nothing = spark.createDataFrame([], f"node long, {lists}, overflows boolean").limit(0)
+    for step in ("descend", "sweep_leaves"):
+        monkeypatch.setattr(f"chartferry.llm.embedding_dedup.{step}", lambda *_: nothing)
+    with pytest.raises(RuntimeError, match="The audit found 0.000"):
+        embedding_groups(frame(spark, clusters(7, [(2, 0.1)])))
+
+
 def test_passes_find_what_one_tree_misses_and_saturated_lists_grow(spark):
     vectors = clusters(2, [(14, 0.2)] * 100 + [(60, 0.1)])
     links = true_links(vectors)
