@@ -2,22 +2,25 @@
 
 Two vectors within half the threshold angle of their group's centre are linked for certain, so this
 core is only counted. The rim is compared with the whole group in tiles, which return counts and
-never pairs.
+never pairs. A link that leaves a group ends within its radius plus the threshold angle of its
+centre, so comparing the group with the vectors in that reach finds every such link.
 """
 
 import math
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from chartferry.llm.vectors import as_matrix, cosines
+from chartferry.llm.vectors import as_matrix, cosines, unit_rows
 from chartferry.operators.skew import spread_join
 from chartferry.scratch import stage
 
 BLOCK = 1_024
 _ROUNDING = 1e-9
+_ANGLE_ROUNDING = 1e-6
 
 
 def dense_link_weights(members: DataFrame, threshold: float, block: int = BLOCK) -> DataFrame:
@@ -45,17 +48,110 @@ def dense_link_weights(members: DataFrame, threshold: float, block: int = BLOCK)
     return certain.union(tiles.applyInArrow(lambda tile: _tile_weights(threshold, tile), schema))
 
 
+def dense_bridges(members: DataFrame, threshold: float, block: int = BLOCK) -> DataFrame:
+    """Every two components, one of them dense, that a link joins, as ``node`` and ``other``.
+
+    ``members`` has the ``component``, ``node``, ``vector`` and ``dense`` flag of all vectors, and
+    is read several times. Small dense components share a pack of about one block, so a vector in
+    reach of many is sent once per pack. A pair may be returned more than once.
+    """
+    vectors = members.select("component", "node", "vector", "dense")
+    inner = vectors.where("dense")
+    packs = max(math.ceil(inner.count() / block), 1)
+    pack = F.xxhash64(F.size("vector"), F.pmod(F.hash("component"), F.lit(packs)))
+    reaches = stage(_reaches(inner, threshold).withColumn("pack", pack))
+    sides = (side.withColumn("width", F.size("vector")) for side in (reaches, vectors))
+    near = _facing_tiles(*sides, "width", F.coalesce("pack", "node"), block).applyInArrow(
+        _in_reach, "pack long, component long, node long, vector array<double>"
+    )
+    packed = inner.withColumn("pack", pack)
+    tiles = _facing_tiles(packed, stage(near), "pack", F.col("node"), block)
+    return tiles.applyInArrow(lambda tile: _tile_bridges(threshold, tile), "node long, other long")
+
+
+def _reaches(members: DataFrame, threshold: float) -> DataFrame:
+    """Each component's centre as ``vector``, and the ``least`` product of a linked unit with it."""
+    length = F.sqrt(_dot("vector", "vector"))
+    outermost = F.coalesce(F.try_divide("product", length), F.lit(-1.0))
+    radius = F.acos(F.greatest(F.least(outermost, F.lit(1.0)), F.lit(-1.0)))
+    angle = F.least(radius + math.acos(threshold) + _ANGLE_ROUNDING, F.lit(math.pi))
+    return (
+        _with_centres(members)
+        .groupBy("component")
+        .agg(F.first("centre").alias("vector"), F.min(_dot("unit", "centre")).alias("product"))
+        .select("component", "vector", ((F.cos(angle) - _ROUNDING) * length).alias("least"))
+    )
+
+
+def _facing_tiles(
+    inner: DataFrame, outer: DataFrame, key: str, lot: Column, block: int
+) -> GroupedData:
+    """Each block of ``inner`` with each of ``outer`` of the same ``key``. No ``lot`` is divided."""
+    rows = inner.withColumn("inside", F.lit(True)).unionByName(
+        outer.withColumn("inside", F.lit(False)), allowMissingColumns=True
+    )
+    sizes = rows.groupBy(key).agg(
+        F.ceil(F.count_if("inside") / block).alias("inner_blocks"),
+        F.ceil(F.count_if(~F.col("inside")) / block).alias("outer_blocks"),
+    )
+    sized = spread_join(rows, stage(sizes.where("inner_blocks > 0 AND outer_blocks > 0")), key)
+    blocks = sized.withColumn("lot", lot).selectExpr(
+        *rows.columns,
+        "pmod(hash(lot), IF(inside, inner_blocks, outer_blocks)) AS own",
+        "explode(sequence(0, IF(inside, outer_blocks, inner_blocks) - 1)) AS partner",
+    )
+    places = F.expr("IF(inside, own, partner)"), F.expr("IF(inside, partner, own)")
+    return blocks.groupBy(key, *places)
+
+
+def _in_reach(tile: pa.Table) -> pa.Table:
+    """The tile's vectors, once for each pack with another component that may link to them."""
+    centres, outer = tile.filter(pc.field("inside")), tile.filter(~pc.field("inside"))
+    packs, rows = np.empty((2, 0), np.int64)
+    if len(centres) and len(outer):
+        products = as_matrix(centres["vector"]) @ unit_rows(as_matrix(outer["vector"])).T
+        near = products >= centres["least"].to_numpy()[:, None]
+        # Of two dense components, only the lower looks for the other.
+        higher = centres["component"].to_numpy()[:, None] < outer["component"].to_numpy()
+        near &= higher | ~outer["dense"].to_numpy()
+        packs, rows = _hits_by_label(centres["pack"].to_numpy(), near)
+    found = outer.select(["component", "node", "vector"]).take(rows)
+    return found.add_column(0, "pack", pa.array(packs))
+
+
+def _tile_bridges(threshold: float, tile: pa.Table) -> pa.Table:
+    inner, outer = tile.filter(pc.field("inside")), tile.filter(~pc.field("inside"))
+    own, other = np.empty((2, 0), np.int64)
+    if len(inner) and len(outer):
+        linked = cosines(as_matrix(inner["vector"]), as_matrix(outer["vector"])) >= threshold
+        own, rows = _hits_by_label(inner["component"].to_numpy(), linked)
+        own, other = np.unique([own, outer["component"].to_numpy()[rows]], axis=1)
+    return pa.table({"node": own[own != other], "other": other[own != other]})
+
+
+def _hits_by_label(labels: np.ndarray, hits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each distinct pair of a row's label and a column in which that row has a hit."""
+    order = np.argsort(labels)
+    names, firsts = np.unique(labels[order], return_index=True)
+    places, columns = np.nonzero(np.logical_or.reduceat(hits[order], firsts))
+    return names[places], columns
+
+
 def _with_core_flag(members: DataFrame, threshold: float) -> DataFrame:
+    half_angle = math.cos(math.acos(threshold) / 2) + _ROUNDING
+    in_core = _dot("unit", "centre") > half_angle * F.sqrt(_dot("centre", "centre"))
+    return _with_centres(members).select(*members.columns, in_core.alias("in_core"))
+
+
+def _with_centres(members: DataFrame) -> DataFrame:
+    """Add each vector's ``unit``, and the sum of its component's units as ``centre``."""
     largest = F.array_max(F.transform("vector", lambda x: F.abs(x))).cast("double")
     scaled = _divided(members, "vector", largest, "unit")
     units = _divided(scaled, "unit", F.sqrt(_dot("unit", "unit")), "unit")
     sums = units.select("component", F.posexplode("unit")).groupBy("component", "pos").sum("col")
     in_order = F.sort_array(F.collect_list(F.struct("pos", "sum(col)")))["sum(col)"]
     centres = sums.groupBy("component").agg(in_order.alias("centre"))
-    half_angle = math.cos(math.acos(threshold) / 2) + _ROUNDING
-    in_core = _dot("unit", "centre") > half_angle * F.sqrt(_dot("centre", "centre"))
-    centred = spread_join(units, centres, "component")
-    return centred.select(*members.columns, in_core.alias("in_core"))
+    return spread_join(units, centres, "component")
 
 
 def _divided(df: DataFrame, vector: str, divisor: Column, name: str) -> DataFrame:

@@ -10,15 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartferry.llm.dense_links import BLOCK, dense_link_weights
-from chartferry.llm.nn_descent import (
-    Descent,
-    descend,
-    near_entries,
-    nearest_outside,
-    quantise,
-    sweep_leaves,
-)
+from chartferry.llm.dense_links import BLOCK, dense_bridges, dense_link_weights
+from chartferry.llm.nn_descent import Descent, descend, near_entries, quantise, sweep_leaves
 from chartferry.llm.vectors import as_matrix, by_width, cosines, paired_cosines
 from chartferry.operators.components import connected_components
 from chartferry.operators.skew import spread_join
@@ -44,8 +37,8 @@ def embedding_groups(
     Two ``embedding`` values link if their cosine in double precision reaches the threshold of
     ``descent``. No false link is reported. A component is named by the lowest id that links reach,
     and that vector is the one kept. Equal vectors are searched once. List lengths cap nothing:
-    vectors whose lists overflow are searched again for links to other components, and the links of
-    their whole components are then counted exactly.
+    a component in which a list overflows is compared exactly with every outside vector in its
+    reach and merged with those it links to, and the links of the whole are then counted exactly.
 
     The audit compares ``audit_size`` distinct vectors, chosen by hash, with all others. Recall is
     the mean share of their true links that was found, or 1 if they have none. Below ``min_recall``
@@ -72,7 +65,7 @@ def embedding_groups(
     for attempt in islice(count(), attempts):
         with shuffles_released(embeddings.sparkSession):
             graph = sweep_leaves(descend(codes, descent, attempt, graph), codes, descent, attempt)
-        groups = stage(_groups(graph, codes, distinct, descent, attempt))
+        groups = stage(_groups(graph, distinct, descent))
         share = F.avg(F.col("linked") / F.col("truly_linked"))
         recall = groups.join(true_links, "node").agg(F.coalesce(share, F.lit(1.0))).first()[0]
         if recall >= min_recall:
@@ -94,32 +87,34 @@ def embedding_groups(
     ).withColumn("audit_recall", F.lit(recall))
 
 
-def _groups(
-    graph: DataFrame, codes: DataFrame, distinct: DataFrame, descent: Descent, attempt: int
-) -> DataFrame:
+def _groups(graph: DataFrame, distinct: DataFrame, descent: Descent) -> DataFrame:
     """Each distinct vector's ``component``, and the weight of the others ``linked`` to it."""
     nodes = distinct.select("node")
     edges = stage(_verified(near_entries(graph, descent), distinct, descent.threshold))
     components = _components(nodes, edges)
-    crowded = stage(codes.join(graph.where("overflows"), "node", "left_semi"))
-    while not (labelled := stage(crowded.join(components, "node"))).isEmpty():
-        offered = nearest_outside(labelled, descent, attempt)
-        bridges = stage(_verified(offered, distinct, descent.threshold).select("node", "other"))
-        if bridges.isEmpty():
-            break
-        components = _components(nodes, bridges.union(components.where("node != component")))
+    overflowing = graph.where("overflows").select("node")
+    members = _members(distinct, components, overflowing)
+    if not overflowing.isEmpty():
+        bridges = stage(dense_bridges(members, descent.threshold))
+        if not bridges.isEmpty():
+            components = _components(nodes, bridges.union(components.where("node != component")))
+            members = _members(distinct, components, overflowing)
 
-    members = stage(distinct.join(components, "node"))
-    dense = labelled.select("component").distinct()
-    in_dense = spread_join(members.drop("digest"), dense, "component", "left_semi")
     listed = edges.selectExpr("stack(2, node, other_weight, other, weight) AS (node, listed)")
-    counted = dense_link_weights(stage(in_dense), descent.threshold)
+    counted = dense_link_weights(members.where("dense").drop("digest", "dense"), descent.threshold)
     linked = (
         counted.unionByName(listed, allowMissingColumns=True)
         .groupBy("node")
         .agg(F.coalesce(F.sum("weight"), F.sum("listed")).alias("linked"))
     )
-    return members.drop("vector").join(linked, "node", "left").fillna({"linked": 0})
+    return members.drop("vector", "dense").join(linked, "node", "left").fillna({"linked": 0})
+
+
+def _members(distinct: DataFrame, components: DataFrame, overflowing: DataFrame) -> DataFrame:
+    """Each vector with its ``component``, which is ``dense`` if one of its lists overflows."""
+    dense = components.join(overflowing, "node", "left_semi").select("component").distinct()
+    marked = spread_join(components, dense.withColumn("dense", F.lit(True)), "component", "left")
+    return stage(distinct.join(marked, "node").fillna({"dense": False}))
 
 
 def _components(nodes: DataFrame, edges: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from chartferry.llm.arrays import ranges, run_bounds, scrambled
 from chartferry.llm.batches import list_array
 from chartferry.llm.vectors import as_matrix, by_width, unit_rows
-from chartferry.operators.columns import map_columns, union_all
+from chartferry.operators.columns import map_columns
 from chartferry.operators.skew import spread_join
 from chartferry.scratch import stage
 
@@ -66,7 +66,7 @@ def descend(
     ``closeness``, and whether the list ``overflows``, being saturated at its greatest length.
     Passes end when they no longer bring near neighbours to lists that can still take them.
     """
-    for members in _planted(codes, descent, attempt, descent.neighbours, NO_FLOOR):
+    for members in _planted(codes, descent, attempt):
         graph = _merged(graph, _local_joins(members, descent), descent, age=False)
     for done in range(1, descent.max_passes + 1):
         offers = _local_joins(_neighbourhoods(graph, codes), descent)
@@ -86,7 +86,7 @@ def sweep_leaves(
     can hold their links, so the caller has to find those exactly.
     """
     unfilled = stage(codes.join(graph.where("overflows"), "node", "left_anti"))
-    for leaves in _planted(unfilled, descent, attempt, descent.neighbours, NO_FLOOR):
+    for leaves in _planted(unfilled, descent, attempt):
         sizes = leaves.groupBy("group").agg(F.ceil(F.count("*") / LEAF_BLOCK).alias("blocks"))
         sized = spread_join(leaves, stage(sizes.where("blocks > 1")), "group", "left")
         blocks = sized.fillna({"blocks": 1}).selectExpr(
@@ -107,24 +107,11 @@ def near_entries(graph: DataFrame, descent: Descent) -> DataFrame:
     return entries.where(F.col("closeness") >= descent.threshold - MARGIN)
 
 
-def nearest_outside(codes: DataFrame, descent: Descent, attempt: int = 0) -> DataFrame:
-    """For each ``node``, the closest ``other`` of another ``component``, if it may be near.
-
-    An overflowing list is full of its own dense region, so no pass brings it one that lies beside
-    that. Here the members of a leaf are offered only those of other components.
-    """
-    planted = _planted(codes, descent, attempt, 1, descent.threshold - MARGIN)
-    offers = union_all(stage(_local_joins(members, descent, "component")) for members in planted)
-    return offers.groupBy("node").agg(F.max(F.struct("closeness", "other")).other.alias("other"))
-
-
-def _planted(
-    codes: DataFrame, descent: Descent, attempt: int, room: int, floor: float
-) -> Iterator[DataFrame]:
+def _planted(codes: DataFrame, descent: Descent, attempt: int) -> Iterator[DataFrame]:
     """The leaves of an attempt's trees as groups of members, a few trees at a time."""
     depth, count = descent.forest(codes.count())
     trees = range(attempt * count, (attempt + 1) * count)
-    open_lists = {"room": F.lit(room), "floor": F.lit(floor), "fresh": F.lit(True)}
+    open_lists = {"room": F.lit(descent.neighbours), "floor": F.lit(NO_FLOOR), "fresh": F.lit(True)}
     for first in range(0, count, descent.trees_per_shuffle):
         plant = partial(_leaves, depth, trees[first : first + descent.trees_per_shuffle])
         yield codes.mapInArrow(plant, f"{codes.schema.toDDL()}, group long").withColumns(open_lists)
@@ -145,15 +132,15 @@ def _neighbourhoods(graph: DataFrame, codes: DataFrame) -> DataFrame:
     return spread_join(members, states, "node")
 
 
-def _local_joins(members: DataFrame, descent: Descent, side: str = "node") -> DataFrame:
-    """Offers between those members of a group that differ in the column ``side``.
+def _local_joins(members: DataFrame, descent: Descent) -> DataFrame:
+    """Offers between the members of a group.
 
     Range partitioning spreads a large group over tasks, which cut it into random tiles.
     """
     order = [F.xxhash64("group"), F.xxhash64("group", "node")]
     in_groups = members.repartitionByRange(*order).sortWithinPartitions(*order)
     compare = partial(_offers, descent.threshold)
-    return in_groups.withColumn("side", F.col(side)).mapInArrow(compare, _OFFERS)
+    return in_groups.mapInArrow(compare, _OFFERS)
 
 
 def _merged(graph: DataFrame | None, offers: DataFrame, descent: Descent, age: bool) -> DataFrame:
@@ -205,7 +192,7 @@ def _offers(threshold: float, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.
     for rows, codes in by_width(batches, "code"):
         columns = {
             name: rows[name].to_numpy(zero_copy_only=False)
-            for name in ("group", "node", "side", "room", "floor", "fresh")
+            for name in ("group", "node", "room", "floor", "fresh")
         }
         # Mutual neighbours are in each other's group twice.
         once = run_bounds(columns["group"], columns["node"])[:-1]
@@ -221,14 +208,14 @@ def _offers(threshold: float, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.
                 yield _best_in_tiles(threshold, **tiled)
 
 
-def _best_in_tiles(threshold: float, node, side, code, room, floor, fresh) -> pa.RecordBatch:
+def _best_in_tiles(threshold: float, node, code, room, floor, fresh) -> pa.RecordBatch:
     """For each member, those of its tile that would enter its list. Arrays are tile by member."""
     whole = code.astype(np.float32)
     products = whole @ whole.transpose(0, 2, 1)
     lengths = np.sqrt(np.einsum("tii->ti", products))
     closeness = products / (lengths[:, :, None] * lengths[:, None, :])
     closeness[~(fresh[:, :, None] | fresh[:, None, :])] = NO_FLOOR
-    closeness[side[:, :, None] == side[:, None, :]] = NO_FLOOR
+    closeness[node[:, :, None] == node[:, None, :]] = NO_FLOOR
     tile, left, right = sure = np.nonzero(closeness >= threshold + MARGIN)
     names = scrambled(node)
     closeness[sure] = _sure_rank(names[tile, left], names[tile, right])

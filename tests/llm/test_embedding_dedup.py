@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from chartferry.llm.dense_links import dense_link_weights
+from chartferry.llm.dense_links import dense_bridges, dense_link_weights
 from chartferry.llm.embedding_dedup import embedding_groups
 from chartferry.llm.nn_descent import Descent, descend, near_entries, quantise
 from chartferry.llm.vectors import unit_rows
@@ -50,6 +50,39 @@ def test_dense_groups_that_barely_touch_are_joined(spark):
     assert_equals_brute_force(spark, vectors.astype(np.float32))
 
 
+def test_single_links_out_of_groups_of_thousands_are_found(spark):
+    # Two tight groups lie just too far apart, but one member of each leans towards the other.
+    size, loners, lean, gap = 3_000, 10, 0.004, np.arccos(0.9) - 0.001
+    angles = np.repeat([0, gap + 2 * lean, 0], [size, size, loners])
+    angles[[0, size]] += lean, -lean
+    vectors = np.random.default_rng(8).normal(0, 0.0001, (len(angles), 24))
+    vectors[:, :2] += np.column_stack([np.cos(angles), np.sin(angles)])
+    # Each loner likewise reaches one member of the first group.
+    for n in range(1, loners + 1):
+        vectors[[n, -n], n + 1] += np.tan([lean, gap + lean])
+    vectors = vectors.astype(np.float32)
+    links = true_links(vectors)
+    assert links[:size, size:].sum() == 1 + loners
+    found = sorted(embedding_groups(frame(spark, vectors), attempts=1).collect())
+    assert sum(row.kept for row in found) == 1
+    assert [(row.n_links, row.component_id) for row in found] == [(n, 0) for n in links.sum(axis=1)]
+
+
+def test_bridges_equal_brute_force_in_small_tiles(spark):
+    vectors = clusters(9, [(30, 0.35)] * 8)
+    links = true_links(vectors)
+    component = (links | np.eye(len(links), dtype=bool)).argmax(axis=1).tolist()
+    rows = [(c, n, vectors[n].tolist(), c % 2 == 0) for n, c in enumerate(component)]
+    # Shorter vectors, whose dense component has no direction.
+    rows += [(900, 900, [1.0, 0.0], True), (900, 901, [-1.0, 0.0], True)]
+    rows += [(903, 903, [-1.0, 0.1], False), (905, 905, [0.0, 1.0], False)]
+    schema = "component long, node long, vector array<float>, dense boolean"
+    found = dense_bridges(spark.createDataFrame(rows, schema).coalesce(2), 0.9, block=16)
+    joined = {frozenset([component[a], component[b]]) for a, b in np.argwhere(links)}
+    expected = {pair for pair in joined if len(pair) == 2 and any(c % 2 == 0 for c in pair)}
+    assert expected and set(map(frozenset, found.collect())) == expected | {frozenset([900, 903])}
+
+
 def test_pairs_in_crowded_leaves_are_found(spark):
     # The vectors share a direction that lies far from every plane, so most fall into one leaf.
     rng, pairs, dimensions = np.random.default_rng(6), 1_500, 128
