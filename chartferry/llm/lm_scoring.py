@@ -1,9 +1,10 @@
 """Training a language model on a corpus, and scoring texts with it.
 
 A text's tokens are its words, split at ASCII white space with A-Z lower-cased, and then an end
-token. Frequent tokens have vectors of their own in the log-bilinear model. All others share the
-rare symbol, whose probability is divided among them by their add-one counts in the whole training
-corpus, with one share left for unseen words. Every next-token distribution therefore sums to one.
+token. Frequent tokens have vectors of their own in the log-bilinear model. Every other takes
+those of its hash bucket, whose probability is divided among its tokens by their add-one counts in
+the whole training corpus. The first bucket has one more share, for unseen words. Every next-token
+distribution therefore sums to one.
 """
 
 import copy
@@ -19,16 +20,17 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartferry.llm.arrays import bounds_of, run_sums
-from chartferry.llm.batches import binary_array, list_array, portions, with_fields
+from chartferry.llm.arrays import bounds_of, ranges, run_sums, scrambled
+from chartferry.llm.batches import binary_array, bytes_and_bounds, list_array, portions, with_fields
 from chartferry.llm.corpus import utf8
 from chartferry.llm.log_bilinear import Hyperparameters, LogBilinear
 from chartferry.llm.words import AT_WHITE_SPACE, UNKNOWN, places_in, split_words
 from chartferry.scratch import stage
 
-RARE = 0
+UNSEEN = 0
 LONGEST_COMMON_TOKEN = 64
 COUNTING_PORTION = 8 << 20
+_BYTE_FACTORS = scrambled(np.arange(1, 257)).view(np.int64)
 
 
 @dataclass(frozen=True)
@@ -37,11 +39,22 @@ class CommonTokens:
 
     tokens: pa.Array
     counts: np.ndarray
-    embedded: int
 
-    def symbols(self, places: np.ndarray) -> np.ndarray:
-        """The model's symbol for each place in ``tokens``."""
-        return np.where((places == UNKNOWN) | (places >= self.embedded), RARE, places + 1)
+
+@dataclass(frozen=True)
+class Alphabet:
+    """The model's symbols and their ``shares``: the filled buckets, then the embedded tokens."""
+
+    embedded: pa.Array
+    of_bucket: np.ndarray
+    shares: np.ndarray
+
+    def symbols(self, tokens: pa.Array, places: np.ndarray) -> np.ndarray:
+        """The symbol of each token, given its place among the most frequent."""
+        in_tail = (places == UNKNOWN) | (places >= len(self.embedded))
+        symbols = places + (len(self.shares) - len(self.embedded))
+        symbols[in_tail] = self.of_bucket[_buckets(tokens.filter(in_tail), len(self.of_bucket))]
+        return symbols
 
 
 @dataclass(frozen=True)
@@ -53,7 +66,7 @@ class LanguageModel:
     counts: DataFrame
     train_tokens: int
     distinct_tokens: int
-    rare_shares: int
+    alphabet: Alphabet
 
 
 def train_language_model(
@@ -62,6 +75,7 @@ def train_language_model(
     common_tokens: int = 1 << 17,
     settings: Hyperparameters = Hyperparameters(),
     stages: int = 2,
+    tail_buckets: int = 256,
 ) -> LanguageModel:
     """Count and train on every token of ``docs``.
 
@@ -78,17 +92,16 @@ def train_language_model(
     total, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     top = _most_frequent(counts, max(common_tokens, embedded_tokens))
     tokens, top_counts = (column.combine_chunks() for column in top.columns)
-    common = CommonTokens(tokens.cast(pa.large_binary()), top_counts.to_numpy(), embedded_tokens)
+    common = CommonTokens(tokens.cast(pa.large_binary()), top_counts.to_numpy())
 
-    shares = common.counts[:embedded_tokens] + 1
-    rare_shares = total + distinct + 1 - int(shares.sum())
-    network = LogBilinear(np.append(rare_shares, shares), settings)
+    alphabet = _alphabet(counts, common, embedded_tokens, tail_buckets)
+    network = LogBilinear(alphabet.shares, settings)
     draw = F.pmod(F.xxhash64("text"), F.lit(5 ** (stages - 1)))
     for number in range(stages):
         part = texts.where((draw >= 5**number // 5) & (draw < 5**number))
-        train = partial(_train, network, pa.concat_arrays([common.tokens[:embedded_tokens]]))
+        train = partial(_train, network, alphabet)
         network.weights += _mean_change(part.mapInArrow(train, "seen long, change array<float>"))
-    return LanguageModel(network, common, counts, total, distinct, rare_shares)
+    return LanguageModel(network, common, counts, total, distinct, alphabet)
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -96,19 +109,21 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     ``score`` is the model's, and ``base_score`` that of the add-one unigram model of the same
     training tokens. ``n_known`` counts tokens that were seen in training. Common tokens are scored
-    where the text is read; only the others are joined with their counts.
+    where the text is read; the others count as unseen until a join finds their counts.
 
     A null or empty text is one end token. Every row is scored for itself, whatever its id.
     """
     fields = "n_tokens long, n_known long, base double, score double, uncommon array<binary>"
-    score = partial(_score, model.network, model.common)
-    scored = with_fields(docs.select("doc_id", "text"), score, f"n_rare long, {fields}", utf8())
+    score = partial(_score, model.network, model.common, model.alphabet)
+    texts = docs.select("doc_id", "text")
+    scored = with_fields(texts, score, f"{fields}, if_seen array<float>", utf8())
     rows = stage(scored.drop("text").withColumn("row", F.monotonically_increasing_id()))
-    uncommon = rows.select("row", F.explode("uncommon").alias("token"))
+    uncommon = rows.selectExpr("row", "inline(arrays_zip(uncommon, if_seen)) AS (token, if_seen)")
     looked_up = (
         uncommon.join(model.counts, "token")
         .groupBy("row")
-        .agg(F.count("*").alias("known"), F.sum(F.log10(F.col("count") + 1)).alias("shares"))
+        .agg(F.count("*"), F.sum(F.log10(F.col("count") + 1)), F.sum("if_seen"))
+        .toDF("row", "known", "shares", "change")
     )
     known, shares = F.coalesce("known", F.lit(0)), F.coalesce("shares", F.lit(0.0))
     all_shares = model.train_tokens + model.distinct_tokens + 1
@@ -117,7 +132,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
         "n_tokens",
         (rows.n_known + known).alias("n_known"),
         (rows.base + shares - rows.n_tokens * math.log10(all_shares)).alias("base_score"),
-        (rows.score + shares - rows.n_rare * math.log10(model.rare_shares)).alias("score"),
+        (rows.score + shares + F.coalesce("change", F.lit(0.0))).alias("score"),
     )
 
 
@@ -131,6 +146,38 @@ def _most_frequent(counts: DataFrame, limit: int) -> pa.Table:
     return short.where(band >= lowest).orderBy(F.desc("count"), "token").limit(limit).toArrow()
 
 
+def _alphabet(counts: DataFrame, common: CommonTokens, size: int, buckets: int) -> Alphabet:
+    embedded = pa.concat_arrays([common.tokens[:size]])
+    add_up = partial(_bucket_shares, embedded, buckets)
+    sums = counts.mapInArrow(add_up, "bucket long, shares long").groupBy("bucket").sum("shares")
+    tail = np.zeros(buckets, np.int64)
+    tail[UNSEEN] = 1
+    for bucket, shares in sums.collect():
+        tail[bucket] += shares
+    of_bucket = np.where(tail > 0, np.cumsum(tail > 0) - 1, UNSEEN)
+    return Alphabet(embedded, of_bucket, np.append(tail[tail > 0], common.counts[:size] + 1))
+
+
+def _bucket_shares(
+    embedded: pa.Array, buckets: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    shares = np.zeros(buckets, np.int64)
+    for batch in batches:
+        tail = batch.filter(places_in(embedded, batch["token"].cast(embedded.type)) == UNKNOWN)
+        np.add.at(shares, _buckets(tail["token"], buckets), tail["count"].to_numpy() + 1)
+    yield pa.record_batch({"bucket": np.arange(buckets), "shares": shares})
+
+
+def _buckets(tokens: pa.Array, buckets: int) -> np.ndarray:
+    """Each token's bucket, by a hash of all its bytes."""
+    if not len(tokens):
+        return np.empty(0, np.intp)
+    data, bounds = bytes_and_bounds(tokens)
+    sizes = np.diff(bounds)
+    factors = _BYTE_FACTORS[ranges(np.zeros_like(sizes), sizes) & 0xFF]
+    return (scrambled(run_sums(factors * data, bounds) + sizes) % buckets).astype(np.intp)
+
+
 def _mean_change(changes: DataFrame) -> np.ndarray | float:
     """The tasks' changes to the weights, averaged by Spark. Only the result is fetched."""
     weighted = F.sum(F.col("col").cast("double") * F.col("seen")) / F.sum("seen")
@@ -154,34 +201,42 @@ def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _train(
-    start: LogBilinear, embedded: pa.Array, batches: Iterable[pa.RecordBatch]
+    start: LogBilinear, alphabet: Alphabet, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     network, squares, seen = copy.copy(start), np.zeros_like(start.weights), 0
     random = np.random.default_rng(TaskContext.get().partitionId())
     for batch in batches:
         for rows in portions(batch["text"]):
             tokens, bounds = _tokens(batch["text"][rows])
-            symbols = places_in(embedded, tokens) + 1
+            symbols = alphabet.symbols(tokens, places_in(alphabet.embedded, tokens))
             network.train(network.contexts(symbols, bounds), symbols, squares, random)
             seen += len(symbols)
     if seen:
         yield pa.record_batch({"seen": [seen], "change": [network.weights - start.weights]})
 
 
-def _score(network: LogBilinear, common: CommonTokens, texts: pa.Array) -> list:
-    """Each text's sums without the denominators, and the tokens whose counts are still due."""
+def _score(network: LogBilinear, common: CommonTokens, alphabet: Alphabet, texts: pa.Array) -> list:
+    """Each text's sums, the tokens whose counts are still due, and what each adds if it has one."""
     tokens, bounds = _tokens(texts)
     places = places_in(common.tokens, tokens)
-    symbols = common.symbols(places)
+    symbols = alphabet.symbols(tokens, places)
     shares = np.log10(np.append(common.counts, 0) + 1)[places]
-    predicted = network.log_probabilities(network.contexts(symbols, bounds), symbols) / math.log(10)
-    is_rare, is_uncommon = symbols == RARE, places == UNKNOWN
+    contexts, is_uncommon = network.contexts(symbols, bounds), places == UNKNOWN
+
+    def one_share(before: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        logs = network.log_probabilities(before, targets) - np.log(alphabet.shares)[targets]
+        return logs / math.log(10)
+
+    predicted = one_share(contexts, symbols)
+    as_unseen = one_share(contexts[is_uncommon], np.full(is_uncommon.sum(), UNSEEN))
+    if_seen = predicted[is_uncommon] - as_unseen
+    predicted[is_uncommon] = as_unseen
     n_tokens, n_uncommon = np.diff(bounds), run_sums(is_uncommon, bounds)
     return [
-        run_sums(is_rare, bounds),
         n_tokens,
         n_tokens - n_uncommon,
         run_sums(shares, bounds),
-        run_sums(predicted + shares * is_rare, bounds),
+        run_sums(predicted + shares, bounds),
         list_array(tokens.filter(is_uncommon).cast(pa.binary()), bounds_of(n_uncommon)),
+        list_array(if_seen.astype(np.float32), bounds_of(n_uncommon)),
     ]

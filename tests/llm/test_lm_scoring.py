@@ -68,6 +68,27 @@ def test_word_order_is_learnt(spark):
     assert ordered.score > ordered.base_score + 10 > jumbled.score + 20
 
 
+def test_the_order_of_words_without_vectors_of_their_own_is_learnt(spark):
+    rng = random.Random(6)
+    pairs = ["red apple", "blue sky", "green grass", "black night"]
+    training = [" and ".join(rng.choices(pairs, k=100)) for _ in range(200)]
+    model = train_language_model(documents(spark, enumerate(training)), 1, 4, SMALL_BATCHES)
+    texts = ["red apple and blue sky and " * 8, "red sky and blue apple and " * 8]
+    ordered, jumbled = sorted(score_texts(documents(spark, enumerate(texts)), model).collect())
+    assert ordered.score > jumbled.score + 10
+
+
+def test_next_token_probabilities_sum_to_one_with_shared_buckets(spark):
+    # A text of one word is that word and the end token. Without inputs, no context matters.
+    docs = documents(spark, [(1, "a a a b b c d d e f g h")])
+    model = train_language_model(docs, embedded_tokens=2, common_tokens=3, tail_buckets=3)
+    model.network.weights[:] = np.random.default_rng(9).normal(size=len(model.network.weights))
+    model.network.weights[: (model.network.symbols + 1) * model.network.settings.dimensions] = 0
+    end, *words = sorted(score_texts(documents(spark, enumerate(" abcdefghz")), model).collect())
+    total = 10**end.score + sum(10 ** (word.score - end.score) for word in words)
+    assert total == pytest.approx(1, abs=1e-5)
+
+
 def test_next_symbol_probabilities_sum_to_one():
     rng = np.random.default_rng(7)
     network = LogBilinear(np.sort(rng.integers(1, 900, 50))[::-1], Hyperparameters(classes=7))
