@@ -64,8 +64,10 @@ def candidate_pairs(
     A block is the source patients who agree with a row on some set of details. In a block of up to
     ``small_block`` distinct people, every one is a candidate. A more crowded one is split: whoever
     comes within two edits of the row in any further detail is looked up in the narrower block of
-    that spelling. The others have nothing more in their favour, so the first stands for them all
-    and their number becomes evidence. A placeholder shared by millions thus adds few pairs.
+    that spelling, and so on while that is crowded. The others differ to the model only in which
+    fields they lack and how they typed the shared ones, so the first of each such pattern stands
+    for the rest, and the block's size becomes evidence. A placeholder shared by millions thus adds
+    one pair per pattern. A pair is ``unusual`` if it is there for its pattern alone.
     """
     people = patients.groupBy("theirs").agg(F.min("patient_id").alias("patient_id"), F.count("*"))
     members = stage(people.toDF("theirs", "patient_id", "charts")).select("*", _blocks("theirs"))
@@ -76,12 +78,20 @@ def candidate_pairs(
             (F.count("*") > small_block).alias("crowded"),
         )
     )
-    index = spread_join(members.select("patient_id", "key"), blocks, "key")
-    own = rows.select("id", "ours", _blocks("ours"))
-    narrower = _respelt_blocks(own, members, blocks.where("crowded").select("key"))
-    asked = stage(own.select("id", "key").union(narrower))
-    found = spread_join(asked, index.where("NOT crowded OR patient_id = first"), "key")
-    pairs = found.groupBy("id", "patient_id").agg(F.min("crowd").alias("crowd"))
+    sized = spread_join(members.select("patient_id", "key", _pattern()), blocks, "key")
+    alike = sized.groupBy(*blocks.columns, F.expr("if(crowded, pattern, patient_id)"))
+    index = alike.agg(F.min("patient_id").alias("patient_id")).selectExpr(
+        "key", "crowd", "patient_id", "crowded AND patient_id != first AS unusual"
+    )
+    own, crowded = rows.select("id", "ours", _blocks("ours")), blocks.where("crowded").select("key")
+    asked = own.select("id", "key")
+    while not (in_crowds := stage(spread_join(own, crowded, "key", "left_semi"))).isEmpty():
+        own = stage(_respelt_blocks(in_crowds, members))
+        asked = asked.union(own.select("id", "key"))
+    found = spread_join(stage(asked), index, "key")
+    pairs = found.groupBy("id", "patient_id").agg(
+        F.min("crowd").alias("crowd"), F.min("unusual").alias("unusual")
+    )
     signs = [f"ours.typed.{field} <=> theirs.typed.{field}" for field in FIELDS]
     for field in COMPARED:
         edits = f"levenshtein(ours.plain.{field}, theirs.plain.{field}, {MAX_EDITS})"
@@ -132,7 +142,8 @@ def learn_matching(run: Run) -> DataFrame:
     pairs = stage(candidate_pairs(rows, patients))
 
     is_example = F.col("split") == TRAIN
-    model = _train(run, pairs.where(is_example))
+    # One stranger per pattern would teach that rare patterns are typical of strangers.
+    model = _train(run, pairs.where(is_example & ~F.col("unusual")))
     found = best_matches(model, rows.where(~is_example), pairs.where(~is_example))
     matches = run.target.report(MODEL).replace(found)
     right = "count_if(predicted_patient_id = src_patient_id)"
@@ -193,30 +204,50 @@ def _blocks(details: str) -> Column:
     return F.expr(f"inline(array_compact(array({', '.join(keys)})))")
 
 
-def _respelt_blocks(own: DataFrame, members: DataFrame, crowded: DataFrame) -> DataFrame:
-    """The keys that rows would have if a typo outside a crowded block's fields were corrected."""
-    ours = stage(_further_details(own, crowded, "ours").select("id", "block", "text"))
-    spellings = _further_details(members, crowded, "theirs").selectExpr(
-        "block", "text", "text AS spelling", "key ^ xxhash64(field, text) AS key"
+def _pattern() -> Column:
+    """Which of a member's fields are missing, and how those and the block's own were typed."""
+    parts = [f"theirs.plain.{field} IS NULL AS no_{field}" for field in COMPARED]
+    for field in FIELDS:
+        sharing = tuple(n for n, fields in enumerate(AGREEMENTS) if field in fields)
+        matters = f"agreement IN {sharing} OR theirs.plain.{field} IS NULL"
+        parts.append(f"if({matters}, theirs.typed.{field}, NULL) AS {field}")
+    return F.expr(f"xxhash64(to_json(struct({', '.join(parts)}))) AS pattern")
+
+
+def _respelt_blocks(own: DataFrame, members: DataFrame) -> DataFrame:
+    """The blocks that rows would be in if a typo outside their block's fields were corrected."""
+    ours = stage(_further_details(own, "ours").select("id", "ours", "narrower", "block", "text"))
+    in_crowds = spread_join(members, stage(own.select("key").distinct()), "key", "left_semi")
+    spellings = _further_details(in_crowds, "theirs").selectExpr(
+        "block", "text", "text AS spelling", "key ^ added AS key"
     )
     probes = ours.selectExpr("block", "text", "text AS typo").distinct()
     near = edit_candidates(probes, stage(spellings.distinct()), "block")
     corrections = near.where(F.levenshtein("typo", "spelling", MAX_EDITS) > 0)
     keys = corrections.selectExpr("block", "typo AS text", "key").distinct()
-    return spread_join(ours, keys, ["block", "text"]).select("id", "key")
+    respelt = spread_join(ours, keys, ["block", "text"])
+    return respelt.selectExpr("id", "ours", "narrower AS agreement", "key").distinct()
+
 
+def _further_details(keyed: DataFrame, details: str) -> DataFrame:
+    """The ``text`` of each ``field`` that could narrow a row's block.
 
-def _further_details(keyed: DataFrame, crowded: DataFrame, details: str) -> DataFrame:
-    """For rows in crowded blocks, the ``text`` of each ``field`` that could narrow the block."""
-    sets = [set(fields) for fields in AGREEMENTS]
+    ``narrower`` is the agreement that it leads to, and ``added`` what it adds to the key.
+    """
+    numbers = {frozenset(fields): n for n, fields in enumerate(AGREEMENTS)}
     further = []
     for field in COMPARED:
-        narrowed = [n for n, own in enumerate(sets) if field not in own and own | {field} in sets]
-        text = f"if(agreement IN {tuple(narrowed)}, {details}.plain.{field}, NULL)"
-        further.append(f"('{field}' AS field, {text} AS text)")
-    in_crowds = spread_join(keyed, crowded, "key", "left_semi")
-    texts = in_crowds.selectExpr("*", f"inline(array({', '.join(further)}))").dropna(subset="text")
-    return texts.withColumn("block", F.xxhash64("key", "field"))
+        more, added = {field}, f"xxhash64('{field}', {details}.plain.{field})"
+        if field == "first_name":
+            more.add("forename")
+            named = tuple(n for own, n in numbers.items() if "forename" in own)
+            forename = f"xxhash64('forename', {details}.plain.forename)"
+            added += f" ^ if(agreement IN {named}, 0, {forename})"
+        steps = ", ".join(f"{numbers[own]}, {numbers[own | more]}" for own in numbers if more - own)
+        step = f"try_element_at(map({steps}), agreement) AS narrower, {added} AS added"
+        further.append(f"('{field}' AS field, {details}.plain.{field} AS text, {step})")
+    texts = keyed.selectExpr("*", f"inline(array({', '.join(further)}))")
+    return texts.dropna(subset=["text", "narrower"]).withColumn("block", F.xxhash64("key", "field"))
 
 
 def learn_patient_matching(spark: SparkSession, export_dir: str) -> DataFrame:

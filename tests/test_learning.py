@@ -3,11 +3,13 @@
 from dataclasses import replace
 from datetime import date
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from chartferry.learning import classifier, missing_values, patient_matching
 from chartferry.run import rehearsal
+from chartferry.scratch import stage
 from tests.comparison import bag
 
 
@@ -119,3 +121,40 @@ def test_a_misspelt_twin_meets_both_twins_however_crowded_their_block(make_run,
     rows = run.target["patients"].select("id", patient_matching.target_details().alias("ours"))
     pairs = patient_matching.candidate_pairs(rows, patient_matching.source_details(run.source))
     assert {row.patient_id for row in pairs.collect()} == {0, namesakes + 1}
+
+
+def test_the_best_score_in_a_crowded_block_equals_that_of_scoring_every_member(make_run):
+    # Made-up namesakes. Many come close in the mobile or in the email, and only the last in both.
+    people = [{"phone3": "555-0100-23", "email": "other@example.org"}] * 3
+    people += [{"phone3": "777-9876-54", "email": "anne@example.com"}] * 3
+    people += [people[0] | {"birthday": None}, people[0] | {"last_name": "LEE"}]
+    people += [people[0] | {"first_name": name} for name in ("Zoe", "Beatrix", "Annmarie")]
+    people += [people[0] | {"email": "anne@example.com"}]
+    name = {"first_name": "Ann Marie", "last_name": "Lee"}
+    typed = {"dob": date(1990, 5, 6), "mobile": "555-0100-22", "emails": "ann@example.com"}
+    run = make_run(
+        person=[
+            name | {"person_id": n, "birthday": date(1941 + n, 11, 23)} | own
+            for n, own in enumerate(people)
+        ],
+        patient=[{"patient_id": n, "person_id": n} for n in range(len(people))],
+        patients=[
+            {"id": 1, "first_name": "Ann Marie", "surname": "LEE"} | typed,
+            {"id": 2, "first_name": "Ann Marie", "surname": "Lee", "mobile": "555-0100-23"},
+            {"id": 3, "first_name": "Beat Rix", "surname": "Lee", "mobile": "555-0100-23"},
+        ],
+    )
+    rows = run.target["patients"].select("id", patient_matching.target_details().alias("ours"))
+    rows, patients = stage(rows), stage(patient_matching.source_details(run.source))
+
+    # Random models, in each of which a conflict counts less than an equal or a close spelling.
+    weights = np.random.default_rng(1).normal(size=(23, 200))
+    weights[:5] = np.abs(weights[:5])
+    weights[7::3] = np.minimum(weights[5::3], weights[6::3]) - np.abs(weights[7::3])
+
+    def best_scores(small_block):
+        pairs = patient_matching.candidate_pairs(rows, patients, small_block).collect()
+        signs = ([pair.evidence[1:] for pair in pairs if pair.id == key] for key in (1, 2, 3))
+        return np.array([(own @ weights).max(axis=0) for own in signs])
+
+    assert best_scores(small_block=2) == pytest.approx(best_scores(small_block=len(people)))
