@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from chartferry.functions.text import name_key
 from chartferry.operators.columns import as_list
+from chartferry.operators.pruning import narrowed_to
 from chartferry.operators.skew import spread_join
 
 _KEY = "_key"
@@ -60,9 +61,13 @@ def remap_unique(
 
 
 def only_new(rows: DataFrame, table: DataFrame, on: str | Sequence[str]) -> DataFrame:
-    """The rows whose key, of one column or several, is not in ``table`` yet."""
+    """The rows whose key, of one column or several, is not in ``table`` yet.
+
+    For a small batch, only the parts of the table that may hold its keys are read.
+    """
     keys = as_list(on)
-    return rows.join(table.select(*keys).distinct(), keys, "left_anti")
+    known = narrowed_to(table.select(*keys), keys[0], rows.select(keys[0]))
+    return rows.join(known.distinct(), keys, "left_anti")
 
 
 def only_new_names(rows: DataFrame, table: DataFrame) -> DataFrame:

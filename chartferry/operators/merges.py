@@ -9,6 +9,7 @@ from chartferry.functions.lineage import is_unedited, source_key
 from chartferry.operators.columns import as_list
 from chartferry.operators.joins import only_new
 from chartferry.operators.numbering import Order, assign_ids, flag_first, max_id
+from chartferry.operators.pruning import narrowed_to
 from chartferry.operators.skew import spread_join
 from chartferry.session import together
 
@@ -36,8 +37,9 @@ def number_then_skip(rows: DataFrame, table: DataFrame, lineage: str) -> DataFra
     """
     keyed = rows.withColumn("_key", F.col(lineage).cast("bigint"))
     ids = number_after(keyed.select("_key"), table, ["_key"])
-    loaded = table.select(source_key(F.col(lineage)).alias("_key"))
-    return keyed.join(only_new(ids, loaded, "_key"), "_key").drop("_key")
+    known = narrowed_to(table.select(lineage), lineage, rows.select(lineage))
+    loaded = known.select(source_key(F.col(lineage)).alias("_key")).distinct()
+    return keyed.join(ids.join(loaded, "_key", "left_anti"), "_key").drop("_key")
 
 
 def replace_migrated(

@@ -1,5 +1,7 @@
 """The diary. Every visit becomes an appointment, and surgical ones a surgery as well."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,8 @@ from chartferry.run import Run, rehearsal
 from chartferry.schema.target import TARGET_TABLES
 from chartferry.scratch import stage
 from chartferry.settings import Settings
+from chartferry.sources.layout import by_due_date
+from chartferry.sources.target import Transform
 
 
 def diary_values() -> dict[str, Column]:
@@ -105,13 +109,31 @@ def _restated(status: str, day: str, settings: Settings) -> Column:
     return status_by_date(F.col(status), F.col(day), settings.today, *codes)
 
 
+def diary_parts(settings: Settings, day: str = "appointment_date") -> Transform:
+    """Keeps the visits that are still to come in files of their own."""
+    return partial(by_due_date, day=day, today=settings.today)
+
+
+def store_appointments(run: Run, new: DataFrame | None = None) -> DataFrame:
+    """Restate the target's statuses and add ``new`` rows. Files without a change stay put."""
+    restate, parts = partial(restate_appointments, settings=run.settings), diary_parts(run.settings)
+    return run.target.revise("appointments", restate, ["appointment_status_id"], new, parts)
+
+
+def store_surgeries(run: Run, new: DataFrame | None = None) -> DataFrame:
+    """The same for surgeries, whose dates are repaired first."""
+    restate = partial(restate_surgeries, settings=run.settings)
+    columns = ["surgery_date", "surgery_status_id"]
+    parts = diary_parts(run.settings, "surgery_date")
+    return run.target.revise("surgeries", restate, columns, new, parts)
+
+
 def load_appointments(run: Run) -> DataFrame:
     """Add the new appointments, restate all statuses and return the whole table."""
     diary, existing = run.source["appointment"], run.target["appointments"]
     visits = number_then_skip(with_lineage(diary), existing, "src_appointment_id")
     new = run.target.checked("appointments", stage(as_appointments(run, visits, keys_like=diary)))
-    restated = restate_appointments(existing, run.settings)
-    return run.target.replace("appointments", restated.unionByName(new))
+    return store_appointments(run, new)
 
 
 def load_surgeries(run: Run) -> DataFrame:
@@ -137,8 +159,8 @@ def load_surgeries(run: Run) -> DataFrame:
         service_hospital_id=settings.service_hospital_id,
         **settings.users,
     )
-    loaded = existing.unionByName(run.target.checked("surgeries", stage(new)))
-    return run.target.replace("surgeries", restate_surgeries(loaded, settings))
+    checked = run.target.checked("surgeries", stage(restate_surgeries(new, settings)))
+    return store_surgeries(run, checked)
 
 
 def migrate_appointments(spark: SparkSession, export_dir: str) -> DataFrame:

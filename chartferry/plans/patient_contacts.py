@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from chartferry.functions.lineage import is_unedited
 from chartferry.operators.columns import ensure_columns, map_columns, stamp
 from chartferry.operators.joins import crosswalk, only_new, remap_required
-from chartferry.operators.merges import number_after, update_unedited
+from chartferry.operators.merges import number_after
 from chartferry.operators.numbering import flag_first, number_in_group
 from chartferry.run import Run, rehearsal
 from chartferry.scratch import stage
@@ -86,19 +86,20 @@ def election_candidates(links: DataFrame, settings: Settings) -> DataFrame:
     return complete.where(F.col("contact_type_id").isin(*settings.primary_contact_types))
 
 
-def elected(links: DataFrame, settings: Settings) -> DataFrame:
-    """``links`` with each patient's first link of a type as the primary one.
+def changed_flags(links: DataFrame, settings: Settings) -> DataFrame:
+    """The ``id`` and ``is_primary`` of what changes when each first link of a type is made primary.
 
     A link that staff have edited takes part in the ranking but keeps the flag they gave it.
     """
-    candidates = election_candidates(links, settings).select("id", *ELECTION_KEYS)
-    flags = flag_first(candidates, ELECTION_KEYS, "id", "is_primary")
-    return update_unedited(links, flags.select("id", "is_primary"))
+    candidates = election_candidates(links, settings)
+    flags = flag_first(candidates, ELECTION_KEYS, "id", "is_first")
+    altered = flags.where(is_unedited() & ~F.col("is_first").eqNullSafe(F.col("is_primary")))
+    return map_columns(altered, "id", is_primary="is_first")
 
 
 def elect_primaries(run: Run) -> DataFrame:
-    """Hold the election in the target and return the whole table."""
-    return run.target.replace(LINKS, elected(run.target[LINKS], run.settings))
+    """Hold the election and return the whole table. Files without a changed flag stay put."""
+    return run.target.update(LINKS, stage(changed_flags(run.target[LINKS], run.settings)))
 
 
 def unsettled_primaries(links: DataFrame, settings: Settings) -> DataFrame:

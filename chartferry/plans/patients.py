@@ -67,6 +67,11 @@ def child_constants(settings: Settings) -> dict[str, int]:
     return {"src_id": 1} | settings.users
 
 
+def patient_family(settings: Settings) -> Family:
+    """Patients with their histories and episodes."""
+    return Family("patients", PATIENT_CHILDREN, "patient_id", child_constants(settings))
+
+
 def load_patients(run: Run, charts: DataFrame | None = None) -> DataFrame:
     """Add the pending patients and their child rows, and return the added patients.
 
@@ -92,8 +97,7 @@ def load_patients(run: Run, charts: DataFrame | None = None) -> DataFrame:
         deleted_user_id=0,
         **settings.users,
     )
-    family = Family("patients", PATIENT_CHILDREN, "patient_id", child_constants(settings))
-    return append_family(run, family, new)
+    return append_family(run, patient_family(settings), new)
 
 
 def _as_target_rows(patients: DataFrame) -> DataFrame:

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from chartferry.functions.lineage import is_unedited
 from chartferry.operators.columns import map_columns
-from chartferry.operators.merges import update_from
 from chartferry.operators.numbering import max_id
 from chartferry.operators.skew import spread_join
 from chartferry.plans.appointments import (
+    diary_parts,
     diary_values,
     pending_appointments,
     translate_patient,
@@ -52,8 +52,8 @@ def merge_appointments(run: Run) -> DataFrame:
     stale = target.report("stale_appointments").replace(stale_appointments(run))
     target.report("appointment_conflicts").replace(stale.where(F.col("action") == "conflict"))
     updates = stale.where(F.col("action") == "updated").select("id", "in_source.*")
-    new = target.checked("appointments", pending_appointments(run, diary, keys_like=diary))
-    written = target.replace("appointments", update_from(existing, updates, "id").unionByName(new))
+    new = target.checked("appointments", stage(pending_appointments(run, diary, keys_like=diary)))
+    written = target.update("appointments", updates, new, diary_parts(run.settings))
 
     otherwise = F.when(F.col("id") > max_id(existing), "inserted").otherwise("unchanged")
     judged = written.join(stale.select("id", "action"), "id", "left")
@@ -84,7 +84,7 @@ def fill_appointment_links(run: Run) -> DataFrame:
     report = run.target.report("relinked_appointments")
     filled = report.replace(links.where("patient_filled OR description_filled"))
     changes = filled.drop("patient_filled", "description_filled")
-    run.target.replace("appointments", update_from(appointments, changes, "id"))
+    run.target.update("appointments", changes, arrange=diary_parts(run.settings))
     return filled
 
 

@@ -41,11 +41,12 @@ def open_run(
     source, exported = Export(spark, source_dir), Export(spark, target_dir)
     source.verify(SOURCE_TABLES)
     exported.verify(TARGET_TABLES, settings.target_names)
-    target = Target(spark, exported, output_dir, enforce_widths, settings.target_names)
+    names, rows_per_file = settings.target_names, settings.rows_per_file
+    target = Target(spark, exported, output_dir, enforce_widths, names, rows_per_file)
     return Run(source, target, settings)
 
 
-def rehearsal(spark: SparkSession, export_dir: str) -> Run:
+def rehearsal(spark: SparkSession, export_dir: str, settings: Settings = REHEARSAL) -> Run:
     """A run on an export of both databases that writes to a fresh scratch folder."""
-    export = Export(spark, export_dir)
-    return Run(export, Target(spark, export, new_folder(spark, "target")), REHEARSAL)
+    export, root = Export(spark, export_dir), new_folder(spark, "target")
+    return Run(export, Target(spark, export, root, rows_per_file=settings.rows_per_file), settings)

@@ -83,6 +83,4 @@ def released_afterwards(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _made_in_scope.reset(token)
-        for own in made:
-            filesystem, path = storage.locate(spark, own)
-            filesystem.delete(path, True)
+        storage.remove(spark, made)

@@ -9,6 +9,7 @@ from chartferry.functions.dates import BOOKED, CANCELLED, DONE
 from chartferry.functions.files import DOCUMENT_EXTENSIONS
 from chartferry.schema.names import TargetNames
 from chartferry.schema.table import LINEAGE_PREFIX
+from chartferry.sources.layout import ROWS_PER_FILE
 
 
 @dataclass(frozen=True)
@@ -45,6 +46,10 @@ class Settings:
     letter_values: Mapping[str, int | str] = field(default_factory=dict)
     scan_values: Mapping[str, int | str] = field(default_factory=dict)
 
+    # The most rows in a file of a stored table, and how often a stream compacts its tables.
+    rows_per_file: int = ROWS_PER_FILE
+    batches_per_compaction: int = 500
+
     # See :class:`TargetNames`.
     column_names: Mapping[str, str] = field(default_factory=dict)
     lineage_prefix: str = LINEAGE_PREFIX
@@ -54,6 +59,8 @@ class Settings:
     def __post_init__(self):
         names = TargetNames(self.column_names, self.lineage_prefix, self.untouched_tables)
         object.__setattr__(self, "target_names", names)
+        if min(self.rows_per_file, self.batches_per_compaction) < 1:
+            raise ValueError("rows_per_file and batches_per_compaction must be at least 1")
         for kind in KINDS:
             if unknown := sorted(self.document_values(kind).keys() - kind.constants.keys()):
                 raise ValueError(f"A {kind.name} has no fixed value for: {', '.join(unknown)}")

@@ -1,5 +1,7 @@
 """Small look-ups in shared storage, through the same file system clients that Spark uses."""
 
+from collections.abc import Iterable
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -28,6 +30,13 @@ def make_folder(spark: SparkSession, path: str) -> None:
     filesystem.mkdirs(located)
 
 
+def remove(spark: SparkSession, own: Iterable[str]) -> None:
+    """Remove files or folders that this run has made."""
+    for path in own:
+        filesystem, located = locate(spark, path)
+        filesystem.delete(located, True)
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match ``pattern``, sorted."""
     filesystem, located = locate(spark, pattern)
@@ -55,3 +64,15 @@ def read_text(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode()
     finally:
         stream.close()
+
+
+def read_ends(spark: SparkSession, path: str, size: int) -> tuple[bytes, bytes]:
+    """The first and the last ``size`` bytes of a file of any length."""
+    filesystem, located = locate(spark, path)
+    stream = filesystem.open(located)
+    try:
+        head = bytes(stream.readNBytes(size))
+        stream.seek(max(filesystem.getFileStatus(located).getLen() - size, 0))
+        return head, bytes(stream.readNBytes(size))
+    finally:
+        stream.close()

@@ -1,17 +1,27 @@
 """The target's tables while a migration changes them."""
 
 import copy
+from collections.abc import Callable, Collection, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from chartferry.operators.columns import ensure_columns, missing_columns
+from chartferry.operators.merges import update_from
 from chartferry.operators.validation import broken_rules, raise_first
 from chartferry.schema.names import DECLARED_NAMES, TargetNames
 from chartferry.schema.rules import new_row_rules
 from chartferry.schema.target import TARGET_TABLES
+from chartferry.sources.compaction import compact
 from chartferry.sources.export import SchemaMismatch, Tables
-from chartferry.sources.versions import FULL, StoredTable
+from chartferry.sources.layout import ROWS_PER_FILE, Layout
+from chartferry.sources.versions import ADDED, StoredTable, file_name
+
+FILE, _BEFORE = "_file", "_before"
+
+Transform = Callable[[DataFrame], DataFrame]
 
 
 class Target:
@@ -30,12 +40,15 @@ class Target:
         root: str,
         enforce_widths: bool = False,
         names: TargetNames = DECLARED_NAMES,
+        rows_per_file: int = ROWS_PER_FILE,
     ):
         self.spark = spark
         self.root = root
         self.names = names
         self._exported = exported
         self._enforce_widths = enforce_widths
+        self._rows_per_file = rows_per_file
+        self._made: set[str] = set()
         self._originals: dict[str, DataFrame] = {}
         self._highest_ids: dict[str, int | None] = {}
         self._shown: dict[str, DataFrame] = {}
@@ -43,10 +56,15 @@ class Target:
     def __getitem__(self, name: str) -> DataFrame:
         if name in self._shown:
             return self._shown[name]
-        original, stored = self.original(name), self.stored(name)
+        stored = self.stored(name)
         if not stored.versions():
-            return original
-        return self._as_declared(name, stored.read(self._as_own(name, original).schema))
+            return self.original(name)
+        return self._as_declared(name, stored.read(self._own_schema(name)))
+
+    def located(self, name: str) -> DataFrame:
+        """A written table with the ``FILE`` that holds each row."""
+        rows = self.stored(name).read(self._own_schema(name))
+        return self._as_declared(name, rows.withColumn(FILE, file_name()))
 
     def showing(self, **parts: DataFrame) -> "Target":
         """The same target for a job that needs only these rows of some tables, and only appends."""
@@ -67,35 +85,37 @@ class Target:
         return list(missing_columns(exported, TARGET_TABLES[name].all_columns))
 
     def highest_id(self, name: str, before: int | None = None) -> int:
-        """The highest id or 0, now or ``before`` a write. No folder is scanned for it twice."""
-        versions = [v for v in self.stored(name).versions() if before is None or v.number < before]
-        state = versions[-1].path if versions else name
-        if state not in self._highest_ids:
-            unseen, known = [], None
-            for version in reversed(versions):
-                if version.path in self._highest_ids:
-                    known = self._highest_ids[version.path]
-                    break
-                unseen.append(version.path)
-                if version.kind == FULL:
-                    break
-            reader = self.spark.read.schema("id bigint")
-            rows = reader.parquet(*unseen) if versions else self.original(name)
-            self._highest_ids[state] = rows.agg(F.greatest(F.max("id"), F.lit(known))).first()[0]
-        return self._highest_ids[state] or 0
+        """The highest id or 0, now or ``before`` a write. After an append only that is scanned."""
+        stored, known = self.stored(name), self._highest_ids
+        versions = [v for v in stored.versions() if before is None or v.number < before]
+        *_, previous, state = None, name, *(version.path for version in versions)
+        if state not in known:
+            if len(versions) > 1 and versions[-1].kind == ADDED and previous in known:
+                rows, so_far = self.spark.read.schema("id bigint").parquet(state), known[previous]
+            else:
+                rows = stored.read("id bigint", before) if versions else self.original(name)
+                so_far = None
+            known[state] = rows.agg(F.greatest(F.max("id"), F.lit(so_far))).first()[0]
+        return known[state] or 0
 
     def added(self, name: str) -> DataFrame:
         """The table's rows whose ids were not in the export."""
         return self[name].join(self.original(name), "id", "left_anti")
 
     def stored(self, name: str) -> StoredTable:
-        return StoredTable(self.spark, f"{self.root}/tables/{name}")
+        key = TARGET_TABLES[name].lineage or "id"
+        return self.table_at(f"tables/{name}", self.names.own(name).get(key, key))
 
     def archive(self, name: str) -> StoredTable:
-        return StoredTable(self.spark, f"{self.root}/archive/{name}")
+        return self.table_at(f"archive/{name}")
+
+    def report(self, name: str, key: str | None = None) -> StoredTable:
+        return self.table_at(f"reports/{name}", key)
 
-    def report(self, name: str) -> StoredTable:
-        return StoredTable(self.spark, f"{self.root}/reports/{name}")
+    def table_at(self, place: str, key: str | None = None) -> StoredTable:
+        """Any table below the root, laid out for lookups by ``key``."""
+        layout = Layout(key, self._rows_per_file)
+        return StoredTable(self.spark, f"{self.root}/{place}", layout, self._made)
 
     def checked(self, name: str, rows: DataFrame) -> DataFrame:
         """New ``rows`` in the table's columns and types. Raises on a row that breaks a rule."""
@@ -111,18 +131,53 @@ class Target:
             stored.replace(self._as_own(name, self.original(name)))
         return self._as_declared(name, stored.append(self._as_own(name, accepted), label))
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the table's next state and return it as stored."""
-        if name in self._shown:
-            raise ValueError(f"Only a part of {name} is shown, so it cannot be replaced.")
-        own = self._as_own(name, self._conformed(name, rows))
-        return self._as_declared(name, self.stored(name).replace(own))
+    def replace(self, name: str, rows: DataFrame, arrange: Transform | None = None) -> DataFrame:
+        """Make ``rows`` the table's next state and return it. ``arrange`` cuts it into parts."""
+        return self._write(name, rows, arrange, kept=())
+
+    def revise(
+        self,
+        name: str,
+        change: Transform,
+        columns: Sequence[str],
+        added: DataFrame | None = None,
+        arrange: Transform | None = None,
+    ) -> DataFrame:
+        """Let ``change`` set ``columns``, add the checked rows ``added``, and return the table.
+
+        ``change`` treats each row by itself and passes all other columns on. It is first tried on
+        the columns that it needs, and only the files in which it alters a value are written again.
+        If it alters nothing and nothing is added, nothing is written.
+        """
+        stored = self.stored(name)
+        if not stored.versions():
+            rows, kept = self[name], ()
+        else:
+            touched = self._files_altered(name, change, columns)
+            if not touched and (added is None or added.isEmpty()):
+                return self[name]
+            rows = self._as_declared(name, stored.read_files(touched, self._own_schema(name)))
+            kept = stored.files() - touched
+        revised = change(rows)
+        if added is not None:
+            revised = self._conformed(name, revised).unionByName(added)
+        written = self._write(name, revised, arrange, kept)
+        return self[name] if kept else written
+
+    def update(
+        self,
+        name: str,
+        changes: DataFrame,
+        added: DataFrame | None = None,
+        arrange: Transform | None = None,
+    ) -> DataFrame:
+        """:meth:`revise` with stored ``changes``: an ``id`` and new values for some columns."""
+        change = partial(update_from, changes=changes, on="id")
+        return self.revise(name, change, changes.drop("id").columns, added, arrange)
 
     def compact(self, name: str) -> None:
-        """Rewrite a table that has been appended to as one folder, which supersedes the others."""
-        versions = self.stored(name).versions()
-        if versions and versions[-1].kind != FULL:
-            self.replace(name, self[name])
+        """Fold a written table's files into few, each with its own range of lineage."""
+        compact(self.stored(name), self._own_schema(name))
 
     def remove(self, name: str, ids: DataFrame) -> None:
         """Move the rows whose ``id`` is in ``ids`` from the table to its archive."""
@@ -137,6 +192,21 @@ class Target:
         if not archive.has(label):
             archive.append(rows, label)
 
+    def _files_altered(self, name: str, change: Transform, columns: Sequence[str]) -> set[str]:
+        rows = self.located(name).withColumn(_BEFORE, F.struct(*columns))
+        after = F.struct(*columns).cast(rows.schema[_BEFORE].dataType)
+        altered = change(rows).where(after != F.col(_BEFORE))
+        return {file for (file,) in altered.select(FILE).distinct().collect()}
+
+    def _write(
+        self, name: str, rows: DataFrame, arrange: Transform | None, kept: Collection[str]
+    ) -> DataFrame:
+        if name in self._shown:
+            raise ValueError(f"Only a part of {name} is shown, so it cannot be replaced.")
+        conformed = self._conformed(name, rows)
+        own = self._as_own(name, arrange(conformed) if arrange else conformed)
+        return self._as_declared(name, self.stored(name).replace(own, kept=kept))
+
     def _as_exported(self, name: str) -> DataFrame:
         rows = self._exported[name]
         if renamed := self.names.own(name):
@@ -147,6 +217,9 @@ class Target:
                     raise SchemaMismatch(f"{name} should have a column {own} instead of {column}")
         return self._as_declared(name, rows)
 
+    def _own_schema(self, name: str) -> StructType:
+        return self._as_own(name, self.original(name)).schema
+
     def _as_declared(self, name: str, rows: DataFrame) -> DataFrame:
         renamed = self.names.declared(name)
         return rows.withColumnsRenamed(renamed) if renamed else rows

@@ -2,18 +2,27 @@
 
 Files cannot be updated in place, and overwriting them would lose the table if the job failed
 halfway. So every write goes to the next numbered folder, and counts once Spark has marked it
-complete. Nothing is ever removed. One process writes to a table at a time.
+complete. One process writes to a table at a time.
 """
 
+import re
+from collections.abc import Collection, Iterable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chartferry.operators.columns import ensure_columns, missing_columns
 from chartferry.sources import storage
+from chartferry.sources.layout import PART, Layout
 
-FULL, ADDED = "full", "added"
+FULL, ADDED, PATCHED = "full", "added", "patched"
+_KEPT = "_KEPT"
+# The end of a data file's path: its write's folder, its part if it has one, and its name.
+_FILE = r"[0-9]{6,}-[^/=]+/(?:[^/]+=[^/]+/)?[^/]+$"
+
+Schema = StructType | str | None
 
 
 class Version(NamedTuple):
@@ -36,9 +45,20 @@ def write_version(
     spark: SparkSession, writer: DataFrameWriter, folder: str, kind: str = FULL, label: str = ""
 ) -> Version:
     """Save ``writer``'s rows under the next number, passing over any that a failure left."""
+    return _save(writer, _next_path(spark, folder, kind, label))
+
+
+def file_name() -> Column:
+    """The file that a row of a stored table lies in, as :meth:`StoredTable.files` names it."""
+    return F.regexp_extract("_metadata.file_path", _FILE, 0)
+
+
+def _next_path(spark: SparkSession, folder: str, kind: str, label: str) -> str:
     taken = [_version(path).number for path in storage.glob(spark, f"{folder}/[0-9]*")]
-    name = f"{max(taken, default=0) + 1:06d}-{kind}-{label}".removesuffix("-")
-    path = f"{folder}/{name}"
+    return f"{folder}/{max(taken, default=0) + 1:06d}-{kind}-{label}".removesuffix("-")
+
+
+def _save(writer: DataFrameWriter, path: str) -> Version:
     writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(path)
     return _version(path)
 
@@ -50,11 +70,23 @@ def _version(path: str) -> Version:
 
 
 class StoredTable:
-    """A Parquet table: its last ``full`` folder, plus the ``added`` folders after that."""
-
-    def __init__(self, spark: SparkSession, folder: str):
+    """A Parquet table: its last ``full`` or ``patched`` folder, plus the ``added`` ones after it.
+
+    A patched folder replaces some files only, and lists the others in ``_KEPT``. The folders that
+    are written through this object are noted in ``made``, and nothing outside them is ever removed.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        layout: Layout = Layout(),
+        made: set[str] | None = None,
+    ):
         self.spark = spark
         self.folder = folder
+        self.layout = layout
+        self._made = set() if made is None else made
 
     def versions(self) -> list[Version]:
         return finished_versions(self.spark, self.folder)
@@ -65,23 +97,36 @@ class StoredTable:
 
     def labelled(self, label: str) -> DataFrame:
         """The rows of the finished write with this label."""
-        versions = finished_versions(self.spark, self.folder, label)
-        return self.spark.read.parquet(*(version.path for version in versions))
+        return self._read(v.path for v in finished_versions(self.spark, self.folder, label))
 
-    def read(self, schema: StructType | str | None = None, before: int | None = None) -> DataFrame:
+    def read(self, schema: Schema = None, before: int | None = None) -> DataFrame:
         """The table as it stands, or as it stood ``before`` the version of that number."""
         versions = [v for v in self.versions() if before is None or v.number < before]
-        start = max((v.number for v in versions if v.kind == FULL), default=0)
-        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(*(v.path for v in versions if v.number >= start))
+        start = _start(versions)
+        current = [version for version in versions if version.number >= start]
+        paths = [version.path for version in current]
+        if current and current[0].kind == PATCHED:
+            kept = storage.read_text(self.spark, f"{paths[0]}/{_KEPT}").split()
+            paths += [f"{self.folder}/{file}" for file in kept]
+        return self._read(paths, schema)
+
+    def files(self) -> set[str]:
+        """The files that hold the table, relative to its folder."""
+        return _files_of(self.read(StructType()))
+
+    def read_files(self, files: Collection[str], schema: Schema = None) -> DataFrame:
+        """The rows of some of :meth:`files`."""
+        if not files:
+            return self.read(schema).limit(0)
+        return self._read((f"{self.folder}/{file}" for file in files), schema)
 
     def append(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Add ``rows`` and return them as stored."""
-        return self._write(rows, ADDED, label)
+        return self._write(rows, ADDED, label, ())
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole table and return them as stored."""
-        return self._write(rows, FULL, "")
+    def replace(self, rows: DataFrame, label: str = "", kept: Collection[str] = ()) -> DataFrame:
+        """Make ``rows`` and the ``kept`` files the whole table, and return the rows as stored."""
+        return self._write(rows, PATCHED if kept else FULL, label, kept)
 
     def ensure_columns(self, wanted: dict[str, str]) -> list[str]:
         """Add the nullable columns that the table lacks, and name them. Case is ignored."""
@@ -91,6 +136,44 @@ class StoredTable:
             self.replace(ensure_columns(table, missing))
         return list(missing)
 
-    def _write(self, rows: DataFrame, kind: str, label: str) -> DataFrame:
-        version = write_version(self.spark, rows.write.format("parquet"), self.folder, kind, label)
-        return self.spark.read.schema(rows.schema).parquet(version.path)
+    def remove_superseded(self) -> list[str]:
+        """Remove what this run wrote and the table no longer needs, failed writes included.
+
+        Returns the paths of that sort which other runs wrote. They are safe to remove by hand.
+        Frames that were read before the last write cannot be used afterwards.
+        """
+        start, left = _start(self.versions()), []
+        older = storage.glob(self.spark, f"{self.folder}/[0-9]*")
+        names = [path.rsplit("/", 1)[1] for path in older if _version(path).number < start]
+        needed = self.files() if names else set()
+        in_use = {file.partition("/")[0] for file in needed}
+        for name in names:
+            folder, spare = f"{self.folder}/{name}", {name}
+            if name in in_use:
+                spare = _files_of(self._read([folder], StructType())) - needed
+            paths = [f"{self.folder}/{one}" for one in sorted(spare)]
+            if folder in self._made:
+                storage.remove(self.spark, paths)
+            else:
+                left += paths
+        return left
+
+    def _read(self, paths: Iterable[str], schema: Schema = None) -> DataFrame:
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(*paths, recursiveFileLookup=True)
+
+    def _write(self, rows: DataFrame, kind: str, label: str, kept: Collection[str]) -> DataFrame:
+        path, writer = _next_path(self.spark, self.folder, kind, label), self.layout.writer(rows)
+        self._made.add(path)
+        if kept:
+            storage.write_text(self.spark, f"{path}/{_KEPT}", "\n".join(sorted(kept)))
+            writer = writer.mode("append")
+        return self._read([_save(writer, path).path], rows.drop(PART).schema)
+
+
+def _start(versions: list[Version]) -> int:
+    return max((version.number for version in versions if version.kind != ADDED), default=0)
+
+
+def _files_of(rows: DataFrame) -> set[str]:
+    return {re.search(_FILE, path)[0] for path in rows.inputFiles()}

@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from chartferry.operators.columns import quoted
+from chartferry.operators.pruning import with_keys
 from chartferry.scratch import new_folder, released_afterwards, stage
 from chartferry.session import input_bytes
+from chartferry.settings import Settings
 
 REPLAY_BATCHES = 3
 REPLAY_FILE_BYTES = 16 << 20
@@ -58,9 +59,12 @@ def needed_by(
 ) -> DataFrame:
     """The rows of a large ``table`` whose ``column``, by default ``key``, the batch mentions.
 
-    Spark broadcasts the keys of a batch that is small enough, so the table is scanned but not
-    shuffled, and the joins that follow cost what the batch holds.
+    The keys reach the table's scan, so a small batch reads little of it, and the joins that follow
+    cost what the batch holds.
     """
-    column = column or key
-    keys = batch.select(key).toDF(column).dropna().distinct()
-    return table.join(keys, column, "left_semi").select(*map(quoted, table.columns))
+    return with_keys(table, column or key, batch.select(key))
+
+
+def compaction_is_due(batch: int, settings: Settings) -> bool:
+    """Whether a stream should fold its tables after the batch of this number, counted from 0."""
+    return (batch + 1) % settings.batches_per_compaction == 0

@@ -6,8 +6,9 @@ delivered twice harmless. No row is ever too late.
 
 from collections import ChainMap
 from dataclasses import replace
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,12 +16,16 @@ from chartferry.operators.grouping import total
 from chartferry.operators.joins import only_new
 from chartferry.plans.appointments import pending_appointments
 from chartferry.plans.patients import load_patients
+from chartferry.plans.upkeep import compact_tables, tidily
 from chartferry.run import Run, rehearsal
 from chartferry.schema.target import PATIENT_CHILDREN
 from chartferry.scratch import stage
 from chartferry.session import concurrently, together
+from chartferry.sources.compaction import compact
 from chartferry.sources.export import stack_of
-from chartferry.streaming.feeds import for_each_batch, needed_by, replay
+from chartferry.streaming.feeds import compaction_is_due, for_each_batch, needed_by, replay
+
+UNDATED = "quarantine/undated_appointments"
 
 
 def load_appointment_batch(run: Run, batch: DataFrame) -> None:
@@ -29,16 +34,18 @@ def load_appointment_batch(run: Run, batch: DataFrame) -> None:
 
     def load() -> None:
         target, key = run.target, F.col("appointment_id").cast("string")
-        narrowed = target.showing(
-            appointments=needed_by(batch, key, target["appointments"], "src_appointment_id"),
-            patients=needed_by(batch, "patient_id", target["patients"], "src_patient_id"),
+        loaded, owners = together(
+            run.spark,
+            lambda: _stored_keys(batch, key, target["appointments"], "src_appointment_id"),
+            lambda: _stored_keys(batch, "patient_id", target["patients"], "src_patient_id"),
         )
+        narrowed = target.showing(appointments=loaded, patients=owners)
         dated = visits.dropna(subset="start_at")
         new = pending_appointments(replace(run, target=narrowed), dated, keys_like=batch)
         target.append("appointments", stage(new))
 
     def set_aside() -> None:
-        quarantine = run.target.report("quarantine/undated_appointments")
+        quarantine = run.target.report(UNDATED, "appointment_id")
         undated = visits.where("start_at IS NULL")
         if quarantine.versions():
             undated = only_new(undated, quarantine.read(batch.schema), "appointment_id")
@@ -57,21 +64,38 @@ def load_patient_batch(run: Run, batch: DataFrame) -> None:
         "patient_allergy_tie": needed_by(charts, "patient_id", source["patient_allergy_tie"]),
     }
     stored = dict(zip(parts, concurrently(run.spark, stage, parts.values())))
-    loaded = needed_by(charts, "patient_id", run.target["patients"], "src_patient_id")
+    loaded = _stored_keys(charts, "patient_id", run.target["patients"], "src_patient_id")
     narrowed = ChainMap({"patient": charts, "person": persons}, stored, source)
     load_patients(replace(run, source=narrowed, target=run.target.showing(patients=loaded)))
 
 
+def _stored_keys(batch: DataFrame, key: str | Column, table: DataFrame, lineage: str) -> DataFrame:
+    """The ``id`` and ``lineage`` of the target rows that the batch mentions, looked up once."""
+    return stage(needed_by(batch, key, table.select("id", lineage), lineage))
+
+
 def follow_appointments(run: Run, feed: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep loading a stream of source appointments, each exactly once."""
-    progress = f"{run.target.root}/streams/appointments"
-    return for_each_batch(feed, lambda rows, _: load_appointment_batch(run, rows), progress, every)
+
+    def load(rows: DataFrame, batch: int) -> None:
+        load_appointment_batch(run, rows)
+        if compaction_is_due(batch, run.settings):
+            compact_tables(run, ["appointments"])
+            quarantine = run.target.report(UNDATED, "appointment_id")
+            tidily(quarantine, partial(compact, quarantine))
+
+    return for_each_batch(feed, load, f"{run.target.root}/streams/appointments", every)
 
 
 def follow_patients(run: Run, feed: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep loading a stream of source patients, with their three child tables in step."""
-    progress = f"{run.target.root}/streams/patients"
-    return for_each_batch(feed, lambda rows, _: load_patient_batch(run, rows), progress, every)
+
+    def load(rows: DataFrame, batch: int) -> None:
+        load_patient_batch(run, rows)
+        if compaction_is_due(batch, run.settings):
+            compact_tables(run, ["patients", *PATIENT_CHILDREN])
+
+    return for_each_batch(feed, load, f"{run.target.root}/streams/patients", every)
 
 
 def stream_appointment_load(spark: SparkSession, export_dir: str) -> DataFrame:

@@ -1,18 +1,22 @@
 """Tables that are kept current from rows that arrive in any order.
 
-A batch appends one row per key that it touched, and nothing is ever rewritten. Reading merges the
-rows of each key with an aggregation.
+A batch appends one row per key that it touched, and reading merges the rows of each key with an
+aggregation. Compacting stores the result of that merge in place of the batches.
 """
 
+from collections.abc import Iterable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chartferry.plans.patient_contacts import ELECTION_KEYS, election_candidates, translate_ties
+from chartferry.plans.upkeep import Outcome, tidily
 from chartferry.run import Run, rehearsal
 from chartferry.schema.table import column_types
-from chartferry.sources.versions import StoredTable
-from chartferry.streaming.feeds import for_each_batch, needed_by, replay, start
+from chartferry.sources.versions import ADDED, StoredTable
+from chartferry.streaming.feeds import compaction_is_due, for_each_batch, needed_by, replay, start
 
 DELETE = "delete"
 # A change feed's rows. Each carries the whole appointment; a higher version is a later change.
@@ -36,9 +40,14 @@ def follow_appointment_changes(
     A replayed batch stores the same versions again, which changes nothing.
     """
     table = _table(run, "appointment_changes")
+
+    def store(rows: DataFrame, batch: int) -> None:
+        table.append(rows)
+        if compaction_is_due(batch, run.settings):
+            compact_merged_tables(run, ["appointment_changes"])
+
     merged = _latest_changes(feed).writeStream.outputMode("update")
-    writer = merged.foreachBatch(lambda rows, _: table.append(rows))
-    return start(writer, f"{table.folder}/progress", every)
+    return start(merged.foreachBatch(store), f"{table.folder}/progress", every)
 
 
 def staged_appointments(run: Run) -> DataFrame:
@@ -62,6 +71,8 @@ def follow_referral_ties(run: Run, feed: DataFrame, every: str | None = None) ->
         links = election_candidates(translate_ties(ties, ends), run.settings)
         if not table.has(label := f"batch-{batch}"):
             table.append(_first_links(links.selectExpr("*", "1L AS links")), label)
+        if compaction_is_due(batch, run.settings):
+            compact_merged_tables(run, ["primary_contacts"])
 
     return for_each_batch(feed, merge, f"{table.folder}/progress", every)
 
@@ -84,7 +95,28 @@ def _first_links(links: DataFrame) -> DataFrame:
 
 
 def _table(run: Run, name: str) -> StoredTable:
-    return StoredTable(run.spark, f"{run.target.root}/streams/{name}")
+    return run.target.table_at(f"streams/{name}")
+
+
+_MERGES = {
+    "appointment_changes": (_latest_changes, APPOINTMENT_CHANGE),
+    "primary_contacts": (_first_links, _PRIMARY),
+}
+
+
+def compact_merged_tables(run: Run, names: Iterable[str] = tuple(_MERGES)) -> dict[str, Outcome]:
+    """Fold the batches of these streams' tables into one row per key.
+
+    Deletes stay, and the result takes the last batch's label, so a replay still changes nothing.
+    """
+
+    def fold(name: str) -> None:
+        (merge, ddl), table = _MERGES[name], _table(run, name)
+        if (last := table.versions()[-1]).kind == ADDED:
+            table.replace(merge(table.read(ddl)), last.label)
+
+    written = (name for name in names if _table(run, name).versions())
+    return {name: tidily(_table(run, name), partial(fold, name)) for name in written}
 
 
 def stream_primary_contacts(spark: SparkSession, export_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Streams that are stopped, started again and made to repeat a batch."""
 
+from dataclasses import replace
 from datetime import date, datetime
 from pathlib import Path
 
@@ -174,3 +175,48 @@ def test_a_very_late_change_counts_once_towards_its_own_day(make_run, tmp_path):
     monitors.follow_change_volume(run, feed.stream).awaitTermination()
     days = run.target.report(monitors.CHANGE_VOLUME).read().select("change_date", "changed_rows")
     assert bag(days) == bag([(date(2016, 1, 1), 2), (date(2024, 1, 1), 1)])
+
+
+def compacting_every_second_batch(run):
+    return replace(run, settings=replace(run.settings, batches_per_compaction=2))
+
+
+def test_a_load_compacts_its_tables_and_still_ignores_a_replay(make_run, tmp_path):
+    run = compacting_every_second_batch(make_run(appointments=[{"id": 10}]))
+    feed = Feed(run, tmp_path / "feed", SOURCE_TABLES["appointment"].ddl)
+    for key in (9, 1):
+        dated = {"appointment_id": key, "start_at": datetime(2020, 1, 1)}
+        feed.deliver(dated, {"appointment_id": -key})
+        loads.follow_appointments(run, feed.stream).awaitTermination()
+    quarantine = run.target.report(loads.UNDATED)
+    assert len(run.target.stored("appointments").versions()) == len(quarantine.versions()) == 1
+    forget_last_commit(run)
+    feed.deliver({"appointment_id": 5, "start_at": datetime(2020, 1, 1)})
+    loads.follow_appointments(run, feed.stream).awaitTermination()
+    loaded = run.target["appointments"].select("id", "src_appointment_id")
+    assert bag(loaded) == bag([(10, None), (11, "9"), (12, "1"), (13, "5")])
+    assert bag(quarantine.read().select("appointment_id")) == bag([(-9,), (-1,)])
+
+
+def test_compacted_primaries_do_not_count_a_replayed_tie_again(make_run, tmp_path):
+    contacts = [{"id": 8, "src_referral_id": 8, "contact_type_id": 3}]
+    run = make_run(patients=[{"id": 1, "src_patient_id": 70}], contacts=contacts)
+    run = compacting_every_second_batch(run)
+    feed = Feed(run, tmp_path / "feed", SOURCE_TABLES["patient_referrals_tie"].ddl)
+    for key in (5, 2):
+        feed.deliver({"patient_referrals_tie_id": key, "patient_id": 70, "referrals_id": 8})
+    merges.follow_referral_ties(run, feed.stream).awaitTermination()
+    forget_last_commit(run)
+    merges.follow_referral_ties(run, feed.stream).awaitTermination()
+    assert merges.primary_contacts(run).collect() == [(1, 3, 8, 2, 2)]
+    assert len(run.target.table_at("streams/primary_contacts").versions()) == 1
+
+
+def test_compacted_changes_keep_their_deletes(make_run, tmp_path):
+    run = compacting_every_second_batch(make_run())
+    feed = Feed(run, tmp_path / "feed", merges.APPOINTMENT_CHANGE)
+    for version, operation in ((3, "delete"), (1, "insert")):
+        feed.deliver({"appointment_id": 1, "version": version, "operation": operation})
+    merges.follow_appointment_changes(run, feed.stream).awaitTermination()
+    stored = run.target.table_at("streams/appointment_changes").read()
+    assert stored.select("version", "operation").collect() == [(3, "delete")]
