@@ -17,6 +17,8 @@ from pyspark import TaskContext
 CHUNK_BYTES = 1 << 20
 ROWS_PER_BATCH = 10_000
 LONGEST_NAME_BYTES = 255
+# An object's own time cannot be set. Cloud Storage's tools restore the one noted under this key.
+MODIFIED_KEY = "goog-reserved-file-mtime"
 
 
 class Folder:
@@ -39,20 +41,6 @@ class Folder:
             raise ValueError(f"path leaves its root: {relative!r}")
         return full
 
-    def entries(self, folder: str) -> Iterator[tuple[str, int | None]]:
-        """Name and size of everything directly in ``folder``. Folders have no size."""
-        full = f"{self.base}/{folder}".rstrip("/")
-        if not self.is_mounted:
-            listing = self.store.get_file_info(fs.FileSelector(full))
-            yield from ((info.base_name, info.size) for info in listing)
-            return
-        with os.scandir(full) as listing:
-            for entry in listing:
-                if entry.is_dir(follow_symlinks=False):
-                    yield entry.name, None
-                elif entry.is_file():
-                    yield entry.name, entry.stat().st_size
-
     def holds(self, path: str) -> bool:
         """Whether a file lies at ``path``. None does under a name that is too long to create."""
         if self.is_mounted and len(os.fsencode(os.path.basename(path))) > LONGEST_NAME_BYTES:
@@ -80,8 +68,9 @@ class Folder:
             self._discard(_unfinished(path, lost))
         unfinished, digest = _unfinished(path, attempt), hashlib.sha1(usedforsecurity=False)
         self.store.create_dir(path.rpartition("/")[0])
+        noted = None if modified_ns is None else {MODIFIED_KEY: str(modified_ns // 10**9)}
         try:
-            with self.store.open_output_stream(unfinished, compression=None) as stream:
+            with self.store.open_output_stream(unfinished, None, metadata=noted) as stream:
                 for chunk in chunks:
                     stream.write(chunk)
                     digest.update(chunk)
@@ -105,26 +94,13 @@ def _unfinished(path: str, attempt: int) -> str:
     return f"{folder}/.{tag}.{attempt}.unfinished"
 
 
-def walk(root: Folder, path: str, size: int | None, *, budget: int) -> Iterator[tuple]:
-    """List below folder ``path``, descending until ``budget`` entries have been seen.
-
-    Folders not opened by then come back without a size, for other tasks to take. A ``path``
-    that has a size is a file, and is passed on.
-    """
-    if size is not None:
-        yield path, size
-        return
-    waiting, seen = [path], 0
-    while waiting and seen <= budget:
-        folder = waiting.pop()
-        for name, length in root.entries(folder):
-            seen += 1
-            found = f"{folder}/{name}" if folder else name
-            if length is None and seen <= budget:
-                waiting.append(found)
-            else:
-                yield found, length
-    yield from ((folder, None) for folder in waiting)
+def measure(root: Folder, *row: object, place: int) -> Iterator[tuple]:
+    """Add the size of the file that ``row`` names at ``place``, or null if it has none."""
+    try:
+        size = root.store.get_file_info(root.path(row[place])).size
+    except (OSError, ValueError):
+        size = None
+    yield *row, size
 
 
 def copy(source: Folder, target: Folder, *row: object, keep_identical: bool) -> Iterator[tuple]:

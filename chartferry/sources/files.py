@@ -11,45 +11,58 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from chartferry.functions.dates import seconds_between, timestamp_literal
 from chartferry.functions.files import base_name, is_in_place
 from chartferry.operators.columns import map_columns, union_all
+from chartferry.operators.packing import pack_by_weight
 from chartferry.scratch import new_folder, stage
 from chartferry.session import task_count
-from chartferry.sources import file_tasks, storage
+from chartferry.sources import file_tasks, listing_tasks, storage
 from chartferry.sources.export import Export
+from chartferry.sources.listing_tasks import SortedNames
 
 # Executors then need no installed copy of this package.
 cloudpickle.register_pickle_by_value(file_tasks)
+cloudpickle.register_pickle_by_value(listing_tasks)
 
 ENTRIES_PER_DESCENT = 20_000
-# A row of a copy plan is tiny next to the work it causes, so tasks get few of them.
+# A path is tiny next to the work it causes, so tasks get few of them.
 PLAN_BYTES_PER_TASK = 2 << 20
+FILES_PER_TASK = 20_000
+FILE_BYTES_PER_TASK = 4 << 30
 
-_LISTING = "file_path string, size_bytes bigint"
+_LISTING = "file_path string, size_bytes bigint, after string, until string"
+_SOURCE_BYTES = "_source_bytes"
 _OUTCOME = "status string, size_bytes bigint, sha1 string, detail string"
 
 
-def list_folder(spark: SparkSession, root: str, budget: int = ENTRIES_PER_DESCENT) -> DataFrame:
+def list_folder(
+    spark: SparkSession,
+    root: str,
+    budget: int = ENTRIES_PER_DESCENT,
+    names: SortedNames | None = None,
+) -> DataFrame:
     """``file_path`` and ``size_bytes`` of every file below ``root``, at any depth.
 
-    Spark's own file source would omit empty and hidden files, and lists on one machine's memory.
-    Here tasks share out the folders. One that meets more than ``budget`` entries below a folder
-    hands the unopened rest back, so a large subtree is shared out again.
+    Spark's own file source would omit empty and hidden files, and lists in one machine's memory.
+    Here a task that meets more than ``budget`` entries hands the rest back to be shared out again,
+    be it a deep subtree or one flat folder; see :mod:`listing_tasks`. ``names`` lists a store by
+    ranges, and need not be given for S3 and Cloud Storage.
     """
+    names = names or listing_tasks.sorted_names_of(storage.qualified(spark, root))
 
-    def walk(entries: DataFrame, limit: int) -> DataFrame:
-        action = partial(file_tasks.walk, budget=limit)
+    def walk(entries: DataFrame, descend: bool) -> DataFrame:
+        action = partial(listing_tasks.walk, budget=budget, names=names, descend=descend)
         return _for_each_row(entries, action, [root], StructType.fromDDL(_LISTING))
 
-    top = spark.range(1, numPartitions=1).selectExpr("'' file_path", "bigint(NULL) size_bytes")
-    entries, passes = walk(top, 0), []
+    top = spark.range(1, numPartitions=1).selectExpr("'' path", "bigint(NULL) size", "'' after")
+    entries, passes = walk(top, descend=False), []
     while not passes or not entries.isEmpty():
-        shared_out = entries.repartition(task_count(entries, PLAN_BYTES_PER_TASK), "file_path")
-        listed = stage(walk(shared_out, budget))
-        passes.append(listed.where("size_bytes IS NOT NULL"))
+        tasks = task_count(entries, PLAN_BYTES_PER_TASK)
+        listed = stage(walk(entries.repartition(tasks, "file_path", "after"), descend=True))
+        passes.append(listed.where("size_bytes IS NOT NULL").select("file_path", "size_bytes"))
         entries = listed.where("size_bytes IS NULL")
     return union_all(passes)
 
@@ -59,6 +72,19 @@ def list_exported(file_store: DataFrame) -> DataFrame:
     return map_columns(file_store, "file_path", size_bytes=F.length("file_bytes").cast("bigint"))
 
 
+def by_file_bytes(files: DataFrame, root: str, path: str) -> DataFrame:
+    """``files`` in tasks that each get about as many bytes to read, whatever the files' sizes.
+
+    The sizes are asked of the store first, which costs little next to reading the files.
+    """
+    schema = StructType([*files.schema, StructField(_SOURCE_BYTES, LongType())])
+    shared_out = files.repartition(task_count(files, PLAN_BYTES_PER_TASK))
+    measure = partial(file_tasks.measure, place=files.columns.index(path))
+    sized = _for_each_row(shared_out, measure, [root], schema)
+    packed = pack_by_weight(sized, _SOURCE_BYTES, FILE_BYTES_PER_TASK, FILES_PER_TASK)
+    return packed.drop(_SOURCE_BYTES)
+
+
 def copy_files(
     plan: DataFrame,
     source_root: str,
@@ -76,7 +102,7 @@ def copy_files(
     paths = ["source_path", "target_path"]
     ordered = plan.select(*(name for name in plan.columns if name not in paths), *paths)
     schema = StructType(ordered.schema.fields + StructType.fromDDL(_OUTCOME).fields)
-    shared_out = ordered.repartition(task_count(plan, PLAN_BYTES_PER_TASK), "target_path")
+    shared_out = by_file_bytes(ordered, source_root, "source_path")
     action = partial(file_tasks.copy, keep_identical=keep_identical)
     return store(_for_each_row(shared_out, action, [source_root, target_root], schema))
 
@@ -95,7 +121,7 @@ def hash_files(files: DataFrame, root: str, path: str = "file_path") -> DataFram
     """``files`` with the ``sha1`` of all bytes at each ``path``, or null where no file lies."""
     ordered = files.select(*(name for name in files.columns if name != path), path)
     schema = StructType(ordered.schema.fields + StructType.fromDDL("sha1 string").fields)
-    shared_out = ordered.repartition(task_count(files, PLAN_BYTES_PER_TASK))
+    shared_out = by_file_bytes(ordered, root, path)
     return stage(_for_each_row(shared_out, file_tasks.hash_file, [root], schema))
 
 

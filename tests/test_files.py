@@ -6,9 +6,13 @@ from pathlib import Path
 from unittest.mock import Mock, patch
 
 import pytest
+from pyspark.sql import functions as F
 
-from chartferry.sources.file_tasks import Folder, walk
+from chartferry.operators.packing import pack_by_weight
+from chartferry.scratch import stage
+from chartferry.sources.file_tasks import MODIFIED_KEY, Folder
 from chartferry.sources.files import copy_files, list_folder, unpack_files
+from chartferry.sources.listing_tasks import Entry, walk
 from tests.comparison import bag
 from tests.exports import stored_file
 
@@ -130,6 +134,46 @@ def test_a_retried_task_clears_what_the_lost_attempt_left(tmp_path):
 
 def test_a_remote_store_is_written_and_listed_like_a_mount():
     folder = Folder("mock:///bucket")
-    folder.write(folder.path("a/b/c"), [b"12", b"3"], 0)
-    assert list(walk(folder, "", None, budget=10)) == [("a/b/c", 3)]
+    folder.write(folder.path("a/b/c"), [b"12", b"3"], 7 * 10**9)
+    assert list(walk(folder, *Entry("", after=""), budget=10)) == [Entry("a/b/c", 3)]
+    assert folder.store.open_input_stream(folder.path("a/b/c")).metadata() == {MODIFIED_KEY: b"7"}
     assert folder.fingerprint(folder.path("a/b/c")) == (3, hashlib.sha1(b"123").hexdigest())
+
+
+def loads_of_tasks(rows, weight: str) -> list[tuple[int, int]]:
+    """The rows and the weight of each ``task``, none of which may be out of balance."""
+    loads = rows.groupBy("task").agg(F.count("*"), F.coalesce(F.sum(weight), F.lit(0))).drop("task")
+    loads = list(map(tuple, loads.collect()))
+    mean = sum(total for _, total in loads) / len(loads)
+    assert all(count == 1 or total <= 2 * mean for count, total in loads)
+    return loads
+
+
+def test_a_few_huge_files_do_not_meet_in_one_task(spark, tmp_path):
+    sizes = [4_000_000, *[400_000] * 9, *[100_000] * 20, *range(100)]
+    source = make_tree(tmp_path / "source", {str(n): bytes(size) for n, size in enumerate(sizes)})
+    pairs = [(str(n), f"to/{n}") for n in range(len(sizes) + 3)]
+    plan = spark.createDataFrame(pairs, "source_path string, target_path string")
+
+    def with_task(report):
+        return stage(report.withColumn("task", F.spark_partition_id()))
+
+    report = copy_files(plan, source, str(tmp_path / "target"), store=with_task)
+    loads = loads_of_tasks(report, "size_bytes")
+    assert (1, sizes[0]) in loads
+    assert [sum(column) for column in zip(*loads)] == [len(pairs), sum(sizes)]
+
+
+@pytest.mark.parametrize(
+    ("weight", "tasks"), [("NULL", 20), ("1000", 40), ("bigint(1e6 / (id + 1))", 80)]
+)
+def test_packing_makes_enough_tasks_for_rows_and_weight(spark, weight, tasks):
+    rows = spark.range(4_000).selectExpr(f"bigint({weight}) AS weight")
+    packed = pack_by_weight(rows, "weight", weight_per_task=100_000, rows_per_task=200)
+    loads = loads_of_tasks(packed.withColumn("task", F.spark_partition_id()), "weight")
+    assert len(loads) >= tasks and max(loads)[0] <= 200
+    assert sum(count for count, _ in loads) == 4_000
+
+
+def test_an_empty_plan_copies_nothing(spark, tmp_path):
+    assert copy(spark, [], str(tmp_path), str(tmp_path / "target")) == {}
