@@ -25,15 +25,18 @@ from chartferry.plans.dry_run import forecast_loads
 from chartferry.plans.practice import STEPS, run_migration, summarise_target
 from chartferry.plans.sound_records import load_sound_records
 from chartferry.plans.trial import sample_source
+from chartferry.plans.upkeep import Outcome, compact_tables, refresh_target
 from chartferry.repairs import appointments, patients, removal
 from chartferry.run import Run, open_run
 from chartferry.schema.source import SOURCE_TABLES
 from chartferry.schema.target import TARGET_TABLES
 from chartferry.scratch import released_afterwards
-from chartferry.session import build_session, concurrently
+from chartferry.session import build_session
 from chartferry.settings import Settings
 from chartferry.sources import publishing, transfer
 from chartferry.sources.database import Database
+from chartferry.sources.dated_rows import impossible_dates
+from chartferry.sources.dump import import_dump
 from chartferry.sources.export import Export, write_export
 from chartferry.streaming import loads, merges, monitors
 from chartferry.streaming.feeds import drop_folder
@@ -81,9 +84,18 @@ STREAMS = {
 
 
 def extract(spark: SparkSession, args: Namespace) -> None:
-    """Copy the source's or the target's database to an export folder."""
+    """Copy the source's or the target's database, or a dump of it, to an export folder."""
     tables, names = SIDES[args.side].values(), args.settings.target_names
-    transfer.extract_tables(_database(spark, args.side), tables, args.folder, names)
+    if args.dump:
+        transfer.extract_dump(spark, args.dump, tables, args.folder, names)
+    else:
+        transfer.extract_tables(_database(spark, args.side), tables, args.folder, names)
+
+
+def convert(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Turn every table of any MySQL dump into Parquet, and show the dates that are not real."""
+    import_dump(spark, args.dump, args.folder)
+    return impossible_dates(spark, args.folder)
 
 
 def migrate(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -146,9 +158,15 @@ def follow(spark: SparkSession, args: Namespace) -> None:
     job(_run(spark, args), feed, args.every).awaitTermination()
 
 
+def refresh(spark: SparkSession, args: Namespace) -> None:
+    """Bring statuses, surgery dates and primary contacts up to date, in the files that need it."""
+    _print_outcomes(refresh_target(_run(spark, args)))
+
+
 def compact(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite each table that loads and streams have appended to as one folder."""
-    concurrently(spark, _run(spark, args).target.compact, TARGET_TABLES)
+    """Fold the batches that loads and streams have appended into few files, sorted by lineage."""
+    run = _run(spark, args)
+    _print_outcomes(compact_tables(run) | merges.compact_merged_tables(run))
 
 
 def search(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -189,6 +207,11 @@ def parser() -> ArgumentParser:
     own = command(extract, _setting_arguments)
     own.add_argument("side", choices=SIDES)
     own.add_argument("folder")
+    own.add_argument("--dump", metavar="FILE", help="read this MySQL dump, not the live database")
+
+    own = command(convert, _result_arguments)
+    own.add_argument("dump")
+    own.add_argument("folder")
 
     own = command(migrate, _run_arguments, _root_arguments, _result_arguments)
     own.add_argument("--steps", nargs="+", choices=STEPS, default=list(STEPS))
@@ -197,6 +220,7 @@ def parser() -> ArgumentParser:
     own.add_argument("--waive", nargs="+", default=[], metavar="COLUMN", help="values to leave out")
 
     command(admit, _run_arguments, _result_arguments)
+    command(refresh, _run_arguments)
     command(compact, _run_arguments)
     command(report, _run_arguments, _result_arguments).add_argument("name", choices=REPORTS)
 
@@ -308,6 +332,13 @@ def _run(spark: SparkSession, args: Namespace) -> Run:
     return open_run(spark, *folders, args.settings, args.enforce_widths)
 
 
+def _print_outcomes(outcomes: dict[str, Outcome]) -> None:
+    for name, (kept, written, replaced, left_over) in outcomes.items():
+        print(f"{name}: {kept} files kept, {replaced} replaced by {written}")
+        for path in left_over:
+            print(f"  no longer needed: {path}")
+
+
 def _roots(args: Namespace) -> FileRoots:
     return FileRoots(args.attachments, args.patient_files, args.quarantine)
 

@@ -39,6 +39,12 @@ def real_date(text: Column) -> Column:
     return F.when(text.rlike(r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), text.try_cast("date"))
 
 
+def real_timestamp(text: Column) -> Column:
+    """The wall-clock time that ``text`` spells as a real date and any time of day, or null."""
+    form = r"\A(?!0000)[0-9]{4}(-[0-9]{2}){2}( [0-9]{2}(:[0-9]{2}){2}(\.[0-9]{1,6})?)?\z"
+    return F.when(text.rlike(form), text.try_cast("timestamp_ntz"))
+
+
 def repair_zero_date(text: Column, fallback: Column) -> Column:
     """Read a date stored as text; the database's zero date takes ``fallback``."""
     return F.when(text == ZERO_DATE, fallback).otherwise(real_date(text))
