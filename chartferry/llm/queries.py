@@ -7,6 +7,7 @@ from chartferry.llm.corpus import in_fold, read_table, utf8
 from chartferry.llm.crf import ChainModel
 from chartferry.llm.decontamination import find_contamination
 from chartferry.llm.embedding_dedup import embedding_groups
+from chartferry.llm.fill_in_middle import fill_in_middle, restore_texts
 from chartferry.llm.html_extraction import extract_main_text, train_block_tree
 from chartferry.llm.license_scan import scan_licenses
 from chartferry.llm.lm_scoring import score_texts, train_language_model
@@ -15,10 +16,13 @@ from chartferry.llm.quality import score_quality, train_quality_model
 from chartferry.llm.secret_scan import RULES, scan_secrets, span_list
 from chartferry.llm.simhash import simhash_groups
 from chartferry.llm.suffix_dedup import remove_repeated_spans
+from chartferry.llm.token_files import load_tokenizer, read_token_files, write_token_files
+from chartferry.scratch import new_folder
 
 # The folds that are kept out of training, so that the models can be judged on them.
 QUALITY_HOLD_OUT = {"fold": 1, "folds": 3}
 LANGUAGE_HOLD_OUT = {"fold": 2, "folds": 7}
+END_OF_DOCUMENT = 2
 
 
 def embedding_duplicates(spark: SparkSession, corpus_dir: str) -> DataFrame:
@@ -135,3 +139,24 @@ def page_texts(spark: SparkSession, corpus_dir: str) -> DataFrame:
     extracted = extract_main_text(read_table(spark, corpus_dir, "pages"), train_block_tree())
     n_chars = F.length("text").cast("long").alias("n_chars")
     return extracted.select("page_id", "url", "text", n_chars)
+
+
+def token_file_contents(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Write all documents as token files; read back each one's place and a checksum of its ids."""
+    docs, folder = read_table(spark, corpus_dir, "documents"), new_folder(spark, "tokens")
+    write_token_files(docs, folder, load_tokenizer(), END_OF_DOCUMENT)
+    stored = read_token_files(spark, folder, packed=True)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
+
+
+def infilling_examples(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """How every document is cut, with digests of the rearranged text and of the restored one."""
+    return restore_texts(fill_in_middle(read_table(spark, corpus_dir, "documents"))).select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("fim_text", 256).alias("output_sha256"),
+        F.sha2("restored_text", 256).alias("restored_sha256"),
+    )
