@@ -18,8 +18,13 @@ class Split:
 Tree = Split | bool
 
 
-def grow_tree(features: np.ndarray, labels: np.ndarray, max_depth: int, min_leaf: int) -> Tree:
-    """Fit boolean ``labels``. Among equally good splits, the earliest feature wins."""
+def grow_tree(
+    features: np.ndarray, labels: np.ndarray, max_depth: int, min_leaf: int, min_gain: int = 0
+) -> Tree:
+    """Fit boolean ``labels``. Among equally good splits, the earliest feature wins.
+
+    A subtree is pruned unless it puts right ``min_gain`` rows for each of its splits.
+    """
     majority = bool(2 * labels.sum() >= len(labels))
     if max_depth == 0 or labels.all() or not labels.any():
         return majority
@@ -30,10 +35,12 @@ def grow_tree(features: np.ndarray, labels: np.ndarray, max_depth: int, min_leaf
         return majority
     goes_low = features[:, feature] <= threshold
     low, high = (
-        grow_tree(features[side], labels[side], max_depth - 1, min_leaf)
+        grow_tree(features[side], labels[side], max_depth - 1, min_leaf, min_gain)
         for side in (goes_low, ~goes_low)
     )
-    return low if low == high else Split(feature, threshold, low, high)
+    tree = low if low == high else Split(feature, threshold, low, high)
+    gain = np.sum(labels != majority) - np.sum(labels != classify(tree, features))
+    return tree if gain >= min_gain * _splits(tree) else majority
 
 
 def classify(tree: Tree, features: np.ndarray) -> np.ndarray:
@@ -44,6 +51,10 @@ def classify(tree: Tree, features: np.ndarray) -> np.ndarray:
     return np.where(goes_low, classify(tree.low, features), classify(tree.high, features))
 
 
+def _splits(tree: Tree) -> int:
+    return 0 if isinstance(tree, bool) else 1 + _splits(tree.low) + _splits(tree.high)
+
+
 def _best_cut(values: np.ndarray, labels: np.ndarray, min_leaf: int) -> tuple[float, float]:
     order = np.argsort(values)
     ordered, ones = values[order], np.cumsum(labels[order])

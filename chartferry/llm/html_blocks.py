@@ -6,7 +6,19 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
+from chartferry.llm.html_hints import (
+    ARTICLE,
+    DOUBTFUL,
+    HEADINGS,
+    LIKELY,
+    PLAIN,
+    UNMARKED,
+    Hints,
+    read_hints,
+)
+
 # Element names by how they bear on a page's text.
+PROSE = set("blockquote caption dd dt figcaption li p pre".split())
 _INLINE = set(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark nobr "
     "picture q ruby s samp small source span strike strong sub sup time tt u var wbr".split()
@@ -17,73 +29,55 @@ _RAW = {
     for name in "iframe noembed noframes noscript script style textarea title".split()
 }
 _UNSEEN = set("audio button canvas datalist object select svg template video".split())
-_FURNITURE = set("aside dialog footer form header menu nav search".split())
 _CLOSED_BY_NEXT = set("a dd dt li option p td th tr".split())
-_HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
-_LAYOUT = set("article aside div footer form header main nav section td".split())
-
-PLAIN, MAIN, ARTICLE = range(3)
-
-# Words in a class, id or role that mark the page's main part, its article, and what surrounds it.
-_ZONE_HINTS = dict.fromkeys(("content", "main"), MAIN) | dict.fromkeys(
-    ("article", "entry", "post", "story"), ARTICLE
-)
-_FURNITURE_HINTS = set(
-    "ad ads adsbygoogle advert advertisement advertising adverts alert aside banner breadcrumb "
-    "breadcrumbs comment commentlist comments complementary consent contentinfo cookie cookies "
-    "copyright dialog disclaimer discussion disqus foot footer gdpr header login masthead menu "
-    "modal nav navbar navigation newsletter notice overlay pager pagination popup promo "
-    "recommended related replies reply respond responses search share sharing side sidebar signup "
-    "social sponsor sponsored subscribe tags toolbar topbar widget widgets".split()
-)
-# A class such as "has-sidebar" or "tag-social" describes something other than its element.
-_DESCRIBES_OTHERS = ("category", "has", "no", "tag", "with", "without")
+_WITHOUT_ZONE = {*_INLINE, *PROSE, *HEADINGS}
 
 _MARKUP = re.compile(
     r"""<(?:(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?"""
     r"|!--(?:-?>|.*?(?:--!?>|\Z))|[!?/][^>]*+>?)",
     re.DOTALL,
 )
-_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
-_HINT_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _ENDLESS_NUMBER = re.compile(r"&#0*+[0-9]{8,}")
+# Thai, kana and ideographs, which are written without spaces. Two of them count as a word.
+_UNSPACED = re.compile("[\U00000e01-\U00000e5b\U00003041-\U000030ff\U00003400-\U00009fff]+")
 
 
-@dataclass(slots=True)
-class Region:
-    """An element that is marked as furniture, with what it turned out to hold."""
-
-    outer: "Region | None"
-    may_wrap_page: bool
-    words: int = 0
-    holds_article: bool = False
-    is_furniture: bool = True
-
-
-@dataclass(slots=True)
-class Place:
-    """An open element, with what it inherits from those around it."""
+@dataclass(slots=True, eq=False, repr=False)
+class Element:
+    """An element, with what it inherits. It holds the page's blocks from ``first`` to ``end``."""
 
     name: str = ""
-    block_name: str = ""
-    # The innermost layout element, and the innermost one around the element of ``block_name``.
-    layout: int = 0
-    container: int = 0
-    in_link: bool = False
+    parent: "Element | None" = None
+    # For an inline element, the block-level one that it lies in.
+    holder: "Element | None" = None
+    # A number for the names and classes of all elements down to this one.
+    path: int = 0
     zone: int = PLAIN
+    opens_article: bool = False
+    # An inline element inherits the marks of inline ones. A block-level one has only its own, and
+    # knows the innermost ``region`` that is at least likely furniture, and the innermost doubtful.
+    mark: int = UNMARKED
+    region: "Element | None" = None
+    doubt: "Element | None" = None
+    in_link: bool = False
     unseen: bool = False
-    region: Region | None = None
+    first: int = 0
+    end: int = 0
+
+    @property
+    def block_level(self) -> "Element":
+        return self.holder or self
 
 
 @dataclass(slots=True)
 class Block:
-    """The text between two block-level tags."""
+    """The text between two block-level tags. An ``inline_mark`` covers every word of it."""
 
     text: str
     words: int
     link_density: float
-    place: Place
+    element: Element
+    inline_mark: int
 
 
 def text_blocks(page: str) -> list[Block]:
@@ -112,36 +106,35 @@ def _tokens(page: str) -> Iterator[tuple[str, bool, str, str]]:
 
 class _Flattener:
     def __init__(self):
-        self._open, self._depths, self._elements = [Place()], Counter(), 0
-        self._blocks, self._regions, self._titled_layout = [], [], None
-        self._parts, self._linked = [], []
+        self._open, self._depths, self._blocks = [Element()], Counter(), []
+        self._parts, self._linked, self._marks = [], [], set()
+        self._hints: dict[tuple[str, str], Hints] = {}
+        self._paths: dict[tuple, int] = {}
 
     def add_text(self, text: str) -> None:
-        place = self._open[-1]
-        if text and not place.unseen:
+        element = self._open[-1]
+        if text and not element.unseen:
             if "&" in text:
                 text = html.unescape(_ENDLESS_NUMBER.sub("&#65533", text))
             self._parts.append(text)
-            if place.in_link:
+            if element.in_link:
                 self._linked.append(text)
+            if not text.isspace():
+                self._marks.add(element.mark if element.holder else UNMARKED)
 
     def open(self, name: str, attributes: str) -> None:
         if name == "br":
             self.add_text(" ")
-        elif name in _CLOSED_BY_NEXT and name in (self._open[-1].name, self._open[-1].block_name):
-            self.close(name)
-        if name not in _INLINE:
-            # Bare text beside other blocks shares their container.
-            self._open[-1].container = self._open[-1].layout
+        elif name not in _INLINE:
             self._end_block()
-            if self._open[-1].block_name == "p":
+            if self._open[-1].block_level.name == "p":
                 self.close("p")
+        outer = self._open[-1]
+        if name in _CLOSED_BY_NEXT and name in (outer.name, outer.block_level.name):
+            self.close(name)
         if name in _VOID or attributes.endswith(("/",) if name in _UNSEEN else (" /", '"/', "'/")):
             return
-        place = self._enter(name, attributes)
-        if place.region is not self._open[-1].region:
-            self._end_block()
-        self._open.append(place)
+        self._open.append(self._enter(name, attributes))
         self._depths[name] += 1
 
     def close(self, name: str) -> None:
@@ -152,74 +145,44 @@ class _Flattener:
             self._end_block()
         wanted = self._depths[name] - 1
         while self._depths[name] > wanted >= 0:
-            if self._open[-1].region is not self._open[-2].region:
-                self._end_block()
+            self._open[-1].end = len(self._blocks)
             self._depths[self._open.pop().name] -= 1
 
     def finish(self) -> list[Block]:
-        """A form or hinted element that holds the article and most words only wraps the page."""
         self._end_block()
-        for region in reversed(self._regions):
-            if region.outer:
-                region.outer.words += region.words
-                region.outer.holds_article |= region.holds_article
-        total = sum(block.words for block in self._blocks)
-        for region in self._regions:
-            wraps = region.may_wrap_page and region.holds_article and 2 * region.words > total
-            region.is_furniture = not wraps or bool(region.outer and region.outer.is_furniture)
+        for element in self._open:
+            element.end = len(self._blocks)
         return self._blocks
 
-    def _enter(self, name: str, attributes: str) -> Place:
-        outer = self._open[-1]
-        hints, hidden, is_link = _read(name, attributes) if attributes else (set(), False, False)
-        if name in ("html", "body") or outer.block_name == "pre":
-            hints = set()
-        marks = hints & _FURNITURE_HINTS | {name} & _FURNITURE
-        inline = name in _INLINE
-        zones = (PLAIN if inline else _ZONE_HINTS.get(word, PLAIN) for word in {name} | hints)
-        zone = max(outer.zone, *zones)
-        if zone == ARTICLE or self._depths["main"]:
-            marks.discard("header")
-        region = outer.region
-        if marks:
-            region = Region(region, may_wrap_page=name == "form" or name not in _FURNITURE)
-            self._regions.append(region)
-        if region and name in ("h1", "main"):
-            region.holds_article = True
-        if name == "h1":
-            self._titled_layout = outer.layout
-        is_chapter = name == "section" and outer.layout == self._titled_layout
-        self._elements += 1
-        return Place(
-            name,
-            block_name=outer.block_name if inline else name,
-            layout=self._elements if name in _LAYOUT and not is_chapter else outer.layout,
-            container=outer.container if inline else outer.layout,
-            in_link=outer.in_link or (name == "a" and is_link),
-            zone=zone,
-            unseen=outer.unseen or hidden or name in _UNSEEN,
-            region=region,
-        )
+    def _enter(self, name: str, attributes: str) -> Element:
+        outer, first = self._open[-1], len(self._blocks)
+        if (hints := self._hints.get((name, attributes))) is None:
+            hints = self._hints[name, attributes] = read_hints(name, attributes)
+        mark = UNMARKED if outer.block_level.name == "pre" else hints.mark
+        element = Element(name, outer.block_level, zone=outer.zone, mark=mark, first=first)
+        element.in_link = outer.in_link or hints.is_link
+        element.unseen = outer.unseen or hints.is_hidden or name in _UNSEEN
+        if name in _INLINE:
+            element.holder = outer.block_level
+            element.mark = max(mark, outer.mark) if outer.holder else mark
+            return element
+        if name not in _WITHOUT_ZONE:
+            element.zone, element.opens_article = max(outer.zone, hints.zone), hints.zone == ARTICLE
+        if hints.is_header and (element.zone == ARTICLE or self._depths["main"]):
+            element.mark = UNMARKED
+        element.region = element if element.mark >= LIKELY else element.parent.region
+        element.doubt = element if element.mark == DOUBTFUL else element.parent.doubt
+        # Paragraphs of two article elements do not belong together, however alike those are.
+        step = element.parent.path, hints.style, name == "article" and first
+        element.path = self._paths.setdefault(step, len(self._paths) + 1)
+        return element
 
     def _end_block(self) -> None:
         if self._parts and (words := "".join(self._parts).split()):
-            text, place = " ".join(words), self._open[-1]
+            text, element = " ".join(words), self._open[-1].block_level
             linked = sum(map(len, " ".join(self._linked).split()))
             density = linked / (len(text) - len(words) + 1)
-            self._blocks.append(Block(text, len(words), density, place))
-            if place.region:
-                place.region.words += len(words)
-        self._parts, self._linked = [], []
-
-
-def _read(element: str, attributes: str) -> tuple[set[str], bool, bool]:
-    """An element's hint words, whether it is hidden, and whether it has a link target."""
-    values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
-    if element in _HEADINGS:
-        # The id of a heading only repeats its words, as in "related-work".
-        values.pop("id", None)
-    names = " ".join(values.get(key, "") for key in ("class", "id", "role", "itemprop")).split()
-    phrases = ([word.lower() for word in _HINT_WORD.findall(name)] for name in names)
-    hints = {w for words in phrases if words and words[0] not in _DESCRIBES_OTHERS for w in words}
-    hidden = "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
-    return hints, hidden, "href" in values
+            unspaced = 0 if text.isascii() else sum(map(len, _UNSPACED.findall(text)))
+            count = len(words) + unspaced // 2
+            self._blocks.append(Block(text, count, density, element, min(self._marks)))
+        self._parts, self._linked, self._marks = [], [], set()

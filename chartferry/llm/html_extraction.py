@@ -1,5 +1,7 @@
 """The main text of web pages, from shallow features of their blocks (Kohlschütter et al., 2010)."""
 
+import random
+import re
 from functools import partial
 from itertools import compress, pairwise
 from pathlib import Path
@@ -13,33 +15,40 @@ from chartferry.llm.arrays import bounds_of
 from chartferry.llm.batches import with_fields
 from chartferry.llm.corpus import utf8
 from chartferry.llm.decision_tree import Tree, classify, grow_tree
-from chartferry.llm.html_blocks import ARTICLE, MAIN, PLAIN, Block, text_blocks
-
-LABELLED_BLOCKS = Path(__file__).with_name("data") / "labelled_blocks.csv"
-_COLUMNS = ["page", "zone", "kind", "container", "words", "link_density"]
-_ZONES = {"furniture": -1, "plain": PLAIN, "main": MAIN, "article": ARTICLE}
-_ZONE_NAMES = {level: name for name, level in _ZONES.items()}
-_KINDS = {
-    "h1": "title",
-    **dict.fromkeys("h2 h3 h4 h5 h6".split(), "heading"),
-    **dict.fromkeys("blockquote caption dd dt figcaption li p pre".split(), "prose"),
-}
-_OUTSIDE = 1
-# Words that share their container with the title count this many times.
-_TITLE_WEIGHT = 3
+from chartferry.llm.html_blocks import text_blocks
+from chartferry.llm.html_features import Features, describe_blocks
 
+LABELLED_PAGES = Path(__file__).with_name("data") / "labelled_pages.html"
+_CONTENT, _OTHER = "wanted", "spared"
 
-def train_block_tree(
-    table: str | Path = LABELLED_BLOCKS, max_depth: int = 7, min_leaf: int = 2
-) -> Tree:
-    """Fit the tree to a small CSV table of blocks, in page order, whose ``content`` is 0 or 1.
 
-    A block has its ``page``, ``words`` and ``link_density``; the ``zone`` that the markup puts it
-    in (article, main, plain or furniture); its ``kind`` of element (title, heading, prose or
-    other); and a number for the layout element that is the ``container`` of that element.
+def labelled_blocks(path: str | Path = LABELLED_PAGES, variants: int = 5) -> pd.DataFrame:
+    """A table with the ``page``, the :class:`Features` and the label ``content`` of each block.
+
+    It comes from pages that were labelled by hand, in the notation that their file explains. Each
+    is flattened in several ``variants`` with longer and shorter texts.
     """
-    blocks = pd.read_csv(table, comment="#")
-    return grow_tree(block_features(blocks), blocks["content"].to_numpy(bool), max_depth, min_leaf)
+    rng, rows = random.Random(0), []
+
+    def filled(label: re.Match) -> str:
+        count = max(round(int(label[2]) * 2 ** (2 * rng.random() - 1)), 1)
+        return " ".join([_CONTENT if label[1] == "+" else _OTHER] * count)
+
+    _, *parts = re.split(r"<!-- page: (.*?) -->", Path(path).read_text(encoding="utf-8"))
+    for name, markup in zip(parts[::2] * variants, parts[1::2] * variants):
+        blocks = text_blocks(re.sub(r"(?<=[> ])([+-])(\d+)", filled, markup))
+        labels = (_CONTENT in block.text for block in blocks)
+        rows += [(name, *row, label) for row, label in zip(describe_blocks(blocks), labels)]
+    return pd.DataFrame(rows, columns=["page", *Features._fields, "content"])
+
+
+def train_block_tree(
+    blocks: pd.DataFrame | None = None, max_depth: int = 12, min_leaf: int = 5, min_gain: int = 4
+) -> Tree:
+    """Fit the tree to a small table like that of :func:`labelled_blocks`, by default to that."""
+    blocks = labelled_blocks() if blocks is None else blocks
+    features = blocks[list(Features._fields)].to_numpy(float)
+    return grow_tree(features, blocks["content"].to_numpy(bool), max_depth, min_leaf, min_gain)
 
 
 def extract_main_text(pages: DataFrame, tree: Tree) -> DataFrame:
@@ -48,64 +57,20 @@ def extract_main_text(pages: DataFrame, tree: Tree) -> DataFrame:
     Scripts, styles, comments, controls and hidden elements give no text. Character references are
     decoded, and each run of white space becomes one space. Nothing is shuffled.
 
-    A null or empty page, or one without content, gives an empty text. Tags that are never closed
-    end with their parent. Every row is extracted for itself, whether or not it repeats.
+    A null or empty page, or one without content, gives an empty text. A page of any length or depth
+    is read whole, and tags that are never closed end with their parent. Of two equally likely
+    articles the first is taken. Every row is extracted for itself, whether or not it repeats.
+    A column named ``text`` is replaced, and an empty table gives an empty one.
     """
     return with_fields(pages, partial(_main_texts, tree), "text string", utf8("html"))
 
 
-def block_features(blocks: pd.DataFrame) -> np.ndarray:
-    """Where the markup puts each block, and its own and its neighbours' words and link density."""
-    zone = blocks["zone"].map(_ZONES).astype(int)
-    prose = blocks["words"] * (1 - blocks["link_density"]) * (zone >= PLAIN)
-    standing = _standing(blocks, zone, prose)
-    shallow = blocks[["words", "link_density"]]
-    neighbours = [shallow.groupby(blocks["page"]).shift(step, fill_value=0) for step in (1, -1)]
-    weight = _container_weight(blocks, prose, eligible=standing > _OUTSIDE)
-    kinds = [blocks["kind"] == kind for kind in ("title", "heading", "other")]
-    return np.column_stack([standing, shallow, *neighbours, weight, *kinds])
-
-
-def _standing(blocks: pd.DataFrame, zone: pd.Series, prose: pd.Series) -> np.ndarray:
-    """Lowest for furniture, then outside the page's best zone, then rising with that zone.
-
-    A zone that has neither the title nor a fair share of the text is taken for a teaser.
-    """
-    page, is_title = blocks["page"], blocks["kind"] == "title"
-    has_title = (_total(is_title, page, zone) > 0) & (_total(prose > 0, page, zone) > 1)
-    fair_share = np.where(_total(has_title, page) > 0, 0.5, 0.2)
-    credible = has_title | (_total(prose, page, zone) > fair_share * _total(prose, page))
-    best = zone.where(credible, PLAIN).groupby(page).transform("max")
-    outside = (zone < best) & ~(is_title & (zone == MAIN))
-    return np.select([zone < PLAIN, outside], [_OUTSIDE - 1, _OUTSIDE], _OUTSIDE + 1 + best)
-
-
-def _container_weight(blocks: pd.DataFrame, prose: pd.Series, eligible: np.ndarray) -> pd.Series:
-    """The words in an eligible block's container, as a share of those in the page's fullest one."""
-    page, container = blocks["page"], blocks["container"]
-    under_title = _total((blocks["kind"] == "title") & eligible, page, container) > 0
-    # The body holds everything, so its loose text does not join its paragraphs.
-    is_loose = (container == 0) & (blocks["kind"] == "other")
-    words = _total(prose * eligible, page, container, is_loose) * _TITLE_WEIGHT**under_title
-    return eligible * words / words.groupby(page).transform("max").clip(lower=1)
-
-
-def _total(values: pd.Series, *groups: pd.Series) -> pd.Series:
-    return values.groupby(list(groups)).transform("sum")
-
-
 def _main_texts(tree: Tree, pages: pa.Array) -> list[list[str]]:
-    by_page = [text_blocks(page.decode(errors="replace")) for page in pages.to_pylist()]
-    rows = [_describe(page, block) for page, blocks in enumerate(by_page) for block in blocks]
-    table = pd.DataFrame(rows, columns=_COLUMNS).astype({"words": int, "link_density": float})
-    content = classify(tree, block_features(table)).tolist()
-    bounds = pairwise(bounds_of([len(blocks) for blocks in by_page]))
-    kept = (compress(blocks, content[a:b]) for blocks, (a, b) in zip(by_page, bounds))
-    return [[" ".join(block.text for block in blocks) for blocks in kept]]
-
-
-def _describe(page: int, block: Block) -> tuple:
-    place = block.place
-    zone = "furniture" if place.region and place.region.is_furniture else _ZONE_NAMES[place.zone]
-    kind = _KINDS.get(place.block_name, "other")
-    return page, zone, kind, place.container, block.words, block.link_density
+    texts, rows, sizes = [], [], []
+    for page in pages.to_pylist():
+        blocks = text_blocks(page.decode(errors="replace"))
+        texts += [block.text for block in blocks]
+        rows += describe_blocks(blocks)
+        sizes.append(len(blocks))
+    content = classify(tree, np.array(rows, float).reshape(-1, len(Features._fields))).tolist()
+    return [[" ".join(compress(texts[a:b], content[a:b])) for a, b in pairwise(bounds_of(sizes))]]

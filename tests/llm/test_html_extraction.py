@@ -3,19 +3,15 @@
 import html
 import random
 import re
+from itertools import cycle
 
-import pandas as pd
 import pytest
 
 from chartferry.llm.corpus import read_table
-from chartferry.llm.decision_tree import classify, grow_tree
+from chartferry.llm.decision_tree import classify
 from chartferry.llm.html_blocks import text_blocks
-from chartferry.llm.html_extraction import (
-    LABELLED_BLOCKS,
-    block_features,
-    extract_main_text,
-    train_block_tree,
-)
+from chartferry.llm.html_extraction import extract_main_text, labelled_blocks, train_block_tree
+from chartferry.llm.html_features import Features
 from chartferry.llm.queries import page_texts
 from tests.comparison import bag
 from tests.llm.texts import prose
@@ -38,12 +34,32 @@ LAYOUTS = [
     "<nav>{menu}</nav><div><h1>{title}</h1>{sections}</div><div>{other}</div>",
     "<main><h1>{title}</h1><div class='entry-content'>{sections}</div><p>{short}</p></main>",
     "{menu}<div>{short}</div>{article}<hr><div>{short}</div>",
+    # Class names that mislead, and furniture that has none.
+    "<nav>{menu}</nav><h1>{title}</h1><article class='post comments-open'>{body}</article>",
+    "<div class='content-sidebar-wrap'><article><h2>{title}</h2>{body}</article>"
+    "<aside>{other}</aside></div><div>{short}</div>",
+    "<div class='content-sidebar-wrap'><div><h2>{title}</h2>{body}</div></div><div>{menu}</div>",
+    "<article><h1>{title}</h1>{chapters}</article>",
+    "<article><h1>{title}</h1>{highlighted}</article>",
+    "<div>{menu}</div><h1>{title}</h1>{divs}<footer>{short}</footer>",
+    "<div><h2>{title}</h2>{bare_divs}</div><div>{menu}</div>",
+    "<main>{article}<div><h2>Comments</h2><div class='note'><p>{other}</p></div></div></main>",
+    "<main>{article}<h3>2 Comments</h3><div class='c'>{other}</div><p>{other}</p></main>",
 ]
+SHAPES = {
+    "body": "<p>{}</p>",
+    "sections": "<section><p>{}</p></section>",
+    "chapters": "<section id='{1}'><p>{0}</p></section>",
+    "divs": "<div><p>{}</p></div>",
+    "bare_divs": "<div>{}</div>",
+}
+CHAPTERS = ["background", "related-work", "side-effects"]
 
 
-def extracted(spark, pages):
+def extracted(spark, pages, tree=None):
     frame = spark.createDataFrame([(page, 1) for page in pages], "html string, text int")
-    return [row.text for row in extract_main_text(frame.coalesce(2), train_block_tree()).collect()]
+    rows = extract_main_text(frame.coalesce(2), tree or train_block_tree()).collect()
+    return [row.text for row in rows]
 
 
 def test_the_sample_pages_give_their_articles(spark, larger_export):
@@ -66,7 +82,9 @@ def test_the_article_is_found_in_other_layouts(spark, layout):
         menu = "".join(f"<li><a href='/{n}'>{prose(rng, 2)}</a>" for n in range(5))
         parts = {"menu": f"<ul>{menu}</ul>", "other": prose(rng, 45), "short": prose(rng, 7)}
         parts["lines"] = "<br><br>".join(paragraphs)
-        parts["sections"] = "".join(f"<section><p>{text}</p></section>" for text in paragraphs)
+        for name, shape in SHAPES.items():
+            parts[name] = "".join(map(shape.format, paragraphs, cycle(CHAPTERS)))
+        parts["highlighted"] = re.sub(r" (\w+) ", r" <span class=search>\1</span> ", parts["body"])
         pages.append(f"<html><body>{layout.format(article=article, title=title, **parts)}")
         expected.append(" ".join(texts))
     assert extracted(spark, pages) == expected
@@ -75,7 +93,30 @@ def test_the_article_is_found_in_other_layouts(spark, layout):
 def test_a_link_amid_prose_stays_and_one_among_links_goes(spark):
     text, link = prose(random.Random(19), 50), "<p><a href='/'>Linked words</a></p>"
     page = f"<article><h1>Title</h1><p>{text}</p>{link}<p>{text}</p>{link * 3}</article>"
-    assert extracted(spark, [page]) == [f"Title {text} Linked words {text}"]
+    expected = [f"Title {text} Linked words {text}"]
+    assert extracted(spark, [page]) == expected
+    neighbours = [name for name in Features._fields if name.startswith(("previous", "next"))]
+    blind = train_block_tree(labelled_blocks().assign(**dict.fromkeys(neighbours, 0)))
+    assert extracted(spark, [page], blind) != expected
+
+
+@pytest.mark.parametrize("footer", ["<div>联系我们 关于本站</div>", "<p>版权所有 某某公司</p>"])
+def test_a_script_without_spaces_is_measured_in_characters(spark, footer):
+    text = "今天天气很好，我们去公园散步，看到了很多花。" * 4
+    page = f"<div><a href='/'>首页</a></div><h1>公园</h1><p>{text}</p><p>{text}</p>{footer}"
+    assert extracted(spark, [page]) == [f"公园 {text} {text}"]
+
+
+@pytest.mark.parametrize("wrapper", ["article", "main", "div"])
+def test_short_first_and_last_paragraphs_stay(spark, wrapper):
+    texts = [prose(random.Random(21), length) for length in (3, 90, 30, 20, 60, 2)]
+    page = "".join(map(SHAPES["divs"].format, texts))
+    assert extracted(spark, [f"<{wrapper}>{page}</{wrapper}>"]) == [" ".join(texts)]
+
+
+def test_of_two_equal_articles_the_first_is_taken(spark):
+    page = "".join(f"<article><h1>{n}</h1><p>{f'{n} ' * 30}</p></article>" for n in ("one", "two"))
+    assert extracted(spark, [page]) == [" ".join(["one"] * 31)]
 
 
 def test_furniture_goes_whatever_its_shape_and_neighbours(spark):
@@ -91,14 +132,12 @@ def test_furniture_goes_whatever_its_shape_and_neighbours(spark):
 
 
 def test_the_tree_labels_pages_that_it_was_not_grown_on():
-    blocks = pd.read_csv(LABELLED_BLOCKS, comment="#")
-    features, labels = block_features(blocks), blocks["content"].to_numpy(bool)
-    right = 0
-    for page in blocks["page"].unique():
-        held = (blocks["page"] == page).to_numpy()
-        tree = grow_tree(features[~held], labels[~held], max_depth=7, min_leaf=2)
-        right += (classify(tree, features[held]) == labels[held]).sum()
-    assert right / len(labels) > 0.9
+    blocks, right = labelled_blocks(), 0
+    for page, held in blocks.groupby("page"):
+        tree = train_block_tree(blocks[blocks["page"] != page])
+        features = held[list(Features._fields)].to_numpy(float)
+        right += (classify(tree, features) == held["content"]).sum()
+    assert right / len(blocks) > 0.9
 
 
 @pytest.mark.parametrize(
