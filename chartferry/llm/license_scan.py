@@ -1,6 +1,7 @@
 """Finding license notices by aligning texts with templates."""
 
-from collections import defaultdict
+import re
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from itertools import pairwise
 from typing import NamedTuple
@@ -16,6 +17,12 @@ from chartferry.llm.patience import Pair, patience_align
 from chartferry.llm.words import AT_PUNCTUATION, Words, split_words
 
 _NOTICES = "notices array<struct<license: string, start: long, end: long, coverage: double>>"
+_NEGATION = r"(?:\b(?:not|never|nor|neither|no longer)|n(?:'|’)t)\b"
+_HELPERS = "be been being currently yet available distributed licensed offered published released"
+_NEGATIONS = re.compile(_NEGATION.encode(), re.I)
+_DENIAL = re.compile(rf"{_NEGATION}(?:\s+(?:{'|'.join(_HELPERS.split())}))*\s+\Z".encode(), re.I)
+# A negation counts this many bytes ahead of a notice, and within one of up to so many words.
+_DENIAL_BYTES, _SENTENCE_WORDS = 60, 50
 
 
 def scan_licenses(
@@ -31,9 +38,12 @@ def scan_licenses(
     order. Case and ASCII punctuation are ignored. A notice needs ``min_coverage`` and the
     template's key words, and may hold ``max_inserted`` other words per template word. Each
     occurrence of a first key word is aligned within its own surroundings, where a notice's words
-    are unique even in a long text. Where notices overlap, the best fit wins.
+    are unique even in a long text. Where notices overlap, the best fit wins, so a license's full
+    text hides the others that it mentions. A denial such as "not licensed under" is no notice.
 
-    A null or empty text has no notices. Every row is scanned for itself, whether or not it repeats.
+    A null or empty text has no notices. Of equal fits the earlier wins, and then the first name.
+    Every row is scanned for itself, whether or not it repeats. A column named ``notices`` is
+    replaced, and an empty table gives an empty one.
     """
     return with_fields(docs, _Scanner(templates, min_coverage, max_inserted), _NOTICES, utf8())
 
@@ -44,6 +54,8 @@ class _Match(NamedTuple):
     last_word: int
     license: str
     coverage: float
+    # How many negations the template has itself, if it is a mere sentence.
+    negations: int | None
 
 
 class _Scanner:
@@ -58,7 +70,9 @@ class _Scanner:
         for template, keys, text in zip(templates, ids[::2], ids[1::2]):
             if not keys or not set(keys) <= set(text):
                 raise ValueError(f"A template of {template.license} needs key words from its text.")
-            self._by_trigger[keys[0]].append((template.license, set(keys), text))
+            negations = len(_NEGATIONS.findall(template.text.encode()))
+            own = negations if len(text) <= _SENTENCE_WORDS else None
+            self._by_trigger[keys[0]].append((template.license, set(keys), text, own))
 
     def __call__(self, texts: pa.Array) -> list[list]:
         words = split_words(texts, AT_PUNCTUATION)
@@ -71,14 +85,14 @@ class _Scanner:
         return [[_notices(words, i, found[i]) if i in found else [] for i in range(len(texts))]]
 
     def _matches(self, text: np.ndarray, trigger: int) -> Iterator[_Match]:
-        for name, keys, template in self._by_trigger[text[trigger]]:
+        for name, keys, template, negations in self._by_trigger[text[trigger]]:
             expected = trigger - template.index(text[trigger])
             allowed = int(self._max_inserted * len(template))
             # Without slack, a second notice close by cannot make the words of this one ambiguous.
             for slack in (0, allowed):
                 start = max(expected - slack, 0)
                 around = text[start : expected + len(template) + slack].tolist()
-                if not keys.issubset(around):
+                if not keys.issubset(around) or not self._has_enough(template, around):
                     continue
                 pairs = _densest(patience_align(template, around))
                 first, last = start + pairs[0][1], start + pairs[-1][1]
@@ -86,7 +100,14 @@ class _Scanner:
                 complete = keys <= {template[i] for i, _ in pairs}
                 if complete and coverage >= self._min_coverage and inserted <= allowed:
                     fit = 2 * len(pairs) - len(template) - inserted / 2
-                    yield _Match(fit, first, last, name, coverage)
+                    yield _Match(fit, first, last, name, coverage, negations)
+                    if fit == len(template):
+                        break
+
+    def _has_enough(self, template: list[int], around: list[int]) -> bool:
+        """Whether the coverage could be reached at all, which is far cheaper than aligning."""
+        needed = self._min_coverage * len(template)
+        return len(around) >= needed and (Counter(template) & Counter(around)).total() >= needed
 
 
 def _densest(pairs: list[Pair]) -> list[Pair]:
@@ -103,12 +124,23 @@ def _densest(pairs: list[Pair]) -> list[Pair]:
 def _notices(words: Words, text: int, matches: set[_Match]) -> list[tuple]:
     offset = words.bounds[text]
     taken, chosen = np.zeros(words.bounds[text + 1] - offset, bool), []
-    for match in sorted(matches, key=lambda match: (-match.fit, match[1:])):
+    for match in sorted(matches, key=lambda match: (-match.fit, match[1:5])):
         own = taken[match.first_word : match.last_word + 1]
         if not own.any():
             own[:] = True
             chosen.append(match)
-    chosen.sort(key=lambda match: match.first_word)
+    affirmed = (match for match in chosen if not _is_denied(words, text, match))
+    chosen = sorted(affirmed, key=lambda match: match.first_word)
     starts = words.code_points(text, words.starts[[offset + m.first_word for m in chosen]])
     ends = words.code_points(text, words.ends[[offset + m.last_word for m in chosen]])
     return [(m.license, start, end, m.coverage) for m, start, end in zip(chosen, starts, ends)]
+
+
+def _is_denied(words: Words, text: int, match: _Match) -> bool:
+    """Whether a negation leads up to a short notice, or has been put into it."""
+    if match.negations is None:
+        return False
+    start = words.starts[words.bounds[text] + match.first_word]
+    own = words.joined[start : words.ends[words.bounds[text] + match.last_word]]
+    ahead = words.joined[max(start - _DENIAL_BYTES, words.text_starts[text]) : start]
+    return bool(_DENIAL.search(ahead)) or len(_NEGATIONS.findall(own)) > match.negations

@@ -1,6 +1,9 @@
-"""The standard notices of common licenses."""
+"""The full texts, standard notices and SPDX tags of common licenses."""
 
 from dataclasses import dataclass
+from pathlib import Path
+
+FULL_TEXTS = Path(__file__).with_name("data") / "licenses"
 
 
 @dataclass(frozen=True)
@@ -12,11 +15,29 @@ class Template:
     text: str
 
 
-_GNU = {
-    "GPL": ("gnu", "GNU General Public License", ("2", "3")),
-    "LGPL": ("gnu lesser", "GNU Lesser General Public License", ("2.1", "3")),
-    "AGPL": ("affero", "GNU Affero General Public License", ("3",)),
+# The texts in ``FULL_TEXTS`` are verbatim. Each has its key word once, and other prose seldom.
+_KEY_WORDS_OF_FULL_TEXTS = {
+    "Apache-2.0": "elaborations",
+    "Artistic-1.0-Perl": "semblance",
+    "CC0-1.0": "contravention",
+    "GFDL-1.2": "straightforwardly",
+    "GFDL-1.3": "straightforwardly",
+    "GPL-1.0": "conspicuously",
+    "GPL-2.0": "conspicuously",
+    "GPL-3.0": "conspicuously",
+    "LGPL-2.0": "irreversible",
+    "LGPL-2.1": "irreversible",
+    "LGPL-3.0": "accessors",
+    "MPL-1.1": "decompression",
+    "MPL-2.0": "infringements",
 }
+_KNOWN_BY_TAG_ONLY = "0BSD Artistic-2.0 BSL-1.0 CDDL-1.0 EPL-1.0 EPL-2.0 EUPL-1.2 Zlib".split()
+_GNU = (
+    ("GPL", "gnu", "GNU General Public License", ("1", "2", "3")),
+    ("LGPL", "gnu library", "GNU Library General Public License", ("2",)),
+    ("LGPL", "gnu lesser", "GNU Lesser General Public License", ("2.1", "3")),
+    ("AGPL", "affero", "GNU Affero General Public License", ("3",)),
+)
 _CREATIVE_COMMONS = {
     "BY": "Attribution",
     "BY-SA": "Attribution-ShareAlike",
@@ -37,8 +58,8 @@ _BSD_CLAUSES = (
 
 def _gnu_templates() -> list[Template]:
     return [
-        Template(f"{family}-{float(version)}", f"{key_words} {version}", text)
-        for family, (key_words, name, versions) in _GNU.items()
+        Template(f"{family}-{float(version)}", f"{key_words} under {version}", text)
+        for family, key_words, name, versions in _GNU
         for version in versions
         for text in (
             f"Licensed under the {name}, version {version}.",
@@ -54,7 +75,7 @@ def _creative_commons_templates() -> list[Template]:
     return [
         Template(f"CC-{terms}-{version}", f"{name} {version}", text.format(f"{name} {version}"))
         for terms, spelt_out in _CREATIVE_COMMONS.items()
-        for version in ("3.0", "4.0")
+        for version in ("1.0", "2.0", "2.5", "3.0", "4.0")
         for name, text in (
             (f"CC {terms}", "Licensed under {}."),
             (f"Commons {spelt_out}", "This work is licensed under a Creative {} License."),
@@ -63,10 +84,10 @@ def _creative_commons_templates() -> list[Template]:
 
 
 # Licenses are named by their SPDX identifiers.
-TEMPLATES = (
+_WORDINGS = (
     Template("LicenseRef-All-Rights-Reserved", "reserved rights all", "All rights reserved."),
-    Template("MIT", "mit license", "Released under the MIT License."),
-    Template("MIT", "mit license", "Licensed under the MIT License."),
+    Template("MIT", "mit license under", "Released under the MIT License."),
+    Template("MIT", "mit license under", "Licensed under the MIT License."),
     Template(
         "MIT",
         "sublicense",
@@ -78,7 +99,7 @@ TEMPLATES = (
         "conditions: The above copyright notice and this permission notice shall be included in "
         "all copies or substantial portions of the Software.",
     ),
-    Template("Apache-2.0", "apache 2", "Licensed under the Apache License, Version 2.0."),
+    Template("Apache-2.0", "apache 2 under", "Licensed under the Apache License, Version 2.0."),
     Template(
         "Apache-2.0",
         "apache 2",
@@ -105,6 +126,11 @@ TEMPLATES = (
         "mozilla 2",
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     ),
+    Template(
+        "MPL-1.1",
+        "mozilla 1 subject",
+        "The contents of this file are subject to the Mozilla Public License Version 1.1.",
+    ),
     Template(
         "Unlicense",
         "unencumbered",
@@ -114,4 +140,12 @@ TEMPLATES = (
     Template("CC0-1.0", "cc0", "Dedicated to the public domain under CC0 1.0."),
     *_gnu_templates(),
     *_creative_commons_templates(),
+    *(
+        Template(name, key_words, (FULL_TEXTS / f"{name}.txt").read_text(encoding="utf-8"))
+        for name, key_words in _KEY_WORDS_OF_FULL_TEXTS.items()
+    ),
+)
+TEMPLATES = _WORDINGS + tuple(
+    Template(name, f"spdx {name}", f"SPDX-License-Identifier: {name}")
+    for name in dict.fromkeys([*(one.license for one in _WORDINGS), *_KNOWN_BY_TAG_ONLY])
 )

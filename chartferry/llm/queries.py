@@ -31,7 +31,7 @@ def embedding_duplicates(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 
 def license_notices(spark: SparkSession, corpus_dir: str) -> DataFrame:
-    """Every document's notices, their distinct licenses, and the best-covered of them."""
+    """Every document's notices, their distinct licenses, and the first of the best covered."""
     scanned = scan_licenses(read_table(spark, corpus_dir, "documents"))
     best = F.expr("get(filter(notices, n -> n.coverage = coverage), 0).license")
     return scanned.withColumn("coverage", F.array_max("notices.coverage")).select(

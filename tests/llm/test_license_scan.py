@@ -1,12 +1,13 @@
 """Patience alignment, and license notices planted in made-up prose."""
 
 import random
+import re
 from itertools import combinations, pairwise
 
 import pytest
 
 from chartferry.llm.license_scan import scan_licenses
-from chartferry.llm.license_templates import TEMPLATES, Template
+from chartferry.llm.license_templates import FULL_TEXTS, TEMPLATES, Template
 from chartferry.llm.patience import patience_align
 from chartferry.llm.queries import license_notices
 from tests.llm.texts import ODD_TEXTS, documents, prose
@@ -82,3 +83,66 @@ def test_mentions_other_names_and_odd_texts_are_no_notices(spark):
 def test_key_words_must_come_from_their_template(spark):
     with pytest.raises(ValueError, match="needs key words"):
         scan_licenses(documents(spark, []), [Template("Own", "absent", "Some notice.")])
+
+
+def test_an_edited_full_text_gives_its_own_license_and_none_that_it_mentions(spark):
+    rng, paths = random.Random(16), sorted(FULL_TEXTS.glob("*.txt"))
+    edited = []
+    for path in paths:
+        words = path.read_text(encoding="utf-8").split()
+        kept = words[5 : len(words) * 9 // 10]
+        edited.append(" ".join(word for word in kept if len(word) > 8 or rng.random() > 0.03))
+    found = notices(spark, edited)
+    assert [[notice.license for notice in own] for own in found] == [[p.stem] for p in paths]
+
+
+def test_tags_older_versions_and_denials(spark):
+    cases = {
+        "// SPDX-License-Identifier: Apache-2.0": ["Apache-2.0"],
+        "# SPDX-License-Identifier: GPL-2.0-or-later": ["GPL-2.0"],
+        "Licensed under CC BY-NC 2.0.": ["CC-BY-NC-2.0"],
+        "This is not licensed under the MIT License": [],
+        "It isn’t currently released under the MIT License.": [],
+        "This work is NOT licensed under the GNU General Public License, version 3.": [],
+        "Compare the GNU General Public License, version 2.": [],
+        "Like it or not. Licensed under the MIT License.": ["MIT"],
+        "Do not copy All rights reserved": ["LicenseRef-All-Rights-Reserved"],
+    }
+    found = ([notice.license for notice in own] for own in notices(spark, cases))
+    assert dict(zip(cases, found)) == cases
+
+
+def best_coverage_anywhere(template: Template, text: str) -> float:
+    """Aligns the template with every stretch of the text that is up to twice as long."""
+    keys, wanted, words = (
+        re.findall("[a-z0-9]+", part.lower()) for part in (template.key_words, template.text, text)
+    )
+    best = 0.0
+    for start in range(len(words)) if set(keys) <= set(words) else ():
+        for end in range(start + len(wanted) // 2, start + 2 * len(wanted)):
+            pairs = patience_align(wanted, words[start:end])
+            inserted = pairs[-1][1] - pairs[0][1] + 1 - len(pairs) if pairs else 0
+            if set(keys) <= {wanted[i] for i, _ in pairs} and inserted <= len(wanted) // 2:
+                best = max(best, len(pairs) / len(wanted))
+    return best if best >= 0.75 else 0.0
+
+
+def test_aligning_around_key_words_equals_aligning_everywhere(spark):
+    rng = random.Random(17)
+    sentences = [one for one in TEMPLATES if len(one.text) < 100]
+    for template in rng.sample(sentences, 6):
+        words, texts = template.text.split(), []
+        for _ in range(40):
+            edits = (rng.choices([w, "", "other", f"{w} extra"], [20, 1, 1, 1]) for w in words)
+            texts.append(" ".join([prose(rng, 8), *(word for (word,) in edits), prose(rng, 8)]))
+        scanned = scan_licenses(documents(spark, enumerate(texts)), [template]).collect()
+        found = [max((notice.coverage for notice in row.notices), default=0.0) for row in scanned]
+        assert found == [best_coverage_anywhere(template, text) for text in texts]
+
+
+def test_of_equally_covered_licenses_the_first_in_the_text_is_named(spark, tmp_path):
+    both = ["Released under the MIT License.", "All rights reserved."]
+    texts = [" ".join(both), " ".join(reversed(both))]
+    documents(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    named = [row.license for row in sorted(license_notices(spark, str(tmp_path)).collect())]
+    assert named == ["MIT", "LicenseRef-All-Rights-Reserved"]
