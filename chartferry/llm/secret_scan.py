@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartferry.llm.batches import unused_name
+from chartferry.llm.sieve import sifted
 from chartferry.operators.skew import spread_join
 from chartferry.scratch import stage
 
@@ -29,6 +30,8 @@ class Rule:
     min_value_length: int = 1
     # Every match holds one of these strings, which are far cheaper to look for than the pattern.
     clues: tuple[str, ...] = ("",)
+    # Whether the pattern also fits ordinary names, which are then told apart by their letters.
+    fits_names: bool = False
 
 
 RULES = (
@@ -45,7 +48,8 @@ RULES = (
     # The published prefixes of code hosts', chat, payment and package services' tokens.
     Rule(
         "prefixed",
-        r"\b(?:gh[opsu]_|github_pat_|glpat-|xox[abprs]-|[rs]k_live_|npm_|hf_|sk-)[\w-]{20,}",
+        r"\b(?:gh[opsu]_|github_pat_|glpat-|xox[abprs]-|[rs]k_live_"
+        r"|(?:npm_|hf_|sk-)(?=[\w-]{0,12}[A-Za-z0-9]{20}))[\w-]{20,}",
         is_base=False,
         clues=("_", "-"),
     ),
@@ -55,11 +59,14 @@ RULES = (
         r"(?<![\w+-])(?=[\w+-]{24})(?=[\w+-]*\d)(?=[\w+-]*[A-Z])(?=[\w+-]*[a-z])[\w+-]+",
         is_base=False,
         clues=tuple("0123456789"),
+        fits_names=True,
     ),
 )
 PLACEHOLDER = r"(?i)example|sample|dummy|changeme|placeholder|redacted|your[_-]|xxxxx"
 MIN_DISTINCT_CHARACTERS = 6
 MARKER = "[REDACTED]"
+# In a random key, a run of one sort of character is two long on average and rarely a syllable.
+MIN_RUN_OF_NAMES, MIN_SHARE_OF_WORDS = 3.2, 0.55
 
 
 def scan_secrets(
@@ -75,7 +82,9 @@ def scan_secrets(
     by start and then as in ``RULES``. Only texts that hold a candidate are stored and shuffled.
 
     A null text has no secrets and stays null. All null owners count as one, as do an owner's null
-    repositories. Repeated rows each get their result and add nothing to the counts.
+    repositories. Repeated rows each get their result and add nothing to the counts. Texts of any
+    length are searched whole, columns with the results' names are replaced, and an empty table
+    gives an empty one.
     """
     row, finds = unused_name(), unused_name()
     suspect = F.coalesce(reduce(or_, map(_occurs, RULES)), F.lit(False))
@@ -94,7 +103,10 @@ def scan_secrets(
         "redacted_text": F.coalesce(_redacted(F.col(finds)), "text"),
     }
     scanned = suspects.join(per_row, row, "left").withColumns(results).drop(row, finds)
-    untouched = docs.where(~suspect).withColumns({"secrets": none, "redacted_text": F.col("text")})
+    # Only the texts that the sieve cannot clear are searched a second time.
+    cleared = sifted(docs, F.col("text"), suspects.select("text"), row)
+    others = cleared.where(~F.col(row) | ~suspect).drop(row)
+    untouched = others.withColumns({"secrets": none, "redacted_text": F.col("text")})
     return untouched.unionByName(scanned)
 
 
@@ -119,7 +131,8 @@ def _candidates(holders: DataFrame) -> DataFrame:
     )
     unused = F.call_function("translate", F.lit(string.printable), F.col("value"), F.lit(""))
     variety = len(string.printable) - F.length(unused)
-    return placed.where("is_long").select(
+    doubted = F.col("kind").isin([rule.kind for rule in RULES if rule.fits_names])
+    return placed.where(F.col("is_long") & ~(doubted & _is_name(F.col("value")))).select(
         *("row", "owner", "repository", "kind", "rank", "is_base", "end", "byte_end"),
         (F.col("end") - F.col("length")).alias("start"),
         # The patterns match ASCII only, so a match has as many bytes as characters.
@@ -129,6 +142,15 @@ def _candidates(holders: DataFrame) -> DataFrame:
     )
 
 
+def _is_name(value: Column) -> Column:
+    """Whether a value is made of words and numbers, as identifiers and page titles are."""
+    runs = F.regexp_count(value, F.lit(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|\d+"))
+    outside_words = F.length(F.regexp_replace(value, r"[A-Z]?(?=[a-z]{0,3}[aeiouy])[a-z]{2,}", ""))
+    length = F.length(value)
+    is_wordy = length - outside_words >= MIN_SHARE_OF_WORDS * length
+    return is_wordy | (length >= MIN_RUN_OF_NAMES * runs)
+
+
 def _matches(rule: Rule, rank: int) -> Column:
     matches = F.regexp_extract_all("text", F.lit(rule.pattern), 0).alias("match")
     after_gaps = F.arrays_zip(F.split("text", rule.pattern).alias("gap"), matches)

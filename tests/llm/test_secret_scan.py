@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import string
 
 import pytest
 
@@ -95,3 +96,18 @@ def test_very_long_texts_with_one_huge_secret_or_very_many(spark):
 
 def test_no_documents_give_no_rows(spark):
     assert scanned(spark, []).count() == 0
+
+
+def test_long_names_survive_and_random_keys_do_not(spark):
+    names = [
+        "class AbstractHttp2ConnectionHandlerBuilder {",
+        "https://example.org/wiki/List_of_Presidents_since_1900",
+        "getX509CertFromPkcs12KeyStoreV2()",
+        "IMG_20240115_093000_Edited-2",
+        "npm_package_devDependencies_typescript hf_hub_download_with_retries",
+    ]
+    rng, letters = random.Random(5), string.ascii_letters + string.digits
+    keys = ["".join(rng.choices(letters, k=rng.randint(24, 48))) + "7" for _ in range(300)]
+    found = scanned(spark, [(n, "a", text) for n, text in enumerate([*names, *keys])]).collect()
+    redacted = {row.text for row in found if row.redacted_text != row.text}
+    assert redacted <= set(keys) and len(redacted) >= 0.97 * len(keys)
