@@ -1,5 +1,6 @@
 """Finding and removing passages of benchmark items in training documents."""
 
+from collections import defaultdict
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
@@ -7,15 +8,19 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartferry.llm.arrays import merged_spans, run_bounds
-from chartferry.llm.batches import with_fields
+from chartferry.llm.batches import unused_name, with_fields
 from chartferry.llm.corpus import utf8
+from chartferry.llm.sieve import sifted
 from chartferry.llm.suffix_automaton import SuffixAutomaton
 from chartferry.llm.words import AT_PUNCTUATION, Words, split_words
+from chartferry.operators.columns import union_all
 from chartferry.operators.numbering import running_total
+from chartferry.operators.skew import spread_join
 from chartferry.scratch import stage
 
 _SPANS = "array<struct<first_word: long, end_word: long>>"
@@ -37,6 +42,7 @@ def find_contamination(
     window: int = 13,
     coverage_limit: Fraction = Fraction(1, 20),
     shard_bytes: int = 4 << 20,
+    shards_per_pass: int = 6,
 ) -> DataFrame:
     """Add what each document shares with ``items``, which have an ``item_id`` and a ``text``.
 
@@ -49,19 +55,32 @@ def find_contamination(
     - ``clean_text``, the text without the runs of ``window`` or more hit words;
     - ``contaminated``, whether the share of hit words reaches ``coverage_limit``.
 
-    Documents are never shuffled. An automaton holds ``shard_bytes`` of item text and at most one
-    item beyond, which bounds what is sent to tasks; more items take more passes.
+    An automaton holds ``shard_bytes`` of item text and at most one item beyond, and each pass over
+    the documents is sent ``shards_per_pass`` of them, which bounds a task's memory. If that takes
+    several passes, the earlier ones store only digests and hits, and only texts with hits are
+    shuffled. With one pass nothing is.
 
     A null text has no words and stays null. Items without words match nothing. Items that share
     an id count once, and one without an id hits words but is not listed. Every document row is
-    judged for itself, whether or not it repeats.
+    judged whole and for itself, however long it is and whether or not it repeats. Columns with the
+    results' names are replaced, and an empty table gives an empty one.
     """
-    empty = {"hit_spans": F.array().cast(_SPANS), "item_ids": F.array().cast("array<string>")}
-    found = docs.withColumns(empty)
-    for number, shard in enumerate(_shards(items, shard_bytes)):
-        scan = partial(_scan, _index(shard.toArrow(), window), window)
-        so_far = stage(found.drop("clean_text")) if number else found
-        found = with_fields(so_far, scan, _FIELDS, utf8(), F.col("hit_spans"), F.col("item_ids"))
+    shards, context = _shards(items, shard_bytes), docs.sparkSession.sparkContext
+    nothing = {"hit_spans": F.array().cast(_SPANS), "item_ids": F.array().cast("array<string>")}
+
+    def scanned(rows: DataFrame, first: int) -> tuple[DataFrame, Broadcast]:
+        own = shards[first : first + shards_per_pass]
+        indexes = context.broadcast([_index(shard.toArrow(), window) for shard in own])
+        scan = partial(_scan, indexes, window)
+        return with_fields(rows, scan, _FIELDS, utf8(), *map(F.col, nothing)), indexes
+
+    *earlier, last = range(0, len(shards), shards_per_pass)
+    hits, start = [], docs.withColumns(nothing)
+    for first in earlier:
+        rows, indexes = scanned(start.select("text", *nothing), first)
+        hits.append(stage(rows.where("size(hit_spans) > 0").select(_digest(), *nothing).distinct()))
+        indexes.destroy()
+    found, _ = scanned(_with_hits(start, union_all(hits)) if hits else start, last)
     n_hit = F.expr("aggregate(hit_spans, 0L, (n, span) -> n + span.end_word - span.first_word)")
     reaches_limit = n_hit * coverage_limit.denominator >= found.n_words * coverage_limit.numerator
     return found.withColumns(
@@ -91,22 +110,41 @@ def _index(items: pa.Table, window: int) -> _Index:
     return _Index(items["item_id"].to_pylist(), coded.dictionary, automaton)
 
 
-def _scan(index: _Index, window: int, texts: pa.Array, spans: pa.Array, ids: pa.Array) -> list:
-    """Add one automaton's finds to the ``spans`` and item ``ids`` that earlier ones found."""
+def _digest() -> Column:
+    return F.sha2(utf8(), 256).alias("digest")
+
+
+def _with_hits(docs: DataFrame, hits: DataFrame) -> DataFrame:
+    """``docs`` with the ``hit_spans`` and ``item_ids`` that earlier passes found in their texts."""
+    key, flag, found = unused_name(), unused_name(), unused_name()
+    names = ("hit_spans", "item_ids")
+    merged = F.struct(*(F.flatten(F.collect_list(name)).alias(name) for name in names))
+    per_text = stage(hits.groupBy("digest").agg(merged).toDF(key, found))
+    marked = sifted(docs.withColumn(key, _digest()), F.col(key), per_text.select(key), flag)
+    joined = spread_join(marked.where(flag), per_text, key, "left")
+    filled = joined.withColumns({name: F.coalesce(F.col(found)[name], name) for name in names})
+    return marked.where(~F.col(flag)).unionByName(filled.drop(found)).drop(key, flag)
+
+
+def _scan(indexes: Broadcast, window: int, texts: pa.Array, spans: pa.Array, ids: pa.Array) -> list:
+    """Add the automata's finds to the ``spans`` and item ``ids`` that earlier ones found."""
     words = split_words(texts, AT_PUNCTUATION)
-    found = index.automaton.find_windows(words.ids(index.vocabulary), words.bounds)
-    found = found[:, np.argsort(found[0])]
-    text_of = np.searchsorted(words.bounds, found[0], side="right") - 1
-    hit_spans = [[tuple(span.values()) for span in own] for own in spans.to_pylist()]
-    item_ids = ids.to_pylist()
-    for first, end in pairwise(run_bounds(text_of)):
-        text = text_of[first]
-        earlier = np.array(hit_spans[text], np.int64).reshape(-1, 2).T
-        added = found[:2, first:end] - words.bounds[text]
-        starts, ends = merged_spans(*np.hstack([earlier, added]))
+    parts, names = defaultdict(list), [set(own) for own in ids.to_pylist()]
+    for text, own in enumerate(spans.to_pylist()):
+        if own:
+            parts[text].append(np.array([list(span.values()) for span in own]).T)
+    for index in indexes.value:
+        found = index.automaton.find_windows(words.ids(index.vocabulary), words.bounds)
+        found = found[:, np.argsort(found[0])]
+        text_of = np.searchsorted(words.bounds, found[0], side="right") - 1
+        for first, end in pairwise(run_bounds(text_of)):
+            text, items = text_of[first], index.automaton.items_with(found[2, first:end])
+            parts[text].append(found[:2, first:end] - words.bounds[text])
+            names[text].update(index.item_ids[item] for item in items)
+    hit_spans, item_ids = [[] for _ in names], [sorted(own - {None}) for own in names]
+    for text, own in parts.items():
+        starts, ends = merged_spans(*np.hstack(own))
         hit_spans[text] = list(zip(starts.tolist(), ends.tolist()))
-        names = {index.item_ids[item] for item in index.automaton.items_with(found[2, first:end])}
-        item_ids[text] = sorted(names.union(item_ids[text]) - {None})
     long_spans = ([(a, b) for a, b in own if b - a >= window] for own in hit_spans)
     cleaned = [_without(words, text, own) if own else None for text, own in enumerate(long_spans)]
     return [np.diff(words.bounds), hit_spans, item_ids, cleaned]

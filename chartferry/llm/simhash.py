@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartferry.llm.arrays import bounds_of, owners, ranges, run_bounds
-from chartferry.llm.batches import with_fields
+from chartferry.llm.batches import unused_name, with_fields
 from chartferry.llm.corpus import utf8
 from chartferry.llm.pigeonring import BITS, hamming_links
+from chartferry.llm.sieve import sifted
 from chartferry.llm.words import AT_WHITE_SPACE, SPACE, split_words
 from chartferry.operators.components import connected_components
 from chartferry.operators.skew import spread_join
@@ -35,7 +36,8 @@ def simhash_groups(
 
     A text shorter than a shingle is one shingle. A null or blank text has fingerprint 0 and links
     like any other. Rows that share an id are one document, linked through each of its texts.
-    A row without an id links with nothing and has a null ``component_id``.
+    A row without an id links with nothing and has a null ``component_id``. A tied vote leaves its
+    bit 0, long texts are hashed whole, other columns are ignored and no rows give no rows.
     """
     compute = partial(_fingerprints, shingle_words)
     hashed = with_fields(docs.select("doc_id", "text"), compute, "fingerprint long", utf8())
@@ -55,14 +57,20 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep the document with the lowest id of each of the :func:`simhash_groups`.
 
-    Of rows that share an id, one stays. Rows without an id all stay.
+    Of rows that share an id, the one with the lowest hash of its text stays. Rows without an id all
+    stay. Only rows that may have to go are shuffled.
     """
-    copies = simhash_groups(docs, shingle_words, max_distance).where("doc_id != component_id")
-    turn = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("text")))
-    named = docs.where("doc_id IS NOT NULL")
-    once = named.select("doc_id", F.struct("*").alias("row"), turn.alias("turn")).where("turn = 1")
-    kept = once.join(copies.select("doc_id"), "doc_id", "left_anti").select("row.*")
-    return kept.union(docs.where("doc_id IS NULL"))
+    groups = simhash_groups(docs, shingle_words, max_distance).dropna().groupBy("doc_id")
+    judged = groups.agg(F.count("*").alias("rows"), F.expr("max(doc_id != component_id) is_copy"))
+    affected, flag = stage(judged.where("is_copy OR rows > 1")), unused_name()
+    marked = sifted(docs, F.col("doc_id").cast("long"), affected.select("doc_id"), flag)
+    in_doubt = F.col(flag) & F.col("doc_id").isNotNull()
+
+    turn = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("row.text")))
+    doubted = marked.where(in_doubt).drop(flag).select("doc_id", F.struct("*").alias("row"))
+    once = doubted.withColumn("turn", turn).where("turn = 1")
+    kept = once.join(affected.where("is_copy"), "doc_id", "left_anti").select("row.*")
+    return marked.where(~in_doubt).drop(flag).union(kept)
 
 
 def _fingerprints(shingle_words: int, texts: pa.Array) -> list[np.ndarray]:

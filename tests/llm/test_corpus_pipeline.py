@@ -8,13 +8,14 @@ from chartferry.llm.piece_encoding import decode_pieces, load_vocabulary
 from chartferry.scratch import stage
 
 CLASHING = ["score", "predicted", "fingerprint", "n_hit", "clean_text", "secrets", "document"]
+REPLACED = ["token_ids", "n_tokens", "round_trip"]
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
 
 def through_all_stages(spark, rows, corpus_dir):
     """The ids after each stage, and the last stage's result."""
     given = spark.createDataFrame(rows, SCHEMA).coalesce(2)
-    docs = given = given.selectExpr("*", *(f"'own' AS {name}" for name in CLASHING))
+    docs = given = given.selectExpr("*", *(f"'own' AS {name}" for name in CLASHING + REPLACED))
     survivors = []
     for _, apply in corpus_pipeline.STAGES:
         assert docs.dtypes == given.dtypes
@@ -48,13 +49,17 @@ def test_each_stage_acts_on_its_own_case(spark, sample_export, prepared):
         5: f"{other}\n{item}",
         6: f"{long}\n{item}",
         7: f"{third} password=made-up-42 and on.",
+        8: "\n".join(texts[64:]),
         None: texts[63],
     }
     rows = [(key, text, None, None, text and len(text)) for key, text in planted.items()]
     survivors, result = through_all_stages(spark, [*rows, rows[0]], sample_export)
-    assert survivors == [[None, 1, 1, 4, 5, 6, 7], [None, 1, 5, 6, 7], *[[None, 1, 6, 7]] * 3]
+    assert survivors[:2] == [[None, 1, 1, 4, 5, 6, 7, 8], [None, 1, 5, 6, 7, 8]]
+    assert survivors[2:] == [[None, 1, 6, 7, 8]] * 3 and len(planted[8]) > 100_000
     expected = {None: texts[63], 1: short, 6: f"{long}\n.", 7: f"{third} [REDACTED] and on."}
+    expected[8] = planted[8]
     for row in result.collect():
+        assert (row.n_tokens, row.round_trip) == (len(row.token_ids), True)
         assert (row.text, row.n_chars) == (expected[row.doc_id], len(expected[row.doc_id]))
         assert {row[name] for name in CLASHING} == {"own"}
 

@@ -4,12 +4,14 @@ import hashlib
 import random
 import re
 from collections import defaultdict
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
 
 from chartferry.llm.decontamination import find_contamination
 from chartferry.llm.queries import benchmark_overlap
+from chartferry.scratch import stage
 from tests.comparison import bag
 from tests.llm.texts import ODD_TEXTS, documents
 
@@ -55,8 +57,10 @@ def test_the_sample_corpus_equals_brute_force(spark, sample_export, sample_texts
     assert bag(benchmark_overlap(spark, sample_export)) == bag(expected)
 
 
-@pytest.mark.parametrize(("window", "shard_bytes"), [(13, 1 << 20), (5, 1 << 20), (7, 500)])
-def test_repetitive_items_of_all_lengths_in_one_shard_or_several(spark, window, shard_bytes):
+@pytest.mark.parametrize(
+    ("window", "shard_bytes", "shards"), [(13, 10**6, 1), (5, 10**6, 1), (7, 500, 9), (6, 250, 2)]
+)
+def test_repetitive_items_in_one_shard_or_pass_or_several(spark, window, shard_bytes, shards):
     rng = random.Random(window)
 
     def babble(words):
@@ -66,8 +70,12 @@ def test_repetitive_items_of_all_lengths_in_one_shard_or_several(spark, window,
     items += [(None, "Two words"), (40, None), (41, "..."), (42, "again " * 20), items[0]]
     texts = [babble(rng.choice([0, 5, 60, 600])) for _ in range(40)]
     rows = [*enumerate([*texts, *ODD_TEXTS, *(text for _, text in items)]), (None, "a"), (0, "b")]
-    found = scanned(spark, rows, items, window=window, shard_bytes=shard_bytes)
+    rows.append((99, f"{'filler ' * 200_000}{items[3][1]}"))
+    sizes = {"shard_bytes": shard_bytes, "shards_per_pass": shards}
+    with patch("chartferry.llm.decontamination.stage", wraps=stage) as stored:
+        found = scanned(spark, rows, items, window=window, **sizes)
     assert summary(found) == bag(brute_force(rows, items, window))
+    assert not any("text" in call.args[0].columns for call in stored.call_args_list)
 
 
 def test_long_spans_are_cut_and_the_coverage_limit_is_inclusive(spark):

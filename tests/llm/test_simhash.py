@@ -38,7 +38,7 @@ def test_the_sample_corpus_equals_brute_force(spark, sample_export, sample_texts
 @pytest.mark.usefixtures("like_a_cluster")
 def test_odd_texts_and_a_large_group_of_copies(spark):
     rng = random.Random(1)
-    long, copied = prose(rng, 9_000), prose(rng, 40)
+    long, copied = prose(rng, 60_000), prose(rng, 40)
     texts = [*ODD_TEXTS, long, f"{long} more", long.upper(), *[copied] * 60]
     rows = [*enumerate(texts, start=-3), (5, texts[8]), (0, "another text of a repeated id")]
     prints = [(key, fingerprint(text)) for key, text in rows]
