@@ -8,6 +8,7 @@ distribution therefore sums to one.
 """
 
 import copy
+import hashlib
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -24,12 +25,18 @@ from chartferry.llm.arrays import bounds_of, ranges, run_sums, scrambled
 from chartferry.llm.batches import binary_array, bytes_and_bounds, list_array, portions, with_fields
 from chartferry.llm.corpus import utf8
 from chartferry.llm.log_bilinear import Hyperparameters, LogBilinear
+from chartferry.llm.vectors import as_matrix
 from chartferry.llm.words import AT_WHITE_SPACE, UNKNOWN, places_in, split_words
-from chartferry.scratch import stage
+from chartferry.scratch import released_afterwards, shuffles_released, stage
+from chartferry.session import MAX_TASKS
 
 UNSEEN = 0
-LONGEST_COMMON_TOKEN = 64
+LONGEST_PLAIN_TOKEN = 64
 COUNTING_PORTION = 8 << 20
+# How many copies of the model one task, or the driver, adds up.
+FAN_IN = 8
+_PRECISION = 1 << 24
+_SUMS = "task int, copies long, sums array<long>"
 _BYTE_FACTORS = scrambled(np.arange(1, 257)).view(np.int64)
 
 
@@ -74,20 +81,22 @@ def train_language_model(
     embedded_tokens: int = 4_096,
     common_tokens: int = 1 << 17,
     settings: Hyperparameters = Hyperparameters(),
-    stages: int = 2,
+    shard_tokens: int = 2_000_000,
     tail_buckets: int = 256,
 ) -> LanguageModel:
-    """Count and train on every token of ``docs``.
+    """Count and train on every token of ``docs``. How they are partitioned changes nothing.
 
-    The texts are dealt by hash into ``stages`` parts, each four times as large as all before it.
-    In a stage every task trains its own copy of the model on its share of the part, and the copies
-    are averaged by the tokens they saw. ``common_tokens`` bounds the counts that are sent to tasks
+    Rows are dealt by a hash of ``doc_id`` and text into shards of about ``shard_tokens``. In each
+    round some shards train a copy of the model each, and the copies are averaged. The first round
+    has one shard, since copies that start from nothing would learn different things, and each
+    further one has four times as many. ``common_tokens`` bounds the counts that are sent to tasks
     rather than joined, and changes no result.
 
-    A null text is one end token. Repeated rows count each time.
+    A null text is one end token. Repeated rows count each time. Of equally frequent tokens, the
+    first in byte order gets a vector. Other columns are ignored, and no rows give a uniform model.
     """
-    texts = docs.select(utf8().alias("text"))
-    partial_counts = texts.mapInArrow(_count, "token binary, count long")
+    texts = docs.select(F.xxhash64("doc_id", utf8()).alias("luck"), utf8().alias("text"))
+    partial_counts = texts.select("text").mapInArrow(_count, "token binary, count long")
     counts = stage(partial_counts.groupBy("token").agg(F.sum("count").alias("count")))
     total, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     top = _most_frequent(counts, max(common_tokens, embedded_tokens))
@@ -96,11 +105,10 @@ def train_language_model(
 
     alphabet = _alphabet(counts, common, embedded_tokens, tail_buckets)
     network = LogBilinear(alphabet.shares, settings)
-    draw = F.pmod(F.xxhash64("text"), F.lit(5 ** (stages - 1)))
-    for number in range(stages):
-        part = texts.where((draw >= 5**number // 5) & (draw < 5**number))
-        train = partial(_train, network, alphabet)
-        network.weights += _mean_change(part.mapInArrow(train, "seen long, change array<float>"))
+    shards = min(math.ceil(total / shard_tokens), MAX_TASKS)
+    with released_afterwards(docs.sparkSession), shuffles_released(docs.sparkSession):
+        symbols = texts.mapInArrow(partial(_symbols, alphabet), "luck long, symbols binary")
+        _train_in_rounds(network, stage(symbols), shards)
     return LanguageModel(network, common, counts, total, distinct, alphabet)
 
 
@@ -111,7 +119,8 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     training tokens. ``n_known`` counts tokens that were seen in training. Common tokens are scored
     where the text is read; the others count as unseen until a join finds their counts.
 
-    A null or empty text is one end token. Every row is scored for itself, whatever its id.
+    A null or empty text is one end token. Every row is scored whole and for itself, whatever its id
+    and length. Other columns are ignored, and an empty table gives an empty one.
     """
     fields = "n_tokens long, n_known long, base double, score double, uncommon array<binary>"
     score = partial(_score, model.network, model.common, model.alphabet)
@@ -138,12 +147,11 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 def _most_frequent(counts: DataFrame, limit: int) -> pa.Table:
     """A histogram of the counts' logarithms spares the final sort nearly all of the vocabulary."""
-    short = counts.where(F.length("token") <= LONGEST_COMMON_TOKEN)
     band, lowest, taken = F.floor(4 * F.log2("count")), 0, 0
-    for lowest, tokens in sorted(short.groupBy(band).agg(F.count("*")).collect(), reverse=True):
+    for lowest, tokens in sorted(counts.groupBy(band).agg(F.count("*")).collect(), reverse=True):
         if (taken := taken + tokens) >= limit:
             break
-    return short.where(band >= lowest).orderBy(F.desc("count"), "token").limit(limit).toArrow()
+    return counts.where(band >= lowest).orderBy(F.desc("count"), "token").limit(limit).toArrow()
 
 
 def _alphabet(counts: DataFrame, common: CommonTokens, size: int, buckets: int) -> Alphabet:
@@ -178,18 +186,50 @@ def _buckets(tokens: pa.Array, buckets: int) -> np.ndarray:
     return (scrambled(run_sums(factors * data, bounds) + sizes) % buckets).astype(np.intp)
 
 
-def _mean_change(changes: DataFrame) -> np.ndarray | float:
-    """The tasks' changes to the weights, averaged by Spark. Only the result is fetched."""
-    weighted = F.sum(F.col("col").cast("double") * F.col("seen")) / F.sum("seen")
-    mean = changes.select("seen", F.posexplode("change")).groupBy("pos").agg(weighted).toArrow()
-    return mean.sort_by("pos")[1].to_numpy().astype(np.float32) if len(mean) else 0.0
+def _train_in_rounds(network: LogBilinear, texts: DataFrame, shards: int) -> None:
+    """Train ``network`` in place. Tasks return integers, so the order of adding changes no sum."""
+    dealt = texts.withColumn("shard", F.pmod("luck", F.lit(max(shards, 1))).cast("int"))
+    roots, first, size = np.zeros_like(network.weights), 0, 1
+    while first < shards:
+        size = min(size, shards - first)
+        own = dealt.where(F.col("shard").between(first, first + size - 1))
+        in_order = own.repartitionById(size, "shard").sortWithinPartitions("luck")
+        sums, rows = in_order.mapInArrow(partial(_train, network, roots), _SUMS), size
+        while rows > FAN_IN:
+            rows = math.ceil(rows / FAN_IN)
+            sums = sums.repartitionById(rows, "task").mapInArrow(_add_up, _SUMS)
+        for total in _add_up(sums.toArrow().to_batches()):
+            mean = total["sums"].values.to_numpy() / (total["copies"][0].as_py() * _PRECISION)
+            network.weights, roots = np.split(mean.astype(np.float32), 2)
+        first, size = first + size, 4 * size
+
+
+def _sums(copies: int, values: np.ndarray) -> pa.RecordBatch:
+    task = pa.array([TaskContext.get().partitionId() if TaskContext.get() else 0], pa.int32())
+    return pa.record_batch({"task": task, "copies": [copies], "sums": [values]})
+
+
+def _add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    copies, total = 0, 0
+    for batch in filter(len, batches):
+        copies += pc.sum(batch["copies"]).as_py()
+        total += as_matrix(batch["sums"]).sum(axis=0)
+    if copies:
+        yield _sums(copies, total)
 
 
 def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """All tokens, and where each text's begin. The end token is empty, which no word is."""
+    """All tokens, and where each text's begin.
+
+    The end token is empty and a very long word becomes a space and its digest. No word is either.
+    """
     words = split_words(texts, AT_WHITE_SPACE)
     sizes = np.insert(words.ends - words.starts, words.bounds[1:], 0)
     tokens = binary_array(words.folded.translate(None, b" "), bounds_of(sizes))
+    if (is_long := sizes > LONGEST_PLAIN_TOKEN).any():
+        digests = (hashlib.sha256(word).digest() for word in tokens.filter(is_long).to_pylist())
+        marked = pa.array([b" " + digest for digest in digests], tokens.type)
+        tokens = pc.replace_with_mask(tokens, is_long, marked)
     return tokens, words.bounds + np.arange(len(words.bounds))
 
 
@@ -200,19 +240,32 @@ def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"token": tokens.cast(pa.binary()), "count": counts})
 
 
-def _train(
-    start: LogBilinear, alphabet: Alphabet, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    network, squares, seen = copy.copy(start), np.zeros_like(start.weights), 0
-    random = np.random.default_rng(TaskContext.get().partitionId())
+def _symbols(alphabet: Alphabet, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    kind = np.min_scalar_type(len(alphabet.shares))
     for batch in batches:
         for rows in portions(batch["text"]):
             tokens, bounds = _tokens(batch["text"][rows])
-            symbols = alphabet.symbols(tokens, places_in(alphabet.embedded, tokens))
-            network.train(network.contexts(symbols, bounds), symbols, squares, random)
-            seen += len(symbols)
-    if seen:
-        yield pa.record_batch({"seen": [seen], "change": [network.weights - start.weights]})
+            symbols = alphabet.symbols(tokens, places_in(alphabet.embedded, tokens)).astype(kind)
+            packed = binary_array(symbols, bounds * kind.itemsize).cast(pa.binary())
+            yield pa.record_batch({"luck": batch["luck"][rows], "symbols": packed})
+
+
+def _train(
+    start: LogBilinear, roots: np.ndarray, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The weights after one shard, followed by the ``roots`` of their summed squared gradients."""
+    network, squares, random = copy.copy(start), roots * roots, None
+    kind = np.min_scalar_type(network.symbols)
+    for batch in filter(len, batches):
+        random = random or np.random.default_rng(batch["shard"][0].as_py())
+        for rows in portions(batch["symbols"]):
+            data, bounds = bytes_and_bounds(batch["symbols"][rows])
+            symbols = data.view(kind).astype(np.int32)
+            contexts = network.contexts(symbols, bounds // kind.itemsize)
+            network.train(contexts, symbols, squares, random)
+    if random:
+        state = np.concatenate([network.weights, np.sqrt(squares)])
+        yield _sums(1, np.rint(state * _PRECISION).astype(np.int64))
 
 
 def _score(network: LogBilinear, common: CommonTokens, alphabet: Alphabet, texts: pa.Array) -> list:

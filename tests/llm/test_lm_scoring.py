@@ -1,16 +1,19 @@
 """The language model is normalised, learns from context, and counts exactly."""
 
+import hashlib
 import math
 import random
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from chartferry.llm.lm_scoring import score_texts, train_language_model
+from chartferry.llm.lm_scoring import UNSEEN, score_texts, train_language_model
 from chartferry.llm.log_bilinear import Hyperparameters, LogBilinear
 from chartferry.llm.queries import language_model_scores
+from chartferry.llm.words import places_in
 from tests.llm.texts import ODD_TEXTS, documents, prose
 
 SMALL_BATCHES = Hyperparameters(classes=3, batch_tokens=128)
@@ -127,3 +130,39 @@ def test_empty_tables(spark):
     untrained = train_language_model(documents(spark, []))
     assert score_texts(documents(spark, []), untrained).count() == 0
     assert score_texts(documents(spark, [(1, "a b")]), untrained).collect() == [(1, 3, 0, 0.0, 0.0)]
+
+
+def test_the_model_does_not_depend_on_how_the_corpus_is_partitioned(spark, sample_export):
+    docs = spark.read.parquet(f"{sample_export}/documents.parquet")
+    one, many = (train_language_model(docs.repartition(n), shard_tokens=5_000) for n in (1, 16))
+    assert one.train_tokens > 14 * 5_000
+    assert np.array_equal(one.network.weights, many.network.weights)
+
+
+def test_a_frequent_long_word_gets_a_vector_and_scores_equal_a_plain_loop(spark):
+    rng, long = random.Random(10), "x" * 300
+    texts = [f"{prose(rng, 40)} {long} {long}y {long}" for _ in range(30)]
+    model = train_language_model(documents(spark, enumerate(texts)), 6, 6, SMALL_BATCHES)
+    counts = Counter(token or b"" for text in texts for token in tokens_of(text))
+    network, alphabet = model.network, model.alphabet
+    inputs, maps, outputs, biases = network._split(network.weights.astype(float))
+
+    def symbol_of(token: bytes) -> int:
+        key = b" " + hashlib.sha256(token).digest() if len(token) > 64 else token
+        keys = pa.array([key], pa.large_binary())
+        return alphabet.symbols(keys, places_in(alphabet.embedded, keys))[0]
+
+    text, seen, expected = f"{texts[0]} unseen {texts[1]}", [network.symbols] * 3, 0.0
+    for token in (token or b"" for token in tokens_of(text)):
+        symbol = symbol_of(token) if counts[token] else UNSEEN
+        predicted = inputs[seen[:-4:-1]].ravel() @ maps
+        odds = np.exp(outputs @ predicted + biases + network._prior)
+        of_symbols, of_classes = np.split(odds, [network.symbols])
+        group = network._class_of[symbol]
+        in_class = of_symbols[symbol] / of_symbols[network._class_of == group].sum()
+        in_symbol = (counts[token] + 1) / alphabet.shares[symbol]
+        expected += math.log10(of_classes[group] / of_classes.sum() * in_class * in_symbol)
+        seen.append(symbol_of(token))
+    assert alphabet.shares[symbol_of(long.encode())] == counts[long.encode()] + 1
+    found = score_texts(documents(spark, [(1, text)]), model).first().score
+    assert found == pytest.approx(expected, rel=1e-5)
