@@ -69,6 +69,27 @@ def dense_bridges(members: DataFrame, threshold: float, block: int = BLOCK) -> D
     return tiles.applyInArrow(lambda tile: _tile_bridges(threshold, tile), "node long, other long")
 
 
+def query_link_weights(
+    queries: DataFrame, vectors: DataFrame, threshold: float, block: int = 2 * BLOCK
+) -> DataFrame:
+    """By brute force in blocks, rows that add up to the ``weight`` that each query links to."""
+    sides = (side.withColumn("width", F.size("vector")) for side in (queries, vectors))
+    tiles = _facing_tiles(*sides, "width", F.col("node"), block)
+    schema = "node long, weight long"
+    return tiles.applyInArrow(lambda tile: _query_weights(threshold, tile), schema)
+
+
+def _query_weights(threshold: float, tile: pa.Table) -> pa.Table:
+    queries, others = tile.filter(pc.field("inside")), tile.filter(~pc.field("inside"))
+    if not (len(queries) and len(others)):
+        return tile.select(["node", "weight"])[:0]
+    linked = cosines(as_matrix(queries["vector"]), as_matrix(others["vector"])) >= threshold
+    linked &= queries["node"].to_numpy()[:, None] != others["node"].to_numpy()
+    some = np.flatnonzero(linked.any(axis=1))
+    weights = linked[some] @ others["weight"].to_numpy()
+    return pa.table({"node": queries["node"].take(some), "weight": weights})
+
+
 def _reaches(members: DataFrame, threshold: float) -> DataFrame:
     """Each component's centre as ``vector``, and the ``least`` product of a linked unit with it."""
     length = F.sqrt(_dot("vector", "vector"))

@@ -5,14 +5,14 @@ from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import count, islice
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartferry.llm.dense_links import BLOCK, dense_bridges, dense_link_weights
-from chartferry.llm.nn_descent import Descent, descend, near_entries, quantise, sweep_leaves
-from chartferry.llm.vectors import as_matrix, by_width, cosines, paired_cosines
+from chartferry.llm.dense_links import dense_bridges, dense_link_weights, query_link_weights
+from chartferry.llm.nn_descent import Descent, descend, near_entries, quantise
+from chartferry.llm.vectors import as_matrix, by_width, paired_cosines
+from chartferry.operators.columns import union_all
 from chartferry.operators.components import connected_components
 from chartferry.operators.skew import spread_join
 from chartferry.scratch import shuffles_released, stage
@@ -28,7 +28,7 @@ _USABLE = (
 def embedding_groups(
     embeddings: DataFrame,
     descent: Descent = Descent(),
-    audit_size: int = 2_048,
+    audit_every: int = 50,
     min_recall: float = 0.97,
     attempts: int | None = None,
 ) -> DataFrame:
@@ -37,38 +37,39 @@ def embedding_groups(
     Two ``embedding`` values link if their cosine in double precision reaches the threshold of
     ``descent``. No false link is reported. A component is named by the lowest id that links reach,
     and that vector is the one kept. Equal vectors are searched once. List lengths cap nothing:
-    a component in which a list overflows is compared exactly with every outside vector in its
-    reach and merged with those it links to, and the links of the whole are then counted exactly.
+    vectors whose lists overflow are compared exactly with every other in their reach.
 
-    The audit compares ``audit_size`` distinct vectors, chosen by hash, with all others. Recall is
-    the mean share of their true links that was found, or 1 if they have none. Below ``min_recall``
-    the search goes on with new trees, and raises an error once they no longer help. A caller who
-    limits the ``attempts`` gets what those found instead, and a logged warning.
+    The audit compares the vectors whose ids are divisible by ``audit_every`` with all others.
+    Recall is the mean share of their links to different vectors that was found, or null if they
+    have none. Below ``min_recall`` the search goes on with new trees, and raises an error once they
+    no longer help. A caller who limits the ``attempts`` gets what those found, and a warning.
 
     A vector that is null, empty or zero, or has a null or non-finite component or no id, links
     with nothing and is kept. Vectors of different lengths never link. Rows that share an id, or
-    lack one, are one vector, for which the greatest of their embeddings stands.
+    lack one, are one vector, for which the greatest of their embeddings stands. Other columns are
+    ignored, and an empty table gives an empty one.
     """
     rows = embeddings.groupBy(F.col("vec_id").cast("long").alias("node"))
     vectors = rows.agg(F.max("embedding").alias("vector"))
     digest = F.struct(F.xxhash64("vector"), F.xxhash64(F.size("vector"), "vector"))
     vectors = stage(vectors.withColumn("digest", F.when(F.expr(_USABLE), digest)))
+    audited = F.bool_or(F.col("node") % audit_every == 0)
     distinct = stage(
         vectors.where("digest IS NOT NULL")
         .groupBy("digest")
-        .agg(F.min("node"), F.first("vector"), F.count("*"))
-        .toDF("digest", "node", "vector", "weight")
+        .agg(F.min("node"), F.first("vector"), F.count("*"), audited)
+        .toDF("digest", "node", "vector", "weight", "audited")
     )
     codes, graph = quantise(distinct), None
-    true_links = _audit_links(distinct, descent.threshold, audit_size)
+    true_links = _audit_links(distinct, descent.threshold)
     recalls = []
     for attempt in islice(count(), attempts):
         with shuffles_released(embeddings.sparkSession):
-            graph = sweep_leaves(descend(codes, descent, attempt, graph), codes, descent, attempt)
+            graph = descend(codes, descent, attempt, graph)
         groups = stage(_groups(graph, distinct, descent))
         share = F.avg(F.col("linked") / F.col("truly_linked"))
-        recall = groups.join(true_links, "node").agg(F.coalesce(share, F.lit(1.0))).first()[0]
-        if recall >= min_recall:
+        recall = groups.join(true_links, "node").agg(share).first()[0]
+        if recall is None or recall >= min_recall:
             break
         if attempts is None and sum(earlier >= recall for earlier in recalls) >= FRUITLESS_ATTEMPTS:
             raise RuntimeError(f"The audit found {recall:.3f} of the links; new trees add none.")
@@ -84,30 +85,39 @@ def embedding_groups(
         "coalesce(linked + weight - 1, 0) AS n_links",
         "coalesce(component, vec_id) AS component_id",
         "coalesce(component = vec_id, true) AS kept",
-    ).withColumn("audit_recall", F.lit(recall))
+    ).withColumn("audit_recall", F.lit(recall).cast("double"))
 
 
 def _groups(graph: DataFrame, distinct: DataFrame, descent: Descent) -> DataFrame:
     """Each distinct vector's ``component``, and the weight of the others ``linked`` to it."""
-    nodes = distinct.select("node")
     edges = stage(_verified(near_entries(graph, descent), distinct, descent.threshold))
-    components = _components(nodes, edges)
-    overflowing = graph.where("overflows").select("node")
-    members = _members(distinct, components, overflowing)
+    overflowing, ties, counts = graph.where("overflows").select("node"), [], []
     if not overflowing.isEmpty():
-        bridges = stage(dense_bridges(members, descent.threshold))
-        if not bridges.isEmpty():
-            components = _components(nodes, bridges.union(components.where("node != component")))
-            members = _members(distinct, components, overflowing)
-
-    listed = edges.selectExpr("stack(2, node, other_weight, other, weight) AS (node, listed)")
-    counted = dense_link_weights(members.where("dense").drop("digest", "dense"), descent.threshold)
-    linked = (
-        counted.unionByName(listed, allowMissingColumns=True)
-        .groupBy("node")
-        .agg(F.coalesce(F.sum("weight"), F.sum("listed")).alias("linked"))
-    )
-    return members.drop("vector", "dense").join(linked, "node", "left").fillna({"linked": 0})
+        crowds = _crowds(distinct, edges, overflowing, descent.threshold)
+        names = crowds.select("node", "component")
+        counts.append(dense_link_weights(crowds, descent.threshold))
+        ties.append(names.toDF("node", "other"))
+        ends = edges.join(names, "node", "left").join(names.toDF("other", "its"), "other", "left")
+        edges = stage(ends.where("(component = its) IS NOT TRUE").select(edges.columns))
+    listed = edges.selectExpr("stack(2, node, other_weight, other, weight) AS (node, weight)")
+    linked = union_all([listed, *counts]).groupBy("node").agg(F.sum("weight").alias("linked"))
+    components = _components(distinct, union_all([edges, *ties]))
+    members = distinct.select("digest", "node", "weight").join(components, "node")
+    return members.join(linked, "node", "left").fillna({"linked": 0})
+
+
+def _crowds(
+    distinct: DataFrame, edges: DataFrame, overflowing: DataFrame, threshold: float
+) -> DataFrame:
+    """The overflowing nodes and all that link to them directly, by connected ``component``."""
+    among = edges.join(overflowing, "node").join(overflowing.toDF("other"), "other")
+    components = _components(distinct, among)
+    members = _members(distinct, components, overflowing)
+    bridges = stage(dense_bridges(members, threshold))
+    if not bridges.isEmpty():
+        components = _components(distinct, bridges.union(components.where("node != component")))
+        members = _members(distinct, components, overflowing)
+    return members.where("dense").select("component", "node", "vector", "weight")
 
 
 def _members(distinct: DataFrame, components: DataFrame, overflowing: DataFrame) -> DataFrame:
@@ -117,8 +127,9 @@ def _members(distinct: DataFrame, components: DataFrame, overflowing: DataFrame)
     return stage(distinct.join(marked, "node").fillna({"dense": False}))
 
 
-def _components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    return stage(connected_components(nodes, edges.select("node", "other")).drop("size"))
+def _components(vectors: DataFrame, edges: DataFrame) -> DataFrame:
+    nodes, pairs = vectors.select("node"), edges.select("node", "other").where("node != other")
+    return stage(connected_components(nodes, pairs).drop("size"))
 
 
 def _verified(entries: DataFrame, distinct: DataFrame, threshold: float) -> DataFrame:
@@ -140,26 +151,8 @@ def _reaching(threshold: float, batches: Iterable[pa.RecordBatch]) -> Iterator[p
         yield rows.select(["node", "other", "weight", "other_weight"]).filter(reaches)
 
 
-def _audit_links(distinct: DataFrame, threshold: float, size: int) -> DataFrame:
-    """By brute force, the weight that is ``truly_linked`` to each sampled node with any link."""
-    vectors = distinct.drop("digest")
-    luck, one_in = F.xxhash64("node"), max(vectors.count() // (2 * size), 1)
-    sample = vectors.where(luck % one_in == 0).orderBy(luck, "node").limit(size).toArrow()
-    compare = partial(_brute_force, sample.combine_chunks().to_batches(), threshold)
-    found = vectors.mapInArrow(compare, "node long, weight long")
+def _audit_links(distinct: DataFrame, threshold: float) -> DataFrame:
+    """The weight that is ``truly_linked`` to each audited node that has any link."""
+    sides = (side.drop("digest", "audited") for side in (distinct.where("audited"), distinct))
+    found = query_link_weights(*sides, threshold)
     return stage(found.groupBy("node").agg(F.sum("weight").alias("truly_linked")))
-
-
-def _brute_force(
-    sample: list[pa.RecordBatch], threshold: float, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    probes = {m.shape[1]: (rows["node"].to_numpy(), m) for rows, m in by_width(sample, "vector")}
-    blocks = (batch[i : i + BLOCK] for batch in batches for i in range(0, len(batch), BLOCK))
-    for rows, vectors in by_width(blocks, "vector"):
-        if vectors.shape[1] in probes:
-            nodes, sampled = probes[vectors.shape[1]]
-            linked = cosines(sampled, vectors) >= threshold
-            linked &= nodes[:, None] != rows["node"].to_numpy()
-            some = np.flatnonzero(linked.any(axis=1))
-            weights = linked[some] @ rows["weight"].to_numpy()
-            yield pa.record_batch({"node": nodes[some], "weight": weights})

@@ -1,6 +1,7 @@
 """A graph of near neighbours by NN-descent (Dong, Charikar and Li, 2011).
 
-Each node has a short list of neighbours, first filled from the leaves of random projection trees.
+Each node has a short list of neighbours, first filled from the leaves of a few random projection
+trees through the vectors' centre. A crowded leaf is halved at medians until it fits a tile.
 In a pass, the nodes that a node lists or is listed by are brought together and compared with one
 another, and each keeps the best that it has met. A list that is saturated with near neighbours is
 doubled. Vectors travel as one byte per dimension, so similarities here are good to ``MARGIN``.
@@ -16,16 +17,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartferry.llm.arrays import ranges, run_bounds, scrambled
+from chartferry.llm.arrays import run_bounds, scrambled
 from chartferry.llm.batches import list_array
-from chartferry.llm.vectors import as_matrix, by_width, unit_rows
+from chartferry.llm.vectors import by_width, unit_rows
 from chartferry.operators.columns import map_columns
 from chartferry.operators.skew import spread_join
 from chartferry.scratch import stage
 
 MARGIN = 0.01
 TILE = 256
-LEAF_BLOCK = 1_024
+# The centre is fitted on at most this many vectors.
+CENTRE_SAMPLE = 4_096
+PLACE_BITS = 24
 CELLS_AT_ONCE = 1 << 20
 NO_FLOOR = -2.0
 SETTLED_SHARE = 0.001
@@ -41,15 +44,21 @@ class Descent:
     max_neighbours: int = 24
     min_passes: int = 2
     max_passes: int = 8
-    # The chance that no tree puts a pair right at the threshold into one leaf.
+    # The chance that no tree puts a pair right at the threshold into one leaf, if so few suffice.
     seed_misses: float = 0.02
-    trees_per_shuffle: int = 16
+    max_trees: int = 16
 
-    def forest(self, nodes: int) -> tuple[int, int]:
-        """The depth that fills half a tile per leaf, and the number of such trees to plant."""
+    def forest(self, nodes: int, spread: float = 1.0) -> tuple[int, int]:
+        """The depth that fills half a tile per leaf, and the number of such trees to plant.
+
+        ``spread`` is how far the unit vectors lie from their centre, from where angles are wider.
+        """
         depth = max(0, math.ceil(math.log2(max(2 * nodes / TILE, 1))))
-        together = min((1 - math.acos(self.threshold) / math.pi) ** depth, 0.5)
-        return depth, math.ceil(math.log(self.seed_misses) / math.log1p(-together))
+        half_chord = math.sin(math.acos(self.threshold) / 2)
+        angle = 2 * math.asin(min(half_chord / max(spread, MARGIN), math.sqrt(0.5)))
+        together = min((1 - angle / math.pi) ** depth, 0.5)
+        needed = math.ceil(math.log(self.seed_misses) / math.log1p(-together))
+        return depth, min(needed, self.max_trees)
 
 
 def quantise(vectors: DataFrame) -> DataFrame:
@@ -66,8 +75,8 @@ def descend(
     ``closeness``, and whether the list ``overflows``, being saturated at its greatest length.
     Passes end when they no longer bring near neighbours to lists that can still take them.
     """
-    for members in _planted(codes, descent, attempt):
-        graph = _merged(graph, _local_joins(members, descent), descent, age=False)
+    seeds = _local_joins(_planted(codes, descent, attempt), descent)
+    graph = _merged(graph, seeds, descent, age=False)
     for done in range(1, descent.max_passes + 1):
         offers = _local_joins(_neighbourhoods(graph, codes), descent)
         graph = _merged(graph, offers, descent, age=True)
@@ -76,45 +85,24 @@ def descend(
     return graph
 
 
-def sweep_leaves(
-    graph: DataFrame, codes: DataFrame, descent: Descent, attempt: int = 0
-) -> DataFrame:
-    """Add to ``graph`` every near pair that shares a leaf, however crowded the leaf is.
-
-    Seeding compares only within random tiles, whereas the number of trees counts on whole leaves.
-    Here each block of a leaf meets every other. Nodes whose lists overflow take no part: no list
-    can hold their links, so the caller has to find those exactly.
-    """
-    unfilled = stage(codes.join(graph.where("overflows"), "node", "left_anti"))
-    for leaves in _planted(unfilled, descent, attempt):
-        sizes = leaves.groupBy("group").agg(F.ceil(F.count("*") / LEAF_BLOCK).alias("blocks"))
-        sized = spread_join(leaves, stage(sizes.where("blocks > 1")), "group", "left")
-        blocks = sized.fillna({"blocks": 1}).selectExpr(
-            "group",
-            *codes.columns,
-            "pmod(hash(node), blocks) AS own",
-            "explode(sequence(0, blocks - 1)) AS partner",
-        )
-        tiles = blocks.groupBy("group", F.least("own", "partner"), F.greatest("own", "partner"))
-        offers = tiles.applyInArrow(lambda tile: _near_offers(descent, tile), _OFFERS)
-        graph = _merged(graph, offers, descent, age=False)
-    return graph
-
-
 def near_entries(graph: DataFrame, descent: Descent) -> DataFrame:
     """One row per listed ``other`` node that may reach the threshold."""
     entries = graph.select("node", "overflows", F.inline("entries"))
     return entries.where(F.col("closeness") >= descent.threshold - MARGIN)
 
 
-def _planted(codes: DataFrame, descent: Descent, attempt: int) -> Iterator[DataFrame]:
-    """The leaves of an attempt's trees as groups of members, a few trees at a time."""
-    depth, count = descent.forest(codes.count())
-    trees = range(attempt * count, (attempt + 1) * count)
+def _planted(codes: DataFrame, descent: Descent, attempt: int) -> DataFrame:
+    """The leaves of an attempt's trees as groups of members."""
+    nodes, luck = codes.count(), F.xxhash64("node")
+    drawn = codes.where(luck % (nodes // (2 * CENTRE_SAMPLE) + 1) == 0).orderBy(luck)
+    sample = drawn.limit(CENTRE_SAMPLE).toArrow().combine_chunks().to_batches()
+    centres = {own.shape[1]: unit_rows(own).mean(axis=0) for _, own in by_width(sample, "code")}
+    spread = math.sqrt(max([0, *(1 - centre @ centre for centre in centres.values())]))
+    depth, count = descent.forest(nodes, spread)
+    plant = partial(_leaves, depth, range(attempt * count, (attempt + 1) * count), centres)
+    leaves = codes.mapInArrow(plant, f"{codes.schema.toDDL()}, group long, place int")
     open_lists = {"room": F.lit(descent.neighbours), "floor": F.lit(NO_FLOOR), "fresh": F.lit(True)}
-    for first in range(0, count, descent.trees_per_shuffle):
-        plant = partial(_leaves, depth, trees[first : first + descent.trees_per_shuffle])
-        yield codes.mapInArrow(plant, f"{codes.schema.toDDL()}, group long").withColumns(open_lists)
+    return leaves.withColumns(open_lists)
 
 
 def _is_settled(graph: DataFrame, descent: Descent) -> bool:
@@ -129,15 +117,15 @@ def _neighbourhoods(graph: DataFrame, codes: DataFrame) -> DataFrame:
     members = graph.select("node", F.inline("entries")).selectExpr(f"inline({ends})", "fresh")
     floor = F.coalesce(F.try_element_at("entries", "room").closeness, F.lit(NO_FLOOR))
     states = graph.select("node", "room", floor.alias("floor")).join(codes, "node")
-    return spread_join(members, states, "node")
+    return spread_join(members, states, "node").withColumn("place", F.hash("group", "node"))
 
 
 def _local_joins(members: DataFrame, descent: Descent) -> DataFrame:
     """Offers between the members of a group.
 
-    Range partitioning spreads a large group over tasks, which cut it into random tiles.
+    Range partitioning spreads a large group over tasks, which cut it into tiles.
     """
-    order = [F.xxhash64("group"), F.xxhash64("group", "node")]
+    order = [F.xxhash64("group"), "place", F.xxhash64("group", "node")]
     in_groups = members.repartitionByRange(*order).sortWithinPartitions(*order)
     compare = partial(_offers, descent.threshold)
     return in_groups.mapInArrow(compare, _OFFERS)
@@ -178,13 +166,30 @@ def _codes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"node": rows["node"], "code": list_array(codes.ravel(), bounds)})
 
 
-def _leaves(depth: int, trees: range, batches: Iterable) -> Iterator[pa.RecordBatch]:
+def _leaves(depth: int, trees: range, centres: dict, batches: Iterable) -> Iterator[pa.RecordBatch]:
+    """The first planes give a vector's ``group``. Further ones give its ``place`` within that."""
     for rows, codes in by_width(batches, "code"):
+        centred = unit_rows(codes) - centres.get(codes.shape[1], 0)
         for tree in trees:
-            planes = np.random.default_rng(tree).standard_normal((codes.shape[1], depth))
-            path = (codes @ planes > 0) @ (1 << np.arange(depth))
+            planes = np.random.default_rng(tree).normal(size=(codes.shape[1], depth + PLACE_BITS))
+            sides = (centred @ planes > 0) @ (1 << np.arange(depth + PLACE_BITS))
+            path, place = np.divmod(sides, 1 << PLACE_BITS)
             root = scrambled(np.array([tree << 32 | codes.shape[1]])).view(np.int64)
-            yield rows.append_column("group", pa.array(root ^ path))
+            grouped = rows.append_column("group", pa.array(root ^ path))
+            yield grouped.append_column("place", pa.array(place, pa.int32()))
+
+
+def _tiles(groups: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order of the rows and the bounds of tiles in it. Large groups are halved at medians."""
+    order, bounds = np.arange(len(groups)), run_bounds(groups)
+    while len(large := np.flatnonzero(np.diff(bounds) > TILE)):
+        for first, end in zip(bounds[large], bounds[large + 1]):
+            own = order[first:end]
+            random = np.random.default_rng([abs(int(groups[first])), len(own)])
+            along = unit_rows(codes[own]) @ random.standard_normal(codes.shape[1])
+            order[first:end] = own[np.argsort(along)]
+        bounds = np.union1d(bounds, (bounds[large] + bounds[large + 1]) // 2)
+    return order, bounds
 
 
 def _offers(threshold: float, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -199,10 +204,9 @@ def _offers(threshold: float, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.
         members = {name: values[once] for name, values in columns.items()}
         members["fresh"] = np.logical_or.reduceat(columns["fresh"], once)
         members["code"] = codes[once]
-        sizes = np.diff(run_bounds(members["group"]))
-        tiles = run_bounds(members.pop("group"), ranges(np.zeros_like(sizes), sizes) // TILE)
+        order, tiles = _tiles(members.pop("group"), members["code"])
         for size in np.setdiff1d(np.diff(tiles), [1]):
-            alike = tiles[:-1][np.diff(tiles) == size, None] + np.arange(size)
+            alike = order[tiles[:-1][np.diff(tiles) == size, None] + np.arange(size)]
             for part in np.array_split(alike, -(-alike.size * size // CELLS_AT_ONCE)):
                 tiled = {name: values[part] for name, values in members.items()}
                 yield _best_in_tiles(threshold, **tiled)
@@ -229,29 +233,6 @@ def _best_in_tiles(threshold: float, node, code, room, floor, fresh) -> pa.Recor
     )
 
 
-def _near_offers(descent: Descent, tile: pa.Table) -> pa.Table:
-    """The near pairs within a block or between two: all of a node's, or enough to overflow."""
-    node, own, partner = (tile[name].to_numpy() for name in ("node", "own", "partner"))
-    low, high = np.flatnonzero(own <= partner), np.flatnonzero(own >= partner)
-    whole = as_matrix(tile["code"]).astype(np.float32)
-    lengths = np.sqrt(np.einsum("ij,ij->i", whole, whole))
-    cells = whole[low] @ whole[high].T
-    cells /= np.outer(lengths[low], lengths[high])
-    near = np.nonzero(cells >= descent.threshold - MARGIN)
-    left, right, closeness = node[low[near[0]]], node[high[near[1]]], cells[near]
-    if len(low) < len(tile):
-        left, right = np.append(left, right), np.append(right, left)
-        closeness = np.tile(closeness, 2)
-    sure = closeness >= descent.threshold + MARGIN
-    closeness[sure] = _sure_rank(scrambled(left[sure]), scrambled(right[sure]))
-
-    order = np.lexsort((-closeness, left))
-    order = order[left[order] != right[order]]
-    sizes = np.diff(run_bounds(left[order]))
-    best = order[ranges(np.zeros_like(sizes), sizes) < descent.max_neighbours]
-    return pa.table({"node": left[best], "other": right[best], "closeness": closeness[best]})
-
-
 def _sure_rank(name: np.ndarray, other_name: np.ndarray) -> np.ndarray:
     """Sure links rank above all others, by a hash of the pair.
 

@@ -1,12 +1,17 @@
 """Embedding groups against the cosines of all pairs."""
 
+from functools import partial
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from chartferry.llm import nn_descent
 from chartferry.llm.dense_links import dense_bridges, dense_link_weights
 from chartferry.llm.embedding_dedup import embedding_groups
 from chartferry.llm.nn_descent import Descent, descend, near_entries, quantise
-from chartferry.llm.vectors import unit_rows
+from chartferry.llm.queries import embedding_duplicates
+from chartferry.llm.vectors import as_matrix, unit_rows
 from tests.comparison import bag
 from tests.llm.graphs import lowest_reachable
 
@@ -98,11 +103,33 @@ def test_pairs_in_crowded_leaves_are_found(spark):
     assert [row.component_id for row in found] == [n - n % 2 for n in range(2 * pairs)]
 
 
+@pytest.mark.parametrize("mean_cosine", [0.5, 0.75])
+@pytest.mark.parametrize("is_centred", [True, False])
+def test_tiles_stay_small_when_vectors_share_a_direction(mean_cosine, is_centred):
+    rng, size = np.random.default_rng(10), 40_000
+    centre = np.sqrt(mean_cosine) * unit_rows(rng.normal(size=(1, 64)))[0]
+    vectors = centre + np.sqrt(1 - mean_cosine) * unit_rows(rng.normal(size=(size, 64)))
+    codes = nn_descent._codes([pa.record_batch({"node": range(size), "vector": list(vectors)})])
+    centres, (depth, _) = {64: centre} if is_centred else {}, Descent().forest(size)
+    (leaves,) = nn_descent._leaves(depth, range(1), centres, codes)
+    leaves = leaves.sort_by("group")
+    order, bounds = nn_descent._tiles(leaves["group"].to_numpy(), as_matrix(leaves["code"]))
+    assert np.diff(bounds).max() <= nn_descent.TILE and sorted(order) == list(range(size))
+    assert (len(leaves["group"].unique()) == 2**depth) == is_centred
+    assert Descent().forest(10**9, np.sqrt(1 - mean_cosine))[1] == Descent.max_trees
+
+
+def test_the_sample_has_no_links_and_so_no_measured_recall(spark, sample_export):
+    rows = spark.read.parquet(f"{sample_export}/embeddings.parquet").collect()
+    assert not true_links(np.array([row.embedding for row in rows])).any()
+    expected = [(row.vec_id, 0, row.vec_id, True, None) for row in rows]
+    assert bag(embedding_duplicates(spark, sample_export)) == bag(expected)
+
+
 def test_a_search_that_stays_poor_fails(spark, monkeypatch):
     lists = "entries array<struct<closeness: float, other: long, fresh: boolean>>"
     nothing = spark.createDataFrame([], f"node long, {lists}, overflows boolean").limit(0)
-    for step in ("descend", "sweep_leaves"):
-        monkeypatch.setattr(f"chartferry.llm.embedding_dedup.{step}", lambda *_: nothing)
+    monkeypatch.setattr("chartferry.llm.embedding_dedup.descend", lambda *_: nothing)
     with pytest.raises(RuntimeError, match="The audit found 0.000"):
         embedding_groups(frame(spark, clusters(7, [(2, 0.1)])))
 
@@ -128,11 +155,12 @@ def test_passes_find_what_one_tree_misses_and_saturated_lists_grow(spark):
 def test_the_audit_measures_a_poor_search_and_further_attempts_improve_it(spark, caplog):
     vectors = clusters(3, [(2, 0.25)] * 600)
     poor = Descent(seed_misses=0.6, min_passes=0, max_passes=0)
-    once = embedding_groups(frame(spark, vectors), poor, attempts=1).collect()
+    search = partial(embedding_groups, frame(spark, vectors), poor, audit_every=1)
+    once = search(attempts=1).collect()
     recall = sum(row.n_links for row in once) / true_links(vectors).sum()
     assert once[0].audit_recall == pytest.approx(recall) and recall < 0.9
     assert "The audit found" in caplog.text
-    assert embedding_groups(frame(spark, vectors), poor, attempts=2).first().audit_recall > recall
+    assert search(attempts=2).first().audit_recall > recall
 
 
 def test_dense_groups_are_counted_exactly_in_small_tiles(spark):
