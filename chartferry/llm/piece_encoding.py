@@ -46,6 +46,8 @@ def encode_pieces(
     cut, and each chunk is then backtraced on its own. Neither size changes any id.
 
     A null or empty text has no ids. Every row is encoded for itself, whether or not it repeats.
+    The model leaves no ties. Columns with the results' names are replaced, and an empty table gives
+    an empty one.
     """
     is_giant = F.length(utf8()) > giant_bytes
     fields = "token_ids array<int>, round_trip boolean"

@@ -56,7 +56,9 @@ def score_quality(docs: DataFrame, model: ChainModel, threshold: float = 0.5) ->
 
     ``line_scores`` holds the forward-backward probability that each non-blank line is good.
     ``score`` is their mean, weighted by line length, and ``predicted`` is 1 from ``threshold`` up.
-    A null or blank text scores 0. Every row is scored for itself, whether or not it repeats.
+    A null or blank text scores 0. Every row is scored whole and for itself, however long it is and
+    whether or not it repeats. Columns with the results' names are replaced, and an empty table
+    gives an empty one.
     """
     fields = "line_scores array<double>, score double"
     scored = with_fields(docs, partial(_scores, model), fields, utf8())

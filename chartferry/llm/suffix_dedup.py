@@ -38,7 +38,8 @@ def remove_repeated_spans(
     compared across the boundaries. Neither ``bucket_records`` nor ``fan_out`` changes any result.
 
     A null text is empty. A null id comes after all others. Rows that share an id remove nothing
-    from one another, and each gets the result for its own text.
+    from one another, and each gets the result for its own text. Texts of any length are compared
+    whole, columns with the results' names are replaced, and an empty table gives an empty one.
     """
     place = {"doc": F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID))}
     place["variant"] = _variant(docs)

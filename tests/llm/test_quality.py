@@ -4,10 +4,12 @@ import random
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from chartferry.llm.corpus import read_table
 from chartferry.llm.crf import fit_chains, forward_backward
+from chartferry.llm.line_features import describe_lines, with_neighbours
 from chartferry.llm.quality import score_quality, train_quality_model
 from chartferry.llm.queries import quality_model, quality_scores
 from tests.llm.texts import ODD_TEXTS, documents, prose
@@ -77,6 +79,21 @@ def test_lines_are_labelled_one_by_one_and_weigh_by_length(spark, model):
     assert [row.predicted for row in scored] == [1, 0]
 
 
+def test_a_document_score_equals_its_expected_good_share_over_all_labellings(spark, model):
+    rng = random.Random(12)
+    lines = [prose(rng, rng.randint(1, 9)) + spoilt(prose(rng, n % 3)) for n in range(9)]
+    text = "\n".join(lines)
+    described = describe_lines(pa.array([text.encode()]))
+    scores = with_neighbours(described.features, described.bounds) @ model.weights
+    labellings = np.array(list(product([0, 1], repeat=len(lines))))
+    kept = (labellings[:, 1:] == labellings[:, :-1]).sum(axis=1)
+    weights = np.exp(labellings @ scores + model.stickiness * kept)
+    shares = labellings @ described.lengths / described.lengths.sum()
+    docs = documents(spark, enumerate([spoilt(text), text, lines[0]])).coalesce(1)
+    found = score_quality(docs, model).where("doc_id = 1").first().score
+    assert found == pytest.approx(np.average(shares, weights=weights), abs=1e-9)
+
+
 def test_odd_rows_get_a_score_that_depends_on_their_text_alone(spark, model):
     texts = [*ODD_TEXTS, "A line.\n" * 50_000]
     docs = documents(spark, [*enumerate(texts), *((None, text) for text in reversed(texts))])
