@@ -1,8 +1,9 @@
 """From raw documents to token ids: quality, near duplicates, benchmarks, secrets, encoding.
 
 A stage takes the documents that the one before kept, and the corpus folder for what it learns or
-looks up. All but the last return the columns that they were given. How null, empty and repeated
-rows fare is stated with each operator.
+looks up. All but the last return the columns that they were given, whatever their names. Every
+stage reads texts of any length whole, and gives no rows for no rows. How null, empty, tied and
+repeated rows fare is stated with each operator.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,8 @@ from chartferry.llm.quality import score_quality
 from chartferry.llm.queries import quality_model
 from chartferry.llm.secret_scan import scan_secrets
 from chartferry.llm.simhash import drop_near_duplicates
-from chartferry.scratch import stage
+from chartferry.scratch import new_folder, released_afterwards
+from chartferry.sources import storage
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,7 +44,10 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each document's ``token_ids`` and ``n_tokens``. A null or empty text has none."""
+    """Add ``token_ids``, their number ``n_tokens``, and whether they ``round_trip`` to the text.
+
+    A null or empty text has no ids. Given columns with those three names are replaced.
+    """
     encoded = encode_pieces(docs, load_vocabulary())
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
@@ -57,10 +62,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each result is stored as Parquet and reread."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply all stages to the folder's documents. Each result is stored as Parquet and reread.
+
+    A stage's working files and the result before it are removed as soon as its own is complete.
+    """
+    docs, superseded = read_table(spark, sf_dir, "documents"), []
     for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
+        folder = new_folder(spark, "corpus")
+        with released_afterwards(spark):
+            result = apply(spark, docs, sf_dir)
+            result.write.parquet(folder)
+        storage.remove(spark, superseded)
+        docs, superseded = spark.read.schema(result.schema).parquet(folder), [folder]
     return docs
 
 
