@@ -5,6 +5,7 @@ from itertools import combinations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.linalg import Matrices
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,7 +42,10 @@ AGREEMENTS = tuple(
     if ("first_name" not in fields or "forename" in fields)
     and (len(set(fields) - {"first_name"}) > 1 or fields in (("mobile",), ("emails",)))
 )
+# Also the most strangers that one block adds to the training examples of a patient.
 SMALL_BLOCK = 16
+# Only that a field is filled may count against a match. A saved model cannot hold an infinity.
+_LOWEST_WEIGHTS = [0.0] * (1 + len(FIELDS)) + [-1e3, 0.0, 0.0] * len(COMPARED)
 
 
 def target_details() -> Column:
@@ -66,8 +70,9 @@ def candidate_pairs(
     comes within two edits of the row in any further detail is looked up in the narrower block of
     that spelling, and so on while that is crowded. The others differ to the model only in which
     fields they lack and how they typed the shared ones, so the first of each such pattern stands
-    for the rest, and the block's size becomes evidence. A placeholder shared by millions thus adds
-    one pair per pattern. A pair is ``unusual`` if it is there for its pattern alone.
+    for the rest. No trained model scores one of those higher, so ``small_block`` changes
+    no match. A placeholder shared by millions thus adds one pair per pattern. A pair is ``unusual``
+    if it is there for its pattern alone. The size of its narrowest block is part of its evidence.
     """
     people = patients.groupBy("theirs").agg(F.min("patient_id").alias("patient_id"), F.count("*"))
     members = stage(people.toDF("theirs", "patient_id", "charts")).select("*", _blocks("theirs"))
@@ -81,7 +86,7 @@ def candidate_pairs(
     sized = spread_join(members.select("patient_id", "key", _pattern()), blocks, "key")
     alike = sized.groupBy(*blocks.columns, F.expr("if(crowded, pattern, patient_id)"))
     index = alike.agg(F.min("patient_id").alias("patient_id")).selectExpr(
-        "key", "crowd", "patient_id", "crowded AND patient_id != first AS unusual"
+        "key", "patient_id", "crowded AND patient_id != first AS unusual"
     )
     own, crowded = rows.select("id", "ours", _blocks("ours")), blocks.where("crowded").select("key")
     asked = own.select("id", "key")
@@ -89,16 +94,17 @@ def candidate_pairs(
         own = stage(_respelt_blocks(in_crowds, members))
         asked = asked.union(own.select("id", "key"))
     found = spread_join(stage(asked), index, "key")
-    pairs = found.groupBy("id", "patient_id").agg(
-        F.min("crowd").alias("crowd"), F.min("unusual").alias("unusual")
-    )
+    pairs = found.groupBy("id", "patient_id").agg(F.min("unusual").alias("unusual"))
     signs = [f"ours.typed.{field} <=> theirs.typed.{field}" for field in FIELDS]
     for field in COMPARED:
         edits = f"levenshtein(ours.plain.{field}, theirs.plain.{field}, {MAX_EDITS})"
         signs += [f"{edits} = 0", f"{edits} > 0", f"{edits} < 0"]
     evidence = ["ln(greatest(crowd, 2))", *(f"if({sign}, 1D, 0D)" for sign in signs)]
-    described = pairs.join(rows, "id").join(patients, "patient_id")
-    return described.selectExpr(
+    described = stage(pairs.join(rows, "id").join(patients, "patient_id"))
+    in_both = F.inline(F.array_intersect(_block_keys("ours"), _block_keys("theirs")))
+    shared = spread_join(described.select("id", "patient_id", in_both), blocks, "key")
+    narrowest = shared.groupBy("id", "patient_id").agg(F.min("crowd").alias("crowd"))
+    return described.join(narrowest, ["id", "patient_id"]).selectExpr(
         "* EXCEPT (ours, theirs, crowd)", f"array({', '.join(evidence)}) AS evidence"
     )
 
@@ -108,7 +114,7 @@ def best_matches(model: PipelineModel | None, rows: DataFrame, pairs: DataFrame)
     if model is None:
         scored = pairs.withColumn("score", F.lit(0.0))
     else:
-        judged = model.transform(pairs.withColumn("features", array_to_vector("evidence")))
+        judged = model.transform(pairs.withColumn("features", _features()))
         scored = judged.withColumn("score", vector_to_array("probability")[1])
     best = (
         scored.where(F.col("score") >= MIN_SCORE)
@@ -156,19 +162,32 @@ def learn_matching(run: Run) -> DataFrame:
     return matches.select("id", "split", "predicted_patient_id", "score")
 
 
-def match_patients(run: Run, patients: DataFrame) -> DataFrame:
+def match_patients(run: Run, patients: DataFrame, small_block: int = SMALL_BLOCK) -> DataFrame:
     """Match further target patients with the saved model, without training again."""
     rows = map_columns(patients, "id", ours=target_details())
-    pairs = candidate_pairs(rows, stage(source_details(run.source)))
+    pairs = candidate_pairs(rows, stage(source_details(run.source)), small_block)
     return best_matches(load_model(run, MODEL), rows, pairs)
 
 
+def _features() -> Column:
+    """The evidence as gains over a large block and over a filled field that conflicts."""
+    signs = [F.col("evidence")[i] for i in range(len(_LOWEST_WEIGHTS))]
+    gains = [-signs[0], *signs[1 : 1 + len(FIELDS)]]
+    for first in range(len(gains), len(signs), 3):
+        equal, close, conflicting = signs[first : first + 3]
+        gains += [equal + close + conflicting, equal, close]
+    return array_to_vector(F.array(*gains))
+
+
 def _train(run: Run, pairs: DataFrame) -> PipelineModel | None:
+    """A model in which a conflict never outscores an equal or a close spelling."""
     if pairs.isEmpty():
         return None
     label = F.expr("double(patient_id = src_patient_id)")
-    examples = map_columns(pairs, features=array_to_vector("evidence"), label=label)
+    examples = map_columns(pairs, features=_features(), label=label)
     regression = LogisticRegression(family="binomial", regParam=1e-3, maxIter=30, tol=1e-4)
+    lowest = Matrices.dense(1, len(_LOWEST_WEIGHTS), _LOWEST_WEIGHTS)
+    regression.setLowerBoundsOnCoefficients(lowest)
     save_model(run, MODEL, Pipeline(stages=[regression]).fit(examples))
     # Unlike the fitted model, the saved one holds no training summary to be shipped with it.
     return load_model(run, MODEL)
@@ -192,6 +211,10 @@ def _details(given: Column, surname: Column, born: Column, mobile: Column, email
 
 
 def _blocks(details: str) -> Column:
+    return F.inline(_block_keys(details))
+
+
+def _block_keys(details: str) -> Column:
     """A ``key`` per ``agreement`` whose fields are all filled, and one for the details as typed.
 
     A key is the exclusive or of its fields' hashes, so a further field can be added to it.
@@ -201,7 +224,7 @@ def _blocks(details: str) -> Column:
         filled = " AND ".join(f"{details}.plain.{field} IS NOT NULL" for field in fields)
         key = " ^ ".join(f"xxhash64('{field}', {details}.plain.{field})" for field in fields)
         keys.append(f"if({filled}, ({number} AS agreement, {key} AS key), NULL)")
-    return F.expr(f"inline(array_compact(array({', '.join(keys)})))")
+    return F.expr(f"array_compact(array({', '.join(keys)}))")
 
 
 def _pattern() -> Column:

@@ -86,8 +86,9 @@ def test_matches_of_held_out_patients_and_matching_with_the_saved_model(run, mak
     natives = matches.where("split = 'native'").drop("split")
     # About half of the sample's native patients are source patients typed in again.
     assert 0.35 < natives.agg(F.count("score") / F.count("*")).first()[0] < 0.65
-    later = patient_matching.match_patients(run, patients.where("src_patient_id IS NULL"))
-    assert bag(later) == bag(natives)
+    for small_block in (2, 10**9):
+        unlinked = patients.where("src_patient_id IS NULL")
+        assert bag(patient_matching.match_patients(run, unlinked, small_block)) == bag(natives)
 
     twins = twins_among(make_run, namesakes=0)
     with_twins = replace(run, source=twins.source)
