@@ -155,8 +155,8 @@ def test_compaction_sorts_batches_into_ranges_and_later_spares_them(spark, make_
 
     settled = run.target.stored(name).files()
     for batch in range(2):
-        rising = spark.range(2_000 + batch, 2_050, 2, 1).selectExpr("id", f"'999' || id AS {key}")
-        run.target.append(name, rising)
+        rising = spark.range(2_000 + batch, 2_050, 2, 1)
+        run.target.append(name, rising.selectExpr("id", f"'999' || id AS {key}", *UNEDITED))
     compact_tables(run)
     assert_compact(run, name, key, 200)
     assert run.target[name].count() == 1_550 and rows_outside(run, name, settled) == 50
