@@ -9,7 +9,7 @@ piece that covers the last character before the cut.
 
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import cache, reduce
+from functools import partial, reduce
 
 import numpy as np
 
@@ -22,12 +22,12 @@ class ChunkLattice:
     """The chunk ``body``, with at least a piece's length of the text ``before`` and ``after`` it.
 
     All paths pass through a seam: a position that no piece spans, such as the start of a word. What
-    lies between a chunk's first and last seam adds the same to every path, so it is set aside and
-    only the two ends are swept. A chunk without a seam is swept from end to end.
+    lies between a chunk's first and last seam adds the same to every path, so the transfer matrix
+    needs only the two ends. The backtrace goes through the lattice of every word in between too.
     """
 
     def __init__(self, vocabulary: PieceVocabulary, before: str, body: str, after: str):
-        self._vocabulary, self._may_follow = vocabulary, cache(vocabulary.may_follow)
+        self._vocabulary, self._may_follow = vocabulary, vocabulary.may_follow
         self._text, self._seam = before + body + after, -1
         start, end = len(before), len(before) + len(body)
         self._interior = ""
@@ -57,7 +57,8 @@ class ChunkLattice:
         while (start, end) != self._entries[entry_state]:
             backwards.append(self._vocabulary.ids_of(self._text[start:end]))
             if start == self._seam:
-                (interior,) = self._vocabulary.encode([self._interior.encode()])
+                trace = partial(best_path, self._vocabulary)
+                (interior,) = self._vocabulary.encode([self._interior.encode()], trace)
                 backwards.append(interior.values.to_numpy())
             arrivals = self._arrivals(ending[start], start, end)
             start, end = max(arrivals, key=arrivals.get), start
@@ -111,6 +112,29 @@ class ChunkLattice:
         return None
 
 
+def best_path(vocabulary: PieceVocabulary, word: bytes) -> list[int]:
+    """The ids on the best path through the lattice of a word, which lies between two seams."""
+    text, scores, may_follow = word.decode(), vocabulary.scores, vocabulary.may_follow
+    # The steps that end at each position: their score so far, their piece and the step before.
+    ending = [[(0.0, "", None)], *([] for _ in text)]
+    for start in range(len(text)):
+        for end in range(start + 1, len(text) + 1):
+            piece, best = text[start:end], None
+            if piece in scores or end == start + 1:
+                for step in ending[start]:
+                    if (best is None or step[0] > best[0]) and may_follow(step[1], piece):
+                        best = step
+                if best:
+                    ending[end].append((best[0] + scores.get(piece, 0.0), piece, best))
+            if piece not in vocabulary.stems:
+                break
+    backwards, (_, piece, before) = [], max(ending[-1], key=lambda step: step[0])
+    while before:
+        backwards += reversed(vocabulary.ids_of(piece))
+        _, piece, before = before
+    return backwards[::-1]
+
+
 def max_plus(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The transfer matrix of two consecutive stretches. This product is associative."""
     return (left[:, :, None] + right).max(axis=1)

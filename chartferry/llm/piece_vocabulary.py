@@ -1,6 +1,7 @@
 """A SentencePiece model as tasks use it: its pieces, and encoding that remembers words."""
 
 from array import array
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -11,12 +12,15 @@ from chartferry.llm.batches import binary_array, bytes_and_bounds, list_array
 
 WORD_START = "\N{LOWER ONE EIGHTH BLOCK}"
 REMEMBERED_WORDS = 250_000
+REMEMBERED_PAIRS = 80_000
 LONGEST_REMEMBERED_WORD = 64
 
 # Appended to a model, this protocol buffer overrides its normaliser: no character map, no added
 # leading space, no squeezing of spaces. Any part of a normalised text can then be encoded.
 _WITHOUT_NORMALISING = b"\x1a\x06" + b"\x12\x00" + b"\x18\x00" + b"\x20\x00"
 
+Segmenter = Callable[[bytes], list[int]]
+
 
 class PieceVocabulary:
     """A model with byte fallback, none of whose pieces reaches from one word into the next."""
@@ -25,6 +29,7 @@ class PieceVocabulary:
         self._whole = SentencePieceProcessor(model_proto=model)
         self._parts = parts = SentencePieceProcessor(model_proto=model + _WITHOUT_NORMALISING)
         self._remembered: dict[bytes, bytes] = {}
+        self._pairs: dict[tuple[str, str], bool] = {}
         self._ids: dict[str, int] = {}
         self.scores: dict[str, float] = {}
         surfaces = [b""] * parts.get_piece_size()
@@ -39,6 +44,8 @@ class PieceVocabulary:
         self._surfaces = pa.array(surfaces, pa.large_binary())
         self._adds_space = self._whole.normalize("a").startswith(WORD_START)
         self.longest = max(map(len, self._ids))
+        # The texts that some longer piece starts with.
+        self.stems = {piece[:end] for piece in self._ids for end in range(1, len(piece))}
         if not parts.is_byte(parts.piece_to_id("<0x00>")):
             raise ValueError("The model has no byte fallback, so it cannot encode every text.")
         if any(" " in piece.lstrip(" ") for piece in self._ids):
@@ -54,10 +61,15 @@ class PieceVocabulary:
 
     def may_follow(self, left: str, right: str) -> bool:
         """Whether the model, given just these two pieces' text, would cut it into them."""
-        return self._parts.encode(left + right) == self.ids_of(left) + self.ids_of(right)
+        if (allowed := self._pairs.get((left, right))) is None:
+            if len(self._pairs) >= REMEMBERED_PAIRS:
+                self._pairs.clear()
+            allowed = self._parts.encode(left + right) == self.ids_of(left) + self.ids_of(right)
+            self._pairs[left, right] = allowed
+        return allowed
 
-    def encode(self, normalised: list[bytes]) -> pa.Array:
-        """One list of ids per text. Only words that were not met before are segmented."""
+    def encode(self, normalised: list[bytes], segment: Segmenter | None = None) -> pa.Array:
+        """One list of ids per text. Words not met before go to ``segment``, or to the library."""
         joined = b"".join(normalised)
         text_bounds = bounds_of([len(text) for text in normalised])
         spaces = np.frombuffer(joined, np.uint8) == ord(" ")
@@ -66,7 +78,7 @@ class PieceVocabulary:
         starts_word[text_bounds] = True
         word_bounds = np.flatnonzero(starts_word)
         words = binary_array(joined, word_bounds).dictionary_encode()
-        encoded = pa.array(self._encode_words(words.dictionary), pa.large_binary())
+        encoded = pa.array(self._encode_words(words.dictionary, segment), pa.large_binary())
         ids, id_bounds = bytes_and_bounds(encoded.take(words.indices))
         firsts = id_bounds[np.searchsorted(word_bounds, text_bounds)]
         return list_array(ids.view(np.int32), firsts // 4)
@@ -81,13 +93,15 @@ class PieceVocabulary:
         added = b" " if self._adds_space else b""
         return [text.removeprefix(added) for text in texts]
 
-    def _encode_words(self, distinct: pa.Array) -> list[bytes]:
+    def _encode_words(self, distinct: pa.Array, segment: Segmenter | None) -> list[bytes]:
         words = distinct.to_numpy(zero_copy_only=False).tolist()
         encoded = list(map(self._remembered.get, words))
         new = [place for place, ids in enumerate(encoded) if ids is None]
         if len(self._remembered) + len(new) > REMEMBERED_WORDS:
             self._remembered.clear()
-        for place, ids in zip(new, self._parts.encode([words[i] for i in new], num_threads=1)):
+        unknown = [words[place] for place in new]
+        found = map(segment, unknown) if segment else self._parts.encode(unknown, num_threads=1)
+        for place, ids in zip(new, found):
             encoded[place] = array("i", ids).tobytes()
             if len(words[place]) <= LONGEST_REMEMBERED_WORD:
                 self._remembered[words[place]] = encoded[place]

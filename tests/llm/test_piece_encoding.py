@@ -5,6 +5,7 @@ import random
 from functools import reduce
 from itertools import pairwise
 from pathlib import Path
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -16,7 +17,7 @@ from chartferry.llm.piece_encoding import (
     encode_pieces,
     load_vocabulary,
 )
-from chartferry.llm.piece_lattice import boundary_states, max_plus
+from chartferry.llm.piece_lattice import ChunkLattice, boundary_states, max_plus
 from chartferry.llm.queries import piece_encodings
 from tests.llm.texts import ODD_TEXTS, documents, prose
 
@@ -60,6 +61,16 @@ def test_very_long_texts_with_and_without_spaces(spark, library, vocabulary):
         assert row.round_trip and row.token_ids == library.encode(row.text)
 
 
+def test_a_chunk_is_traced_with_no_more_than_pair_tests_from_the_library(library):
+    own, text = load_vocabulary(), f"First {prose(random.Random(19), 40).replace(' ', '')} 🫨 last"
+    own._parts = Mock(wraps=own._parts)
+    lattice = ChunkLattice(own, "", own.normalise(text.encode()).decode(), "")
+    ids = lattice.backtrace(*boundary_states([lattice.transfer_matrix()]))
+    assert ids.tolist() == library.encode(text)
+    asked = [call.args[0] for call in own._parts.encode.call_args_list]
+    assert all(isinstance(pair, str) and len(pair) <= 2 * own.longest for pair in asked)
+
+
 def test_the_word_start_mark_is_encoded_and_decoded_as_the_library_does(spark, library, vocabulary):
     text = "bar ▁▂ chart▁"
     encoded = encode_pieces(documents(spark, [(1, text)]), vocabulary)
