@@ -4,6 +4,7 @@ A join alone scans the whole table. Here the keys first become a condition that
 Parquet reader, which skips files and pages by their lowest and highest key and by Bloom filters.
 """
 
+from collections.abc import Callable
 from os.path import commonprefix
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType
 
 from chartferry.operators.columns import literal, quoted
+from chartferry.operators.skew import spread_join
 from chartferry.session import input_bytes
 
 # No more keys than this are fetched from a batch, or broadcast.
@@ -28,21 +30,21 @@ def with_keys(
     """Exactly the rows of ``table`` whose ``column`` is in the one-column frame ``keys``.
 
     Up to ``max_listed`` distinct keys are covered by a few ranges and broadcast, so the table is
-    not shuffled. Of more keys only the lowest and highest prune, and Spark chooses the join.
+    not shuffled. Of more keys only the lowest and highest prune, ahead of an ordinary join.
     """
     wanted = keys.toDF("key").dropna().distinct()
 
-    def among(rows: DataFrame, side: DataFrame) -> DataFrame:
-        matched = rows.join(side.toDF(column), column, "left_semi")
+    def among(rows: DataFrame, side: DataFrame, join: Callable = DataFrame.join) -> DataFrame:
+        matched = join(rows, side.toDF(column), column, "left_semi")
         return matched.select(*map(quoted, table.columns))
 
     kinds = wanted.schema["key"].dataType, table.select(quoted(column)).schema[0].dataType
     if not any(all(isinstance(one, base) for one in kinds) for base in (IntegralType, StringType)):
-        return among(table, wanted)
+        return among(table, wanted, spread_join)
     listed = sorted(wanted.limit(max_listed + 1).toArrow()["key"].to_pylist())
     if len(listed) > max_listed:
         ends = wanted.agg(F.min("key"), F.max("key")).first()
-        return among(table.where(_within(column, [ends])), wanted)
+        return among(table.where(_within(column, [ends])), wanted, spread_join)
     pruned = table.where(_within(column, covering_ranges(listed)))
     return pruned if len(listed) <= MAX_RANGES else among(pruned, F.broadcast(wanted))
 

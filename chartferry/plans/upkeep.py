@@ -5,7 +5,7 @@ leaves it readable with every row once, and a rerun does what is left. Afterward
 that this run wrote are removed. Those of earlier runs are only named, for their owner to remove.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection
 from dataclasses import replace
 from datetime import timedelta
 from functools import partial
@@ -53,26 +53,35 @@ def refresh_target(run: Run) -> dict[str, Outcome]:
     return dict(zip(DAILY_UPDATES, concurrently(run.spark, refresh, DAILY_UPDATES)))
 
 
-def compact_tables(run: Run, names: Iterable[str] = TARGET_TABLES) -> dict[str, Outcome]:
+def compact_tables(
+    run: Run, names: Collection[str] = TARGET_TABLES, has_readers: bool = False
+) -> dict[str, Outcome]:
     """Fold the written tables into files of the target's size that each hold a range of lineage.
 
     A stopped load is known by its own folder, so it is finished before that folder is folded in.
     """
     for family in (patient_family(run.settings), description_family(run.settings)):
-        finish_children(run, family)
+        if any(name in names for name in (family.parent, *family.children)):
+            finish_children(run, family)
     written = [name for name in names if run.target.stored(name).versions()]
 
     def fold(name: str) -> Outcome:
-        return tidily(run.target.stored(name), partial(run.target.compact, name))
+        return tidily(run.target.stored(name), partial(run.target.compact, name), has_readers)
 
     return dict(zip(written, concurrently(run.spark, fold, written)))
 
 
-def tidily(table: StoredTable, write: Callable[[], object]) -> Outcome:
-    """Let ``write`` change ``table``, and then remove what it has superseded."""
+def tidily(table: StoredTable, write: Callable[[], object], has_readers: bool = False) -> Outcome:
+    """Let ``write`` change ``table``, and remove what it has superseded.
+
+    If the table ``has_readers`` in other jobs, that is put off until the next call.
+    """
     before = table.files() if table.versions() else set()
+    left_over = table.remove_superseded() if has_readers else []
     write()
-    after, left_over = table.files(), table.remove_superseded()
+    if not has_readers:
+        left_over = table.remove_superseded()
+    after = table.files()
     return Outcome(len(after & before), len(after - before), len(before - after), left_over)
 
 

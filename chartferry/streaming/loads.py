@@ -93,7 +93,8 @@ def follow_patients(run: Run, feed: DataFrame, every: str | None = None) -> Stre
     def load(rows: DataFrame, batch: int) -> None:
         load_patient_batch(run, rows)
         if compaction_is_due(batch, run.settings):
-            compact_tables(run, ["patients", *PATIENT_CHILDREN])
+            # The other streams look their patients up in this table.
+            compact_tables(run, ["patients", *PATIENT_CHILDREN], has_readers=True)
 
     return for_each_batch(feed, load, f"{run.target.root}/streams/patients", every)
 

@@ -1,6 +1,6 @@
 """The command line, run in the tests' own session."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 
@@ -36,6 +36,17 @@ def test_compact_rewrites_only_tables_that_were_appended_to(spark, export, tmp_p
     assert [row.src_referral_id for row in spark.read.parquet(str(folders[-1])).collect()] == [4]
 
 
+def test_refresh_follows_the_day_and_names_what_an_earlier_run_left(spark, tmp_path, capsys):
+    visit = {"id": 1, "appointment_date": date(2030, 1, 1), "appointment_status_id": 2}
+    export = write_tables(tmp_path / "export", {"appointments": [visit]})
+    places = ["--source", export, "--target", export, "--output", str(tmp_path / "out")]
+    for day in ("2030-01-01", "2030-01-02"):
+        main(["refresh", *places, "--run-time", day], spark)
+    table = f"{tmp_path}/out/tables/appointments"
+    assert f"no longer needed: {table}/000001-full" in capsys.readouterr().out
+    assert spark.read.parquet(f"{table}/000002-full").first().appointment_status_id == 4
+
+
 def test_a_rollback_insists_on_refiling_the_documents(spark, tmp_path, capsys):
     # The patient and the file are made up.
     file = stored_file(b"scan")

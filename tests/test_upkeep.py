@@ -177,7 +177,20 @@ def test_compaction_first_finishes_a_stopped_load(make_run):
     )
     with pytest.raises(Stopped), stop_at("episodes"):
         load_patients(run)
+    compact_tables(run, ["appointments"])
+    assert run.target["episodes"].isEmpty()
     compact_tables(run)
     load_patients(run)
     assert bag(run.target["patients"].select("id")) == bag([(3,), (4,)])
     assert run.target["episodes"].select("patient_id").collect() == [(4,)]
+
+
+def test_files_that_other_jobs_may_be_reading_outlast_one_compaction(spark, make_run):
+    run = make_run()
+    for key in range(3):
+        run.target.stored("titles").append(spark.range(key, key + 1, 1, 1))
+    being_read = run.target["titles"]
+    compact_tables(run, ["titles"], has_readers=True)
+    assert len(being_read.collect()) == 3
+    compact_tables(run, ["titles"], has_readers=True)
+    assert len(files_on_disk(run, "titles")) == 1
