@@ -44,8 +44,10 @@ AGREEMENTS = tuple(
 )
 # Also the most strangers that one block adds to the training examples of a patient.
 SMALL_BLOCK = 16
+# The least log-odds by which an equal or a close spelling beats a conflict.
+MIN_GAIN = 0.1
 # Only that a field is filled may count against a match. A saved model cannot hold an infinity.
-_LOWEST_WEIGHTS = [0.0] * (1 + len(FIELDS)) + [-1e3, 0.0, 0.0] * len(COMPARED)
+_LOWEST_WEIGHTS = [0.0] * (1 + len(FIELDS)) + [-1e3, MIN_GAIN, MIN_GAIN] * len(COMPARED)
 
 
 def target_details() -> Column:
