@@ -22,10 +22,14 @@ MODIFIED_KEY = "goog-reserved-file-mtime"
 
 
 class Folder:
-    """A root folder, mounted or in a remote store, and the files below it by relative path."""
+    """A root folder, mounted or in a remote store, and the files below it by relative path.
 
-    def __init__(self, root: str):
+    ``put_in_place`` is a remote store's way to rename a file and give it a modification time.
+    """
+
+    def __init__(self, root: str, put_in_place: Callable | None = None):
         self.is_mounted = root.startswith("file:")
+        self._put_in_place = _put_on_mount if self.is_mounted else put_in_place
         if self.is_mounted:
             self.store = fs.LocalFileSystem()
             self.base = os.path.realpath(root.removeprefix("file:"))
@@ -74,9 +78,10 @@ class Folder:
                 for chunk in chunks:
                     stream.write(chunk)
                     digest.update(chunk)
-            if self.is_mounted and modified_ns is not None:
-                os.utime(unfinished, ns=(modified_ns, modified_ns))
-            self.store.move(unfinished, path)
+            if self._put_in_place and modified_ns is not None:
+                self._put_in_place(self.store, unfinished, path, modified_ns)
+            else:
+                self.store.move(unfinished, path)
         except BaseException:
             self._discard(unfinished)
             raise
@@ -87,6 +92,11 @@ class Folder:
             self.store.delete_file(unfinished)
 
 
+def _put_on_mount(store: fs.FileSystem, written: str, path: str, modified_ns: int) -> None:
+    os.utime(written, ns=(modified_ns, modified_ns))
+    store.move(written, path)
+
+
 def _unfinished(path: str, attempt: int) -> str:
     """A name of fixed length beside ``path``, which the next attempt can work out and clear."""
     folder, _, name = path.rpartition("/")
@@ -158,12 +168,12 @@ def unpack(root: Folder, path: str, content: bytes, modified: Decimal) -> Iterat
 
 def for_each_row(
     action: Callable[..., Iterator[tuple]],
-    roots: list[str],
+    roots: list[tuple[str, Callable | None]],
     schema: pa.Schema,
     batches: Iterable[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     """Call ``action(*folders, *row)`` for every input row and stream back the rows it yields."""
-    folders = [Folder(root) for root in roots]
+    folders = [Folder(*root) for root in roots]
     inputs = (row for batch in batches for row in zip(*batch.to_pydict().values()))
     outputs = (result for row in inputs for result in action(*folders, *row))
     while rows := list(islice(outputs, ROWS_PER_BATCH)):

@@ -19,13 +19,15 @@ from chartferry.operators.columns import map_columns, union_all
 from chartferry.operators.packing import pack_by_weight
 from chartferry.scratch import new_folder, stage
 from chartferry.session import task_count
-from chartferry.sources import file_tasks, listing_tasks, storage
+from chartferry.sources import file_tasks, listing_tasks, storage, store_clients
 from chartferry.sources.export import Export
 from chartferry.sources.listing_tasks import SortedNames
+from chartferry.sources.store_clients import StoreClient, client_of, web_setting
 
 # Executors then need no installed copy of this package.
 cloudpickle.register_pickle_by_value(file_tasks)
 cloudpickle.register_pickle_by_value(listing_tasks)
+cloudpickle.register_pickle_by_value(store_clients)
 
 ENTRIES_PER_DESCENT = 20_000
 # A path is tiny next to the work it causes, so tasks get few of them.
@@ -38,6 +40,12 @@ _SOURCE_BYTES = "_source_bytes"
 _OUTCOME = "status string, size_bytes bigint, sha1 string, detail string"
 
 
+def store_client(spark: SparkSession, root: str) -> StoreClient | None:
+    """The client with which tasks list ``root`` in pages and keep times there, if it has one."""
+    place = storage.qualified(spark, root)
+    return client_of(place, spark.conf.get(web_setting(place), None))
+
+
 def list_folder(
     spark: SparkSession,
     root: str,
@@ -49,9 +57,9 @@ def list_folder(
     Spark's own file source would omit empty and hidden files, and lists in one machine's memory.
     Here a task that meets more than ``budget`` entries hands the rest back to be shared out again,
     be it a deep subtree or one flat folder; see :mod:`listing_tasks`. ``names`` lists a store by
-    ranges, and need not be given for S3 and Cloud Storage.
+    ranges, and need not be given for those of :mod:`store_clients`.
     """
-    names = names or listing_tasks.sorted_names_of(storage.qualified(spark, root))
+    names = names or store_client(spark, root)
 
     def walk(entries: DataFrame, descend: bool) -> DataFrame:
         action = partial(listing_tasks.walk, budget=budget, names=names, descend=descend)
@@ -141,7 +149,10 @@ def _do_for_each_row(df: DataFrame, action: Callable, roots: list[str]) -> None:
 def _for_each_row(
     df: DataFrame, action: Callable, roots: list[str], schema: StructType
 ) -> DataFrame:
-    places = [storage.qualified(df.sparkSession, root) for root in roots]
+    spark, places = df.sparkSession, []
+    for root in roots:
+        client = store_client(spark, root)
+        places.append((storage.qualified(spark, root), client and client.put_in_place))
     task = partial(file_tasks.for_each_row, action, places, to_arrow_schema(schema))
     return df.mapInArrow(task, schema)
 

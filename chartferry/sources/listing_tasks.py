@@ -5,16 +5,14 @@ is left goes back to Spark as rows, to be shared out again:
 
 - A mounted folder gives its names as one stream, but each size takes a call of its own. So the
   names are passed on, and many tasks ask for the sizes.
-- An object store gives names and sizes in sorted pages, from any name on. So the rest of a large
-  folder is cut into ranges of names, and many tasks list one each.
-- HDFS, which limits the entries of a folder itself, is listed a folder at a time. So is an object
-  store whose client library is not installed.
+- An object store or HDFS gives names and sizes in sorted pages, from any name on. So the rest of a
+  large folder is cut into ranges of names, and many tasks list one each.
+- A store for which :mod:`store_clients` has no client is listed a folder at a time.
 """
 
 import os
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import suppress
-from importlib import import_module
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -25,7 +23,8 @@ from chartferry.sources.file_tasks import Folder
 MAX_RANGES = 512
 
 # Given a folder's full path and a name: what follows that name in the folder, in order. Each item
-# is a name and a size; that of a subfolder ends in a slash and has no size.
+# is a name and a size; that of a subfolder may end in a slash and has no size. If the names are not
+# sorted by code points, the callable has their sort key as ``order``.
 SortedNames = Callable[[str, str], Iterable[tuple[str, int | None]]]
 
 
@@ -42,46 +41,6 @@ class Entry(NamedTuple):
         return self.after is None
 
 
-class S3Names:
-    """:data:`SortedNames` of an S3 bucket, through ``boto3``."""
-
-    library = "boto3"
-    _client = None
-
-    def __call__(self, folder: str, after: str) -> Iterator[tuple[str, int | None]]:
-        self._client = self._client or import_module(self.library).client("s3")
-        bucket, _, prefix = f"{folder}/".partition("/")
-        start = {"StartAfter": prefix + after} if after else {}
-        pages = self._client.get_paginator("list_objects_v2")
-        for page in pages.paginate(Bucket=bucket, Prefix=prefix, Delimiter="/", **start):
-            files = ((item["Key"], item["Size"]) for item in page.get("Contents", ()))
-            folders = (item["Prefix"] for item in page.get("CommonPrefixes", ()))
-            yield from _in_order(prefix, files, folders)
-
-
-class CloudStorageNames:
-    """:data:`SortedNames` of a Cloud Storage bucket, through ``google-cloud-storage``."""
-
-    library = "google.cloud.storage"
-    _client = None
-
-    def __call__(self, folder: str, after: str) -> Iterator[tuple[str, int | None]]:
-        self._client = self._client or import_module(self.library).Client()
-        bucket, _, prefix = f"{folder}/".partition("/")
-        place = {"prefix": prefix, "delimiter": "/", "start_offset": prefix + after}
-        for page in self._client.list_blobs(bucket, **place).pages:
-            yield from _in_order(prefix, ((blob.name, blob.size) for blob in page), page.prefixes)
-
-
-def sorted_names_of(root: str) -> SortedNames | None:
-    """The way to list ``root`` by ranges, if its store has one and the library is installed."""
-    kind = {"s3": S3Names, "s3a": S3Names, "gs": CloudStorageNames}.get(root.partition(":")[0])
-    with suppress(ImportError):
-        if kind and import_module(kind.library):
-            return kind()
-    return None
-
-
 def walk(
     root: Folder, *row: object, budget: int, names: SortedNames | None = None, descend: bool = True
 ) -> Iterator[Entry]:
@@ -107,7 +66,9 @@ def walk(
     yield from waiting
 
 
-def ranges_after(seen: list[str], until: str | None) -> Iterator[tuple[str, str | None]]:
+def ranges_after(
+    seen: list[str], until: str | None, order: Callable = str
+) -> Iterator[tuple[str, str | None]]:
     """Ranges that together hold every name after those ``seen``, up to ``until``.
 
     The cuts guess that later names are made of the same letters: each is a start of the last name
@@ -116,7 +77,8 @@ def ranges_after(seen: list[str], until: str | None) -> Iterator[tuple[str, str
     last, shared = seen[-1], len(os.path.commonprefix(seen))
     letters = {letter for name in seen for letter in name[shared:]}
     guesses = (last[:depth] + letter for depth in range(shared + 1) for letter in letters)
-    cuts = sorted(cut for cut in guesses if cut > last and (until is None or cut < until))
+    later = sorted((cut for cut in guesses if order(cut) > order(last)), key=order)
+    cuts = [cut for cut in later if until is None or order(cut) < order(until)]
     return pairwise([last, *cuts[:: len(cuts) // MAX_RANGES + 1], until])
 
 
@@ -127,18 +89,18 @@ def _entries(
     if names is None:
         yield from (_child(folder, *found) for found in _unsorted_names(root, full))
         return
-    seen = []
+    seen, order = [], getattr(names, "order", str)
     for name, size in names(full, folder.after):
-        if folder.until is not None and name > folder.until:
+        if folder.until is not None and order(name) > order(folder.until):
             return
         if len(seen) > budget:
-            rest = ranges_after(seen, folder.until)
+            rest = ranges_after(seen, folder.until, order)
             yield from (Entry(folder.path, None, *ends) for ends in rest)
             return
         # A store may repeat the name to start after, and lists a folder's own marker as "".
-        if name > folder.after:
+        if order(name) > order(folder.after):
             seen.append(name)
-            yield _child(folder, name, size)
+            yield _child(folder, name.removesuffix("/") + "/" if size is None else name, size)
 
 
 def _unsorted_names(root: Folder, full: str) -> Iterator[tuple[str, int | None]]:
@@ -168,8 +130,3 @@ def _sized(root: Folder, file: Entry) -> Iterator[Entry]:
         return
     with suppress(FileNotFoundError):
         yield Entry(file.path, os.stat(f"{root.base}/{file.path}").st_size)
-
-
-def _in_order(prefix: str, files: Iterable[tuple], folders: Iterable[str]) -> list[tuple]:
-    page = dict(files) | dict.fromkeys(folders)
-    return sorted((key.removeprefix(prefix), size) for key, size in page.items())

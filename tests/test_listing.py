@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from chartferry.sources.file_tasks import Folder
 from chartferry.sources.files import list_folder
-from chartferry.sources.listing_tasks import Entry, sorted_names_of, walk
+from chartferry.sources.listing_tasks import Entry, walk
+from chartferry.sources.store_clients import client_of
 from tests.comparison import bag
 
 TOP = Entry("", after="")
@@ -93,7 +94,7 @@ def test_s3_is_asked_page_by_page_from_the_given_name():
     paginate = boto3.client("s3").get_paginator("list_objects_v2").paginate
     paginate.return_value = pages
     with patch.dict(sys.modules, boto3=boto3):
-        listing = sorted_names_of("s3a://bucket/files")("bucket/files", "a")
+        listing = client_of("s3a://bucket/files")("bucket/files", "a")
         assert list(islice(listing, 3)) == [("b", 1), ("c/", None), ("d", 0)]
     place = {"Prefix": "files/", "Delimiter": "/", "StartAfter": "files/a"}
     paginate.assert_called_with(Bucket="bucket", **place)
@@ -105,11 +106,11 @@ def test_cloud_storage_is_asked_from_the_given_name():
     page.__iter__.return_value = [SimpleNamespace(name="b", size=4)]
     library.Client().list_blobs().pages = [page]
     with patch.dict(sys.modules, {"google.cloud.storage": library}):
-        assert list(sorted_names_of("gs://bucket")("bucket", "0")) == [("a/", None), ("b", 4)]
+        assert list(client_of("gs://bucket")("bucket", "0")) == [("a/", None), ("b", 4)]
     place = {"prefix": "", "delimiter": "/", "start_offset": "0"}
     library.Client().list_blobs.assert_called_with("bucket", **place)
 
 
 def test_other_stores_and_missing_clients_are_listed_a_folder_at_a_time():
     with patch.dict(sys.modules, boto3=None):
-        assert [sorted_names_of(root) for root in ("s3://b", "hdfs://n/x", "file:/x")] == [None] * 3
+        assert [client_of(root) for root in ("s3://b", "hdfs://n/x", "file:/x")] == [None] * 3
