@@ -12,6 +12,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chartferry.operators.pruning import around_highest
 from chartferry.operators.skew import spread_join
 from chartferry.scratch import stage
 
@@ -21,8 +22,8 @@ _RANGE, _SERIAL, _FIRST, _GROUP = "_range", "_serial", "_first", "_group"
 
 
 def max_id(df: DataFrame, key: str = "id") -> int:
-    """The highest id, or 0 for an empty table."""
-    return df.agg(F.coalesce(F.max(key), F.lit(0))).collect()[0][0]
+    """The highest id, or 0 for an empty table. Of a large one, little but the footers is read."""
+    return around_highest(df, key).agg(F.coalesce(F.max(key), F.lit(0))).collect()[0][0]
 
 
 def max_ids(df: DataFrame, series: str, names: Sequence[str]) -> dict[str, int]:

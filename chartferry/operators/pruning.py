@@ -6,20 +6,28 @@ Parquet reader, which skips files and pages by their lowest and highest key and
 
 from collections.abc import Callable
 from os.path import commonprefix
+from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType
 
 from chartferry.operators.columns import literal, quoted
 from chartferry.operators.skew import spread_join
-from chartferry.session import input_bytes
+from chartferry.session import input_bytes, reads_little
 
 # No more keys than this are fetched from a batch, or broadcast.
 MAX_LISTED_KEYS = 100_000
 MAX_RANGES = 64
 # How many times larger than the batch a table must be for a look at the batch to pay.
 SIZE_RATIO = 32
+# With these, Spark answers a plain maximum from the statistics in Parquet footers.
+_FROM_FOOTERS = {
+    "spark.sql.sources.useV1SourceList": "",
+    "spark.sql.parquet.aggregatePushdown": "true",
+}
 
 Key = int | str
 
@@ -55,6 +63,20 @@ def narrowed_to(table: DataFrame, column: str, keys: DataFrame) -> DataFrame:
     return with_keys(table, column, keys) if whole and batch * SIZE_RATIO <= whole else table
 
 
+def around_highest(table: DataFrame, column: str) -> DataFrame:
+    """Rows of ``table`` among which is the highest value of its integer ``column``.
+
+    Tasks read the footers of a large table's files, and only pages that reach the highest value
+    recorded there are scanned. That value is merely a hint: if a footer lacks it or no row reaches
+    it, as when ``table`` is a part of its files, the whole table is returned.
+    """
+    recorded = None if reads_little(table) else _recorded_maximum(table, column)
+    if recorded is None:
+        return table
+    top = table.where(F.col(quoted(column)) >= recorded)
+    return table if top.isEmpty() else top
+
+
 def covering_ranges(keys: list[Key], most: int = MAX_RANGES) -> list[tuple[Key, Key]]:
     """At most so many closed ranges that hold the sorted ``keys`` and skip the widest gaps."""
     if not keys:
@@ -64,6 +86,21 @@ def covering_ranges(keys: list[Key], most: int = MAX_RANGES) -> list[tuple[Key,
     return [(keys[first], keys[end - 1]) for first, end in zip([0, *cuts], [*cuts, len(keys)])]
 
 
+def _recorded_maximum(table: DataFrame, column: str) -> int | None:
+    paths = [unquote(path) for path in table.inputFiles() if path.endswith(".parquet")]
+    if not paths:
+        return None
+    session = table.sparkSession.newSession()
+    for name, value in _FROM_FOOTERS.items():
+        session.conf.set(name, value)
+    try:
+        stored = session.read.schema(f"{quoted(column)} bigint").parquet(*paths)
+        return stored.agg(F.max(quoted(column))).first()[0]
+    except (Py4JJavaError, PySparkException):
+        # Spark fails on a footer without statistics. Any other fault recurs in the full scan.
+        return None
+
+
 def _distance(low: Key, high: Key) -> int:
     """Texts are the further apart, the sooner they differ."""
     return high - low if isinstance(low, int) else -len(commonprefix([low, high]))

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from chartferry.operators.columns import ensure_columns, missing_columns
 from chartferry.operators.merges import update_from
+from chartferry.operators.pruning import around_highest
 from chartferry.operators.validation import broken_rules, raise_first
 from chartferry.schema.names import DECLARED_NAMES, TargetNames
 from chartferry.schema.rules import new_row_rules
@@ -95,7 +96,8 @@ class Target:
             else:
                 rows = stored.read("id bigint", before) if versions else self.original(name)
                 so_far = None
-            known[state] = rows.agg(F.greatest(F.max("id"), F.lit(so_far))).first()[0]
+            top = around_highest(rows, "id")
+            known[state] = top.agg(F.greatest(F.max("id"), F.lit(so_far))).first()[0]
         return known[state] or 0
 
     def added(self, name: str) -> DataFrame:

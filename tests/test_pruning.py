@@ -4,11 +4,14 @@ from dataclasses import replace
 from datetime import datetime
 from unittest.mock import patch
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from chartferry.operators.joins import only_new
 from chartferry.operators.merges import number_then_skip
-from chartferry.operators.pruning import covering_ranges, with_keys
+from chartferry.operators.numbering import max_id
+from chartferry.operators.pruning import around_highest, covering_ranges, with_keys
 from chartferry.run import rehearsal
 from chartferry.settings import REHEARSAL
 from chartferry.streaming import feeds, loads
@@ -83,3 +86,28 @@ def test_a_stream_batch_reads_a_small_share_of_the_target(large_run):
     assert bag(add.call_args.args[1].select(LINEAGE)) == bag((str(n),) for n in range(501, 510, 2))
     assert sorted(len(rows.collect()) for rows in lookups) == [1, 5]
     assert sum(map(rows_scanned, lookups)) <= ROWS / 10
+
+
+def test_the_highest_id_is_found_in_one_file(large_run):
+    table = large_run.target["appointments"]
+    top = around_highest(table, "id").select("id")
+    assert bag(top) == bag([(ROWS - 1,)]) and rows_scanned(top) <= ROWS / 100
+    assert max_id(table) == large_run.target.highest_id("appointments") == ROWS - 1
+
+
+def test_footers_do_not_mislead_about_filtered_or_computed_ids(large_run):
+    table = large_run.target["appointments"]
+    assert max_id(table.where("id < 77")) == 76
+    assert max_id(table.selectExpr("id * 2 AS id")) == 2 * (ROWS - 1)
+    assert max_id(table.selectExpr("-1 - id AS other"), "other") == -1
+    assert max_id(table.where("id < 0")) == 0
+
+
+@pytest.mark.parametrize(("ids", "statistics"), [([9], False), ([None], True), ([], True)])
+def test_a_file_without_a_recorded_maximum_still_counts(spark, tmp_path, ids, statistics):
+    folder = tmp_path / "odd name 5%"
+    folder.mkdir()
+    pq.write_table(pa.table({"id": [-4, 3]}), folder / "a.parquet")
+    odd = pa.table({"id": pa.array(ids, pa.int64())})
+    pq.write_table(odd, folder / "b.parquet", write_statistics=statistics)
+    assert max_id(spark.read.parquet(str(folder))) == max([3, *filter(None, ids)])
