@@ -24,6 +24,9 @@ from chartferry.settings import Settings
 from chartferry.sources.layout import by_due_date
 from chartferry.sources.target import Transform
 
+# The target tables that follow the calendar, and the column that holds each row's day.
+DIARY_DAYS = {"appointments": "appointment_date", "surgeries": "surgery_date"}
+
 
 def diary_values() -> dict[str, Column]:
     """The target columns that follow from a source appointment alone."""
@@ -109,9 +112,10 @@ def _restated(status: str, day: str, settings: Settings) -> Column:
     return status_by_date(F.col(status), F.col(day), settings.today, *codes)
 
 
-def diary_parts(settings: Settings, day: str = "appointment_date") -> Transform:
-    """Keeps the visits that are still to come in files of their own."""
-    return partial(by_due_date, day=day, today=settings.today)
+def diary_parts(settings: Settings, table: str = "appointments") -> Transform | None:
+    """Keeps the visits that are still to come in files of their own, if ``table`` holds visits."""
+    day = DIARY_DAYS.get(table)
+    return partial(by_due_date, day=day, today=settings.today) if day else None
 
 
 def store_appointments(run: Run, new: DataFrame | None = None) -> DataFrame:
@@ -124,7 +128,7 @@ def store_surgeries(run: Run, new: DataFrame | None = None) -> DataFrame:
     """The same for surgeries, whose dates are repaired first."""
     restate = partial(restate_surgeries, settings=run.settings)
     columns = ["surgery_date", "surgery_status_id"]
-    parts = diary_parts(run.settings, "surgery_date")
+    parts = diary_parts(run.settings, "surgeries")
     return run.target.revise("surgeries", restate, columns, new, parts)
 
 

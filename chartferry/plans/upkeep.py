@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartferry.operators.columns import map_columns, union_all, union_tagged
-from chartferry.plans.appointments import store_appointments, store_surgeries
+from chartferry.plans.appointments import diary_parts, store_appointments, store_surgeries
 from chartferry.plans.families import finish_children
 from chartferry.plans.patient_contacts import LINKS, elect_primaries
 from chartferry.plans.patients import patient_family
@@ -24,7 +24,6 @@ from chartferry.run import Run, rehearsal
 from chartferry.schema.target import TARGET_TABLES
 from chartferry.scratch import stage
 from chartferry.session import concurrently
-from chartferry.sources.layout import by_due_date
 from chartferry.sources.target import FILE
 from chartferry.sources.versions import StoredTable
 
@@ -89,7 +88,6 @@ def refresh_stored_target(spark: SparkSession, export_dir: str) -> DataFrame:
     """Rehearse two daily refreshes; tell when each row changed and if the second rewrote it."""
     run = rehearsal(spark, export_dir)
     target, first_day = run.target, run.settings.today
-    days = {"appointments": "appointment_date", "surgeries": "surgery_date"}
     shown = {
         "appointments": {"status": "appointment_status_id"},
         "surgeries": {"status": "surgery_status_id", "surgery_date": "surgery_date"},
@@ -97,8 +95,7 @@ def refresh_stored_target(spark: SparkSession, export_dir: str) -> DataFrame:
     }
 
     def store(name: str) -> None:
-        arrange = partial(by_due_date, day=days[name], today=first_day) if name in days else None
-        target.replace(name, target[name], arrange)
+        target.replace(name, target[name], diary_parts(run.settings, name))
 
     def state(label: str) -> DataFrame:
         rows = {t: map_columns(target.located(t), "id", FILE, **own) for t, own in shown.items()}

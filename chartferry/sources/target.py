@@ -4,13 +4,13 @@ import copy
 from collections.abc import Callable, Collection, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chartferry.operators.columns import ensure_columns, missing_columns
 from chartferry.operators.merges import update_from
-from chartferry.operators.pruning import around_highest
+from chartferry.operators.pruning import around_highest, narrowed_to
 from chartferry.operators.validation import broken_rules, raise_first
 from chartferry.schema.names import DECLARED_NAMES, TargetNames
 from chartferry.schema.rules import new_row_rules
@@ -144,22 +144,21 @@ class Target:
         columns: Sequence[str],
         added: DataFrame | None = None,
         arrange: Transform | None = None,
+        ids: DataFrame | None = None,
     ) -> DataFrame:
         """Let ``change`` set ``columns``, add the checked rows ``added``, and return the table.
 
         ``change`` treats each row by itself and passes all other columns on. It is first tried on
         the columns that it needs, and only the files in which it alters a value are written again.
-        If it alters nothing and nothing is added, nothing is written.
+        If it alters nothing and nothing is added, nothing is written. If it can alter only the rows
+        whose ``id`` is in ``ids``, the files that lack those are not even searched.
         """
-        stored = self.stored(name)
-        if not stored.versions():
-            rows, kept = self[name], ()
-        else:
-            touched = self._files_altered(name, change, columns)
+        rows, kept = self[name], ()
+        if self.stored(name).versions():
+            touched = _files_altered(self._searched(name, ids), change, columns)
             if not touched and (added is None or added.isEmpty()):
-                return self[name]
-            rows = self._as_declared(name, stored.read_files(touched, self._own_schema(name)))
-            kept = stored.files() - touched
+                return rows
+            rows, kept = self._taken_out(name, touched)
         revised = change(rows)
         if added is not None:
             revised = self._conformed(name, revised).unionByName(added)
@@ -172,33 +171,49 @@ class Target:
         changes: DataFrame,
         added: DataFrame | None = None,
         arrange: Transform | None = None,
+        guard: Column | None = None,
     ) -> DataFrame:
-        """:meth:`revise` with stored ``changes``: an ``id`` and new values for some columns."""
-        change = partial(update_from, changes=changes, on="id")
-        return self.revise(name, change, changes.drop("id").columns, added, arrange)
+        """:meth:`revise` with stored ``changes``: an ``id`` and new values for some columns.
+
+        Rows for which a ``guard`` is not true keep their values.
+        """
+        change = partial(update_from, changes=changes, on="id", guard=guard)
+        return self.revise(name, change, changes.drop("id").columns, added, arrange, changes)
 
     def compact(self, name: str) -> None:
         """Fold a written table's files into few, each with its own range of lineage."""
         compact(self.stored(name), self._own_schema(name))
 
-    def remove(self, name: str, ids: DataFrame) -> None:
-        """Move the rows whose ``id`` is in ``ids`` from the table to its archive."""
-        table = self[name]
-        self.archive_rows(name, table.join(ids, "id", "left_semi"))
-        self.replace(name, table.join(ids, "id", "left_anti"))
+    def remove(self, name: str, ids: DataFrame, arrange: Transform | None = None) -> None:
+        """Move the rows whose ``id`` is in the stored frame ``ids`` from the table to its archive.
 
-    def archive_rows(self, name: str, rows: DataFrame) -> None:
+        Only the files that hold such rows are written again, and nothing if there are none.
+        """
+        rows, kept, touched = self[name], (), None
+        if self.stored(name).versions():
+            touched = _files_holding(self._searched(name, ids).join(ids, "id", "left_semi"))
+            rows, kept = self._taken_out(name, touched)
+        self._archive_rows(name, rows.join(ids, "id", "left_semi"))
+        if touched is None or touched:
+            self._write(name, rows.join(ids, "id", "left_anti"), arrange, kept)
+
+    def _archive_rows(self, name: str, rows: DataFrame) -> None:
         """Keep the rows that the table's next write will drop. A retry keeps them only once."""
         writes = max((version.number for version in self.stored(name).versions()), default=0)
         archive, label = self.archive(name), f"after-{writes}-writes"
-        if not archive.has(label):
-            archive.append(rows, label)
+        if archive.has(label):
+            rows = rows.join(archive.labelled(label), "id", "left_anti")
+        archive.append(rows, label)
 
-    def _files_altered(self, name: str, change: Transform, columns: Sequence[str]) -> set[str]:
-        rows = self.located(name).withColumn(_BEFORE, F.struct(*columns))
-        after = F.struct(*columns).cast(rows.schema[_BEFORE].dataType)
-        altered = change(rows).where(after != F.col(_BEFORE))
-        return {file for (file,) in altered.select(FILE).distinct().collect()}
+    def _searched(self, name: str, ids: DataFrame | None) -> DataFrame:
+        rows = self.located(name)
+        return rows if ids is None else narrowed_to(rows, "id", ids.select("id"))
+
+    def _taken_out(self, name: str, files: set[str]) -> tuple[DataFrame, set[str]]:
+        """The rows of ``files``, and the table's other files."""
+        stored = self.stored(name)
+        rows = stored.read_files(files, self._own_schema(name))
+        return self._as_declared(name, rows), stored.files() - files
 
     def _write(
         self, name: str, rows: DataFrame, arrange: Transform | None, kept: Collection[str]
@@ -241,3 +256,13 @@ class Target:
                 for key, (column, kind) in types.items()
             )
         )
+
+
+def _files_altered(located: DataFrame, change: Transform, columns: Sequence[str]) -> set[str]:
+    rows = located.withColumn(_BEFORE, F.struct(*columns))
+    after = F.struct(*columns).cast(rows.schema[_BEFORE].dataType)
+    return _files_holding(change(rows).where(after != F.col(_BEFORE)))
+
+
+def _files_holding(located: DataFrame) -> set[str]:
+    return {file for (file,) in located.select(FILE).distinct().collect()}
