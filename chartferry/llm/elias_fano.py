@@ -72,6 +72,14 @@ class EliasFano:
         rests = (self._set_bit(places) - places).astype(np.uint64)
         return rests << np.uint64(self.low_bits) | self._low(places)
 
+    def count_below(self, values: np.ndarray, or_equal: bool = False) -> np.ndarray:
+        """How many numbers are below each of ``values``, found by bisecting for all at once."""
+        counts, is_below = np.zeros(len(values), np.int64), np.less_equal if or_equal else np.less
+        for bit in reversed(range(self.length.bit_length())):
+            tried = np.minimum(counts + (1 << bit), self.length)
+            counts = np.where(is_below(self.select(tried - 1), values), tried, counts)
+        return counts
+
     def _set_bit(self, places: np.ndarray) -> np.ndarray:
         """Where the set bits of those ranks are: first the block, then its word, then the bit."""
         rows = np.arange(len(places))

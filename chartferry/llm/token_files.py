@@ -16,13 +16,17 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from chartferry.llm.arrays import run_bounds
 from chartferry.llm.batches import binary_array, list_array, portions
 from chartferry.llm.corpus import utf8
 from chartferry.llm.text_encoder import TextEncoder
 from chartferry.llm.token_shard import Encoded, TokenShard, write_shard
+from chartferry.operators.columns import union_all
 from chartferry.operators.numbering import running_total
+from chartferry.operators.skew import spread_join
 from chartferry.scratch import shuffles_released, stage
 from chartferry.session import MAX_TASKS, task_count
 from chartferry.sources import file_tasks, storage
@@ -37,8 +41,14 @@ INPUT_BYTES_PER_TASK = 32 << 20
 # The more text is encoded at once, the more of its words are repeats.
 TEXT_BYTES_AT_ONCE = 12 << 20
 TOKENS_AT_ONCE = 1 << 20
+# An id is tiny next to the document that it fetches, so tasks get few of them.
+ID_BYTES_PER_TASK = 256 << 10
 
-_SHARDS = "shard string, n_documents long, n_tokens long, index_bytes long, ids_sha1 string"
+_SHARDS = (
+    "shard string, n_documents long, n_tokens long, lowest_doc_id long, highest_doc_id long, "
+    "index_bytes long, index_sha1 string, ids_sha1 string"
+)
+_COUNTER_BITS = 31
 
 
 def load_tokenizer(path: str | None = None) -> str:
@@ -62,6 +72,7 @@ def write_token_files(
     if manifest.versions():
         raise FileExistsError(f"{folder} already holds token files")
     definition = spark.sparkContext.broadcast(tokenizer)
+    schema = to_arrow_schema(StructType.fromDDL(_SHARDS))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = TextEncoder(definition.value)
@@ -69,7 +80,7 @@ def write_token_files(
         parts = _encoded_parts(batches, encoder, end_id, shard_tokens)
         for name, own in groupby(parts, lambda named: named[0]):
             written = write_shard(Folder(root), name, (part for _, part in own), id_bytes)
-            yield pa.RecordBatch.from_pylist([written])
+            yield pa.RecordBatch.from_pylist([written], schema)
 
     with shuffles_released(spark):
         shards = stage(_in_id_order(docs).mapInArrow(write, _SHARDS))
@@ -80,36 +91,95 @@ def write_token_files(
 def read_token_files(spark: SparkSession, folder: str, packed: bool = False) -> DataFrame:
     """Every written document's ``doc_id``, ``start`` among all ids, ``n_tokens`` and ``token_ids``.
 
-    The ids are an array, or if ``packed`` the bytes of little-endian 32-bit integers.
+    The ids are an array, or if ``packed`` the bytes of little-endian 32-bit integers. A shard that
+    no longer has the manifest's digests fails the job.
     """
-    manifest, root = _manifest(spark, folder), storage.qualified(spark, folder)
-    if not manifest.versions():
-        raise FileNotFoundError(f"{folder} holds no finished token files")
-    names = ["doc_id", "start", "n_tokens", "token_ids"]
+    shards, root = _finished_shards(spark, folder), storage.qualified(spark, folder)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (row for batch in batches for row in batch.to_pylist()):
-            shard = TokenShard(Folder(root), row["shard"])
-            for offset, (doc_ids, ids, bounds) in shard.stretches(TOKENS_AT_ONCE):
-                if packed:
-                    tokens = binary_array(ids.astype("<u4"), 4 * bounds).cast(pa.binary())
-                else:
-                    tokens = list_array(ids.astype(np.int32), bounds)
-                starts = row["start"] + offset + bounds[:-1]
-                yield pa.record_batch([doc_ids, starts, np.diff(bounds), tokens], names)
-
-    shards = manifest.read().select("shard", "start", "position")
+            shard = TokenShard(Folder(root), row["shard"], row["index_sha1"])
+            for offset, encoded in shard.checked_stretches(TOKENS_AT_ONCE, row["ids_sha1"]):
+                yield _as_rows(encoded, row["start"] + offset, packed)
+
     tasks = min(max(shards.count(), 1), MAX_TASKS)
-    kind = "binary" if packed else "array<int>"
-    return shards.repartitionById(tasks, F.col("position").cast("int")).mapInArrow(
-        read, f"doc_id long, start long, n_tokens long, token_ids {kind}"
-    )
+    shared_out = shards.repartitionById(tasks, F.col("position").cast("int"))
+    return shared_out.mapInArrow(read, _row_schema(packed))
+
+
+def fetch_documents(wanted: DataFrame, folder: str, packed: bool = False) -> DataFrame:
+    """The rows of :func:`read_token_files` whose ``doc_id`` is in ``wanted``.
+
+    Only the shards that may hold one are opened, and only those documents' tokens are read.
+    Null and unknown ids find nothing, a repeated one finds its documents once, other columns are
+    ignored, and an empty table gives an empty one. Of the digests, only the index's is checked.
+    """
+    spark = wanted.sparkSession
+    shards, root = _finished_shards(spark, folder), storage.qualified(spark, folder)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            doc_ids = batch["doc_id"].to_numpy()
+            for first, end in pairwise(run_bounds(batch["position"].to_numpy())):
+                (row,) = batch[first : first + 1].to_pylist()
+                shard = TokenShard(Folder(root), row["shard"], row["index_sha1"])
+                for run in shard.runs_of(doc_ids[first:end]):
+                    for offset, encoded in shard.stretches(TOKENS_AT_ONCE, *run):
+                        yield _as_rows(encoded, row["start"] + offset, packed)
+
+    places = _shards_of(wanted.select(F.col("doc_id").cast("long")).dropna().distinct(), shards)
+    described = shards.select("position", "shard", "start", "index_sha1")
+    named, order = spread_join(places, described, "position"), ["position", "doc_id"]
+    ranges = named.repartitionByRange(task_count(places, ID_BYTES_PER_TASK), *order)
+    return ranges.sortWithinPartitions(*order).mapInArrow(read, _row_schema(packed))
 
 
 def _manifest(spark: SparkSession, folder: str) -> StoredTable:
     return StoredTable(spark, f"{folder}/manifest")
 
 
+def _finished_shards(spark: SparkSession, folder: str) -> DataFrame:
+    manifest = _manifest(spark, folder)
+    if not manifest.versions():
+        raise FileNotFoundError(f"{folder} holds no finished token files")
+    return manifest.read()
+
+
+def _shards_of(doc_ids: DataFrame, shards: DataFrame) -> DataFrame:
+    """Each ``doc_id`` with the ``position`` of every shard whose range of ids includes it.
+
+    Ids and the ends of ranges are sorted together. One running total counts, in its low and high
+    bits, the shards that have begun and those that have ended; an id lies in the ones between.
+    """
+    ending = f"{1 << _COUNTER_BITS}L AS step"
+    marks = union_all(
+        [
+            shards.selectExpr("lowest_doc_id AS doc_id", "0 AS turn", "1L AS step"),
+            doc_ids.selectExpr("doc_id", "1 AS turn", "0L AS step"),
+            shards.selectExpr("highest_doc_id AS doc_id", "2 AS turn", ending),
+        ]
+    )
+    counted = running_total(marks, ["doc_id", "turn"], F.col("step"), "seen")
+    begun, ended = F.col("seen") % (1 << _COUNTER_BITS), F.shiftright("seen", _COUNTER_BITS)
+    inside = counted.where((F.col("turn") == 1) & (begun > ended))
+    return inside.select("doc_id", F.explode(F.sequence(ended + 1, begun)).alias("position"))
+
+
+def _row_schema(packed: bool) -> str:
+    kind = "binary" if packed else "array<int>"
+    return f"doc_id long, start long, n_tokens long, token_ids {kind}"
+
+
+def _as_rows(encoded: Encoded, start: int, packed: bool) -> pa.RecordBatch:
+    doc_ids, ids, bounds = encoded
+    if packed:
+        tokens = binary_array(ids.astype("<u4"), 4 * bounds).cast(pa.binary())
+    else:
+        tokens = list_array(ids.astype(np.int32), bounds)
+    columns = [doc_ids, start + bounds[:-1], np.diff(bounds), tokens]
+    return pa.record_batch(columns, ["doc_id", "start", "n_tokens", "token_ids"])
+
+
 def _in_id_order(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``text`` in sorted ranges, with the number of each row's ``task``."""
     text = F.make_valid_utf8(utf8().cast("string")).cast("binary").alias("text")

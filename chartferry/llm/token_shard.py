@@ -6,9 +6,10 @@ document starts and the last one ends, and each ``doc_id``'s distance from the l
 without an id come first.
 """
 
+import hashlib
 import io
 import struct
-from bisect import bisect_left, bisect_right
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -47,12 +48,15 @@ def write_shard(folder: Folder, name: str, parts: Iterable[Encoded], id_bytes: i
     lowest = int(keys[0]) if len(keys) else 0
     sequences = EliasFano.of(bounds), EliasFano.of((keys - lowest).view(np.uint64))
     index = [struct.pack(_HEADER, _MAGIC, id_bytes, lowest), *map(EliasFano.to_bytes, sequences)]
-    folder.write(folder.path(f"{name}.index"), index, None)
+    index_sha1 = folder.write(folder.path(f"{name}.index"), index, None)
     return {
         "shard": name,
         "n_documents": len(bounds) - 1,
         "n_tokens": int(bounds[-1]),
+        "lowest_doc_id": lowest if len(keys) else None,
+        "highest_doc_id": int(keys[-1]) if len(keys) else None,
         "index_bytes": sum(map(len, index)),
+        "index_sha1": index_sha1,
         "ids_sha1": sha1,
     }
 
@@ -60,8 +64,11 @@ def write_shard(folder: Folder, name: str, parts: Iterable[Encoded], id_bytes: i
 class TokenShard:
     """Random access to the documents of a shard. Only its index is held in memory."""
 
-    def __init__(self, folder: Folder, name: str):
-        index = io.BytesIO(b"".join(folder.chunks(folder.path(f"{name}.index"))))
+    def __init__(self, folder: Folder, name: str, index_sha1: str | None = None):
+        content = b"".join(folder.chunks(folder.path(f"{name}.index")))
+        if index_sha1 not in (None, hashlib.sha1(content, usedforsecurity=False).hexdigest()):
+            raise ValueError(f"{name}.index has changed since it was written")
+        index = io.BytesIO(content)
         header = index.read(struct.calcsize(_HEADER))
         magic, self._id_bytes, self._lowest_id = struct.unpack(_HEADER, header)
         if magic != _MAGIC:
@@ -87,16 +94,30 @@ class TokenShard:
         return Encoded(doc_ids, ids, offsets - offsets[0])
 
     def find(self, doc_id: int) -> Encoded:
-        """The documents with this id, found by bisection."""
-        distance = doc_id - self._lowest_id
-        places = (side(self._distances, distance) for side in (bisect_left, bisect_right))
-        return self.documents(*(self._without_id + place for place in places))
-
-    def stretches(self, tokens: int) -> Iterator[tuple[int, Encoded]]:
-        """All documents, about ``tokens`` ids at a time, each time with the offset of the first."""
-        first = 0
-        while first < len(self):
+        """The documents with this id."""
+        return self.documents(*next(self.runs_of(np.array([doc_id], np.int64)), (0, 0)))
+
+    def runs_of(self, doc_ids: np.ndarray) -> Iterator[tuple[int, int]]:
+        """The first and end place of each run of documents that have one of the ascending ids."""
+        distances = (doc_ids[doc_ids >= self._lowest_id] - self._lowest_id).view(np.uint64)
+        firsts, ends = (self._distances.count_below(distances, equal) for equal in (False, True))
+        # Where one id's documents end and the next one's begin, the two places cancel out.
+        edges = self._without_id + np.setxor1d(firsts[firsts < ends], ends[firsts < ends])
+        return zip(edges[::2].tolist(), edges[1::2].tolist())
+
+    def stretches(self, tokens: int, first: int, end: int) -> Iterator[tuple[int, Encoded]]:
+        """Those documents, about ``tokens`` ids at a time, each time with the first's offset."""
+        while first < end:
             start = self.offsets[first]
-            end = bisect_left(self.offsets, start + tokens, first + 1, len(self))
-            yield start, self.documents(first, end)
-            first = end
+            cut = bisect_left(self.offsets, start + tokens, first + 1, end)
+            yield start, self.documents(first, cut)
+            first = cut
+
+    def checked_stretches(self, tokens: int, ids_sha1: str) -> Iterator[tuple[int, Encoded]]:
+        """:meth:`stretches` of the whole shard. Fails at the end if the ids have another digest."""
+        digest = hashlib.sha1(usedforsecurity=False)
+        for start, encoded in self.stretches(tokens, 0, len(self)):
+            digest.update(encoded.ids)
+            yield start, encoded
+        if digest.hexdigest() != ids_sha1:
+            raise ValueError(f"{self._path} has changed since it was written")

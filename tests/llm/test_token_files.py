@@ -4,6 +4,7 @@ import io
 import os
 import random
 import zlib
+from bisect import bisect_left, bisect_right
 from itertools import accumulate
 from pathlib import Path
 
@@ -18,8 +19,13 @@ from tokenizers import Tokenizer
 from chartferry.llm.elias_fano import EliasFano
 from chartferry.llm.queries import token_file_contents
 from chartferry.llm.text_encoder import TextEncoder
-from chartferry.llm.token_files import load_tokenizer, read_token_files, write_token_files
-from chartferry.llm.token_shard import TokenShard
+from chartferry.llm.token_files import (
+    fetch_documents,
+    load_tokenizer,
+    read_token_files,
+    write_token_files,
+)
+from chartferry.llm.token_shard import Encoded, TokenShard, write_shard
 from chartferry.sources.file_tasks import Folder
 from tests.comparison import bag
 from tests.llm.texts import ODD_TEXTS, documents, prose
@@ -49,6 +55,15 @@ def test_any_sequence_survives_the_code(numbers, repeats):
         code[len(values)]
 
 
+@settings(deadline=None, database=None)
+@given(*[st.lists(st.integers(0, 40) | st.integers(0, 2**64 - 1), max_size=70)] * 2)
+def test_counting_below_equals_bisection(numbers, asked):
+    values = sorted(numbers)
+    code, probes = EliasFano.of(np.array(values, np.uint64)), np.array(asked, np.uint64)
+    for or_equal, side in ((False, bisect_left), (True, bisect_right)):
+        assert code.count_below(probes, or_equal).tolist() == [side(values, n) for n in asked]
+
+
 def test_offsets_take_little_more_than_their_information():
     sizes = np.random.default_rng(1).geometric(1 / 700, 100_000)
     sizes[500] = 20_000_000
@@ -115,9 +130,48 @@ def test_unfinished_damaged_and_existing_corpora_are_refused(spark, tmp_path):
         read_token_files(spark, folder).collect()
 
 
+@pytest.mark.parametrize("ending", ["ids", "index"])
+def test_one_flipped_bit_fails_the_read(spark, tmp_path, ending):
+    write_token_files(documents(spark, [(1, "some words")]), str(tmp_path), DEFINITION, 2)
+    (file,) = tmp_path.glob(f"*.{ending}")
+    content = file.read_bytes()
+    file.write_bytes(content[:-1] + bytes([content[-1] ^ 1]))
+    with pytest.raises(PythonException, match=f"{ending} has changed"):
+        read_token_files(spark, str(tmp_path)).collect()
+
+
+def test_neighbouring_documents_form_one_run_behind_those_without_an_id(tmp_path):
+    folder, doc_ids = Folder(f"file:{tmp_path}"), pa.array([None, None, -5, 1, 1, 4, 6, 9])
+    write_shard(folder, "only", [Encoded(doc_ids, np.arange(8), np.arange(9))], id_bytes=2)
+    shard = TokenShard(folder, "only")
+    assert list(shard.runs_of(np.array([-9, -5, 0, 1, 4, 9, 10]))) == [(2, 6), (7, 8)]
+    assert shard.find(1).ids.tolist() == [3, 4]
+
+
+def test_fetching_by_id_equals_a_filter_and_opens_no_other_shard(spark, tmp_path):
+    rows = [(3 * n, f"text number {n}") for n in range(300)] + [(450, "a copy")] * 100
+    rows += [(None, "no id")] * 40 + [(-(2**63), None), (2**63 - 1, "")]
+    folder = str(tmp_path)
+    manifest = write_token_files(documents(spark, rows), folder, DEFINITION, 2, shard_tokens=60)
+    everything = read_token_files(spark, folder, packed=True).collect()
+    keys = [*range(-2, 50), 0, 0, 300, 306, 450, 5_000, -(2**63), 2**63 - 1]
+    for shard in manifest.collect():
+        ends = shard.lowest_doc_id, shard.highest_doc_id
+        if None in ends or not any(ends[0] <= key <= ends[1] for key in keys):
+            (tmp_path / f"{shard.shard}.index").write_bytes(b"")
+
+    wanted = spark.createDataFrame([(key,) for key in [*keys, None]], "doc_id long")
+    wanted = wanted.selectExpr("*", "'x' AS position", "'y' AS turn", "'z' AS start")
+    found = fetch_documents(wanted, folder, packed=True).orderBy("start").collect()
+    assert found == sorted((row for row in everything if row.doc_id in keys), key=lambda r: r.start)
+    assert len(found) == 17 + 2 + 101 + 2
+    assert fetch_documents(wanted.limit(0), folder).collect() == []
+
+
 def test_an_empty_table_gives_an_empty_corpus(spark, tmp_path):
     assert write_token_files(documents(spark, []), str(tmp_path), DEFINITION, 2).collect() == []
     assert read_token_files(spark, str(tmp_path)).collect() == []
+    assert fetch_documents(spark.range(3).toDF("doc_id"), str(tmp_path)).collect() == []
 
 
 def test_the_sample_corpus_equals_the_library(spark, sample_export, sample_texts):
