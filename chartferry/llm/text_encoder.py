@@ -1,25 +1,29 @@
 """Encoding batches of texts with a tokenizer of the ``tokenizers`` library."""
 
 import os
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from chartferry.llm.arrays import bounds_of, ranges, run_bounds
-from chartferry.llm.batches import binary_array, bytes_and_bounds, portions
+from chartferry.llm.arrays import bounds_of, run_bounds
+from chartferry.llm.batches import binary_array, bytes_and_bounds, list_array, portions
 from chartferry.llm.words import SPACE
 
 LINE_BYTES = 4_096
 # The first bytes of all white space outside ASCII.
 _SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
+_APOSTROPHE = ord("'")
 
 
 class TextEncoder:
     """Gives the ids that the library gives for each whole text, without adding special tokens.
 
-    A byte-level BPE never joins a word's leading space to what precedes it. For such a tokenizer
-    the texts are cut there, and the library sees each distinct word of a batch once.
+    A byte-level BPE never joins a word's leading space to what precedes it, nor two bytes that
+    stand side by side in none of its tokens. For such a tokenizer the texts are cut there, which
+    also parts punctuation and scripts without spaces. The library sees each distinct stretch of a
+    batch, here called a word, once.
     """
 
     def __init__(self, definition: str):
@@ -36,25 +40,37 @@ class TextEncoder:
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         self._opens_word = np.arange(256) > SPACE
         self._opens_word[_SPACE_LEADS + [token.content.encode()[0] for token in added]] = False
+        self._stay_apart = _pairs_in_no_token(vocabulary) if self.by_word else None
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all binary ``texts`` in one array, and the bounds of each text in it."""
         if not self.by_word:
             return self._encode_whole(texts)
+        words, first_words = self._words(texts)
+        spelt = list_array(*self._encode_words(words.dictionary)).take(words.indices)
+        return spelt.values.to_numpy(), spelt.offsets.to_numpy()[first_words].astype(np.int64)
+
+    def _words(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+        """The words of all ``texts`` in one array, and the bounds of each text in it."""
         data, text_bounds = bytes_and_bounds(texts)
         is_cut = self._word_starts(data)
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
-        words = binary_array(data, cuts).dictionary_encode()
-        ids, bounds = self._encode_words(words.dictionary)
-        which = words.indices.to_numpy()
-        sizes = np.diff(bounds)[which]
-        first_words = np.searchsorted(cuts, text_bounds)
-        return ids[ranges(bounds[which], sizes)], bounds_of(sizes)[first_words]
+        return binary_array(data, cuts).dictionary_encode(), np.searchsorted(cuts, text_bounds)
 
     def _word_starts(self, data: np.ndarray) -> np.ndarray:
-        """For each position and the end, whether a space with a word after it stands there."""
+        """For each position and the end, whether a cut there leaves the ids as they are."""
         starts = np.zeros(len(data) + 1, bool)
+        if len(data) > 1:
+            starts[1:-1] = self._stay_apart[np.ndarray(len(data) - 1, "<u2", data, strides=1)]
+        # How white space and contractions are split depends on what surrounds them.
+        (two_bytes, lowest, *_, highest), end = _SPACE_LEADS, len(data)
+        for marked, distances in (
+            (data == _APOSTROPHE, [0, 1, 2]),
+            (data == two_bytes, [2]),
+            ((data >= lowest) & (data <= highest), [3]),
+        ):
+            starts[np.add.outer(distances, np.flatnonzero(marked)).clip(max=end)] = False
         spaces = np.flatnonzero(data[:-1] == SPACE)
         starts[spaces] = self._opens_word[data[spaces + 1]]
         return starts
@@ -78,6 +94,22 @@ class TextEncoder:
         return np.concatenate([np.empty(0, np.uint32), *each]), bounds_of(list(map(len, each)))
 
 
+def _pairs_in_no_token(tokens: Iterable[str]) -> np.ndarray:
+    """By two bytes as a little-endian number, whether a text can be cut between them.
+
+    No cut falls inside a character or after ASCII white space.
+    """
+    # A byte-level token shows printable Latin-1 as it is, and numbers the other bytes from 256 on.
+    hidden = [byte for byte in range(256) if byte == SPACE or not chr(byte).isprintable()]
+    byte_of = dict(enumerate(hidden, 256))
+    spelt = [token.translate(byte_of).encode("latin-1", "ignore") for token in tokens]
+    # The separator forms only pairs that are never cut anyway.
+    data = np.frombuffer(b"\x80\n".join(spelt), np.uint8)
+    apart = np.ones((256, 256), bool)
+    apart[data[1:], data[:-1]] = apart[0x80:0xC0] = apart[:, : SPACE + 1] = False
+    return apart.ravel()
+
+
 def _keeps_words_apart(tokenizer: Tokenizer, vocabulary: dict[str, int]) -> bool:
     """Whether this is a plain byte-level BPE, in which a token has one character per byte."""
     splitter, model = tokenizer.pre_tokenizer, tokenizer.model
@@ -87,7 +119,8 @@ def _keeps_words_apart(tokenizer: Tokenizer, vocabulary: dict[str, int]) -> bool
         and splitter.use_regex
         and not splitter.add_prefix_space
         and isinstance(model, models.BPE)
-        and not (model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix)
+        and not (model.dropout or model.ignore_merges)
+        and not (model.continuing_subword_prefix or model.end_of_word_suffix)
         and all(symbol in vocabulary for symbol in splitter.alphabet())
         and all(
             token.content.isascii()

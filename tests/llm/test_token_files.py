@@ -5,7 +5,7 @@ import os
 import random
 import zlib
 from bisect import bisect_left, bisect_right
-from itertools import accumulate
+from itertools import accumulate, product
 from pathlib import Path
 
 import numpy as np
@@ -33,7 +33,7 @@ from tests.llm.texts import ODD_TEXTS, documents, prose
 DEFINITION = load_tokenizer()
 LIBRARY, ENCODER = Tokenizer.from_str(DEFINITION), TextEncoder(DEFINITION)
 FRAGMENTS = [*" " * 6, *"\n\t\x1c\x85\xa0\N{EM SPACE}\N{IDEOGRAPHIC SPACE}ab7.<éЖ—😀"]
-FRAGMENTS += ["'s", "'ll", "the", "<|endoftext|>"]
+FRAGMENTS += [*"'sqx\0漢。", "'s", "'ll", "re", "the", "<|endoftext|>", "<|", "endoftext|>"]
 
 
 def ids_of(text: str | None, tokenizer: Tokenizer = LIBRARY) -> list[int]:
@@ -81,6 +81,24 @@ def test_encoding_distinct_words_equals_encoding_whole_texts(texts):
     assert encoded_by(ENCODER, texts) == list(map(ids_of, texts))
 
 
+def test_every_short_run_of_awkward_characters_is_encoded_as_a_whole():
+    texts = list(map("".join, product(" \n\xa0\N{IDEOGRAPHIC SPACE}'.slq7漢", repeat=4)))
+    assert encoded_by(ENCODER, texts) == list(map(ids_of, texts))
+
+
+def test_the_library_sees_little_of_a_script_without_spaces(monkeypatch):
+    text = "".join(random.Random(3).choices("山川草木日月水火", k=30_000))
+    seen, encode_whole = [], ENCODER._encode_whole
+
+    def recorded(lines: pa.Array) -> tuple:
+        seen.extend(lines.to_pylist())
+        return encode_whole(lines)
+
+    monkeypatch.setattr(ENCODER, "_encode_whole", recorded)
+    assert encoded_by(ENCODER, [text]) == [ids_of(text)]
+    assert sum(map(len, seen)) < len(text.encode()) / 20
+
+
 def test_another_kind_of_tokenizer_gets_whole_texts():
     definition = load_tokenizer(f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
     encoder, library = TextEncoder(definition), Tokenizer.from_str(definition)
