@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from chartferry.functions.text import name_key
 from chartferry.operators.columns import as_list
 from chartferry.operators.pruning import narrowed_to
-from chartferry.operators.skew import spread_join
+from chartferry.operators.skew import many_to_many, spread_join
 
 _KEY = "_key"
 
@@ -46,7 +46,8 @@ def remap_required(
 
     Rows whose key was not migrated are left out; a key migrated twice gives two rows.
     """
-    return _remap(df, key, ids, into, "inner", keys_like)
+    joined = many_to_many(df, ids.withColumnRenamed("src_key", key), key, keys_like)
+    return joined.drop(key).withColumnRenamed("target_id", into)
 
 
 def remap_unique(
@@ -57,7 +58,8 @@ def remap_unique(
     A key that was not migrated gives null, and one migrated twice its highest id.
     """
     latest = ids.groupBy("src_key").agg(F.max("target_id").alias("target_id"))
-    return _remap(df, key, latest, into, "left", keys_like)
+    joined = spread_join(df, latest.withColumnRenamed("src_key", key), key, "left", keys_like)
+    return joined.drop(key).withColumnRenamed("target_id", into)
 
 
 def only_new(rows: DataFrame, table: DataFrame, on: str | Sequence[str]) -> DataFrame:
@@ -78,7 +80,7 @@ def only_new_names(rows: DataFrame, table: DataFrame) -> DataFrame:
 
 def join_through(bridge: DataFrame, owners: DataFrame, on: str) -> DataFrame:
     """Follow a link table to the rows it names. Repeated rows collapse before they multiply."""
-    return spread_join(bridge.distinct(), owners.distinct(), on, keys_like=bridge)
+    return many_to_many(bridge.distinct(), owners.distinct(), on, bridge, owners)
 
 
 def unpivot_roles(df: DataFrame, roles: Mapping[str, str], role: str, key: str) -> DataFrame:
@@ -89,10 +91,3 @@ def unpivot_roles(df: DataFrame, roles: Mapping[str, str], role: str, key: str)
     others = [name for name in df.columns if name not in roles.values()]
     values = [F.col(name).alias(label) for label, name in roles.items()]
     return df.unpivot(others, values, role, key).where(F.col(key).isNotNull())
-
-
-def _remap(
-    df: DataFrame, key: str, ids: DataFrame, into: str, how: str, keys_like: DataFrame | None
-) -> DataFrame:
-    joined = spread_join(df, ids.withColumnRenamed("src_key", key), key, how, keys_like)
-    return joined.drop(key).withColumnRenamed("target_id", into)

@@ -22,7 +22,7 @@ SALTS_PER_PARTITION = 8
 SAMPLE_BYTES = 16 << 20
 MIN_SAMPLE_FRACTION = 1e-4
 MIN_SAMPLED_ROWS = 20
-_SALT, _COPIES = "_salt_of_hot_key", "_copies_of_hot_row"
+_SALT, _OTHER_SALT, _COPIES = "_salt_of_hot_key", "_salt_of_other_side", "_copies_of_hot_row"
 
 
 def hot_values(df: DataFrame, value: Column) -> list:
@@ -49,14 +49,41 @@ def spread_join(
     sampled = (facts if keys_like is None else keys_like).select(*keys)
     if _is_small(sampled) or fits_broadcast(other):
         return facts.join(other, keys, how)
-    fingerprint = F.xxhash64(*(F.col(key).try_cast(facts.schema[key].dataType) for key in keys))
-    salts = _salt_count(sampled, fingerprint)
+    salts = _salt_count(sampled, _fingerprint(facts, keys))
     if salts is None:
         return facts.join(other, keys, how)
     scattered = facts.withColumn(_SALT, _salt(facts, keys, salts))
     return scattered.join(_replicate(other, salts), [*keys, _SALT], how).drop(_SALT)
 
 
+def many_to_many(
+    facts: DataFrame,
+    other: DataFrame,
+    on: str | Sequence[str],
+    keys_like: DataFrame | None = None,
+    other_like: DataFrame | None = None,
+) -> DataFrame:
+    """An inner :func:`spread_join` in which ``other`` may have hot keys as well.
+
+    The pairs of a key then form a grid, with a row per salt of one side and a column per salt of
+    the other, and each pair meets in exactly one cell. ``other_like`` is sampled for ``other``.
+    """
+    keys = as_list(on)
+    fingerprint = _fingerprint(facts, keys)
+    own = (facts if keys_like is None else keys_like).select(*keys)
+    theirs = (other if other_like is None else other_like).select(*keys)
+    columns = None if _is_small(own) or _is_small(theirs) else _salt_count(theirs, fingerprint)
+    if columns is None:
+        return spread_join(facts, other, keys, "inner", keys_like)
+    if (rows := _salt_count(own, fingerprint)) is None:
+        rows = F.lit(1)
+    # Null keys meet nothing, and would be copied for nothing if they are frequent.
+    facts, other = facts.dropna(subset=keys), other.dropna(subset=keys)
+    across = _replicate(facts.withColumn(_SALT, _salt(facts, keys, rows)), columns, _OTHER_SALT)
+    down = _replicate(other.withColumn(_OTHER_SALT, _salt(other, keys, columns)), rows)
+    return across.join(down, [*keys, _SALT, _OTHER_SALT]).drop(_SALT, _OTHER_SALT)
+
+
 def expand_children(parents: DataFrame, children: DataFrame, on: str) -> DataFrame:
     """One-to-many left join that spreads the children of a crowded parent over many tasks.
 
@@ -92,6 +119,11 @@ def _partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _fingerprint(df: DataFrame, keys: Sequence[str]) -> Column:
+    """A hash of the ``keys`` in the types that ``df`` gives them, equal on both sides of a join."""
+    return F.xxhash64(*(F.col(key).try_cast(df.schema[key].dataType) for key in keys))
+
+
 def _hot_shares(df: DataFrame, value: Column) -> dict:
     fraction = min(1.0, max(MIN_SAMPLE_FRACTION, SAMPLE_BYTES / (input_bytes(df) or 1)))
     sample = df.select(value.alias("value")).dropna().sample(fraction, seed=0)
@@ -129,5 +161,5 @@ def _salt(df: DataFrame, keys: Sequence[str], salts: Column) -> Column:
     return F.pmod(F.xxhash64(F.spark_partition_id(), *map(quoted, narrow)), salts).cast("int")
 
 
-def _replicate(df: DataFrame, salts: Column) -> DataFrame:
-    return df.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+def _replicate(df: DataFrame, salts: Column, name: str = _SALT) -> DataFrame:
+    return df.withColumn(name, F.explode(F.sequence(F.lit(0), salts - 1)))

@@ -3,8 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
+from chartferry.operators.joins import remap_required
 from chartferry.operators.numbering import assign_ids
-from chartferry.operators.skew import expand_children, hot_values, spread_join
+from chartferry.operators.skew import expand_children, hot_values, many_to_many, spread_join
 from chartferry.scratch import stage
 from tests.comparison import bag
 
@@ -67,6 +68,22 @@ def test_a_hot_key_is_shared_even_against_an_aggregate(facts, partners):
     assert largest_share(spread_join(facts, latest, "key")) < 0.45
 
 
+def test_keys_that_are_hot_on_one_side_or_both_give_every_pair_once(spark, facts):
+    key = "CASE WHEN id < 30 THEN 1 WHEN id < 70 THEN 15 WHEN id < 100 THEN NULL ELSE id - 100 END"
+    other = spark.range(180).selectExpr(f"int({key}) AS key", "id % 50 AS partner")
+    joined = many_to_many(facts, other, "key")
+    assert bag(joined) == bag(facts.join(other, "key"))
+    assert largest_share(joined) < 0.4
+    assert many_to_many(facts.limit(0), other, "key").isEmpty()
+
+
+def test_a_key_that_was_migrated_very_often_is_shared(facts, partners):
+    copies = facts.selectExpr("key AS src_key", "row AS target_id")
+    translated = remap_required(partners, "key", copies, "row")
+    assert bag(translated) == bag(partners.join(facts, "key").drop("key"))
+    assert largest_share(translated) < 0.45
+
+
 def test_a_crowded_parent_is_shared_and_childless_ones_stay(facts, partners):
     expanded = expand_children(partners, facts, "key")
     assert bag(expanded) == bag(partners.join(facts, "key", "left"))
