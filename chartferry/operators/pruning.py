@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType
 
+from chartferry.operators.bloom import may_have_keys
 from chartferry.operators.columns import literal, quoted
 from chartferry.operators.skew import spread_join
 from chartferry.session import input_bytes, reads_little
@@ -38,7 +39,8 @@ def with_keys(
     """Exactly the rows of ``table`` whose ``column`` is in the one-column frame ``keys``.
 
     Up to ``max_listed`` distinct keys are covered by a few ranges and broadcast, so the table is
-    not shuffled. Of more keys only the lowest and highest prune, ahead of an ordinary join.
+    not shuffled. Of more keys the lowest and highest prune the scan, and a Bloom filter keeps
+    nearly all other rows out of the exact join.
     """
     wanted = keys.toDF("key").dropna().distinct()
 
@@ -51,8 +53,9 @@ def with_keys(
         return among(table, wanted, spread_join)
     listed = sorted(wanted.limit(max_listed + 1).toArrow()["key"].to_pylist())
     if len(listed) > max_listed:
-        ends = wanted.agg(F.min("key"), F.max("key")).first()
-        return among(table.where(_within(column, [ends])), wanted, spread_join)
+        *ends, count = wanted.agg(F.min("key"), F.max("key"), F.count("*")).first()
+        likely = may_have_keys(table.where(_within(column, [ends])), column, wanted, count)
+        return among(likely, wanted, spread_join)
     pruned = table.where(_within(column, covering_ranges(listed)))
     return pruned if len(listed) <= MAX_RANGES else among(pruned, F.broadcast(wanted))
 
