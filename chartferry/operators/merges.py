@@ -36,10 +36,15 @@ def number_then_skip(rows: DataFrame, table: DataFrame, lineage: str) -> DataFra
     compared with the table, so the full rows move once.
     """
     keyed = rows.withColumn("_key", F.col(lineage).cast("bigint"))
-    ids = number_after(keyed.select("_key"), table, ["_key"])
+    return keyed.join(pending_ids(rows, table, lineage, "_key"), "_key").drop("_key")
+
+
+def pending_ids(rows: DataFrame, table: DataFrame, lineage: str, key: str) -> DataFrame:
+    """Of :func:`number_then_skip` only the ``id``, and the lineage as an integer named ``key``."""
+    ids = number_after(rows.select(F.col(lineage).cast("bigint").alias(key)), table, [key])
     known = narrowed_to(table.select(lineage), lineage, rows.select(lineage))
-    loaded = known.select(source_key(F.col(lineage)).alias("_key")).distinct()
-    return keyed.join(ids.join(loaded, "_key", "left_anti"), "_key").drop("_key")
+    loaded = known.select(source_key(F.col(lineage)).alias(key)).distinct()
+    return ids.join(loaded, key, "left_anti")
 
 
 def replace_migrated(

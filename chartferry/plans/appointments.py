@@ -15,8 +15,9 @@ from chartferry.functions.dates import (
 from chartferry.functions.lineage import source_key
 from chartferry.operators.columns import map_columns, stamp
 from chartferry.operators.joins import crosswalk, only_new, remap_unique
-from chartferry.operators.merges import number_then_skip
+from chartferry.operators.merges import number_then_skip, pending_ids
 from chartferry.operators.numbering import assign_ids
+from chartferry.operators.pruning import narrowed_to
 from chartferry.run import Run, rehearsal
 from chartferry.schema.target import TARGET_TABLES
 from chartferry.scratch import stage
@@ -51,7 +52,8 @@ def surgical(visits: DataFrame, settings: Settings) -> DataFrame:
 def translate_patient(run: Run, visits: DataFrame, keys_like: DataFrame) -> DataFrame:
     """Turn ``patient_id`` into the target's, or into null if the patient is not migrated."""
     patients = crosswalk(run.target["patients"], "src_patient_id")
-    return remap_unique(visits, "patient_id", patients, "patient_id", keys_like)
+    needed = narrowed_to(patients, "src_key", visits.select("patient_id"))
+    return remap_unique(visits, "patient_id", needed, "patient_id", keys_like)
 
 
 def translate_type(run: Run, visits: DataFrame, keys_like: DataFrame) -> DataFrame:
@@ -132,20 +134,36 @@ def store_surgeries(run: Run, new: DataFrame | None = None) -> DataFrame:
     return run.target.revise("surgeries", restate, columns, new, parts)
 
 
+def new_visits(run: Run, visits: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
+    """The ``visits`` that ``table`` lacks, with ``id`` and lineage, and rows to sample for them.
+
+    Once the table has been written, few visits are new as a rule. Their keys are then found first
+    and only their rows are fetched, so the notes of the others are neither read nor shuffled.
+    """
+    lineage, existing = TARGET_TABLES[table].lineage, run.target[table]
+    keyed = with_lineage(visits, lineage)
+    if not run.target.stored(table).versions():
+        return number_then_skip(keyed, existing, lineage), visits
+    ids = stage(pending_ids(keyed, existing, lineage, "appointment_id"))
+    wanted = narrowed_to(keyed, "appointment_id", ids.select("appointment_id"))
+    fetched = stage(wanted.join(ids, "appointment_id"))
+    return fetched, fetched
+
+
 def load_appointments(run: Run) -> DataFrame:
     """Add the new appointments, restate all statuses and return the whole table."""
-    diary, existing = run.source["appointment"], run.target["appointments"]
-    visits = number_then_skip(with_lineage(diary), existing, "src_appointment_id")
-    new = run.target.checked("appointments", stage(as_appointments(run, visits, keys_like=diary)))
+    visits, keys_like = new_visits(run, run.source["appointment"], "appointments")
+    new = run.target.checked("appointments", stage(as_appointments(run, visits, keys_like)))
     return store_appointments(run, new)
 
 
 def load_surgeries(run: Run) -> DataFrame:
     """Add the new surgeries, repair all dates and statuses and return the whole table."""
-    settings, existing = run.settings, run.target["surgeries"]
-    operations = surgical(run.source["appointment"], settings)
+    settings = run.settings
+    visits, keys_like = new_visits(run, surgical(run.source["appointment"], settings), "surgeries")
     rows = map_columns(
-        with_lineage(operations, "src_surgery_id"),
+        visits,
+        "id",
         "src_surgery_id",
         "patient_id",
         admission_date=date_of(F.col("start_at")),
@@ -157,7 +175,7 @@ def load_surgeries(run: Run) -> DataFrame:
         surgery_status_id="appointmentstatus_id",
     )
     new = stamp(
-        translate_patient(run, number_then_skip(rows, existing, "src_surgery_id"), operations),
+        translate_patient(run, rows, keys_like),
         settings.run_time,
         doctor_id=settings.doctor_id,
         service_hospital_id=settings.service_hospital_id,
