@@ -10,6 +10,7 @@ from chartferry.operators.columns import ensure_columns, map_columns, stamp
 from chartferry.operators.joins import crosswalk, only_new, remap_required
 from chartferry.operators.merges import number_after
 from chartferry.operators.numbering import flag_first, number_in_group
+from chartferry.operators.skew import spread_join
 from chartferry.run import Run, rehearsal
 from chartferry.scratch import stage
 from chartferry.settings import REHEARSAL, Settings
@@ -97,9 +98,27 @@ def changed_flags(links: DataFrame, settings: Settings) -> DataFrame:
     return map_columns(altered, "id", is_primary="is_first")
 
 
+def open_elections(links: DataFrame, settings: Settings) -> DataFrame:
+    """The patients and types in which :func:`changed_flags` finds anything, by one aggregation."""
+    flag = F.col("is_primary")
+    first_is_due = F.min_by(is_unedited() & ~flag.eqNullSafe(1), "id")
+    later_is_due = F.max(F.when(is_unedited() & ~flag.eqNullSafe(0), F.col("id"))) > F.min("id")
+    groups = election_candidates(links, settings).groupBy(*ELECTION_KEYS)
+    return groups.agg((first_is_due | later_is_due).alias("due")).where("due").drop("due")
+
+
 def elect_primaries(run: Run) -> DataFrame:
-    """Hold the election and return the whole table. Files without a changed flag stay put."""
-    return run.target.update(LINKS, stage(changed_flags(run.target[LINKS], run.settings)))
+    """Hold the election and return the whole table. Files without a changed flag stay put.
+
+    A written table may have been through an election, so only its open ones are held again.
+    """
+    links = table = run.target[LINKS]
+    if run.target.stored(LINKS).versions():
+        due = stage(open_elections(table, run.settings))
+        if due.isEmpty():
+            return table
+        links = spread_join(table, due, ELECTION_KEYS, "left_semi")
+    return run.target.update(LINKS, stage(changed_flags(links, run.settings)))
 
 
 def unsettled_primaries(links: DataFrame, settings: Settings) -> DataFrame:
