@@ -1,5 +1,6 @@
 """Learning from migrated patients what a true match looks like, to link hand-typed ones."""
 
+from collections.abc import Iterable
 from itertools import combinations
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -25,6 +26,7 @@ from chartferry.operators.skew import spread_join
 from chartferry.plans.patients import with_person
 from chartferry.run import Run, rehearsal
 from chartferry.scratch import stage
+from chartferry.session import concurrently, together
 from chartferry.sources.export import Tables
 
 MODEL = "patient_matches"
@@ -42,6 +44,12 @@ AGREEMENTS = tuple(
     if ("first_name" not in fields or "forename" in fields)
     and (len(set(fields) - {"first_name"}) > 1 or fields in (("mobile",), ("emails",)))
 )
+# By number, the agreements that contain no other. Every further block lies within one of theirs.
+_WIDEST = tuple(
+    n for n, own in enumerate(AGREEMENTS) if not any(set(other) < set(own) for other in AGREEMENTS)
+)
+# The number of the agreement on all five fields as they were typed, filled or not.
+_AS_TYPED = -1
 # Also the most strangers that one block adds to the training examples of a patient.
 SMALL_BLOCK = 16
 # The least log-odds by which an equal or a close spelling beats a conflict.
@@ -75,40 +83,43 @@ def candidate_pairs(
     for the rest. No trained model scores one of those higher, so ``small_block`` changes
     no match. A placeholder shared by millions thus adds one pair per pattern. A pair is ``unusual``
     if it is there for its pattern alone. The size of its narrowest block is part of its evidence.
+
+    A block that lies within a small one holds no further candidate, so it is never built.
     """
-    people = patients.groupBy("theirs").agg(F.min("patient_id").alias("patient_id"), F.count("*"))
-    members = stage(people.toDF("theirs", "patient_id", "charts")).select("*", _blocks("theirs"))
-    blocks = stage(
-        members.groupBy("key").agg(
-            F.min("patient_id").alias("first"),
-            F.sum("charts").alias("crowd"),
-            (F.count("*") > small_block).alias("crowded"),
-        )
+    spark, counts = rows.sparkSession, ("min(patient_id) AS patient_id", "count(*) AS charts")
+    people = stage(patients.groupBy("theirs").agg(*map(F.expr, counts)))
+    outer = _widest_blocks(people, "theirs").drop("theirs")
+    outer_sizes, outer_crowded = _measured(outer, small_block)
+    inner, own_inner = together(
+        spark,
+        lambda: _inner_blocks(people, "patient_id", "theirs", outer_crowded),
+        lambda: _inner_blocks(rows.select("id", "ours"), "id", "ours", outer_crowded),
     )
-    sized = spread_join(members.select("patient_id", "key", _pattern()), blocks, "key")
-    alike = sized.groupBy(*blocks.columns, F.expr("if(crowded, pattern, patient_id)"))
-    index = alike.agg(F.min("patient_id").alias("patient_id")).selectExpr(
-        "key", "patient_id", "crowded AND patient_id != first AS unusual"
+    inner_sizes, inner_crowded = _measured(inner, small_block)
+    members, crowded = outer.unionByName(inner).drop("charts"), outer_crowded.union(inner_crowded)
+    own = _widest_blocks(rows.select("id", "ours"), "ours").drop("ours").unionByName(own_inner)
+
+    def in_crowds(keyed: DataFrame) -> DataFrame:
+        return spread_join(keyed, crowded, "key", "left_semi")
+
+    crowds, unsettled = together(
+        spark,
+        lambda: stage(spread_join(members, crowded, "key").join(people, "patient_id")),
+        lambda: stage(in_crowds(own).join(rows.select("id", "ours"), "id")),
     )
-    own, crowded = rows.select("id", "ours", _blocks("ours")), blocks.where("crowded").select("key")
-    asked = own.select("id", "key")
-    while not (in_crowds := stage(spread_join(own, crowded, "key", "left_semi"))).isEmpty():
-        own = stage(_respelt_blocks(in_crowds, members))
-        asked = asked.union(own.select("id", "key"))
-    found = spread_join(stage(asked), index, "key")
-    pairs = found.groupBy("id", "patient_id").agg(F.min("unusual").alias("unusual"))
-    signs = [f"ours.typed.{field} <=> theirs.typed.{field}" for field in FIELDS]
-    for field in COMPARED:
-        edits = f"levenshtein(ours.plain.{field}, theirs.plain.{field}, {MAX_EDITS})"
-        signs += [f"{edits} = 0", f"{edits} > 0", f"{edits} < 0"]
-    evidence = ["ln(greatest(crowd, 2))", *(f"if({sign}, 1D, 0D)" for sign in signs)]
-    described = stage(pairs.join(rows, "id").join(patients, "patient_id"))
-    in_both = F.inline(F.array_intersect(_block_keys("ours"), _block_keys("theirs")))
-    shared = spread_join(described.select("id", "patient_id", in_both), blocks, "key")
-    narrowest = shared.groupBy("id", "patient_id").agg(F.min("crowd").alias("crowd"))
-    return described.join(narrowest, ["id", "patient_id"]).selectExpr(
-        "* EXCEPT (ours, theirs, crowd)", f"array({', '.join(evidence)}) AS evidence"
+    asked, listed = own.select("id", "key"), members.select("key", "patient_id")
+    while not unsettled.isEmpty():
+        respelt, their_members = _respelt_blocks(unsettled, crowds)
+        asked, listed = asked.union(respelt.select("id", "key")), listed.union(their_members)
+        unsettled = stage(in_crowds(respelt).join(rows.select("id", "ours"), "id"))
+    alike = crowds.groupBy("key", "first", _pattern()).agg(F.min("patient_id").alias("patient_id"))
+    index = alike.selectExpr("key", "patient_id", "patient_id != first AS unusual").unionByName(
+        spread_join(listed, crowded, "key", "left_anti").withColumn("unusual", F.lit(False))
     )
+    found = spread_join(asked, index, "key")
+    pairs = found.groupBy("id", "patient_id").agg(F.min("unusual").alias("unusual"))
+    described = pairs.join(people, "patient_id").join(rows, "id")
+    return _with_evidence(described, outer_sizes.union(inner_sizes))
 
 
 def best_matches(model: PipelineModel | None, rows: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -212,21 +223,97 @@ def _details(given: Column, surname: Column, born: Column, mobile: Column, email
     return F.struct(named(FIELDS, typed).alias("typed"), named(COMPARED, plain).alias("plain"))
 
 
-def _blocks(details: str) -> Column:
-    return F.inline(_block_keys(details))
+def _bits(fields: Iterable[str]) -> int:
+    """A set of compared fields as a number, with one bit for each."""
+    return sum(1 << COMPARED.index(field) for field in fields)
 
 
-def _block_keys(details: str) -> Column:
-    """A ``key`` per ``agreement`` whose fields are all filled, and one for the details as typed.
+def _key(details: str, bits: str) -> str:
+    """The key of the block that agrees on the fields in ``bits``, or null if one is not filled.
 
     A key is the exclusive or of its fields' hashes, so a further field can be added to it.
     """
-    keys = [f"(-1 AS agreement, xxhash64(to_json({details}.typed)) AS key)"]
+    hashes = []
+    for field in COMPARED:
+        value = f"{details}.plain.{field}"
+        hashed = f"if({value} IS NULL, NULL, xxhash64('{field}', {value}))"
+        hashes.append(f"if(({bits} & {_bits([field])}) = 0, 0L, {hashed})")
+    return " ^ ".join(hashes)
+
+
+def _typed_key(details: str) -> str:
+    values = (f"{details}.typed.{field}" for field in FIELDS)
+    return f"xxhash64({', '.join(f'{value} IS NULL, {value}' for value in values)})"
+
+
+def _widest_blocks(df: DataFrame, details: str) -> DataFrame:
+    """A ``key`` per widest ``agreement`` whose fields are filled, and one for the typed details."""
+    listed = [f"struct({_AS_TYPED}, 0)", *(f"struct({n}, {_bits(AGREEMENTS[n])})" for n in _WIDEST)]
+    each = df.selectExpr("*", f"inline(array({', '.join(listed)})) AS (agreement, bits)")
+    key = f"if(agreement = {_AS_TYPED}, {_typed_key(details)}, {_key(details, 'bits')})"
+    return each.selectExpr("* EXCEPT (bits)", f"{key} AS key").where("key IS NOT NULL")
+
+
+def _inner_blocks(df: DataFrame, row_id: str, details: str, crowded: DataFrame) -> DataFrame:
+    """The ``key`` of each further ``agreement`` whose widest blocks are all ``crowded``."""
+    widest = _widest_blocks(df, details).select(row_id, "agreement", "key")
+    in_crowds = spread_join(widest, crowded, "key", "left_semi").groupBy(row_id)
+    marked = df.join(in_crowds.agg(F.expr("bit_or(shiftleft(1L, agreement)) AS crowds")), row_id)
+    listed = []
     for number, fields in enumerate(AGREEMENTS):
-        filled = " AND ".join(f"{details}.plain.{field} IS NOT NULL" for field in fields)
-        key = " ^ ".join(f"xxhash64('{field}', {details}.plain.{field})" for field in fields)
-        keys.append(f"if({filled}, ({number} AS agreement, {key} AS key), NULL)")
-    return F.expr(f"array_compact(array({', '.join(keys)}))")
+        if number not in _WIDEST:
+            around = sum(1 << n for n in _WIDEST if set(AGREEMENTS[n]) < set(fields))
+            listed.append(f"struct({number}, {_bits(fields)}, {around}L)")
+    each = f"inline(array({', '.join(listed)})) AS (agreement, bits, around)"
+    enclosed = marked.selectExpr("*", each).where("(crowds & around) = around")
+    keyed = enclosed.withColumn("key", F.expr(_key(details, "bits")))
+    return stage(keyed.where("key IS NOT NULL").drop(details, "crowds", "bits", "around"))
+
+
+def _measured(members: DataFrame, small_block: int) -> tuple[DataFrame, DataFrame]:
+    """The charts in each block of several as its ``crowd``, and the crowded blocks' ``first``."""
+    blocks = members.groupBy("key").agg(
+        F.min("patient_id").alias("first"),
+        F.sum("charts").alias("crowd"),
+        (F.count("*") > small_block).alias("crowded"),
+    )
+    shared = stage(blocks.where("crowd > 1 OR crowded"))
+    return shared.select("key", "crowd"), stage(shared.where("crowded").select("key", "first"))
+
+
+def _with_evidence(pairs: DataFrame, sizes: DataFrame) -> DataFrame:
+    """``pairs`` with ``evidence`` in place of their details.
+
+    A pair's narrowest block is that of all it agrees on. If ``sizes`` lacks that block, all its
+    members are candidates of the same row, and they are counted there.
+    """
+    signs = [f"ours.typed.{field} <=> theirs.typed.{field}" for field in FIELDS]
+    as_typed = " AND ".join(signs)
+    agreed = [f"if({as_typed}, {1 << len(COMPARED)}, 0)"]
+    for field in COMPARED:
+        edits = f"levenshtein(ours.plain.{field}, theirs.plain.{field}, {MAX_EDITS})"
+        signs += [f"{edits} = 0", f"{edits} > 0", f"{edits} < 0"]
+        agreed.append(f"if(ours.plain.{field} = theirs.plain.{field}, {_bits([field])}, 0)")
+    packed = " | ".join(f"if({sign}, {1 << n}, 0)" for n, sign in enumerate(signs))
+    compared = stage(
+        pairs.withColumn("bits", F.expr(" | ".join(agreed))).selectExpr(
+            "* EXCEPT (ours, theirs)",
+            f"{packed} AS signs",
+            f"if({as_typed}, {_typed_key('ours')}, {_key('ours', 'bits')}) AS key",
+        )
+    )
+    once = compared.select("id", "patient_id", "bits", "key", "charts").repartition("id").distinct()
+    alike = stage(once.groupBy("id", "bits", "key").agg(F.sum("charts").alias("charts")))
+    closer = alike.selectExpr("id", "bits AS more_bits", "charts")
+    within = alike.drop("charts").join(closer, "id").where("(more_bits & bits) = bits")
+    counted = within.groupBy("id", "key").agg(F.sum("charts").alias("among_candidates"))
+    narrowest = spread_join(counted, sizes, "key", "left", keys_like=alike)
+    evidence = ["ln(greatest(coalesce(crowd, among_candidates), 2))"]
+    evidence += [f"double(getbit(signs, {n}))" for n in range(len(signs))]
+    return compared.join(narrowest, ["id", "key"]).selectExpr(
+        "* EXCEPT (key, bits, signs, charts, crowd, among_candidates)",
+        f"array({', '.join(evidence)}) AS evidence",
+    )
 
 
 def _pattern() -> Column:
@@ -239,19 +326,30 @@ def _pattern() -> Column:
     return F.expr(f"xxhash64(to_json(struct({', '.join(parts)}))) AS pattern")
 
 
-def _respelt_blocks(own: DataFrame, members: DataFrame) -> DataFrame:
-    """The blocks that rows would be in if a typo outside their block's fields were corrected."""
-    ours = stage(_further_details(own, "ours").select("id", "ours", "narrower", "block", "text"))
-    in_crowds = spread_join(members, stage(own.select("key").distinct()), "key", "left_semi")
-    spellings = _further_details(in_crowds, "theirs").selectExpr(
-        "block", "text", "text AS spelling", "key ^ added AS key"
+def _respelt_blocks(own: DataFrame, members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The blocks that rows would be in if a typo outside their block's fields were corrected.
+
+    The second frame has the members of those blocks.
+    """
+    in_crowds = spread_join(members, own.select("key").distinct(), "key", "left_semi")
+    narrowed = _further_details(in_crowds, "theirs").withColumn("key", F.expr("key ^ added"))
+    ours, theirs = together(
+        own.sparkSession,
+        lambda: stage(_further_details(own, "ours").select("id", "narrower", "block", "text")),
+        lambda: stage(narrowed.select("block", "text", "key", "patient_id")),
     )
     probes = ours.selectExpr("block", "text", "text AS typo").distinct()
-    near = edit_candidates(probes, stage(spellings.distinct()), "block")
+    spellings = theirs.selectExpr("block", "text", "text AS spelling", "key").distinct()
+    near = edit_candidates(*concurrently(own.sparkSession, stage, [probes, spellings]), "block")
     corrections = near.where(F.levenshtein("typo", "spelling", MAX_EDITS) > 0)
-    keys = corrections.selectExpr("block", "typo AS text", "key").distinct()
+    keys = stage(corrections.selectExpr("block", "typo AS text", "key").distinct())
     respelt = spread_join(ours, keys, ["block", "text"])
-    return respelt.selectExpr("id", "ours", "narrower AS agreement", "key").distinct()
+    reached = spread_join(theirs, keys.select("key").distinct(), "key", "left_semi")
+    return together(
+        own.sparkSession,
+        lambda: stage(respelt.selectExpr("id", "narrower AS agreement", "key").distinct()),
+        lambda: stage(reached.select("key", "patient_id").distinct()),
+    )
 
 
 def _further_details(keyed: DataFrame, details: str) -> DataFrame:

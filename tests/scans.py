@@ -1,9 +1,33 @@
 """What a query really read and shuffled, from the metrics of its plan."""
 
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+
+class Shuffled(NamedTuple):
+    rows: int
+    size_bytes: int
+
+
+def shuffled_by(spark: SparkSession, action: Callable[[], object]) -> Shuffled:
+    """What all the jobs of an ``action`` shuffled, those that store interim results included."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    numbers = {n for job in jobs for n in job.stageIds if tracker.getStageInfo(n)}
+    stages = [store.lastStageAttempt(n) for n in numbers]
+    rows = sum(stage.shuffleWriteRecords() for stage in stages)
+    return Shuffled(rows, sum(stage.shuffleWriteBytes() for stage in stages))
 
 
 def rows_scanned(collected: DataFrame) -> int:

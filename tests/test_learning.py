@@ -11,6 +11,7 @@ from chartferry.learning import classifier, missing_values, patient_matching
 from chartferry.run import rehearsal
 from chartferry.scratch import stage
 from tests.comparison import bag
+from tests.scans import shuffled_by
 
 
 @pytest.fixture
@@ -159,3 +160,53 @@ def test_the_best_score_in_a_crowded_block_equals_that_of_scoring_every_member(m
         return np.array([(own @ weights).max(axis=0) for own in signs])
 
     assert best_scores(small_block=2) == pytest.approx(best_scores(small_block=len(people)))
+
+
+def typed_and_known(spark, typed, known):
+    """Rows to match and source patients, from made-up values of the five fields."""
+    schema = "id bigint, first_name string, surname string, dob date, mobile string, emails string"
+
+    def details(people, *names):
+        rows = spark.createDataFrame([(n, *own) for n, own in enumerate(people)], schema)
+        return stage(rows.select("id", patient_matching.target_details()).toDF(*names))
+
+    return details(typed, "id", "ours"), details(known, "patient_id", "theirs")
+
+
+def test_blocks_within_small_ones_are_not_shuffled(spark):
+    people = [
+        (f"a{n}", f"b{n}", date.fromordinal(720_000 + n), f"555{n:05}", f"{n}@example.org")
+        for n in range(500)
+    ]
+    rows, patients = typed_and_known(spark, people, people)
+    pairs = []
+    moved = shuffled_by(
+        spark, lambda: pairs.extend(patient_matching.candidate_pairs(rows, patients).collect())
+    )
+    assert sorted((pair.id, pair.patient_id) for pair in pairs) == [(n, n) for n in range(500)]
+    assert 0 < moved.rows < 30 * len(people)
+
+
+def test_a_pairs_crowd_is_every_chart_that_agrees_with_the_row_as_far(spark):
+    choices = (
+        ["ann", "ann marie", "anne", "zoe", "beatrix", None],
+        ["lee", "leo", "smith", None],
+        [date(1990, 5, 6), date(1990, 5, 7), date(1941, 11, 23), None],
+        [*(f"555010{n}" for n in range(9)), None, None],
+        ["a@example.org", None, None],
+    )
+    draw = np.random.default_rng(2).integers
+    people = [tuple(own[draw(len(own))] for own in choices) for _ in range(80)]
+    typed, known = people[:40], people[20:] + people[20:25]
+    pairs = patient_matching.candidate_pairs(*typed_and_known(spark, typed, known), 4).collect()
+
+    def shared(one, other):
+        ours, theirs = ((own[0] and own[0].split()[0], *own, own) for own in (one, other))
+        return {n for n, value in enumerate(ours) if value and value == theirs[n]}
+
+    copies = {(n, known.index(own)) for n, own in enumerate(typed) if own in known}
+    assert copies < {(pair.id, pair.patient_id) for pair in pairs}
+    for pair in pairs:
+        agreed = shared(typed[pair.id], known[pair.patient_id])
+        crowd = sum(agreed <= shared(typed[pair.id], other) for other in known)
+        assert pair.evidence[0] == pytest.approx(np.log(max(crowd, 2)))
