@@ -9,7 +9,7 @@ from chartferry.documents.links import document_links
 from chartferry.functions.dates import anchor_time, date_of
 from chartferry.functions.lineage import source_key
 from chartferry.functions.text import clean_title, join_label, name_key, strict_names
-from chartferry.operators.columns import map_columns, union_tagged
+from chartferry.operators.columns import map_columns, quoted, union_all
 from chartferry.operators.joins import crosswalk, remap_unique
 from chartferry.operators.skew import expand_children, spread_join
 from chartferry.plans.addresses import with_address
@@ -92,53 +92,60 @@ def suggest_mapping(
     is tried against its cells. ``agreement`` is the share of the column's values that a suggestion
     gives from any of those rows. A column that nothing explains to ``min_agreement`` has one row
     without a source column.
+
+    Only the source rows of migrated rows are spelt out, and they travel as bare values. Tables and
+    columns go by number until the matches have been counted.
     """
-    stored, offered = {}, {}
+    stored, offered, labels, is_moment = [], [], [], []
     for name, (origin, df) in rows.items():
         table = TARGET_TABLES[name]
         columns = [c for c in table.data_columns if c not in ("id", table.lineage)]
         if columns:
-            key = source_key(F.col(table.lineage))
-            cells = _cells(target[name], columns)
-            stored[name] = map_columns(target[name], "id", key=key, stored=cells)
-            offered[name] = _offered_cells(target, origin, df)
-    paired = spread_join(
-        union_tagged(stored, "target_table").dropna(subset="key"),
-        union_tagged(offered, "target_table"),
-        ["target_table", "key"],
-    )
-
-    moment = F.when(F.col("kind") == "timestamp_ntz", F.col("text").try_cast("timestamp_ntz"))
-    ways = transformations(F.col("text"), F.col("following"), moment)
-    tried = ["target_table", "target_column", "source_table", "name", "way"]
+            key, number = source_key(F.col(table.lineage)), F.lit(len(labels))
+            keyed = map_columns(target[name], "id", table=number, key=key, stored=_texts(columns))
+            stored.append(keyed.dropna(subset="key"))
+            widened = _offered_rows(target, df, stored[-1].select("key").distinct())
+            texts = _texts(widened.columns)
+            offered.append(map_columns(widened, table=number, key=df.columns[0], offered=texts))
+            is_moment.append(F.lit([kind == "timestamp_ntz" for _, kind in widened.dtypes]))
+            labels.append(F.struct(*map(F.lit, (name, columns, origin, widened.columns))))
+    paired = spread_join(union_all(stored), union_all(offered), ["table", "key"])
+
+    following, place = F.expr("get(offered, place + 1)"), F.col("place")
+    holds_moment = F.get(F.array(*is_moment)[F.col("table")], place)
+    moment = F.when(holds_moment, F.col("text").try_cast("timestamp_ntz"))
+    ways = transformations(F.col("text"), F.col("following"), F.col("moment"))
+    tried = ["table", "target_place", "place", "way"]
+    # A match can repeat only in a row with several source rows, so no others need telling apart.
+    has_several = F.count("*").over(Window.partitionBy("table", "key", "id")) > 1
     # The appended null cell matches every filled target cell, and so counts the compared rows.
     counted = (
-        paired.selectExpr("* EXCEPT (offered)", "inline(array_append(offered, NULL))")
+        paired.withColumn("row", F.when(has_several, F.struct("key", "id")))
+        .selectExpr("*", "posexplode(array_append(offered, NULL)) AS (place, text)")
+        .withColumns({"following": following, "moment": moment})
         .select("*", F.posexplode(F.array(*ways.values())).alias("way", "result"))
-        .where("result IS NOT NULL OR (name IS NULL AND way = 0)")
-        .withColumn("cell", F.explode("stored"))
-        .where("cell.text = coalesce(result, cell.text)")
-        .withColumn("target_column", F.col("cell.name"))
-        .select("key", "id", *tried)
-        .distinct()
+        .where("result IS NOT NULL OR (place = size(offered) AND way = 0)")
+        .selectExpr("*", "posexplode(stored) AS (target_place, cell)")
+        .where("cell = coalesce(result, cell)")
+        .groupBy(*tried, "row")
+        .count()
         .groupBy(*tried)
-        .agg(F.count("*").alias("matching_rows"))
+        .agg(F.expr("sum(if(row IS NULL, count, 1)) AS matching_rows"))
     )
-    return _best(counted, list(ways), suggestions)
+    label = F.inline(F.array(F.array(*labels)[F.col("table")]))
+    named = counted.select("*", label.alias("target_table", "columns", "source_table", "names"))
+    names = "columns[target_place] AS target_column", "get(names, place) AS name"
+    return _best(named.selectExpr("*", *names), list(ways), suggestions)
 
 
-def _cells(df: DataFrame, columns: list[str]) -> Column:
-    kinds = dict(df.dtypes)
-    cells = (
-        f"('{name}' AS name, '{kinds[name]}' AS kind, string(`{name}`) AS text, "
-        f"string({f'`{after}`' if after else 'NULL'}) AS following)"
-        for name, after in zip(columns, [*columns[1:], None])
-    )
-    return F.expr(f"array({', '.join(cells)})")
+def _texts(columns: list[str]) -> Column:
+    return F.array(*(F.col(quoted(name)).cast("string") for name in columns))
 
 
-def _offered_cells(target: Tables, origin: str, df: DataFrame) -> DataFrame:
-    key, widened = df.columns[0], df
+def _offered_rows(target: Tables, df: DataFrame, migrated: DataFrame) -> DataFrame:
+    """The rows of ``df`` whose key is among the ``migrated`` ones, with translated foreign keys."""
+    key = df.columns[0]
+    widened = spread_join(df, migrated.toDF(key), key, "left_semi")
     for name in (name for name in df.columns[1:] if name in TRANSLATIONS):
         table = TARGET_TABLES[TRANSLATIONS[name]]
         ids = crosswalk(target[table.name], table.lineage)
@@ -149,8 +156,7 @@ def _offered_cells(target: Tables, origin: str, df: DataFrame) -> DataFrame:
             into=f"{name} as {table.name} id",
             keys_like=map_columns(df, _key=name),
         )
-    cells = _cells(widened, widened.columns)
-    return map_columns(widened, key=key, source_table=F.lit(origin), offered=cells)
+    return widened
 
 
 def _best(counted: DataFrame, ways: list[str], suggestions: int) -> DataFrame:

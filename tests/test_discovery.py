@@ -12,6 +12,7 @@ from chartferry.expected import expected_sql
 from chartferry.sources.export import Export
 from tests.comparison import bag, connect
 from tests.exports import write_tables
+from tests.scans import shuffled_by
 
 
 def search(spark, tables, wanted):
@@ -120,3 +121,15 @@ def test_a_copy_made_from_a_second_insurance_counts_as_agreement(spark, tmp_path
     suggested = suggest_column_mapping(spark, write_tables(tmp_path, tables))
     found = suggested.select("target_column", "source_column", "compared_rows", "agreement")
     assert found.collect() == [("primary_insurance_company_id", "insurance_id", 2, 1.0)]
+
+
+def test_source_rows_are_not_spelt_out_before_they_are_shuffled(spark, tmp_path, like_a_cluster):
+    visits = [{"appointment_id": n, "patient_id": n, "notes": f"note {n}"} for n in range(5_000)]
+    loaded = [
+        {"id": n, "src_appointment_id": str(n), "appointment_notes": f"note {n}"} for n in range(50)
+    ]
+    export, found = write_tables(tmp_path, {"appointment": visits, "appointments": loaded}), []
+    suggested = suggest_column_mapping(spark, export)
+    moved = shuffled_by(spark, lambda: found.extend(suggested.collect()))
+    assert [(row.source_column, row.matching_rows) for row in found] == [("notes", 50)]
+    assert 0 < moved.size_bytes < 80 * len(visits)
