@@ -20,7 +20,9 @@ BYTEWISE = "ISO-8859-1"
 NAME = r"(?:`(?:[^`]|``)+`|[\w$\x80-\xff]+)"
 _QUOTED = r"'(?:[^'\\]++|\\.|'')*+'"
 _NUMBER = r"0x[0-9a-f]*+|[-+]?(?:\d++\.?\d*+|\.\d++)(?:e[-+]?\d++)?"
-VALUE = rf"(?is:{_NUMBER}|(?:_binary ?|[bx])?{_QUOTED}|NULL)"
+# Special cases of the two above. They are tried first, since they are common and match sooner.
+_SIMPLE = r"\d++(?=[,)])|'[^'\\]*+'(?!')"
+VALUE = rf"(?is:{_SIMPLE}|{_NUMBER}|(?:_binary ?|[bx])?{_QUOTED}|NULL)"
 # Each row must start where the one before ended, so the matches stop at the first fault.
 ROW = rf"\G\(\s*+{VALUE}(?:\s*+,\s*+{VALUE})*+\s*+\)\s*+(?:,\s*+|;?\s*+\z)"
 COMMENTS = r"(?s:\s++|(?:--|#)[^\n]*+|/\*.*?\*/)*+"
@@ -97,6 +99,23 @@ def readable(text: str) -> str:
 
 def value_of(literal: Column, kind: str, place: str) -> Column:
     """What a dumped ``literal`` means as a ``kind``. If nothing, it fails and names ``place``."""
+    value = F.coalesce(_plain_value(literal, kind), _decoded_value(literal, kind, place))
+    return F.when(literal != "NULL", value)
+
+
+def _plain_value(literal: Column, kind: str) -> Column:
+    """The value of a decimal number, or of ASCII text without escapes, as nearly all are."""
+    if kind not in ("string", "binary"):
+        is_decimal = ((literal >= "1") & (literal < ":")) | (literal == "0")
+        return F.when(is_decimal, literal.try_cast(kind))
+    size = F.octet_length(literal)
+    # Positions count characters, so the last byte's is reached only if each has one byte.
+    is_plain = literal.startswith("'") & (F.locate("'", literal, 2) == size)
+    text = literal.cast("binary").substr(F.lit(2), size - 2)
+    return F.when(is_plain & ~literal.contains("\\"), text.cast(kind))
+
+
+def _decoded_value(literal: Column, kind: str, place: str) -> Column:
     form, digits = F.lower(literal.substr(1, 2)), F.regexp_extract(literal, r"\A..(\w*)", 1)
     is_hex = form.isin("0x", "x'")
     if kind in ("string", "binary"):
@@ -107,7 +126,7 @@ def value_of(literal: Column, kind: str, place: str) -> Column:
         if kind == "string":
             value = F.try_validate_utf8(value.cast("string"))
     else:
-        bits = F.hex(value_of(literal, "binary", place)) if kind == "bigint" else F.lit("")
+        bits = F.hex(_decoded_value(literal, "binary", place)) if kind == "bigint" else F.lit("")
         value = (
             F.when(is_hex, F.conv(digits, 16, 10))
             .when(form == "b'", F.conv(digits, 2, 10))

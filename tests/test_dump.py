@@ -3,9 +3,11 @@
 import random
 from datetime import date, datetime
 from decimal import Decimal
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from chartferry.cli import main
 from chartferry.plans.appointments import restate_surgeries
@@ -13,7 +15,7 @@ from chartferry.schema.target import TARGET_TABLES
 from chartferry.settings import REHEARSAL
 from chartferry.sources.dated_rows import impossible_dates
 from chartferry.sources.dump import Dump, import_dump
-from chartferry.sources.dump_syntax import Definition, MalformedDump
+from chartferry.sources.dump_syntax import Definition, MalformedDump, value_of
 from chartferry.sources.export import Export, SchemaMismatch
 from chartferry.sources.transfer import extract_dump
 from tests.comparison import bag
@@ -155,3 +157,10 @@ def test_an_export_from_a_dump_keeps_the_zero_dates_that_the_migration_repairs(s
     assert repaired.select("surgery_date", "surgery_status_id").collect() == [(date(2020, 1, 2), 4)]
     with pytest.raises(SchemaMismatch, match="The dump has no table titles"):
         extract_dump(spark, dump, [TARGET_TABLES["titles"]], str(tmp_path))
+
+
+def test_plain_text_is_not_searched_for_escapes(spark):
+    literals = spark.createDataFrame([("'a, b'",), ("''",), ("'NULL'",), ("NULL",)], "text string")
+    with patch("chartferry.sources.dump_syntax._unescaped", return_value=F.lit("searched")):
+        values = literals.select(value_of(F.col("text"), "string", "notes.body"))
+    assert bag(values) == bag([("a, b",), ("",), ("NULL",), (None,)])
