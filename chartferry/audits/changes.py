@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from chartferry.documents.copying import rehearsal_roots
-from chartferry.operators.changes import UPDATE, apply_changes, row_changes, same_rows
+from chartferry.operators.changes import DELETE, UPDATE, apply_changes, row_changes, same_rows
 from chartferry.operators.columns import union_tagged
 from chartferry.operators.grouping import one_row_each
 from chartferry.plans.practice import TABLE_STEPS, run_migration
@@ -59,11 +59,18 @@ def _changed_values(name: str, changes: DataFrame) -> DataFrame:
         old, new = f"old.{column}", f"new.{column}"
         shown = cell(column, text.format(old), text.format(new))
         differing.append(f"IF({old} <=> {new}, NULL, {shown})")
-    updated = f"array_compact(array({', '.join(differing)}))"
-    cells = f"IF(action = '{UPDATE}', {updated}, array({cell('*', 'NULL', 'NULL')}))"
-    key = f"coalesce(new, old).{table.lineage}" if table.lineage else "NULL"
-    listed = changes.selectExpr("id", "action", f"string({key}) AS src_key", f"inline({cells})")
-    return listed.select("id", "column_name", "action", "src_key", "old_value", "new_value")
+    lineage = table.lineage
+    key = f"IF(action = '{DELETE}', old.{lineage}, new.{lineage})" if lineage else "NULL"
+
+    def listed(condition: str, cells: str) -> DataFrame:
+        columns = "id", "action", f"string({key}) AS src_key", f"inline({cells})"
+        return changes.where(condition).selectExpr(*columns)
+
+    # Taken apart, inserts and deletes are listed without reading their other columns.
+    updates = listed(f"action = '{UPDATE}'", f"array_compact(array({', '.join(differing)}))")
+    others = listed(f"action != '{UPDATE}'", f"array({cell('*', 'NULL', 'NULL')})")
+    both = updates.union(others)
+    return both.select("id", "column_name", "action", "src_key", "old_value", "new_value")
 
 
 def list_target_changes(spark: SparkSession, export_dir: str) -> DataFrame:
