@@ -3,13 +3,14 @@
 This module is sent to the executors with each job, so it imports nothing from the package.
 """
 
+import errno
 import hashlib
 import os
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import suppress
 from decimal import Decimal
 from itertools import islice
-from typing import BinaryIO
+from stat import S_ISREG
 
 import pyarrow as pa
 from pyarrow import fs
@@ -22,12 +23,17 @@ ROWS_PER_BATCH = 10_000
 LONGEST_NAME_BYTES = 255
 # An object's own time cannot be set. Cloud Storage's tools restore the one noted under this key.
 MODIFIED_KEY = "goog-reserved-file-mtime"
+_ODD_NAMES = frozenset({"", ".", ".."})
+_NOTHING_THERE = (errno.ENOENT, errno.ENOTDIR, errno.ELOOP)
+_NEW_CONTENT = os.O_WRONLY | os.O_CREAT | os.O_TRUNC
 
 
 class Folder:
     """A root folder, mounted or in a remote store, and the files below it by relative path.
 
     ``put_in_place`` is a remote store's way to rename a file and give it a modification time.
+    A mount's files are reached by bare descriptors: setting up a stream costs more than a small
+    file's bytes do.
     """
 
     def __init__(self, root: str, put_in_place: Callable | None = None):
@@ -50,29 +56,58 @@ class Folder:
         return full
 
     def destination(self, relative: str | None) -> str:
-        """:meth:`path` for a file that is about to arrive. A mount gets its topmost folder at once.
+        """:meth:`path` for a file that is about to arrive. A mount gets its folders at once.
 
         All tasks add folders to the one root. Looking there for a name that it lacks would queue
-        for the root's lock just as making the folder does.
+        for the root's lock just as making the folder does. A folder just made is known to be no
+        link, so only those that were there already are looked at.
         """
-        first, *rest = (relative or "").split("/")
-        if self.is_mounted and rest and ".." not in rest:
-            with suppress(OSError):
-                os.mkdir(f"{self.base}/{first}")
-        return self.path(relative)
+        *folders, _ = names = (relative or "").split("/")
+        if not self.is_mounted or not _ODD_NAMES.isdisjoint(names):
+            return self.path(relative)
+        reached = self.base
+        for name in folders:
+            reached += f"/{name}"
+            try:
+                os.mkdir(reached)
+            except OSError:
+                if os.path.islink(reached):
+                    return self.path(relative)
+        full = f"{self.base}/{relative}"
+        return self.path(relative) if os.path.islink(full) else full
+
+    def describe(self, path: str) -> tuple[int, int | None] | None:
+        """Size and modification time in nanoseconds of the file at ``path``, if one lies there."""
+        if not self.is_mounted:
+            found = self.store.get_file_info(path)
+            return (found.size, found.mtime_ns) if found.is_file else None
+        try:
+            found = os.stat(path)
+        except OSError as failure:
+            if failure.errno in _NOTHING_THERE:
+                return None
+            raise
+        return (found.st_size, found.st_mtime_ns) if S_ISREG(found.st_mode) else None
 
     def holds(self, path: str) -> bool:
         """Whether a file lies at ``path``. None does under a name that is too long to create."""
         if self.is_mounted and len(os.fsencode(os.path.basename(path))) > LONGEST_NAME_BYTES:
             return False
-        return self.store.get_file_info(path).is_file
+        return self.describe(path) is not None
 
     def chunks(self, path: str) -> Iterator[bytes]:
-        with self._open(path) as stream:
+        if self.is_mounted:
+            opened, read, close = os.open(path, os.O_RDONLY), os.read, os.close
+        else:
+            opened = self.store.open_input_stream(path, compression=None)
+            read, close = pa.NativeFile.read, pa.NativeFile.close
+        try:
             wanted = FIRST_CHUNK_BYTES
-            while chunk := stream.read(wanted):
+            while chunk := read(opened, wanted):
                 yield chunk
                 wanted = CHUNK_BYTES if len(chunk) == wanted else wanted
+        finally:
+            close(opened)
 
     def fingerprint(self, path: str) -> tuple[int, str]:
         """Size and SHA-1 of all of a file's bytes."""
@@ -90,10 +125,13 @@ class Folder:
             self._discard(_unfinished(path, lost))
         unfinished, digest = _unfinished(path, attempt), hashlib.sha1(usedforsecurity=False)
         try:
-            with self._create(unfinished, modified_ns) as stream:
+            opened, write, close = self._create(unfinished, modified_ns)
+            try:
                 for chunk in chunks:
-                    stream.write(chunk)
+                    write(opened, chunk)
                     digest.update(chunk)
+            finally:
+                close(opened)
             if self._put_in_place and modified_ns is not None:
                 self._put_in_place(self.store, unfinished, path, modified_ns)
             else:
@@ -112,27 +150,45 @@ class Folder:
                 return False
         return True
 
-    def _open(self, path: str) -> BinaryIO:
-        if self.is_mounted:
-            return open(path, "rb", buffering=0)
-        return self.store.open_input_stream(path, compression=None)
-
-    def _create(self, path: str, modified_ns: int | None) -> BinaryIO:
+    def _create(self, path: str, modified_ns: int | None) -> tuple[object, Callable, Callable]:
+        """A new file, and the functions that write to it and close it."""
         folder = path.rpartition("/")[0]
         if self.is_mounted:
-            with suppress(FileNotFoundError):
-                return open(path, "wb", buffering=FIRST_CHUNK_BYTES)
-            os.makedirs(folder, exist_ok=True)
-            return open(path, "wb", buffering=FIRST_CHUNK_BYTES)
+            try:
+                opened = os.open(path, _NEW_CONTENT, 0o666)
+            except FileNotFoundError:
+                _make_folder(folder)
+                opened = os.open(path, _NEW_CONTENT, 0o666)
+            return opened, _write_whole, os.close
         self.store.create_dir(folder)
         noted = None if modified_ns is None else {MODIFIED_KEY: str(modified_ns // 10**9)}
-        return self.store.open_output_stream(path, None, metadata=noted)
+        opened = self.store.open_output_stream(path, None, metadata=noted)
+        return opened, pa.NativeFile.write, pa.NativeFile.close
 
     def _discard(self, unfinished: str) -> None:
         with suppress(OSError):
             self.store.delete_file(unfinished)
 
 
+def _make_folder(folder: str) -> None:
+    """Make a folder and its parents without looking for them first. Other tasks may do the same."""
+    try:
+        os.mkdir(folder)
+    except FileExistsError:
+        pass
+    except FileNotFoundError:
+        _make_folder(os.path.dirname(folder))
+        with suppress(FileExistsError):
+            os.mkdir(folder)
+
+
+def _write_whole(descriptor: int, chunk: bytes) -> None:
+    """One call may take only the start of a chunk."""
+    done = os.write(descriptor, chunk)
+    while done < len(chunk):
+        done += os.write(descriptor, memoryview(chunk)[done:])
+
+
 def _put_on_mount(store: fs.FileSystem, written: str, path: str, modified_ns: int) -> None:
     os.utime(written, ns=(modified_ns, modified_ns))
     os.replace(written, path)
@@ -148,10 +204,10 @@ def _unfinished(path: str, attempt: int) -> str:
 def measure(root: Folder, *row: object, place: int) -> Iterator[tuple]:
     """Add the size of the file that ``row`` names at ``place``, or null if it has none."""
     try:
-        size = root.store.get_file_info(root.path(row[place])).size
+        found = root.describe(root.path(row[place]))
     except (OSError, ValueError):
-        size = None
-    yield *row, size
+        found = None
+    yield *row, found and found[0]
 
 
 def copy(source: Folder, target: Folder, *row: object, keep_identical: bool) -> Iterator[tuple]:
@@ -166,17 +222,18 @@ def copy(source: Folder, target: Folder, *row: object, keep_identical: bool) ->
 def _copy(
     source: Folder, target: Folder, source_path: str | None, target_path: str, keep_identical: bool
 ) -> tuple:
-    origin = None if source_path is None else source.store.get_file_info(source.path(source_path))
-    if origin is None or not origin.is_file:
+    original = source_path is not None and source.describe(origin := source.path(source_path))
+    if not original:
         return "missing", None, None, None
+    size, modified_ns = original
     destination, status = target.destination(target_path), "copied"
-    if keep_identical and (found := target.store.get_file_info(destination)).is_file:
+    if keep_identical and (found := target.describe(destination)):
         status = "replaced"
-        if found.size == origin.size:
+        if found[0] == size:
             fingerprint = target.fingerprint(destination)
-            if fingerprint == source.fingerprint(origin.path):
+            if fingerprint == source.fingerprint(origin):
                 return "kept", *fingerprint, None
-    sent = target.write(destination, source.chunks(origin.path), origin.mtime_ns)
+    sent = target.write(destination, source.chunks(origin), modified_ns)
     size, stored = target.fingerprint(destination)
     if stored != sent:
         raise OSError(f"{target_path} reads back differently from its source")

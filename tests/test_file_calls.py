@@ -57,3 +57,33 @@ def test_a_move_makes_its_patients_folder_without_looking_for_it(tmp_path):
     moves = file_tasks.move(folder, folder, "7/letters/1.doc", "8/letters/1.doc")
     assert missed_in_root(folder, moves) == []
     assert read_tree(str(tmp_path)) == {"8/letters/1.doc": b"x"}
+
+
+def test_folders_that_a_copy_has_just_made_are_not_looked_at(tmp_path):
+    source = Folder(f"file:{make_tree(tmp_path / 'source', {'f': b'x'})}")
+    target = Folder(f"file:{make_tree(tmp_path / 'target', {})}")
+    with patch("os.lstat", wraps=os.lstat) as links, patch("os.stat", wraps=os.stat) as sizes:
+        list(file_tasks.copy(source, target, "f", "7/scans/verified/1.pdf", keep_identical=False))
+    looked_at = [call.args[0] for call in links.call_args_list + sizes.call_args_list]
+    assert [path for path in looked_at if path.startswith(target.base)] == [
+        f"{target.base}/7/scans/verified/1.pdf"
+    ]
+    assert read_tree(target.base) == {"7/scans/verified/1.pdf": b"x"}
+
+
+def test_a_chunk_that_the_mount_takes_in_parts_is_written_whole(tmp_path):
+    folder, write = Folder(f"file:{tmp_path}"), os.write
+    with patch("os.write", lambda descriptor, chunk: write(descriptor, chunk[:2])):
+        folder.write(folder.path("a/b/c"), [b"12345", b"", b"6"], None)
+    assert read_tree(str(tmp_path)) == {"a/b/c": b"123456"}
+
+
+def test_links_at_any_depth_lead_no_copy_out_of_its_root(tmp_path):
+    outside = make_tree(tmp_path / "outside", {"other": b"not ours"})
+    folder = Folder(f"file:{make_tree(tmp_path / 'root', {'7/letters/f': b'x'})}")
+    os.symlink(outside, f"{folder.base}/7/scans")
+    os.symlink(f"{outside}/other", f"{folder.base}/7/letters/link")
+    paths = ["7/scans/verified/a", "7/scans/verified/b", "7/letters/c", "7/letters/link"]
+    copies = (file_tasks.copy(folder, folder, "7/letters/f", p, keep_identical=True) for p in paths)
+    assert [next(copy)[2] for copy in copies] == ["error", "error", "copied", "error"]
+    assert os.listdir(outside) == ["other"]
