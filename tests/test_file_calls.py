@@ -87,3 +87,12 @@ def test_links_at_any_depth_lead_no_copy_out_of_its_root(tmp_path):
     copies = (file_tasks.copy(folder, folder, "7/letters/f", p, keep_identical=True) for p in paths)
     assert [next(copy)[2] for copy in copies] == ["error", "error", "copied", "error"]
     assert os.listdir(outside) == ["other"]
+
+
+def test_the_folders_of_files_that_follow_each_other_are_made_once(tmp_path):
+    folder = Folder(f"file:{make_tree(tmp_path, {'f': b'x'})}")
+    with patch("os.mkdir", wraps=os.mkdir) as made:
+        for n in range(5):
+            list(file_tasks.copy(folder, folder, "f", f"7/letters/{n}", keep_identical=False))
+    assert made.call_count == 2
+    assert len(os.listdir(tmp_path / "7/letters")) == 5

@@ -177,3 +177,26 @@ def test_packing_makes_enough_tasks_for_rows_and_weight(spark, weight, tasks):
 
 def test_an_empty_plan_copies_nothing(spark, tmp_path):
     assert copy(spark, [], str(tmp_path), str(tmp_path / "target")) == {}
+
+
+def test_a_patients_files_follow_each_other_in_one_task(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    source = make_tree(tmp_path / "source", {str(n): bytes(100 + n) for n in range(5)})
+    pairs = [(str(n), f"{patient}/letters/{n}") for n in range(5) for patient in range(4 * cores)]
+    plan = spark.createDataFrame(pairs, "source_path string, target_path string")
+
+    def with_turn(report):
+        return stage(report.withColumn("turn", F.monotonically_increasing_id()))
+
+    report = copy_files(plan, source, str(tmp_path / "target"), store=with_turn)
+    spans = report.groupBy(F.substring_index("target_path", "/", 1)).agg(
+        F.count_if(F.col("status") == "copied"), F.max("turn") - F.min("turn") + 1
+    )
+    assert [row[1:] for row in spans.collect()] == [(5, 5)] * (4 * cores)
+
+
+def test_neighbours_are_parted_where_they_would_overload_a_task(spark):
+    rows = spark.range(4_000).selectExpr("id", "IF(id < 200, 100L, 1L) AS weight")
+    packed = pack_by_weight(rows, "weight", weight_per_task=100_000, rows_per_task=200, along="id")
+    loads = loads_of_tasks(packed.withColumn("task", F.spark_partition_id()), "weight")
+    assert sum(count for count, _ in loads) == 4_000
