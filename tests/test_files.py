@@ -200,3 +200,13 @@ def test_neighbours_are_parted_where_they_would_overload_a_task(spark):
     packed = pack_by_weight(rows, "weight", weight_per_task=100_000, rows_per_task=200, along="id")
     loads = loads_of_tasks(packed.withColumn("task", F.spark_partition_id()), "weight")
     assert sum(count for count, _ in loads) == 4_000
+
+
+@pytest.mark.parametrize("along", [None, "id"])
+def test_every_core_gets_as_many_tasks(spark, along):
+    cores = spark.sparkContext.defaultParallelism
+    rows = spark.range(10 * cores + 5).selectExpr("id", "1L AS weight")
+    packed = pack_by_weight(rows, "weight", weight_per_task=100_000, rows_per_task=10, along=along)
+    loads = loads_of_tasks(packed.withColumn("task", F.spark_partition_id()), "weight")
+    assert len(loads) == 2 * cores
+    assert sum(count for count, _ in loads) == 10 * cores + 5
